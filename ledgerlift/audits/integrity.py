@@ -58,7 +58,7 @@ def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(
             F.sum("uses").alias("set_rows"),
             F.sum(F.when(dangles, F.col("uses")).otherwise(0)).alias("dangling_rows"),
-            F.count_if(dangles).alias("dangling_ids"),
+            F.count_distinct(F.when(dangles, F.col("id"))).alias("dangling_ids"),
         )
     )
 

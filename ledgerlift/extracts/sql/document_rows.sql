@@ -1,7 +1,6 @@
 -- The rows of all four document extracts in all registered databases, with no look-back.
 SELECT d.tenant, d.db_id, d.db_name, d.slot, d.load_rank,
-       h.agenda AS table_name, h.id AS header_id, l.id AS line_id, l.kc AS exact_kc,
-       coalesce(h.datsave, h.datcreate) AS changed_at,
+       h.agenda AS table_name, h.id AS header_id, coalesce(h.datsave, h.datcreate) AS changed_at,
        concat(h.agenda, '-', l.id) AS ID,
        CASE h.agenda WHEN 'FA' THEN 'faktury' WHEN 'PH' THEN 'prodejky'
                      WHEN 'SKPP' THEN 'příjemky' ELSE 'výdejky' END AS Agenda,
