@@ -10,20 +10,21 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerlift.operators.conform import WAREHOUSE_TYPES, conform
+from ledgerlift.operators.conform import conform
 from ledgerlift.operators.filters import changed_since, in_databases, reaches_mark
 from ledgerlift.session import settings_table
 from ledgerlift.settings import AS_OF, cutoff
 from ledgerlift.sources.registry import Database
 from ledgerlift.sources.tables import Source
 
-# Helper columns of every extract: the row's database, its scope, and the id of its header or card.
+# Helper columns of every extract: the row's database, its scope, the id of its header or card,
+# and whether it stands for a header without lines.
 DB_ID = "_db_id"
 STEP_NO = "_step_no"
 PARENT_ID = "_parent_id"
-HELPERS = (DB_ID, STEP_NO, PARENT_ID)
+LINELESS = "_lineless"
+HELPERS = (DB_ID, STEP_NO, PARENT_ID, LINELESS)
 
 
 @dataclass(frozen=True)
@@ -75,13 +76,9 @@ class Extract(ABC):
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         """The rows of all scopes: tenant, the table's columns in warehouse types, and HELPERS."""
 
-    def is_unique_by(self, column: str) -> bool:
-        """Whether one database is known never to repeat a value of ``column``."""
-        return False
-
-    def schema(self, source: Source) -> StructType:
-        """The schema of the published table."""
-        return WAREHOUSE_TYPES.schema(["tenant", *self.columns(source)])
+    def repeats(self, column: str) -> bool | str:
+        """Whether one database can repeat a value of ``column``, or the helper that says where."""
+        return True
 
 
 def of_scoped_databases(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
@@ -114,9 +111,10 @@ def changed_headers(headers: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
 def project(rows: DataFrame, layout: Mapping[str, str], carried: Sequence[str] = ()) -> DataFrame:
     """Name and convert the published columns; ``layout`` maps each name to its SQL expression.
 
-    ``rows`` are scoped and know their header or card as ``refag``. ``carried`` columns pass as is.
+    ``rows`` are scoped, have LINELESS, and know their header or card as ``refag``. ``carried``
+    columns pass through as they are.
     """
     published = [f"{expression} AS {name}" for name, expression in layout.items()]
-    helpers = [f"db_id AS {DB_ID}", STEP_NO, f"refag AS {PARENT_ID}"]
+    helpers = [f"db_id AS {DB_ID}", STEP_NO, f"refag AS {PARENT_ID}", LINELESS]
     named = rows.selectExpr("tenant", *published, *helpers, *carried)
     return conform(named, keep=(*HELPERS, *carried))

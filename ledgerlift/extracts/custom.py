@@ -80,7 +80,7 @@ class SqlExtract(Extract):
             },
         )
         own = unique_names(["tenant", *HELPERS, *result.columns])[1 + len(HELPERS) :]
-        helpers = (F.lit(database.db_id).cast("bigint"), F.lit(scope.step_no), F.lit(0))
+        helpers = map(F.lit, (database.db_id, scope.step_no, 0, False))
         tagged = result.toDF(*own).select(F.lit(database.tenant), "*", *helpers)
         return tagged.toDF("tenant", *own, *HELPERS)
 

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import Extract, Scope, changed_headers, of_scoped_databases, project
+from ledgerlift.extracts.base import LINELESS, Extract, Scope, changed_headers, of_scoped_databases, project
 from ledgerlift.functions import accounting
 from ledgerlift.operators.enrich import look_up, with_cost_allocation, with_lines, with_partner
 from ledgerlift.operators.filters import is_loadable_line
+from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sources.tables import Source
 
 
@@ -38,8 +39,10 @@ class DocumentExtract(Extract):
     def columns(self, source: Source) -> list[str]:
         return list(self.layout)
 
-    def is_unique_by(self, column: str) -> bool:
-        return column == "ID" and not self.keeps_lineless
+    def repeats(self, column: str) -> bool | str:
+        if column != KEY_COLUMN:
+            return True
+        return LINELESS if self.keeps_lineless else False
 
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         return self.rows_of(source.headers, source, scopes)
@@ -59,8 +62,11 @@ class DocumentExtract(Extract):
 
         changed = changed_headers(headers.where(family), scopes)
         described = self.describe(with_partner(changed, partners, code_lists), code_lists)
-        joined = with_lines(described, lines, keep_lineless=self.keeps_lineless)
+        joined = with_lines(
+            described, lines.withColumn("is_line", F.lit(True)), keep_lineless=self.keeps_lineless
+        )
         derived = {
+            LINELESS: F.isnull("is_line"),
             "line_key": accounting.line_key(),
             "agenda_label": F.lit(accounting.AGENDA_LABELS[self.table]),
             "account": accounting.line_account(),

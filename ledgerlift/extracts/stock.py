@@ -9,8 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import Extract, Scope, in_scopes, project
+from ledgerlift.extracts.base import LINELESS, Extract, Scope, in_scopes, project
 from ledgerlift.operators.enrich import look_up, with_card_details
 from ledgerlift.operators.filters import is_live_lot, is_visible_card
 from ledgerlift.sources.tables import Source
@@ -39,7 +40,8 @@ class StockExtract(Extract):
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         cards = in_scopes(source.cards, scopes)
         stored = look_up(cards, source.code_lists, "refsklad", code="store_code", label="store")
-        return project(self.expand(stored, source).withColumnRenamed("id", "refag"), self.layout)
+        rows = self.expand(stored, source).withColumnRenamed("id", "refag")
+        return project(rows.withColumn(LINELESS, F.lit(False)), self.layout)
 
 
 def all_cards(cards: DataFrame, source: Source) -> DataFrame:

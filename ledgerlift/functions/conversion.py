@@ -34,8 +34,14 @@ def is_finite(number: Column | str) -> Column:
 def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
     """Read an ISO date with optional time of day, else try the given Spark datetime patterns."""
     iso = F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
-    others = [F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz") for pattern in formats]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *(_parse_by_pattern(text, pattern) for pattern in formats))
+
+
+def _parse_by_pattern(text: Column, pattern: str) -> Column:
+    """Spark's only forgiving parser needs a zone, so the text is read as UTC, which skips no hour."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
 
 
 def parse_number(text: Column) -> Column:

@@ -6,9 +6,8 @@ A line holds a marker if it contains one of its wordings anywhere; the leftmost
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +29,9 @@ _FIELDS = {
 }
 _FIELD_TYPES = {"days": "bigint", "rows": "bigint", "seconds": "double"}
 
+# Can stand between fields, because a tenant has no brackets and a database name no spaces.
+_SEPARATOR = "] "
+
 _LINE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
@@ -37,34 +39,39 @@ class Marker:
     """One kind of event and the wordings in which installations log it."""
 
     def __init__(self, event: str, *wordings: str):
-        self.event = event
-        self._groups: dict[str, list[int]] = defaultdict(list)
-        self._clues: list[str] = []
-        alternatives, group = [], 0
+        alternatives, self._clues, group_names = [], [], []
         for wording in wordings:
-            first, *rest = re.split(r"<(\w+)>", wording)
-            pattern = re.escape(first)
-            for name, text in zip(rest[::2], rest[1::2], strict=True):
-                group += 1
-                self._groups[name].append(group)
-                pattern += f"({_FIELDS[name]}){re.escape(text)}"
-            alternatives.append(pattern)
-            self._clues.append(max([first, *rest[1::2]], key=len))
+            parts = re.split(r"<(\w+)>", wording)
+            texts, names = parts[::2], parts[1::2]
+            groups = [f"({_FIELDS[name]})" for name in names]
+            alternatives.append("".join(map(add, map(re.escape, texts), [*groups, ""])))
+            self._clues.append(max(texts, key=len))
+            group_names += names
+
+        self.event = event
+        self.fields = list(dict.fromkeys(group_names))
         self._pattern = "|".join(alternatives)
+        self._packing = _SEPARATOR.join(
+            "".join(f"${group}" for group, name in enumerate(group_names, 1) if name == field)
+            for field in self.fields
+        )
 
     def found(self) -> Column:
         """Whether the line holds this marker."""
-        return self._has_clue() & F.col("log_line").rlike(self._pattern)
+        return self._has_clue() & F.rlike("log_line", F.lit(self._pattern))
 
-    def states(self, name: str) -> bool:
-        """Whether any wording has the field."""
-        return name in self._groups
+    def packed_fields(self) -> Column:
+        """All fields in one text, so that Spark matches a line once however many are asked for."""
+        whole_line = rf"(?s)\A(?:.*?(?:{self._pattern}))?.*"
+        return F.when(self._has_clue(), F.regexp_replace("log_line", whole_line, self._packing))
 
-    def field(self, name: str) -> Column:
+    def field(self, name: str, packed: Column | None = None) -> Column:
         """A field's value; null if the line lacks the marker or its wording lacks the field."""
-        texts = [F.regexp_extract("log_line", self._pattern, group) for group in self._groups[name]]
-        text = F.when(self._has_clue(), F.concat(*texts))
-        return text.try_cast(_FIELD_TYPES[name]) if name in _FIELD_TYPES else F.nullif(text, F.lit(""))
+        text = self.packed_fields() if packed is None else packed
+        if len(self.fields) > 1:
+            up_to_field = F.substring_index(text, _SEPARATOR, self.fields.index(name) + 1)
+            text = F.substring_index(up_to_field, _SEPARATOR, -1)
+        return F.nullif(text, F.lit("")).try_cast(_FIELD_TYPES.get(name, "string"))
 
     def _has_clue(self) -> Column:
         """A plain substring test that spares most lines the regular expression."""

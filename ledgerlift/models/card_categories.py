@@ -22,8 +22,7 @@ SMOOTHING = 1.0
 # Every name also holds this word, so that counting it counts each category's examples.
 _EVERY_NAME = " "
 
-# Scores are added as decimals, so that the order of rows cannot tip a close decision.
-_SCORE = "decimal(18,9)"
+_PARTS_OF_ONE = 10**9
 
 
 def normal_name(name: str) -> Column:
@@ -35,6 +34,11 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _steady_sum(column: str) -> Column:
+    """Aggregate: a sum in whole billionths, so that the order of rows cannot tip a decision."""
+    return F.sum(F.floor(F.col(column) * _PARTS_OF_ONE)) / _PARTS_OF_ONE
+
+
 @dataclass(frozen=True)
 class CategoryModel:
     """``evidence`` has a row per word and category that were seen together.
@@ -69,9 +73,7 @@ class CategoryModel:
             F.log(F.sum(example_count)).alias("log_prior"),
             F.log(SMOOTHING / word_total).alias("log_unseen"),
         )
-        weighted = counts.where(is_word).withColumn(
-            "weight", F.log1p(F.col("seen") / SMOOTHING).cast(_SCORE)
-        )
+        weighted = counts.where(is_word).withColumn("weight", F.log1p(F.col("seen") / SMOOTHING))
         return cls(with_summary(weighted, categories, ["category"]), overall.commonest, overall.share)
 
     def suggest(self, rows: DataFrame) -> DataFrame:
@@ -97,15 +99,15 @@ class CategoryModel:
         scores = (
             known.join(self.evidence, "word")
             .groupBy("name", "category")
-            .agg((F.max(baseline) + F.sum("weight")).alias("score"))
+            .agg((F.max(baseline) + _steady_sum("weight")).alias("score"))
         )
-        odds = F.exp(F.col("score") - F.max("score").over(one_name)).cast(_SCORE)
+        odds = F.exp(F.col("score") - F.max("score").over(one_name))
         return (
             scores.withColumn("odds", odds)
             .groupBy("name")
             .agg(
                 F.max_by("category", F.struct("score", "category")).alias("suggested"),
-                (1 / F.sum("odds").cast("double")).alias("confidence"),
+                (1 / _steady_sum("odds")).alias("confidence"),
             )
         )
 

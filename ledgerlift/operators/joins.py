@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
 
@@ -18,10 +19,12 @@ def with_optional_children(parents: DataFrame, children: DataFrame, on: Sequence
 
     That is a left join, but Spark never splits the right side of a left join, so a parent with
     very many children would land in one task. An inner join can be split on both sides.
+
+    ``on`` is the parents' own key and never null. Saying so lets both joins share one shuffle of them.
     """
-    on = list(on)
-    childless = without_match(parents, children, on)
-    return parents.join(children, on).unionByName(childless, allowMissingColumns=True)
+    keyed = parents.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in on))
+    childless = without_match(keyed, children, on)
+    return keyed.join(children, list(on)).unionByName(childless, allowMissingColumns=True)
 
 
 def without_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -33,12 +36,15 @@ def without_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Data
 def with_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
+    """Join rows to a table with one row per key, such as an aggregate of them.
 
-    Spark splits a hot key only if both sides come straight from a shuffle, which an aggregate on
-    the join key does not. Rebalancing the summary, the smaller side, restores that.
+    Spark splits a hot key only if the join has its shuffles to itself, and not if an aggregate or
+    window on the same key comes before or after it. Joining on a hash of the key as well changes no
+    result but keeps those shuffles apart.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    key_hash = F.xxhash64(*map(quoted, on))
+    left, right = rows.withColumn("__hash", key_hash), summary.withColumn("__hash", key_hash)
+    return left.join(right, [*on, "__hash"], how).drop("__hash")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,27 +13,35 @@ from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import without_match
 
 
-def has_null(key: Sequence[str]) -> Column:
-    return reduce(or_, (F.isnull(quoted(name)) for name in key))
-
-
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), batch: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    summaries: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Keep one whole row per key: the greatest by ``order``, with nulls losing.
 
-    Remaining ties go by a hash of the row, so that a retried task picks the same survivor. Null
-    keys count as one key. If a ``batch`` column is named, they do so within each batch, which is
-    what upserting the batches one by one would leave, since a null key never matches.
-
-    Spark applies the rank limit before the shuffle too, so a hot key sends one row per task.
+    Null keys count as one key. Remaining ties go by a hash of the row, so that a rerun picks the
+    same survivor. ``summaries`` are aggregates over all rows of the key, set as columns by name.
+    This is an aggregate and not a window, so a hot key leaves each task as a single row.
     """
-    null_key_batch = F.when(has_null(key), F.col(quoted(batch)) if batch else F.lit(0))
-    ranking = Window.partitionBy(*map(quoted, key), null_key_batch).orderBy(
-        *(F.desc_nulls_last(quoted(name)) for name in order), F.xxhash64("*")
+    summaries = summaries or {}
+    survivor = F.max_by(F.struct("*"), F.struct(*map(quoted, order), F.xxhash64("*")))
+    groups = rows.groupBy(*map(quoted, key)).agg(
+        survivor.alias("__row"), *(value.alias(name) for name, value in summaries.items())
     )
-    ranked = rows.withColumn("__rank", F.row_number().over(ranking))
-    return ranked.where("__rank = 1").drop("__rank")
+    own = [f"__row.{quoted(name)}" for name in rows.columns if name not in summaries]
+    return groups.selectExpr(*own, *summaries)
+
+
+def is_superseded(key: Sequence[str], batch: str) -> Column:
+    """Whether a later ``batch`` has the row's key too. A null key never matches.
+
+    Each batch must hold a key once, which bounds the window by the number of batches.
+    """
+    columns, own = [quoted(name) for name in key], F.col(quoted(batch))
+    complete = reduce(and_, map(F.isnotnull, columns))
+    return complete & (own < F.max(own).over(Window.partitionBy(columns)))
 
 
 def merge(

@@ -81,17 +81,15 @@ class OrderedGroups:
 
     def _with_neighbour(self, name: str, value: Column, offset: int) -> DataFrame:
         """Only the first and last row of each block look beyond it, and only at each other."""
-        block, present = self._within_block(), F.lit(True)
-        local = self.rows.withColumns(
+        block = self._within_block()
+        local = self.rows.withColumn("__own", F.struct(value.alias("value"))).withColumns(
             {
-                "__near": F.lag(F.struct(value.alias("value")), offset).over(block),
-                "__inner": F.lag(present, 1, False).over(block)
-                & F.lead(present, 1, False).over(block),
+                "__near": F.lag("__own", offset).over(block),
+                "__opposite": F.lead(F.lit(True), offset).over(block),
             }
         )
-        across = F.lag(value, offset).over(Window.partitionBy(*self.group).orderBy(*self.order))
-        inner = local.where("__inner").withColumn(name, F.col("__near.value"))
-        edges = local.where("NOT __inner").withColumn(
-            name, F.when(F.isnull("__near"), across).otherwise(F.col("__near.value"))
-        )
-        return inner.unionByName(edges).drop("__near", "__inner", _BLOCK)
+        is_edge = F.isnull("__near") | F.isnull("__opposite")
+        across = F.lag("__own", offset).over(Window.partitionBy(*self.group).orderBy(*self.order))
+        edges = local.where(is_edge).withColumn("__near", F.coalesce("__near", across))
+        rows = local.where(~is_edge).unionByName(edges).withColumn(name, F.col("__near.value"))
+        return rows.drop("__own", "__near", "__opposite", _BLOCK)

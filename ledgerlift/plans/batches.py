@@ -16,9 +16,10 @@ from ledgerlift.functions.conversion import parse_timestamp
 from ledgerlift.functions.dates import day_of
 from ledgerlift.operators.conform import conform, unreadable_values
 from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
-from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, Write, publish_and_read
+from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, Write, publish_and_read, require_key
 from ledgerlift.sources.tables import Source
 
 ORDER_LINES = "order_lines"
@@ -32,8 +33,7 @@ PUBLISHED_NAMES = (
 )
 MAIN_COLUMNS = ("tenant", "ID", "row_id", "Kod", "Pozn", "Cena", "Sleva")
 
-# Unconverted copies of fetched_at and row_id: as text they would no longer sort in fetch order.
-BATCH, ROW_NO = FETCH_ORDER = ("_fetched_at", "_row_id")
+FETCH_ORDER = ("fetched_at", "row_id")
 
 _BATCH_KEY = ("tenant", "fetched_at")
 _TRACKED = ("datum", "kod", "pozn", "mnozstvi", "cena", "kc", "vyrizeno")
@@ -44,15 +44,14 @@ def with_published_names(fetched: DataFrame) -> DataFrame:
     return fetched.toDF(*(spelling.get(name, name) for name in fetched.columns))
 
 
-def order_lines(fetched: DataFrame) -> DataFrame:
-    """Fetched rows under their published names and types, plus the FETCH_ORDER helpers."""
-    ordered = fetched.withColumns({BATCH: F.col("fetched_at"), ROW_NO: F.col("row_id")})
-    return conform(with_published_names(ordered), keep=FETCH_ORDER)
+def order_lines(fetched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fetched rows under their published names and types, but for the columns to ``keep``."""
+    return conform(with_published_names(fetched), keep=keep)
 
 
 def conform_fetched_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fetched row in warehouse types: timestamps, numbers and canonical text."""
-    return conform(with_published_names(Source(spark, source_dir).fetched_rows))
+    return order_lines(Source(spark, source_dir).fetched_rows)
 
 
 def conversion_rejects(
@@ -67,47 +66,58 @@ def conversion_rejects(
     return publish_and_read(warehouse, load, Replace())
 
 
-def survivors(fetched: DataFrame, *columns: str) -> DataFrame:
+def once_per_batch(fetched: DataFrame, *columns: str) -> DataFrame:
     """Per batch and key, ``columns`` of the row with the greatest row_id, and how many there were."""
-    return (
-        fetched.groupBy(*_BATCH_KEY, "id")
-        .agg(F.max_by(F.struct(*columns), "row_id").alias("survivor"), F.count("*").alias("copies"))
-        .select(*_BATCH_KEY, "id", "survivor.*", "copies")
-    )
+    key = (*_BATCH_KEY, "id")
+    rows = fetched.select(*key, "row_id", *columns)
+    return latest_per_key(rows, key, ["row_id"], {"copies": F.count("*")})
 
 
 def dedupe_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every batch reduced to one whole row per key, as an upsert needs it."""
     fetched = Source(spark, source_dir).fetched_rows
-    return survivors(fetched, "row_id", "datum", "kod", "pozn", "mnozstvi", "cena", "kc")
+    return once_per_batch(fetched, "datum", "kod", "pozn", "mnozstvi", "cena", "kc")
+
 
+def publish_order_lines(warehouse: Warehouse, fetched: DataFrame, write: Write) -> DataFrame:
+    """Convert and publish fetched rows; returns the order line table as stored."""
+    return publish_and_read(warehouse, Load(ORDER_LINES, order_lines(fetched)), write)
 
-def publish_order_lines(
-    warehouse: Warehouse, fetched: DataFrame, write: Write, columns: Sequence[str] | None = None
+
+def upsert_order_lines(
+    warehouse: Warehouse,
+    fetched: DataFrame,
+    *,
+    batch_by_batch: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Convert fetched rows and publish all or the named ``columns``; returns the table as stored."""
-    rows = order_lines(fetched)
-    if columns is not None:
-        rows = rows.select(*columns, *FETCH_ORDER)
-    return publish_and_read(warehouse, Load(ORDER_LINES, rows, helpers=FETCH_ORDER), write)
+    """Upsert each key's last fetched row, with all or the named ``columns``; returns the table.
+
+    Rows without a key count as one per tenant, or with ``batch_by_batch`` as one per batch. That is
+    the only trace that upserting the batches in turn would leave. Only survivors are converted.
+    """
+    rows, key = with_published_names(fetched), KEY_COLUMN
+    require_key([key], columns or rows.columns, ORDER_LINES)
+    own_batch = F.when(F.isnull(key) & F.lit(batch_by_batch), F.col("fetched_at"))
+    last = latest_per_key(rows.withColumn("batch", own_batch), ["tenant", key, "batch"], FETCH_ORDER)
+    chosen = last.select(*(columns or rows.columns))
+    return publish_order_lines(warehouse, chosen, Upsert((key,), unique=True))
 
 
 def upsert_batches(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, key: str = KEY_COLUMN
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Catch up a backlog in one merge, with the result of upserting each batch in turn."""
-    fetched = Source(spark, source_dir).fetched_rows
-    upsert = Upsert((key,), order=FETCH_ORDER, batch=BATCH)
-    return publish_order_lines(Warehouse(spark, warehouse_dir), fetched, upsert).select(*MAIN_COLUMNS)
+    warehouse, fetched = Warehouse(spark, warehouse_dir), Source(spark, source_dir).fetched_rows
+    return upsert_order_lines(warehouse, fetched, batch_by_batch=True).select(*MAIN_COLUMNS)
 
 
 def upsert_as_one_load(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, key: str = KEY_COLUMN
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Upsert all batches as a single load, so that only one row per tenant has no key."""
-    fetched = Source(spark, source_dir).fetched_rows
-    upsert = Upsert((key,), order=FETCH_ORDER)
-    return publish_order_lines(Warehouse(spark, warehouse_dir), fetched, upsert).select(*MAIN_COLUMNS)
+    warehouse, fetched = Warehouse(spark, warehouse_dir), Source(spark, source_dir).fetched_rows
+    return upsert_order_lines(warehouse, fetched).select(*MAIN_COLUMNS)
 
 
 def append_batches(
@@ -175,7 +185,7 @@ def version_history(fetched: DataFrame) -> DataFrame:
 
     Batches are reduced first, so the windows see at most one row per key and run.
     """
-    states = survivors(fetched.where(F.isnotnull("id")), *_TRACKED)
+    states = once_per_batch(fetched.where(F.isnotnull("id")), *_TRACKED)
     key = Window.partitionBy("tenant", "id")
     in_time, values = key.orderBy("fetched_at"), F.struct(*_TRACKED)
     openings = states.withColumns(

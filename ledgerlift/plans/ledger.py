@@ -79,7 +79,7 @@ class Ledger:
             f"{now} AS created_at",
             f"{now} AS updated_at",
         )
-        upsert = Upsert(key=("table_name",), insert_only=("created_at",))
+        upsert = Upsert(key=("table_name",), unique=True, insert_only=("created_at",))
         publish(self._warehouse, Load(LEDGER_TABLE, entries), upsert)
 
     def record_run(self, report: RunReport, as_of: datetime) -> None:
@@ -216,7 +216,7 @@ def ledger_reset(
 
 
 def ledger_status(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str | None, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each tenant's tables, most recently updated first, from a warehouse or else the source."""
     if warehouse_dir is None:

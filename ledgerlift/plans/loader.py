@@ -14,6 +14,7 @@ from ledgerlift.extracts.base import DB_ID, HELPERS, PARENT_ID, STEP_NO, Extract
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
+from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.plans.report import LOADED, StepResult
 from ledgerlift.plans.steps import APPEND, Step
 from ledgerlift.settings import FULL, INCREMENTAL
@@ -23,6 +24,10 @@ from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, Write, requir
 from ledgerlift.sources.registry import database_tags
 from ledgerlift.sources.tables import Source
 
+# Staged with every row: how many extracted rows it stands for, and their latest document date.
+_COPIES = "_copies"
+_LATEST_DATE = "_latest_date"
+
 _NOTHING_EXTRACTED = {"rows_extracted": 0, "rows_published": 0}
 
 
@@ -78,10 +83,12 @@ class Loader:
         for step in steps:
             steps_of[step.tenant].append(step)
         extract = self.extract(steps[0].task.sql_file)
-        write = self._write(extract, steps)
-        load = Load(extract.table, self._rows(extract, steps), list(steps_of), HELPERS)
+        rows, write = _with_tallies(self._rows(extract, steps)), self._write(steps)
+        if isinstance(write, Upsert):
+            rows = _once_per_step(rows, write.key, extract.repeats(steps[0].task.key_column))
+        load = Load(extract.table, rows, list(steps_of), helpers=(*HELPERS, _COPIES, _LATEST_DATE))
         prepared = write.prepare(load, self.warehouse, staging)
-        sizes = _measure(prepared.staged, write)
+        sizes = _measure(prepared.staged)
 
         def results(change: Change) -> list[StepResult]:
             own = steps_of[change.target.tenant]
@@ -113,7 +120,7 @@ class Loader:
         tagged = rows.withColumn("db_id", F.col(DB_ID)).join(tags, ["tenant", "db_id"])
         return tagged.select(*map(quoted, rows.columns), "db_id", "db_name", "load_rank")
 
-    def _write(self, extract: Extract, steps: Sequence[Step]) -> Write:
+    def _write(self, steps: Sequence[Step]) -> Write:
         if steps[0].write_mode == FULL:
             return Replace()
         if steps[0].write_mode == APPEND:
@@ -122,22 +129,40 @@ class Loader:
         key_spaces = {step.database if self._keep_apart else step.tenant for step in steps}
         return Upsert(
             key=("db_id", column) if self._keep_apart else (column,),
-            order=(STEP_NO, PARENT_ID),
-            batch=STEP_NO,
-            unique=extract.is_unique_by(column) and len(key_spaces) == len(steps),
+            unique=True,
+            batch=STEP_NO if len(steps) > len(key_spaces) else None,
         )
 
 
-def _measure(staged: DataFrame, write: Write) -> dict[tuple[str, int], dict]:
+def _with_tallies(rows: DataFrame) -> DataFrame:
+    day = day_of("Datum" if "Datum" in rows.columns else F.lit(None))
+    return rows.withColumns({_COPIES: F.lit(1), _LATEST_DATE: day})
+
+
+def _once_per_step(rows: DataFrame, key: Sequence[str], repeats: bool | str) -> DataFrame:
+    """Merge a step's rows with the same key, shuffling only those that can have one.
+
+    The row of the highest header or card id survives, and its tallies stand for all of them.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        tallies = {_COPIES: F.count("*"), _LATEST_DATE: F.max(_LATEST_DATE)}
+        return latest_per_key(part, ["tenant", STEP_NO, *key], [PARENT_ID], tallies)
+
+    if isinstance(repeats, bool):
+        return merged(rows) if repeats else rows
+    return rows.where(~F.col(repeats)).unionByName(merged(rows.where(repeats)))
+
+
+def _measure(staged: DataFrame) -> dict[tuple[str, int], dict]:
     """Rows, distinct keys and the latest document date of each step.
 
     They are read from the staged files: counters kept while writing overcount when tasks rerun.
     """
-    published = F.count("*")
-    if isinstance(write, Upsert) and not write.unique:
-        published = F.count_distinct(F.struct(*map(quoted, write.key)))
-    measures = [F.count("*").alias("rows_extracted"), published.alias("rows_published")]
-    if "Datum" in staged.columns:
-        measures.append(day_of(F.max("Datum")).alias("latest_date"))
-    per_step = staged.groupBy("tenant", STEP_NO).agg(F.struct(*measures))
-    return {(tenant, step_no): size.asDict() for tenant, step_no, size in per_step.collect()}
+    size = F.struct(
+        F.sum(_COPIES).alias("rows_extracted"),
+        F.count("*").alias("rows_published"),
+        F.max(_LATEST_DATE).alias("latest_date"),
+    )
+    per_step = staged.groupBy("tenant", STEP_NO).agg(size).collect()
+    return {(tenant, step_no): measured.asDict() for tenant, step_no, measured in per_step}

@@ -49,7 +49,8 @@ class Selection:
     backfill: bool = False
 
     def takes_database(self, database: Database) -> bool:
-        return (self.backfill or database.is_current) and self.db_name in (None, database.db_name)
+        named = self.tenant in (None, database.tenant) and self.db_name in (None, database.db_name)
+        return named and (self.backfill or database.is_current)
 
     def takes_task(self, task: Task) -> bool:
         named = self.files is None or task.sql_file in self.files

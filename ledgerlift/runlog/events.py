@@ -23,15 +23,22 @@ _DETAILS = {
 
 def events(log: DataFrame) -> DataFrame:
     """One row per line and marker that it holds. Malformed lines give no rows and no error."""
-    held = F.array(*(F.when(marker.found(), marker.event) for marker in MARKERS))
-    marked = log.withColumn("event", F.explode(held)).where("event IS NOT NULL")
+    held = [
+        F.when(m.found(), F.struct(F.lit(m.event).alias("event"), m.packed_fields().alias("fields")))
+        for m in MARKERS
+    ]
+    marked = log.select("*", F.inline(F.array(*held))).where("event IS NOT NULL")
     details = [_detail(field).alias(name) for name, field in _DETAILS.items()]
     return marked.select(*LINE_KEY, "event", line_time().alias("event_time"), *details)
 
 
 def _detail(field: str) -> Column:
-    stating = [marker for marker in MARKERS if marker.states(field)]
-    return F.coalesce(*(F.when(F.col("event") == m.event, m.field(field)) for m in stating))
+    values = [
+        F.when(F.col("event") == marker.event, marker.field(field, F.col("fields")))
+        for marker in MARKERS
+        if field in marker.fields
+    ]
+    return F.coalesce(*values)
 
 
 def log_events(spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None) -> DataFrame:

@@ -68,7 +68,8 @@ def settings_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> D
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.read.schema(schema).parquet().limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select().limit(0).to(fields.toNullable())
 
 
 def concurrently(

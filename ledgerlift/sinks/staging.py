@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -19,40 +20,41 @@ _FOLDER_PREFIX = f"{_FOLDER_COLUMN}=x"
 
 
 @dataclass(frozen=True)
-class TenantFiles:
-    """Staged rows that are ready to be moved into targets: one folder per tenant that has any."""
+class Staged:
+    """All rows of a load as stored, and the folder that is ready for each tenant that has any."""
 
     rows: DataFrame
     folders: dict[str, str]
 
+    def ready_for(self, tenants: Iterable[str]) -> DataFrame:
+        folders = [self.folders[tenant] for tenant in tenants]
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)
+
 
 class Staging:
-    """A folder for the intermediate tables of one load. ``Warehouse.staging`` makes and drops it."""
+    """A folder for the files of loads in progress. ``Warehouse.staging`` makes and drops it."""
 
-    def __init__(self, files: FileSystem, folder: str):
+    def __init__(self, spark: SparkSession, files: FileSystem, folder: str):
+        self._spark = spark
         self._files = files
         self._folder = folder
 
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write rows as they come and return them as stored."""
-        path = self.new_path()
-        rows.write.parquet(path)
-        return _read_back(rows, path)
-
-    def arrange(self, rows: DataFrame) -> TenantFiles:
-        """Write rows in their final layout.
+    def write(self, rows: DataFrame, set_aside: Column | None = None) -> Staged:
+        """Write rows in their final layout, except that those ``set_aside`` go to no tenant.
 
         Files hold one tenant and few months of the table's first time column, so that an upsert
         of recent rows finds them in few files. Rebalancing splits a large tenant or month over
         many tasks and packs small ones together.
         """
-        times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
-        tenant = F.coalesce("tenant", F.raise_error("every published row needs a tenant"))
-        layout = {_FOLDER_COLUMN: F.concat(F.lit("x"), F.hex(tenant))}
-        if times:
+        tenant = "coalesce(tenant, raise_error('every published row needs a tenant'))"
+        folder = F.expr(f"'x' || hex({tenant})")
+        if set_aside is not None:
+            folder = F.when(set_aside, "none").otherwise(folder)
+        layout = {_FOLDER_COLUMN: folder}
+        if times := [field.name for field in rows.schema if field.dataType == TimestampNTZType()]:
             layout["__month"] = month_of(quoted(times[0]))
 
         path = self.new_path()
@@ -63,8 +65,5 @@ class Staging:
             for name in self._files.names(path)
             if name.startswith(_FOLDER_PREFIX)
         }
-        return TenantFiles(_read_back(rows, path), folders)
-
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        stored = self._spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        return Staged(stored, folders)

@@ -130,7 +130,7 @@ class Warehouse:
     def staging(self) -> Iterator[Staging]:
         """A staging folder of its own for one load, dropped after success and failure alike."""
         with self._files.temporary_folder(f"{self.root}/_staging") as folder:
-            yield Staging(self._files, folder)
+            yield Staging(self.spark, self._files, folder)
 
     def commit(self, change: Change, staging: Staging) -> None:
         """Make a change visible, creating the namespace and the table if they are absent.

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.functions.names import quoted
-from ledgerlift.operators.merge import latest_per_key, merge
+from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.merge import is_superseded, latest_per_key, merge
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.staging import Staging
+from ledgerlift.sinks.staging import Staged, Staging
 from ledgerlift.sinks.warehouse import Change, Target, Warehouse
 
 
@@ -38,7 +40,7 @@ class Load:
     tenants: Sequence[str] = ()
     helpers: Sequence[str] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         fields = [field for field in self.rows.schema if field.name not in self.helpers]
         return StructType(fields).toNullable()
@@ -57,12 +59,12 @@ class Replace:
     """The load's rows and schema take the place of the target's. An empty load empties it."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        files = staging.arrange(load.rows)
+        staged = staging.write(load.rows)
         changes = [
-            Change(target, load.schema, (), files.folders.get(target.tenant))
-            for target in _targets(load, warehouse, files.folders)
+            Change(target, load.schema, (), staged.folders.get(target.tenant))
+            for target in _targets(load, warehouse, staged)
         ]
-        return Prepared(files.rows, changes)
+        return Prepared(staged.rows, changes)
 
 
 @dataclass(frozen=True)
@@ -70,12 +72,8 @@ class Append:
     """Every row is added, duplicates included. Existing files are neither read nor rewritten."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        files = staging.arrange(load.rows)
-        changes = [
-            Change(target, _schema_after(load, target), target.paths, files.folders.get(target.tenant))
-            for target in _targets(load, warehouse, files.folders)
-        ]
-        return Prepared(files.rows, changes)
+        staged = staging.write(load.rows)
+        return Prepared(staged.rows, list(_additions(load, warehouse, staged).values()))
 
 
 @dataclass(frozen=True)
@@ -83,50 +81,49 @@ class Upsert:
     """One row per key overwrites its matches or is inserted. Nothing is deleted.
 
     Of the target, only the key columns are scanned, and only files with a matching key are
-    rewritten. ``order`` and ``batch`` choose among repeated keys as in ``latest_per_key``;
-    ``unique`` promises that there are none, which saves a shuffle. ``version`` and
-    ``insert_only`` are those of ``merge``.
+    rewritten. Without a match, the staged files are added as they are.
+
+    ``order``
+        Of rows with the same key, the greatest by these columns is taken.
+    ``unique``
+        Promises that no key repeats, which spares the load a shuffle.
+    ``batch``
+        A column that divides the load into batches, which are upserted as if in ascending turn.
+        The two options above then apply within each batch.
+    ``version``, ``insert_only``
+        As in ``merge``.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...] = ()
-    batch: str | None = None
     unique: bool = False
+    batch: str | None = None
     version: str | None = None
     insert_only: tuple[str, ...] = ()
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         require_key(self.key, load.schema.names, load.table)
-        key = ("tenant", *self.key)
-        if self.unique:
-            files = staging.arrange(load.rows)
-            staged, incoming, owners = files.rows, files.rows, list(files.folders)
-        else:
-            files, staged = None, staging.hold(load.rows)
-            incoming = latest_per_key(staged, key, self.order, self.batch)
-            owners = [row.tenant for row in staged.select("tenant").distinct().dropna().collect()]
-        incoming = incoming.drop(*load.helpers)
-
-        targets = _targets(load, warehouse, owners)
-        schemas = {target.tenant: _schema_after(load, target) for target in targets}
-        matches = _find_matches(warehouse, targets, staged, key)
-        if matches:
+        key, rows = ("tenant", *self.key), load.rows
+        if not self.unique:
+            rows = latest_per_key(rows, (*key, self.batch) if self.batch else key, self.order)
+        staged = staging.write(rows, set_aside=is_superseded(key, self.batch) if self.batch else None)
+        changes = _additions(load, warehouse, staged)
+
+        growing = [change.target for change in changes.values() if change.staged and change.kept]
+        if matches := _find_matches(warehouse, growing, staged, key):
             touched = warehouse.scan(match.touched for match in matches.values())
-            incoming = merge(
-                touched, incoming, key, version=self.version, insert_only=self.insert_only
+            incoming = staged.ready_for(matches).drop(*load.helpers)
+            merged = staging.write(
+                merge(touched, incoming, key, version=self.version, insert_only=self.insert_only)
             )
-        if matches or files is None:
-            files = staging.arrange(incoming)
-
-        changes = []
-        for target in targets:
-            change = Change(
-                target, schemas[target.tenant], target.paths, files.folders.get(target.tenant)
-            )
-            if match := matches.get(target.tenant):
-                change = replace(change, kept=match.untouched, matched_keys=match.keys)
-            changes.append(change)
-        return Prepared(staged, changes)
+            for tenant, match in matches.items():
+                changes[tenant] = replace(
+                    changes[tenant],
+                    kept=match.untouched,
+                    staged=merged.folders[tenant],
+                    matched_keys=match.keys,
+                )
+        return Prepared(staged.rows, list(changes.values()))
 
 
 Write = Replace | Append | Upsert
@@ -151,8 +148,18 @@ def require_key(key: Iterable[str], columns: Sequence[str], table: str) -> None:
         raise SchemaMismatch(f"{table} has no key column {', '.join(map(repr, missing))}")
 
 
-def _targets(load: Load, warehouse: Warehouse, owners: Iterable[str]) -> list[Target]:
-    return [warehouse.target(tenant, load.table) for tenant in sorted({*load.tenants, *owners})]
+def _targets(load: Load, warehouse: Warehouse, staged: Staged) -> list[Target]:
+    return [warehouse.target(name, load.table) for name in sorted({*load.tenants, *staged.folders})]
+
+
+def _additions(load: Load, warehouse: Warehouse, staged: Staged) -> dict[str, Change]:
+    """Per tenant, the change that adds the staged files to all that the target holds."""
+    return {
+        target.tenant: Change(
+            target, _schema_after(load, target), target.paths, staged.folders.get(target.tenant)
+        )
+        for target in _targets(load, warehouse, staged)
+    }
 
 
 def _schema_after(load: Load, target: Target) -> StructType:
@@ -178,22 +185,22 @@ class _Match:
 
 
 def _find_matches(
-    warehouse: Warehouse, targets: Sequence[Target], staged: DataFrame, key: Sequence[str]
+    warehouse: Warehouse, targets: Sequence[Target], staged: Staged, key: Sequence[str]
 ) -> dict[str, _Match]:
     """Per tenant with any matching key, where those keys are. Only file names are collected."""
-    filled = {target.tenant: target for target in targets if target.paths}
-    if not filled:
+    if not targets:
         return {}
+    by_tenant = {target.tenant: target for target in targets}
     columns = [quoted(name) for name in key]
-    stored = warehouse.scan(filled.values(), [*columns, "_metadata.file_name AS __file"])
+    stored = warehouse.scan(targets, [*columns, "_metadata.file_name AS __file"])
     found = (
-        stored.join(staged.select(columns).distinct().hint("rebalance"), list(key), "left_semi")
+        with_summary(stored, staged.ready_for(by_tenant), key, "left_semi")
         .groupBy("tenant")
         .agg(F.collect_set("__file").alias("files"), F.count_distinct(*columns).alias("matched"))
     )
 
     def split(summary: Row) -> _Match:
-        target, names = filled[summary.tenant], set(summary.files)
+        target, names = by_tenant[summary.tenant], set(summary.files)
         paths = warehouse.data_files(target)
         touched = tuple(path for path in paths if path.rpartition("/")[2] in names)
         untouched = tuple(sorted(set(paths) - set(touched)))

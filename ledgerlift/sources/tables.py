@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlift.filesystem import FileSystem
+from ledgerlift.session import empty_table
 from ledgerlift.sources.schemas import SCHEMAS
 
 
@@ -41,7 +43,9 @@ class Source:
 
     @property
     def ledger(self) -> DataFrame:
-        """The sync ledger as earlier installations left it."""
+        """The sync ledger as earlier installations left it; empty if they left none."""
+        if not FileSystem(self.spark, self.folder).exists(f"{self.folder}/sync_metadata.parquet"):
+            return empty_table(self.spark, SCHEMAS["sync_metadata"])
         return self.table("sync_metadata")
 
     @property

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.sinks.warehouse import Change, Warehouse
 from ledgerlift.sinks.writes import Load, Upsert, publish
 from ledgerlift.sources.schemas import SCHEMAS
@@ -55,5 +54,4 @@ def for_each_increment(
 
 def upsert_newer(warehouse: Warehouse, load: Load, key: str) -> list[Change]:
     """Upsert so that each key keeps its row with the greatest VERSION, whenever that arrived."""
-    newest = replace(load, rows=latest_per_key(load.rows, ["tenant", key], [VERSION]))
-    return publish(warehouse, newest, Upsert((key,), unique=True, version=VERSION))
+    return publish(warehouse, load, Upsert((key,), order=(VERSION,), version=VERSION))

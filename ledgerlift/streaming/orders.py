@@ -20,7 +20,7 @@ ORDER_LINE_STATES = "order_line_states"
 OPEN_ORDER_TOTALS = "open_order_totals"
 
 
-def upsert_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def follow_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep the order lines current: per key, the row of the latest batch, in any arrival order.
 
     A row without a key would be inserted again by every replay, so it is set aside instead.
@@ -28,8 +28,8 @@ def upsert_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Sched
 
     def publish_increment(increment: DataFrame) -> None:
         keyless = F.isnull("id")
-        lines = order_lines(increment.where(~keyless))
-        versioned = lines.withColumn(VERSION, F.struct(*FETCH_ORDER)).drop(*FETCH_ORDER)
+        keyed = increment.where(~keyless).withColumn(VERSION, F.struct(*FETCH_ORDER))
+        versioned = order_lines(keyed, keep=[VERSION])
         writes = [
             lambda: upsert_newer(warehouse, Load(ORDER_LINES, versioned), "ID"),
             lambda: append_unseen(warehouse, REJECTED_ORDER_LINES, increment.where(keyless)),
@@ -71,7 +71,7 @@ def order_states(fetched: DataFrame) -> DataFrame:
         F.expr("vyrizeno IS NOT TRUE AS is_open"),
         "datdod",
         parse_number(F.col("kc")).alias("amount"),
-        F.struct("fetched_at", "row_id").alias(VERSION),
+        F.struct(*FETCH_ORDER).alias(VERSION),
     )
 
 
