@@ -10,7 +10,7 @@ from ledgerlift.operators.ordered import OrderedGroups
 LINE_KEY = ("install_id", "rotation", "line_no")
 
 # No task sorts more consecutive lines of one installation than this, however long its log is.
-BLOCK_LINES = 65_536
+BLOCK_LINES = 16_384
 
 
 def position() -> Column:
