@@ -1,3 +1,3 @@
-"""Sync accounting databases into a Parquet warehouse with Spark; audit, monitor and report on it."""
+"""Sync accounting databases into a Parquet warehouse with Spark, and report on them."""
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Audits: where the sources are inconsistent, and what the loads lose or overwrite because of it."""
+"""Audits: where the sources are inconsistent, and what the loads lose or overwrite."""

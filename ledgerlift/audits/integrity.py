@@ -65,19 +65,24 @@ def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _linked_ids(rows: DataFrame, table: str) -> DataFrame:
     """One row per set link: db_id, table_name, column_name, and the space and id that it names."""
-    spaces = {name: f"'code_lists/{CODE_LIST_OF[name]}'" for name in rows.columns if name in CODE_LIST_OF}
+    coded = [name for name in rows.columns if name in CODE_LIST_OF]
+    spaces = {name: f"'code_lists/{CODE_LIST_OF[name]}'" for name in coded}
     spaces |= {name: _ID_SPACES[parent] for name, parent in _LINKS[table].items()}
-    links = ", ".join(
-        f"struct('{name}' AS column_name, {space} AS space, {name} AS id)"
+    links = [
+        F.expr(f"struct('{name}' AS column_name, {space} AS space, {name} AS id)")
         for name, space in spaces.items()
-    )
-    return rows.selectExpr("db_id", f"'{table}' AS table_name", f"inline(array({links}))").where("id <> 0")
+    ]
+    unpivoted = rows.select("db_id", F.lit(table).alias("table_name"), F.inline(F.array(*links)))
+    return unpivoted.where("id <> 0")
 
 
 def line_amount_mismatches(
     spark: SparkSession, source_dir: str, *, tolerance: float = AMOUNT_TOLERANCE
 ) -> DataFrame:
-    """Lines whose stored amount disagrees with quantity, unit price and discount."""
+    """Lines whose stored amount disagrees with quantity, unit price and discount.
+
+    Deviations count at four decimals. Rounding is slow, so the clearly small ones are left first.
+    """
     discount = F.coalesce(F.col("sleva").cast("double"), F.lit(0.0))
     expected = F.col("mnozstvi") * F.col("kcjedn") * (1 - discount / 100)
     deviation = F.abs(F.col("kc") - F.col("expected"))

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlift.audits.stored import finding
 from ledgerlift.functions.accounting import changed_at, line_key
 from ledgerlift.functions.amounts import TOTAL, total
 from ledgerlift.functions.conversion import nan_to_null
 from ledgerlift.functions.dates import day_of, time_literal
-from ledgerlift.operators.compare import ADDED, REMOVED, differences
+from ledgerlift.operators.compare import differences
 from ledgerlift.operators.enrich import DOCUMENT_KEY, with_line_totals, with_lines
 from ledgerlift.operators.filters import changed_since, in_databases, is_loadable_line
 from ledgerlift.settings import AS_OF, BACKFILL_DAYS_BACK, DAYS_BACK, cutoff
@@ -52,14 +53,12 @@ def reconcile_target_with_source(
             changed_since(cutoff(as_of, days_back)).alias("synced"),
         )
 
-    compared = ("cislo", "datum", "kod", "mnozstvi", "kc")
-    drift = differences(full_extract(PREVIOUS_SLOT), full_extract(CURRENT_SLOT), _TARGET_KEY, compared)
-    kind = F.col("change_kind")
-    finding = F.when(kind == ADDED, "missing").when(kind == REMOVED, "extra").otherwise("stale")
+    previous, current = full_extract(PREVIOUS_SLOT), full_extract(CURRENT_SLOT)
+    drift = differences(previous, current, _TARGET_KEY, ("cislo", "datum", "kod", "mnozstvi", "kc"))
     return drift.where("new.synced IS NOT TRUE").select(
         "tenant",
         line_key().alias("ID"),
-        finding.alias("finding"),
+        finding().alias("finding"),
         F.col("old.kc").alias("target_kc"),
         F.col("new.kc").alias("source_kc"),
     )
@@ -99,7 +98,7 @@ def unloaded_lines(
     days_back: int = BACKFILL_DAYS_BACK,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Every source line that even a full backfill leaves out, with the first reason that applies."""
+    """Source lines that even a full backfill leaves out, with the first reason that applies."""
     source = Source(spark, source_dir)
     headers = source.headers.select(
         "db_id",

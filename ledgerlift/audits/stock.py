@@ -38,9 +38,8 @@ def stock_card_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards added, removed or edited since the previous database, which a full replace hides."""
     source = Source(spark, source_dir)
     by_place = {(db.tenant, db.slot): db for db in read_databases(source)}
-    tenants = [
-        tenant for tenant, slot in by_place if slot == CURRENT_SLOT and (tenant, PREVIOUS_SLOT) in by_place
-    ]
+    current = [tenant for tenant, slot in by_place if slot == CURRENT_SLOT]
+    tenants = [tenant for tenant in current if (tenant, PREVIOUS_SLOT) in by_place]
 
     def snapshot(slot: int) -> DataFrame:
         cards = tag_with_database(source.cards, [by_place[tenant, slot] for tenant in tenants])

@@ -1,192 +1,165 @@
 """Sync accounting databases into a Parquet warehouse, and monitor and report on them.
 
-The exit code is 0 on success, 1 if any tenant failed, and 130 after an interrupt.
+The exit code is 0 on success, 1 if anything failed, and 130 after an interrupt.
 """
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from logging.handlers import RotatingFileHandler
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.audits import integrity, losses, profile, stock
-from ledgerlift.extracts import sizing
-from ledgerlift.models import average_cost, card_categories, demand, load_time, partner_identity
-from ledgerlift.plans import batches, journal, ledger, operations
+from ledgerlift.audits.stored import verify_target
+from ledgerlift.catalog import REPORTS, STREAMS
+from ledgerlift.extracts.catalog import find_extract
+from ledgerlift.functions.accounting import AGENDAS
+from ledgerlift.plans import ledger, operations
+from ledgerlift.plans.copies import land
+from ledgerlift.plans.journal import logging_to
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.steps import Selection, configured_steps
-from ledgerlift.reports import customers, inventory, items, lots, margins, revenue
-from ledgerlift.runlog import errors, events, loads, runs, status
+from ledgerlift.runlog.status import log_last_run, log_recent_errors
 from ledgerlift.session import build_session
-from ledgerlift.settings import FETCH_SIZE
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sources.jdbc import Connection, JdbcSource
 from ledgerlift.sources.tables import Source
+from ledgerlift.streaming.increments import Schedule, read_stream
 
-LOG_FILE_BYTES = 10 * 1024 * 1024
-LOG_ROTATIONS = 5
 ROWS_SHOWN = 200
 
 RESUME_RULES = {"mark": ledger.from_mark, "last-run": ledger.from_last_run}
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        average_cost.moving_average_cost,
-        batches.high_water_marks,
-        batches.merge_statistics,
-        card_categories.card_category_model,
-        customers.active_partner_estimates,
-        customers.top_partners,
-        demand.item_demand_forecast,
-        errors.log_error_digest,
-        events.log_events,
-        integrity.dangling_references,
-        integrity.document_number_gaps,
-        integrity.line_amount_mismatches,
-        inventory.stock_below_minimum,
-        inventory.stock_running_balance,
-        inventory.stock_value_by_category,
-        items.basket_pairs,
-        items.item_abc_classes,
-        load_time.load_time_model,
-        loads.log_lookback_gaps,
-        loads.log_table_loads,
-        losses.edits_missed_by_mark,
-        losses.key_collisions,
-        losses.reconcile_target_with_source,
-        losses.unloaded_lines,
-        lots.lot_expiry_ageing,
-        lots.lot_recall_trace,
-        margins.gross_margin_by_brand,
-        margins.price_list_margins,
-        partner_identity.partner_identity_groups,
-        profile.edit_lag_quantiles,
-        profile.profile_document_lines,
-        revenue.invoice_totals_by_type,
-        revenue.revenue_by_cost_centre,
-        revenue.revenue_by_country,
-        revenue.till_daily_takings,
-        runs.log_failure_streaks,
-        runs.log_runs,
-        sizing.load_row_counts,
-        stock.lot_balance_mismatches,
-        stock.stock_card_changes,
-    )
-}
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        return args.command(spark or build_session(), args)
+        return args.command(spark or build_session(), args) or 0
     except KeyboardInterrupt:
         return 130
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
+def _sync(spark: SparkSession, args: Namespace) -> int:
     """Run the configured loads and record them in the ledger."""
     selection = Selection(args.tenant, args.database, args.only, args.backfill)
-    source = Source(spark, args.source)
-    if args.jdbc:
-        options = json.loads(args.jdbc.read_text(encoding="utf-8"))
-        connection = Connection(options.pop("url"), options, args.fetch_size)
-        source = JdbcSource(spark, args.source, connection, wanted=selection.takes_database)
     loader = Loader(
-        source,
+        _open_source(spark, args, selection),
         Warehouse(spark, args.warehouse),
         sql_dir=args.sql_dir,
         keep_databases_apart=args.keep_databases_apart,
     )
-    steps = configured_steps(source, selection, args.as_of)
-    with _logging_to(args.log_file):
+    steps = configured_steps(loader.source, selection, args.as_of)
+    with logging_to(args.log_file):
         report = ledger.run_recorded(loader, steps, args.as_of, RESUME_RULES.get(args.resume))
-    _show(report.to_table(spark))
+    _deliver(report.to_table(spark))
     return 0 if report.ok else 1
 
 
-def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Copy all databases into a new source folder, for the reports to read."""
+    land(_open_source(spark, args, Selection(backfill=True)), args.output)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Apply the files that arrive in a folder, until caught up or continuously."""
+    table, job = STREAMS[args.name]
+    if args.source is None and "source_dir" in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.name} needs --source")
+    stream = read_stream(spark, table, args.inbox, args.files_per_increment)
+    warehouse, schedule = Warehouse(spark, args.warehouse), Schedule(args.checkpoint, args.every)
+    job(stream, warehouse, schedule, **_accepted(job, source_dir=args.source)).awaitTermination()
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the latest run of each installation, and its last errors."""
-    _show(status.log_last_run(spark, None, log_dir=args.logs).orderBy("install_id"))
-    _show(status.log_recent_errors(spark, None, log_dir=args.logs).orderBy("install_id", "error_no"))
-    return 0
+    _deliver(log_last_run(spark, None, log_dir=args.logs).orderBy("install_id"))
+    _deliver(log_recent_errors(spark, None, log_dir=args.logs).orderBy("install_id", "error_no"))
 
 
-def _ledger(spark: SparkSession, args: argparse.Namespace) -> int:
+def _ledger(spark: SparkSession, args: Namespace) -> None:
     """List the sync ledger, after removing a table's entry if asked to."""
     if args.reset:
         ledger.Ledger(Warehouse(spark, args.warehouse)).reset(args.reset, args.tenant)
-    _show(ledger.ledger_status(spark, None, warehouse_dir=args.warehouse).orderBy("tenant", "list_no"))
-    return 0
+    entries = ledger.ledger_status(spark, None, warehouse_dir=args.warehouse)
+    _deliver(entries.orderBy("tenant", "list_no"))
+
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """List every tenant's tables with their sizes, after compacting one if asked to."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.compact:
+        operations.compact(warehouse, args.compact)
+    _deliver(operations.inventory(warehouse).orderBy("tenant", "table_name"))
 
-def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List every tenant's tables with their sizes."""
-    _show(operations.inventory(Warehouse(spark, args.warehouse)).orderBy("tenant", "table_name"))
-    return 0
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """List the lines on which a stored document table and the source disagree."""
+    source, warehouse = _open_source(spark, args, Selection()), Warehouse(spark, args.warehouse)
+    _deliver(verify_target(source, warehouse, find_extract(f"{args.table}.sql")), args.output)
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Compute an audit, report or model, and show it or store it as Parquet."""
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Compute an audit, a report or a model."""
     report = REPORTS[args.name]
-    accepted = inspect.signature(report).parameters
-    if args.source is None and (args.logs is None or "log_dir" not in accepted):
+    options = _accepted(report, as_of=args.as_of, log_dir=args.logs)
+    if args.source is None and "log_dir" not in options:
         raise SystemExit(f"{args.name} needs --source")
-    options = {"as_of": args.as_of, "log_dir": args.logs}
-    result = report(spark, args.source, **{name: options[name] for name in options if name in accepted})
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
-    return 0
+    _deliver(report(spark, args.source, **options), args.output)
 
 
-def _show(table: DataFrame) -> None:
-    table.show(ROWS_SHOWN, truncate=False)
+def _open_source(spark: SparkSession, args: Namespace, selection: Selection) -> Source:
+    if args.source is None and not (args.config and args.jdbc):
+        raise SystemExit("give --source, or both --config and --jdbc")
+    files = Source(spark, args.source, args.config)
+    if args.jdbc is None:
+        return files
+    options = json.loads(args.jdbc.read_text(encoding="utf-8"))
+    connection = Connection(options.pop("url"), options)
+    return JdbcSource(files, connection, wanted=selection.takes_database)
 
 
-@contextmanager
-def _logging_to(log_file: Path | None) -> Iterator[None]:
-    handlers: list[logging.Handler] = [logging.StreamHandler()]
-    if log_file:
-        handlers.append(RotatingFileHandler(log_file, "a", LOG_FILE_BYTES, LOG_ROTATIONS, "utf-8"))
-    journal.logger.setLevel(logging.INFO)
-    for handler in handlers:
-        handler.setFormatter(logging.Formatter(journal.LINE_FORMAT, journal.TIME_FORMAT))
-        journal.logger.addHandler(handler)
-    try:
-        yield
-    finally:
-        for handler in handlers:
-            journal.logger.removeHandler(handler)
-            handler.close()
+def _accepted(job: Callable, **options) -> dict:
+    """Those of the options that are set and that the job takes."""
+    taken = inspect.signature(job).parameters
+    return {name: value for name, value in options.items() if name in taken and value is not None}
+
+
+def _deliver(table: DataFrame, output: str | None = None) -> None:
+    if output:
+        table.write.parquet(output)
+    else:
+        table.show(ROWS_SHOWN, truncate=False)
+
 
+_SHARED_OPTIONS = {
+    "--source": {"help": "folder with the source tables"},
+    "--config": {"help": "JSON file of tenants, in place of the source's configuration tables"},
+    "--jdbc": {"type": Path, "help": "JSON file of Spark JDBC options, to read databases live"},
+    "--warehouse": {"required": True, "help": "folder with the target tables"},
+    "--output": {"help": "new folder for the whole result, which is otherwise shown in part"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time on the source's clock; default now"},
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerlift", description=__doc__)
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ledgerlift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    as_of = {
-        "type": datetime.fromisoformat,
-        "default": datetime.now(),
-        "help": "the time of the run on the source's clock (default: now)",
-    }
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *shared: str) -> Callable:
+        """Declare a command; returns the function that adds options of its own."""
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(command=run)
-        return own
+        own.set_defaults(command=run, as_of=datetime.now())
+        for flag in shared:
+            own.add_argument(flag, **_SHARED_OPTIONS[flag])
+        return own.add_argument
+
+    any_source = ("--source", "--config", "--jdbc")
 
-    option = command("sync", _sync).add_argument
-    option("--source", required=True, help="folder with the configuration and source tables")
-    option("--warehouse", required=True, help="folder with the target tables")
+    option = command("sync", _sync, *any_source, "--warehouse", "--as-of")
     option("--backfill", action="store_true", help="load past databases too, the current one last")
     option("--tenant", help="only this tenant")
     option("--database", help="only databases of this name")
@@ -194,25 +167,32 @@ def _parser() -> argparse.ArgumentParser:
     option("--sql-dir", help="folder with your own extracts")
     option("--resume", choices=RESUME_RULES, help="continue from the ledger")
     option("--keep-databases-apart", action="store_true", help="add the database to every key")
-    option("--jdbc", type=Path, help="JSON file of JDBC options, to read the databases live")
-    option("--fetch-size", type=int, default=FETCH_SIZE, help="rows per JDBC fetch")
     option("--log-file", type=Path, help="rotating run log, such as logs/sync.log")
-    option("--as-of", **as_of)
 
-    option = command("status", _status).add_argument
+    option = command("land", _land, *any_source)
+    option("--output", required=True, help="the new source folder")
+
+    option = command("stream", _stream, "--source", "--warehouse")
+    option("name", choices=STREAMS)
+    option("--inbox", required=True, help="folder in which Parquet files arrive")
+    option("--checkpoint", required=True, help="folder in which this job keeps its progress")
+    option("--every", help="keep running and look for files at this interval, such as '1 minute'")
+    option("--files-per-increment", type=int)
+
+    option = command("status", _status)
     option("--logs", required=True, help="folder with sync.log and its rotations")
 
-    option = command("ledger", _ledger).add_argument
-    option("--warehouse", required=True)
+    option = command("ledger", _ledger, "--warehouse")
     option("--reset", metavar="TABLE", help="make this table's next load start over")
     option("--tenant", help="reset it for this tenant only")
 
-    command("tables", _tables).add_argument("--warehouse", required=True)
+    option = command("tables", _tables, "--warehouse")
+    option("--compact", metavar="TABLE", help="merge the small files that many loads have left")
+
+    option = command("verify", _verify, *any_source, "--warehouse", "--output")
+    option("table", choices=AGENDAS)
 
-    option = command("report", _report).add_argument
+    option = command("report", _report, "--source", "--output", "--as-of")
     option("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
-    option("--source", help="folder with the source tables")
     option("--logs", help="folder of log files, for the reports on run logs")
-    option("--output", help="new folder for the whole result")
-    option("--as-of", **as_of)
     return parser

@@ -88,22 +88,29 @@ def of_scoped_databases(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
 
 def in_scopes(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
     """Each row once for every scope on its database, tagged with that scope."""
+
+    def tag(scope: Scope) -> tuple:
+        db, window = scope.database, scope.window
+        return db.db_id, db.tenant, scope.step_no, window.changed_from, window.dated_from
+
     tags = settings_table(
         rows.sparkSession,
-        [
-            (s.database.db_id, s.database.tenant, s.step_no, s.window.changed_from, s.window.dated_from)
-            for s in scopes
-        ],
+        map(tag, scopes),
         f"db_id bigint, tenant string, {STEP_NO} int, changed_from timestamp_ntz, dated_from date",
     )
     return of_scoped_databases(rows, scopes).join(tags, "db_id")
 
 
+def earliest_change(scopes: Sequence[Scope]) -> datetime | None:
+    """The start of the widest window, or ``None`` if some scope takes all documents."""
+    starts = [scope.window.changed_from for scope in scopes]
+    return None if None in starts else min(starts, default=None)
+
+
 def changed_headers(headers: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
     """The headers inside each scope's window. The widest window is applied at the scan."""
-    starts = [scope.window.changed_from for scope in scopes]
-    if starts and None not in starts:
-        headers = headers.where(changed_since(min(starts)))
+    if earliest := earliest_change(scopes):
+        headers = headers.where(changed_since(earliest))
     changed = F.isnull("changed_from") | changed_since(F.col("changed_from"))
     return in_scopes(headers, scopes).where(changed & reaches_mark(F.col("dated_from")))
 

@@ -16,7 +16,7 @@ DOCUMENT_FILES = tuple(f"{extract.table}.sql" for extract in DOCUMENT_EXTRACTS)
 
 
 def find_extract(sql_file: str, sql_dir: str | Path | None = None) -> Extract:
-    """The user's file of that name in ``sql_dir``, else the built-in extract. Names match exactly."""
+    """The user's file of exactly that name in ``sql_dir``, else the built-in extract."""
     if sql_dir is not None and (path := Path(sql_dir, sql_file)).is_file():
         return SqlExtract.from_file(path)
     if sql_file not in BUILT_IN:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.extracts.base import HELPERS, ChangeWindow, Extract, Scope
@@ -62,17 +62,17 @@ class SqlExtract(Extract):
         words = set(re.findall(r"\w+", self.statement.lower()))
         tables = [table for table in DATABASE_TABLES if table.name.lower() in words]
         with _stacked_views(source, tables) as views:
-            results = [self._evaluate(source, scope, tables, views) for scope in scopes]
+            results = [self._evaluate(source.spark, scope, views) for scope in scopes]
         return conform(union_all(results), keep=HELPERS)
 
     def _evaluate(
-        self, source: Source, scope: Scope, tables: Sequence[DatabaseTable], views: Mapping[str, str]
+        self, spark: SparkSession, scope: Scope, views: Mapping[DatabaseTable, str]
     ) -> DataFrame:
         """Bind the table names with a WITH clause, which leaves name resolution to Spark."""
         database, window = scope.database, scope.window
-        bindings = ", ".join(_binding(table, views, database.db_id) for table in tables)
-        result = source.spark.sql(
-            f"{'WITH ' + bindings if tables else ''} SELECT * FROM (\n{self.statement}\n)",
+        bindings = ", ".join(_binding(table, view, database.db_id) for table, view in views.items())
+        result = spark.sql(
+            f"{'WITH ' + bindings if views else ''} SELECT * FROM (\n{self.statement}\n)",
             args={
                 "cutoff": time_literal(window.changed_from or datetime.min),
                 "days_back": window.days_back,
@@ -85,24 +85,26 @@ class SqlExtract(Extract):
         return tagged.toDF("tenant", *own, *HELPERS)
 
 
-def _binding(table: DatabaseTable, views: Mapping[str, str], db_id: int) -> str:
+def _binding(table: DatabaseTable, view: str, db_id: int) -> str:
     hidden, condition = ["db_id", *table.lacks], f"db_id = {db_id:d}"
     if table.tag:
         column, value = table.tag
         hidden.append(column)
         condition += f" AND {column} = '{value}'"
-    rows = f"SELECT * EXCEPT ({', '.join(hidden)}) FROM {views[table.stacked_in]} WHERE {condition}"
+    rows = f"SELECT * EXCEPT ({', '.join(hidden)}) FROM {view} WHERE {condition}"
     return f"{table.name} AS ({rows})"
 
 
 @contextmanager
-def _stacked_views(source: Source, tables: Sequence[DatabaseTable]) -> Iterator[dict[str, str]]:
-    """Uniquely named views of the stacked tables, needed only while statements are analysed."""
+def _stacked_views(
+    source: Source, tables: Sequence[DatabaseTable]
+) -> Iterator[dict[DatabaseTable, str]]:
+    """For each table, a view of its stacked table. They are needed only during analysis."""
     views = {table.stacked_in: f"{table.stacked_in}_{uuid.uuid4().hex}" for table in tables}
     try:
         for name, view in views.items():
             source.table(name).createTempView(view)
-        yield views
+        yield {table: views[table.stacked_in] for table in tables}
     finally:
         for view in views.values():
             source.spark.catalog.dropTempView(view)

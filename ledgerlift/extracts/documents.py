@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import LINELESS, Extract, Scope, changed_headers, of_scoped_databases, project
+from ledgerlift.extracts.base import (
+    LINELESS,
+    Extract,
+    Scope,
+    changed_headers,
+    earliest_change,
+    of_scoped_databases,
+    project,
+)
 from ledgerlift.functions import accounting
 from ledgerlift.operators.enrich import look_up, with_cost_allocation, with_lines, with_partner
 from ledgerlift.operators.filters import is_loadable_line
@@ -48,7 +56,11 @@ class DocumentExtract(Extract):
         return self.rows_of(source.headers, source, scopes)
 
     def rows_of(
-        self, headers: DataFrame, source: Source, scopes: Sequence[Scope], carried: Sequence[str] = ()
+        self,
+        headers: DataFrame,
+        source: Source,
+        scopes: Sequence[Scope],
+        carried: Sequence[str] = (),
     ) -> DataFrame:
         """The extract for the given headers only, with their ``carried`` columns passed along.
 
@@ -58,13 +70,12 @@ class DocumentExtract(Extract):
         family = f"agenda = '{self.table}'"
         code_lists = of_scoped_databases(source.code_lists, scopes)
         partners = of_scoped_databases(source.partners, scopes)
-        lines = of_scoped_databases(source.lines, scopes).where(family).where(is_loadable_line())
+        lines = of_scoped_databases(source.lines_since(earliest_change(scopes)), scopes)
+        lines = lines.where(family).where(is_loadable_line()).withColumn("is_line", F.lit(True))
 
         changed = changed_headers(headers.where(family), scopes)
         described = self.describe(with_partner(changed, partners, code_lists), code_lists)
-        joined = with_lines(
-            described, lines.withColumn("is_line", F.lit(True)), keep_lineless=self.keeps_lineless
-        )
+        joined = with_lines(described, lines, keep_lineless=self.keeps_lineless)
         derived = {
             LINELESS: F.isnull("is_line"),
             "line_key": accounting.line_key(),

@@ -9,18 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.extracts.documents import DOCUMENT_EXTRACTS
-from ledgerlift.extracts.stock import (
-    STOCK_ATTRIBUTES,
-    STOCK_EXTRACTS,
-    STOCK_LEVELS,
-    STOCK_LOTS,
-    STOCK_PRICES,
-    cards_with_live_lots,
-)
+from ledgerlift.extracts.stock import STOCK_EXTRACTS
 from ledgerlift.functions.accounting import AGENDAS, INVOICES
 from ledgerlift.functions.dates import day_of, time_literal
-from ledgerlift.operators.enrich import with_card_details, with_line_totals
-from ledgerlift.operators.filters import changed_since, in_databases, is_loadable_line, is_visible_card
+from ledgerlift.operators.enrich import with_line_totals
+from ledgerlift.operators.filters import changed_since, in_databases, is_loadable_line
 from ledgerlift.operators.joins import union_all
 from ledgerlift.session import settings_table
 from ledgerlift.settings import AS_OF, BACKFILL_DAYS_BACK, DAYS_BACK, cutoff
@@ -33,25 +26,14 @@ def measure_loads(
 ) -> DataFrame:
     """One row per database and table, empty loads included, with row_count and latest_date."""
     chosen = in_databases(database.db_id for database in databases)
-    cards = source.cards.where(chosen)
-    visible = cards.where(is_visible_card())
-    stock_rows = {
-        STOCK_LEVELS.table: cards,
-        STOCK_ATTRIBUTES.table: cards,
-    }
-    if STOCK_PRICES.table in tables:
-        stock_rows[STOCK_PRICES.table] = with_card_details(
-            visible, source.prices, keep_bare_cards=True
-        )
-    if STOCK_LOTS.table in tables:
-        stock_rows[STOCK_LOTS.table] = cards_with_live_lots(cards, source)
-
     headers = source.headers.where(chosen & F.col("agenda").isin(*AGENDAS))
     parts = [_rows_per_document(headers.where(changed_since(changed_from)), source.lines)]
     parts += [
-        rows.select("db_id", F.lit(table).alias("table_name"), F.lit(1).alias("row_count"))
-        for table, rows in stock_rows.items()
-        if table in tables
+        extract.expand(source.cards.where(chosen), source).select(
+            "db_id", F.lit(extract.table).alias("table_name"), F.lit(1).alias("row_count")
+        )
+        for extract in STOCK_EXTRACTS
+        if extract.table in tables
     ]
     sizes = (
         union_all(parts)
@@ -93,7 +75,7 @@ def load_row_counts(
 def document_marks(
     spark: SparkSession, source_dir: str, *, days_back: int = DAYS_BACK, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The high-water mark that a sync would give each document table: its latest date, else today."""
+    """The mark that a sync would give each document table: its latest date, else today."""
     source = Source(spark, source_dir)
     sizes = measure_loads(source, current_databases(source), AGENDAS, cutoff(as_of, days_back))
     mark = F.coalesce("latest_date", day_of(time_literal(as_of)))

@@ -25,40 +25,49 @@ ATTRIBUTES = {
     "velikost_baleni": "refvprdistbal",
 }
 
+Stage = Callable[[DataFrame, Source], DataFrame]
+
+
+def _unchanged(rows: DataFrame, source: Source) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True, eq=False)
 class StockExtract(Extract):
-    """Stock cards with their store. ``expand`` filters them and adds prices, lots or attributes."""
+    """Stock cards with their store.
+
+    ``expand`` decides which rows there are, and ``describe`` adds the extract's own lookups.
+    """
 
     table: str
-    expand: Callable[[DataFrame, Source], DataFrame]
     layout: Mapping[str, str]
+    expand: Stage = _unchanged
+    describe: Stage = _unchanged
 
     def columns(self, source: Source) -> list[str]:
         return list(self.layout)
 
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
-        cards = in_scopes(source.cards, scopes)
+        cards = in_scopes(source.cards, scopes).withColumnRenamed("id", "refag")
         stored = look_up(cards, source.code_lists, "refsklad", code="store_code", label="store")
-        rows = self.expand(stored, source).withColumnRenamed("id", "refag")
+        rows = self.describe(self.expand(stored, source), source)
         return project(rows.withColumn(LINELESS, F.lit(False)), self.layout)
 
 
-def all_cards(cards: DataFrame, source: Source) -> DataFrame:
-    return cards
-
-
-def cards_with_attributes(cards: DataFrame, source: Source) -> DataFrame:
-    """Every card with the labels of its five attributes, which all live in one code list."""
+def with_attributes(cards: DataFrame, source: Source) -> DataFrame:
+    """Add the labels of a card's five attributes, which all live in one code list."""
     for name, column in ATTRIBUTES.items():
         cards = look_up(cards, source.code_lists, column, label=name)
     return cards
 
 
+def with_price_list(prices: DataFrame, source: Source) -> DataFrame:
+    return look_up(prices, source.code_lists, "refskceny", code="price_list")
+
+
 def visible_cards_with_prices(cards: DataFrame, source: Source) -> DataFrame:
     """One row per price of a visible card, or one without a price if the card has none."""
-    priced = with_card_details(cards.where(is_visible_card()), source.prices, keep_bare_cards=True)
-    return look_up(priced, source.code_lists, "refskceny", code="price_list")
+    return with_card_details(cards.where(is_visible_card()), source.prices, keep_bare_cards=True)
 
 
 def cards_with_live_lots(cards: DataFrame, source: Source) -> DataFrame:
@@ -71,25 +80,25 @@ _CARD = {"IDS": "ids", "EAN": "ean", "Nazev": "nazev"}
 _STORE = {"sklad_zkratka": "store_code", "sklad_nazev": "store"}
 _LEVELS = {**_CARD, "StavZ": "stavz", "MinLim": "minlim", **_STORE}
 
-STOCK_LEVELS = StockExtract("SKz", all_cards, _LEVELS)
+STOCK_LEVELS = StockExtract("SKz", _LEVELS)
 STOCK_ATTRIBUTES = StockExtract(
     "SKzExtended",
-    cards_with_attributes,
     {
         **_LEVELS,
         **{name: name for name in ATTRIBUTES},
         "viditelnost_bi": "vprviditelnostbi",
         "VNakup": "vnakup",
     },
+    describe=with_attributes,
 )
 STOCK_PRICES = StockExtract(
     "SKzCeny",
-    visible_cards_with_prices,
     {**_CARD, **_STORE, "typ_ceny": "price_list", "prodejni_cena": "prodejc", "rabat": "rabat"},
+    expand=visible_cards_with_prices,
+    describe=with_price_list,
 )
 STOCK_LOTS = StockExtract(
     "SKzSarze",
-    cards_with_live_lots,
     {
         **_CARD,
         **_STORE,
@@ -98,6 +107,7 @@ STOCK_LOTS = StockExtract(
         "stav_vc": "stavvc",
         "stav_odloz_vc": "stavodlozvc",
     },
+    expand=cards_with_live_lots,
 )
 
 STOCK_EXTRACTS = (STOCK_LEVELS, STOCK_ATTRIBUTES, STOCK_PRICES, STOCK_LOTS)

@@ -38,7 +38,7 @@ def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def _parse_by_pattern(text: Column, pattern: str) -> Column:
-    """Spark's only forgiving parser needs a zone, so the text is read as UTC, which skips no hour."""
+    """Spark's forgiving parser needs a zone, so the text is read as UTC, which skips no hour."""
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
@@ -76,7 +76,7 @@ def as_double(value: Column, data_type: T.DataType) -> Column:
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
-    """Canonical text: decimals keep their scale, times lose their fraction, flags are True/False."""
+    """Text in which decimals keep their scale, times lose fractions and flags are True/False."""
     if isinstance(data_type, T.BinaryType):
         return guid_text(value)
     if isinstance(data_type, T.BooleanType):

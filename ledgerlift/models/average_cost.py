@@ -55,7 +55,9 @@ def average_costs(movements: DataFrame, stretch_movements: int = STRETCH_MOVEMEN
 
 
 def _effect(kept: Column, added: Column, issued: Column, cost: Column) -> Column:
-    return F.struct(kept.alias("kept"), added.alias("added"), issued.alias("issued"), cost.alias("cost"))
+    return F.struct(
+        kept.alias("kept"), added.alias("added"), issued.alias("issued"), cost.alias("cost")
+    )
 
 
 def _effect_of_movement() -> Column:

@@ -74,7 +74,8 @@ class CategoryModel:
             F.log(SMOOTHING / word_total).alias("log_unseen"),
         )
         weighted = counts.where(is_word).withColumn("weight", F.log1p(F.col("seen") / SMOOTHING))
-        return cls(with_summary(weighted, categories, ["category"]), overall.commonest, overall.share)
+        evidence = with_summary(weighted, categories, ["category"])
+        return cls(evidence, overall.commonest, overall.share)
 
     def suggest(self, rows: DataFrame) -> DataFrame:
         """Add suggested and confidence to rows with a normal name. Each name is scored once."""
@@ -88,7 +89,7 @@ class CategoryModel:
         )
 
     def _best_categories(self, names: DataFrame) -> DataFrame:
-        """The likeliest of the categories that share a word with the name, and its share of them."""
+        """The likeliest category among those that share a word with the name, and how likely."""
         words = names.select("name", F.explode(_words()).alias("word"))
         vocabulary = self.evidence.select("word").distinct()
         one_name = Window.partitionBy("name")

@@ -27,7 +27,6 @@ def differences(
     pairs = packed(old, "old").join(packed(new, "new"), list(key), "full")
     differing = [F.when(F.expr(f"NOT old.{name} <=> new.{name}"), name) for name in compared]
     kind = F.when(F.isnull("old"), ADDED).when(F.isnull("new"), REMOVED).otherwise(CHANGED)
-    described = pairs.withColumns(
-        {"change_kind": kind, "changed_columns": F.when(kind == CHANGED, F.concat_ws(",", *differing))}
-    )
+    names = F.when(kind == CHANGED, F.concat_ws(",", *differing))
+    described = pairs.withColumns({"change_kind": kind, "changed_columns": names})
     return described.where("changed_columns IS DISTINCT FROM ''")

@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
 In each pass, every node takes the label of a node that it is connected to, and only the edges
-between different labels go on. Labels are picked by a fresh random priority, which shrinks any graph
-by a constant share per pass, long chains included (Bögeholz, Brand and Todor, "In-database
+between different labels go on. Labels are picked by a fresh random priority, which shrinks any
+graph by a constant share per pass, long chains included (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Each task also follows whatever paths lie within its own
 edges, so the passes get much more effective as the graph gets smaller.
 """
@@ -54,7 +54,7 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Edges are shuffled by node, with a hub's edges split over tasks, and the best proposal wins."""
+    """Edges are shuffled by node, a hub's over several tasks, and the best proposal wins."""
     both_ways = edges.unionByName(edges.selectExpr("graph", "b AS a", "a AS b"))
     ranked = both_ways.hint("rebalance", "graph", "a").withColumns(
         {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}

@@ -66,9 +66,10 @@ def conform(
     No row is lost, and a second pass changes nothing.
     """
     named = suffix_repeated_names(rows)
-    return named.select(
-        [quoted(field.name) if field.name in keep else rules.convert(field) for field in named.schema]
-    )
+    columns = [
+        quoted(field.name) if field.name in keep else rules.convert(field) for field in named.schema
+    ]
+    return named.select(columns)
 
 
 def unreadable_values(

@@ -38,24 +38,31 @@ def frequent_pairs(members: DataFrame, at_least: int, tile_items: int = TILE_ITE
     is_large = F.col("size") > tile_items
     large = sized.where(is_large)
     deferred = _largest_baskets(large, at_least - 1)
-    remaining = with_summary(large, deferred, _ITEM, "left").where(
-        "array_contains(deferred, basket) IS NOT TRUE"
+    remaining = (
+        with_summary(large, deferred, _ITEM, "left")
+        .where("array_contains(deferred, basket) IS NOT TRUE")
+        .drop("deferred")
     )
-    found = _count_in_tiles(sized.where(~is_large).unionByName(remaining.drop("deferred")), tile_items)
+    found = _count_in_tiles(sized.where(~is_large).unionByName(remaining), tile_items)
 
     pairs = found.join(_count_in_deferred(found, deferred, large), _PAIR, "left")
     pairs = pairs.selectExpr(*_PAIR, "paired + coalesce(probed, 0) AS together")
     pairs = pairs.where(F.col("together") >= at_least)
     for side in ("a", "b"):
-        pairs = with_summary(pairs, support.toDF("market", side, f"baskets_{side}"), ["market", side])
+        of_side = support.toDF("market", side, f"baskets_{side}")
+        pairs = with_summary(pairs, of_side, ["market", side])
     return pairs
 
 
 def _largest_baskets(members: DataFrame, count: int) -> DataFrame:
     """Per item, its ``count`` largest baskets, in an order that all items agree on."""
     by_size = Window.partitionBy(_ITEM).orderBy(F.desc("size"), "basket")
-    largest = members.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= count)
-    return largest.groupBy(_ITEM).agg(F.collect_list("basket").alias("deferred"))
+    return (
+        members.withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= count)
+        .groupBy(_ITEM)
+        .agg(F.collect_list("basket").alias("deferred"))
+    )
 
 
 def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
@@ -64,7 +71,8 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     tiles = members.groupBy(
         *_BASKET, tile_count.alias("tiles"), F.pmod(F.xxhash64("item"), tile_count).alias("tile")
     ).agg(F.collect_list("item").alias("items"))
-    visiting = tiles.selectExpr(*_BASKET, "items AS visitors", "explode(sequence(0L, tiles - 1)) AS tile")
+    every_tile = "explode(sequence(0L, tiles - 1)) AS tile"
+    visiting = tiles.selectExpr(*_BASKET, "items AS visitors", every_tile)
     return (
         tiles.join(visiting, [*_BASKET, "tile"])
         .selectExpr("market", "explode(items) AS a", "visitors")

@@ -20,7 +20,7 @@ def with_optional_children(parents: DataFrame, children: DataFrame, on: Sequence
     That is a left join, but Spark never splits the right side of a left join, so a parent with
     very many children would land in one task. An inner join can be split on both sides.
 
-    ``on`` is the parents' own key and never null. Saying so lets both joins share one shuffle of them.
+    ``on`` is the parents' own key and never null. Saying so lets both joins share a shuffle.
     """
     keyed = parents.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in on))
     childless = without_match(keyed, children, on)

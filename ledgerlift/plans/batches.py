@@ -19,7 +19,15 @@ from ledgerlift.operators.joins import with_summary
 from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
-from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, Write, publish_and_read, require_key
+from ledgerlift.sinks.writes import (
+    Append,
+    Load,
+    Replace,
+    Upsert,
+    Write,
+    publish_and_read,
+    require_key,
+)
 from ledgerlift.sources.tables import Source
 
 ORDER_LINES = "order_lines"
@@ -67,7 +75,7 @@ def conversion_rejects(
 
 
 def once_per_batch(fetched: DataFrame, *columns: str) -> DataFrame:
-    """Per batch and key, ``columns`` of the row with the greatest row_id, and how many there were."""
+    """Per batch and key, ``columns`` of the row with the greatest row_id, and the row count."""
     key = (*_BATCH_KEY, "id")
     rows = fetched.select(*key, "row_id", *columns)
     return latest_per_key(rows, key, ["row_id"], {"copies": F.count("*")})
@@ -99,7 +107,8 @@ def upsert_order_lines(
     rows, key = with_published_names(fetched), KEY_COLUMN
     require_key([key], columns or rows.columns, ORDER_LINES)
     own_batch = F.when(F.isnull(key) & F.lit(batch_by_batch), F.col("fetched_at"))
-    last = latest_per_key(rows.withColumn("batch", own_batch), ["tenant", key, "batch"], FETCH_ORDER)
+    batched = rows.withColumn("batch", own_batch)
+    last = latest_per_key(batched, ["tenant", key, "batch"], FETCH_ORDER)
     chosen = last.select(*(columns or rows.columns))
     return publish_order_lines(warehouse, chosen, Upsert((key,), unique=True))
 
@@ -124,18 +133,18 @@ def append_batches(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append every fetched row, so that the table keeps each state that was ever fetched."""
-    fetched = Source(spark, source_dir).fetched_rows
-    return publish_order_lines(Warehouse(spark, warehouse_dir), fetched, Append()).select(*MAIN_COLUMNS)
+    warehouse, fetched = Warehouse(spark, warehouse_dir), Source(spark, source_dir).fetched_rows
+    return publish_order_lines(warehouse, fetched, Append()).select(*MAIN_COLUMNS)
 
 
 def publish_latest_batches(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace each tenant's rows and schema with its most recent batch, unmerged."""
-    fetched = Source(spark, source_dir).fetched_rows
+    warehouse, fetched = Warehouse(spark, warehouse_dir), Source(spark, source_dir).fetched_rows
     newest = fetched.groupBy("tenant").agg(F.max("fetched_at").alias("fetched_at"))
     latest = with_summary(fetched, newest, _BATCH_KEY, "left_semi").select(fetched.columns)
-    return publish_order_lines(Warehouse(spark, warehouse_dir), latest, Replace()).select(*MAIN_COLUMNS)
+    return publish_order_lines(warehouse, latest, Replace()).select(*MAIN_COLUMNS)
 
 
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,12 +181,9 @@ def merge_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_if("known").alias("updated"),
         )
     )
-    return batches.withColumns(
-        {
-            "dropped": F.expr("staged - inserted - updated"),
-            "target_rows": F.sum("inserted").over(Window.partitionBy("tenant").orderBy("fetched_at")),
-        }
-    )
+    size = F.sum("inserted").over(Window.partitionBy("tenant").orderBy("fetched_at"))
+    dropped = F.expr("staged - inserted - updated")
+    return batches.withColumns({"dropped": dropped, "target_rows": size})
 
 
 def version_history(fetched: DataFrame) -> DataFrame:

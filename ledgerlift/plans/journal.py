@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from logging.handlers import RotatingFileHandler
+from pathlib import Path
 
-from ledgerlift.plans.report import FAILED, LOADED, SKIPPED, RunReport, StepResult
+from ledgerlift.plans.report import FAILED, SKIPPED, RunReport, StepResult
 from ledgerlift.plans.steps import Step
 
 logger = logging.getLogger("ledgerlift")
@@ -14,11 +17,14 @@ logger.addHandler(logging.NullHandler())
 
 LINE_FORMAT = "%(asctime)s - %(name)s - %(levelname)s - %(message)s"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
+FILE_BYTES = 10 * 1024 * 1024
+ROTATIONS = 5
 
 # The messages that mark a run's progress. Monitoring of existing installations depends on them.
 RUN_STARTED = "[{tenant}] START (backfill={backfill})"
 TABLE_STARTED = "[{tenant}] {db} / {table} (mode={mode}, backfill={backfill}, days_back={days})"
 TABLE_LOADED = "[{tenant}] ✓ {db} / {table}: {rows} řádků ({write_mode})"
+TABLE_FAILED = "[{tenant}] {db} / {table} failed: {reason}"
 RUN_SUCCEEDED = "[{tenant}] ✓ Hotovo za {seconds:.1f}s"
 RUN_FAILED = "[{tenant}] ✗ Selhalo po {seconds:.1f}s: {reason}"
 
@@ -43,16 +49,24 @@ class Journal:
         if result.status == SKIPPED:
             logger.warning("[%s] %s skipped: no database selected", step.tenant, step.task.table)
             return
-        names = {"tenant": step.tenant, "db": step.database.db_name, "table": step.task.table}
-        options = {"mode": step.task.load_mode, "backfill": step.backfill}
-        _log_as_of(began_at, TABLE_STARTED.format(**names, **options, days=step.window.days_covered))
-        if result.status == LOADED:
-            line = TABLE_LOADED.format(**names, rows=result.rows_extracted, write_mode=step.write_mode)
-            if result.rows_updated is not None:
-                line += f", {result.rows_inserted} inserted, {result.rows_updated} updated"
-            logger.info(line)
-        elif result.status == FAILED:
-            logger.error("[%s] %s / %s failed: %s", *names.values(), result.error)
+        fields = {
+            "tenant": step.tenant,
+            "db": step.database.db_name,
+            "table": step.task.table,
+            "mode": step.task.load_mode,
+            "write_mode": step.write_mode,
+            "backfill": step.backfill,
+            "days": step.window.days_covered,
+            "rows": result.rows_extracted,
+        }
+        _log_as_of(began_at, TABLE_STARTED.format(**fields))
+        if result.status == FAILED:
+            logger.error(TABLE_FAILED.format(**fields, reason=result.error))
+        elif result.rows_updated is None:
+            logger.info(TABLE_LOADED.format(**fields))
+        else:
+            merged = f"{result.rows_inserted} inserted, {result.rows_updated} updated"
+            logger.info("%s, %s", TABLE_LOADED.format(**fields), merged)
 
     def run_ended(self, report: RunReport) -> None:
         run = {"tenant": self._tag, "seconds": time.monotonic() - self._began}
@@ -63,6 +77,25 @@ class Journal:
             logger.error(RUN_FAILED.format(**run, reason=f"failed tenants: {tenants}"))
 
 
+@contextmanager
+def logging_to(log_file: Path | None) -> Iterator[None]:
+    """Write the run log to standard error and, if one is given, to a rotating file."""
+    handlers: list[logging.Handler] = [logging.StreamHandler()]
+    if log_file:
+        log_file.parent.mkdir(parents=True, exist_ok=True)
+        handlers.append(RotatingFileHandler(log_file, "a", FILE_BYTES, ROTATIONS, "utf-8"))
+    logger.setLevel(logging.INFO)
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter(LINE_FORMAT, TIME_FORMAT))
+        logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        for handler in handlers:
+            logger.removeHandler(handler)
+            handler.close()
+
+
 def _log_as_of(moment: float, message: str) -> None:
     if logger.isEnabledFor(logging.INFO):
         record = logger.makeRecord(logger.name, logging.INFO, __file__, 0, message, (), None)

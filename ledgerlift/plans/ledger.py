@@ -34,6 +34,9 @@ from ledgerlift.sources.tables import Source
 
 LEDGER_TABLE = "sync_metadata"
 
+_LOAD_SCHEMA = """
+    tenant string, table_name string, latest_date date, row_count bigint, sync_mode string"""
+
 Resume = Callable[[ChangeWindow, Row], ChangeWindow]
 
 
@@ -83,25 +86,25 @@ class Ledger:
         publish(self._warehouse, Load(LEDGER_TABLE, entries), upsert)
 
     def record_run(self, report: RunReport, as_of: datetime) -> None:
-        """Record each table's last published step. Tables that failed keep their old entry."""
-        last = {(result.step.tenant, result.step.task.table): result for result in report.loaded}
-        loads = settings_table(
-            self._warehouse.spark,
-            [
-                (*key, result.latest_date, result.rows_extracted, result.step.task.load_mode)
-                for key, result in last.items()
-            ],
-            "tenant string, table_name string, latest_date date, row_count bigint, sync_mode string",
-        )
-        self.record(loads, as_of)
+        """Record each table's last published step on a current database.
+
+        A table that failed keeps its old entry, and so does one that only had history backfilled.
+        """
+        loads = {}
+        for result in report.loaded:
+            if result.step.database.is_current:
+                task = result.step.task
+                size = (result.latest_date, result.rows_extracted)
+                loads[task.tenant, task.table] = (task.tenant, task.table, *size, task.load_mode)
+        self.record(settings_table(self._warehouse.spark, loads.values(), _LOAD_SCHEMA), as_of)
 
     def resume(self, steps: Sequence[Step], rule: Resume) -> list[Step]:
-        """The steps with ``rule`` applied to the window of each incremental one that has an entry."""
+        """Apply ``rule`` to the window of each regular incremental step that has an entry."""
         entries = {(entry.tenant, entry.table_name): entry for entry in self.read().collect()}
 
         def resumed(step: Step) -> Step:
             entry = entries.get((step.tenant, step.task.table))
-            if entry is None or step.write_mode != INCREMENTAL:
+            if entry is None or step.backfill or step.write_mode != INCREMENTAL:
                 return step
             return replace(step, window=rule(step.window, entry))
 
@@ -138,7 +141,8 @@ def sync_and_record(
 ) -> DataFrame:
     """Run the configured loads and return the ledger, in which failed tables have not moved on."""
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
-    run_recorded(Loader(source, warehouse), configured_steps(source, Selection(tenant), as_of), as_of)
+    steps = configured_steps(source, Selection(tenant), as_of)
+    run_recorded(Loader(source, warehouse), steps, as_of)
     return Ledger(warehouse).read()
 
 
@@ -158,7 +162,9 @@ def sync_documents_by_ledger(
     """
     source = Source(spark, source_dir)
     loader = Loader(source, Warehouse(spark, warehouse_dir))
-    steps = uniform_steps(source, DOCUMENT_FILES, Selection(tenant), days_back=days_back, as_of=as_of)
+    steps = uniform_steps(
+        source, DOCUMENT_FILES, Selection(tenant), days_back=days_back, as_of=as_of
+    )
     run_recorded(loader, steps, as_of, rule).raise_on_failure()
 
     targets = [

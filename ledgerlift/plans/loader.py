@@ -38,6 +38,10 @@ class StagedTarget:
     change: Change
     results: list[StepResult]
 
+    @property
+    def tenant(self) -> str:
+        return self.change.target.tenant
+
 
 class Loader:
     """Validates steps and stages their rows.

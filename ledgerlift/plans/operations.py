@@ -1,7 +1,8 @@
-"""Jobs for whoever runs the warehouse: a rehearsal before a load, and an inventory after it."""
+"""Jobs for whoever runs the warehouse: rehearsing a load, listing tables and compacting them."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from ledgerlift.plans.steps import Selection, uniform_steps
 from ledgerlift.plans.sync import load_tables
 from ledgerlift.session import settings_table
 from ledgerlift.sinks.warehouse import Warehouse
+from ledgerlift.sinks.writes import Load, Replace, publish
 from ledgerlift.sources.tables import Source
 
+MAX_LOADS = 50
+
 
 def rehearse_load(
     spark: SparkSession,
@@ -37,8 +41,8 @@ def rehearse_load(
         loader.validate(step)
     with loader.warehouse.staging() as staging:
         staged = loader.stage(steps, staging) if steps else []
-    report = RunReport([result for target in staged for result in target.results])
-    return report.to_table(spark).select("tenant", "rows_extracted", "rows_inserted", "rows_updated")
+    report = RunReport([result for target in staged for result in target.results]).to_table(spark)
+    return report.select("tenant", "rows_extracted", "rows_inserted", "rows_updated")
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -64,6 +68,21 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return listed.join(counts, ["tenant", "table_name"], "left").fillna({"row_count": 0})
 
 
+def compact(warehouse: Warehouse, table: str, max_loads: int = MAX_LOADS) -> list[str]:
+    """Rewrite the targets whose files stem from more than ``max_loads`` loads, as after a stream.
+
+    Rows and schemas stay as they are. Returns the tenants whose table was rewritten.
+    """
+    scattered = defaultdict(list)
+    for tenant in warehouse.tenants(table):
+        target = warehouse.target(tenant, table)
+        if len(target.loads) > max_loads:
+            scattered[target.schema].append(tenant)
+    for tenants in scattered.values():
+        publish(warehouse, Load(table, warehouse.read(table, tenants)), Replace())
+    return sorted(tenant for tenants in scattered.values() for tenant in tenants)
+
+
 def first_load(
     spark: SparkSession,
     source_dir: str,

@@ -11,21 +11,25 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
+from functools import partial
+from operator import attrgetter
 from typing import TypeVar
 
 from ledgerlift.plans.journal import Journal
 from ledgerlift.plans.loader import Loader, StagedTarget
 from ledgerlift.plans.report import FAILED, NOT_RUN, SKIPPED, RunReport, StepResult
 from ledgerlift.plans.steps import Step
-from ledgerlift.session import concurrently
+from ledgerlift.session import concurrently, is_cancellation
 from ledgerlift.settings import FULL, INCREMENTAL
 from ledgerlift.sinks.staging import Staging
 
 Item = TypeVar("Item")
 
+_TENANT = attrgetter("tenant")
+
 
 def run_steps(loader: Loader, steps: Sequence[Step]) -> RunReport:
-    """Run the steps. Failures are reported and not raised; an interrupt passes through."""
+    """Run the steps. Failures are reported; only an interrupt or a cancelled job is raised."""
     return _Run(loader, steps).execute()
 
 
@@ -33,27 +37,26 @@ class _Run:
     def __init__(self, loader: Loader, steps: Sequence[Step]):
         self._loader = loader
         self._spark = loader.source.spark
-        self._steps = steps
         self._journal = Journal(steps)
-        self._results: dict[Step, StepResult] = {}
+        self._results = {step: StepResult(step, NOT_RUN) for step in steps}
         self._stopped: set[str] = set()
 
     def execute(self) -> RunReport:
         self._journal.run_started()
-        runnable, refused = self._screen()
+        runnable, refused = self._screen(list(self._results))
         for batch in _batches(runnable):
             self._run_together(batch)
         for result in refused:
             if result.step.tenant not in self._stopped:
                 self._record(result, time.time())
-        report = RunReport([self._results.get(step, StepResult(step, NOT_RUN)) for step in self._steps])
+        report = RunReport(list(self._results.values()))
         self._journal.run_ended(report)
         return report
 
-    def _screen(self) -> tuple[list[Step], list[StepResult]]:
-        """The steps that come before their tenant's first invalid one, and those that cannot run."""
+    def _screen(self, steps: Sequence[Step]) -> tuple[list[Step], list[StepResult]]:
+        """The steps before their tenant's first invalid one, and those that cannot run at all."""
         runnable, refused = [], []
-        for own in _grouped(self._steps, _tenant).values():
+        for own in _grouped(steps, _TENANT).values():
             for step in own:
                 if step.database is None:
                     refused.append(StepResult(step, SKIPPED))
@@ -67,17 +70,14 @@ class _Run:
         return runnable, refused
 
     def _run_together(self, batch: Sequence[Step]) -> None:
+        """Publish a batch for all tenants that it works for, and retry it in halves for others."""
         steps = [step for step in batch if step.tenant not in self._stopped]
-        began_at, errors = time.time(), {}
+        began_at = time.time()
         with self._loader.warehouse.staging() as staging:
-            loads = list(_grouped(steps, _kind_of_load).values())
-            staged = concurrently(self._spark, lambda load: self._stage(load, staging, errors), loads)
-            ready = _grouped(
-                (target for targets in staged for target in targets),
-                lambda target: target.change.target.tenant,
-            )
-            healthy = [targets for tenant, targets in ready.items() if tenant not in errors]
-            for results in concurrently(self._spark, lambda own: self._commit(own, staging), healthy):
+            staged, errors = self._stage(steps, staging)
+            ready = _grouped((target for target in staged if target.tenant not in errors), _TENANT)
+            commit = partial(self._commit, staging=staging)
+            for results in concurrently(self._spark, commit, list(ready.values())):
                 for result in results:
                     self._record(result, began_at)
 
@@ -90,21 +90,32 @@ class _Run:
                     self._run_together(half)
 
     def _stage(
-        self, steps: Sequence[Step], staging: Staging, errors: dict[str, Exception]
-    ) -> list[StagedTarget]:
-        """Stage one load for all tenants that it works for, noting the others in ``errors``."""
-        steps_of = _grouped(steps, _tenant)
+        self, steps: Sequence[Step], staging: Staging
+    ) -> tuple[list[StagedTarget], dict[str, Exception]]:
+        """Stage all loads, halving the tenants of any that fails until the error is one's own."""
+        staged, errors = [], {}
+        pending = list(_grouped(steps, _kind_of_load).values())
+        while pending:
+            loads, pending = pending, []
+            outcomes = concurrently(self._spark, partial(self._try_staging, staging=staging), loads)
+            for load, outcome in zip(loads, outcomes, strict=True):
+                tenants = sorted({step.tenant for step in load})
+                if not isinstance(outcome, Exception):
+                    staged += outcome
+                elif len(tenants) == 1:
+                    errors[tenants[0]] = outcome
+                else:
+                    for half in map(set, _halves(tenants)):
+                        pending.append([step for step in load if step.tenant in half])
+        return staged, errors
+
+    def _try_staging(self, load: list[Step], staging: Staging) -> list[StagedTarget] | Exception:
         try:
-            return self._loader.stage(steps, staging)
+            return self._loader.stage(load, staging)
         except Exception as error:
-            if len(steps_of) == 1:
-                errors[steps[0].tenant] = error
-                return []
-        staged = []
-        for tenants in _halves(list(steps_of)):
-            half = [step for tenant in tenants for step in steps_of[tenant]]
-            staged += self._stage(half, staging, errors)
-        return staged
+            if is_cancellation(error):
+                raise
+            return error
 
     def _commit(self, targets: Sequence[StagedTarget], staging: Staging) -> list[StepResult]:
         """Commit one tenant's targets in the order of their steps, up to the first failure."""
@@ -116,7 +127,7 @@ class _Run:
                 results.append(StepResult(target.results[0].step, FAILED, error=error))
                 break
             results += target.results
-        return sorted(results, key=lambda result: result.step.step_no)
+        return sorted(results, key=attrgetter("step.step_no"))
 
     def _record(self, result: StepResult, began_at: float) -> None:
         self._results[result.step] = result
@@ -132,7 +143,7 @@ def _batches(steps: Sequence[Step]) -> list[list[Step]]:
     appends combine, and so do upserts on the same key.
     """
     batches = defaultdict(list)
-    for own in _grouped(steps, _tenant).values():
+    for own in _grouped(steps, _TENANT).values():
         number, written = 0, {}
         for step in own:
             earlier, kind = written.get(step.task.table), _kind_of_load(step)
@@ -148,10 +159,6 @@ def _kind_of_load(step: Step) -> tuple:
     return step.task.sql_file, step.write_mode, key
 
 
-def _tenant(step: Step) -> str:
-    return step.tenant
-
-
 def _grouped(items: Iterable[Item], key: Callable[[Item], Hashable]) -> dict[Hashable, list[Item]]:
     groups = defaultdict(list)
     for item in items:

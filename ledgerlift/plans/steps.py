@@ -77,7 +77,7 @@ class Step:
 
     @property
     def write_mode(self) -> str | None:
-        """How the rows are published, or ``None`` for an unknown mode. A backfill never replaces."""
+        """How rows are published; ``None`` for an unknown mode. A backfill never replaces."""
         modes = {INCREMENTAL: INCREMENTAL, FULL: APPEND if self.backfill else FULL}
         return modes.get(self.task.load_mode)
 
@@ -114,7 +114,8 @@ def list_steps(
         tasks_of[task.tenant].append(task)
 
     def window(task: Task) -> ChangeWindow:
-        return ChangeWindow(as_of, task.backfill_days_back if selection.backfill else task.days_back)
+        days_back = task.backfill_days_back if selection.backfill else task.days_back
+        return ChangeWindow(as_of, days_back)
 
     return [
         Step(task, database, step_no, window(task), selection.backfill)

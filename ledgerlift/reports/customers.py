@@ -26,7 +26,7 @@ def top_partners(spark: SparkSession, source_dir: str, *, places: int = 10) -> D
     )
     overall = sales.groupBy("db_id").agg(F.sum("amount").alias("overall"))
     ranking = Window.partitionBy("db_id").orderBy(F.desc("amount"), "refad")
-    names = source.partners.select("db_id", F.col("id").alias("refad"), company_name().alias("company"))
+    names = source.partners.withColumns({"refad": F.col("id"), "company": company_name()})
     return (
         sales.where(F.isnotnull("refad"))
         .withColumn("place", F.row_number().over(ranking))
@@ -52,10 +52,11 @@ def active_partner_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     month_number = F.year("month_start") * 12 + F.month("month_start")
     trailing_year = Window.partitionBy("tenant").orderBy(month_number).rangeBetween(-11, 0)
+    year_of_customers = F.hll_union_agg("customers").over(trailing_year)
     return months.select(
         "tenant",
         "month_start",
         "header_count",
         F.hll_sketch_estimate("customers").alias("month_partners"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing_year)).alias("year_partners"),
+        F.hll_sketch_estimate(year_of_customers).alias("year_partners"),
     )

@@ -20,7 +20,7 @@ CLASS_B_PERCENT = 95
 
 
 def item_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each database's items with positive sales, ranked, and classed by the share of those above."""
+    """Rank each database's items with positive sales; class them by the share of those above."""
     source = Source(spark, source_dir)
     items = (
         with_lines(source.headers.where(is_sale()), source.lines.where(F.isnotnull("kod")))

@@ -20,7 +20,9 @@ from ledgerlift.sources.tables import Source
 _LOT = ("db_id", "kod", "vcislo")
 
 
-def lot_expiry_ageing(spark: SparkSession, source_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def lot_expiry_ageing(
+    spark: SparkSession, source_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """Quantity and value of current stock per store, in bands by the days left until it expires."""
     source = Source(spark, source_dir)
     cards = tag_with_database(source.cards, current_databases(source))

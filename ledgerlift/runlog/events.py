@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.log_markers import MARKERS, line_time
+from ledgerlift.functions.log_markers import MARKERS, Marker, line_time
 from ledgerlift.runlog.order import LINE_KEY
 from ledgerlift.sources.log_files import read_log
 
@@ -23,15 +23,17 @@ _DETAILS = {
 
 def events(log: DataFrame) -> DataFrame:
     """One row per line and marker that it holds. Malformed lines give no rows and no error."""
-    held = [
-        F.when(m.found(), F.struct(F.lit(m.event).alias("event"), m.packed_fields().alias("fields")))
-        for m in MARKERS
-    ]
-    marked = log.select("*", F.inline(F.array(*held))).where("event IS NOT NULL")
+    held = F.array(*map(_if_held, MARKERS))
+    marked = log.select("*", F.inline(held)).where("event IS NOT NULL")
     details = [_detail(field).alias(name) for name, field in _DETAILS.items()]
     return marked.select(*LINE_KEY, "event", line_time().alias("event_time"), *details)
 
 
+def _if_held(marker: Marker) -> Column:
+    event = F.struct(F.lit(marker.event).alias("event"), marker.packed_fields().alias("fields"))
+    return F.when(marker.found(), event)
+
+
 def _detail(field: str) -> Column:
     values = [
         F.when(F.col("event") == marker.event, marker.field(field, F.col("fields")))
@@ -41,6 +43,8 @@ def _detail(field: str) -> Column:
     return F.coalesce(*values)
 
 
-def log_events(spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None) -> DataFrame:
+def log_events(
+    spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None
+) -> DataFrame:
     """The events of all installations, from the run_log table or the files in ``log_dir``."""
     return events(read_log(spark, source_dir, log_dir))

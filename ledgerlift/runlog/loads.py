@@ -13,7 +13,7 @@ from ledgerlift.sources.log_files import read_log
 
 
 def table_loads(log: DataFrame) -> DataFrame:
-    """One row per started load. It finished if the next step of the log reports that table loaded."""
+    """One row per started load. It finished if the log's next step reports that table loaded."""
     steps = log.where(START.found() | TABLE_STARTED.found() | TABLE_LOADED.found()).select(
         *LINE_KEY,
         line_time().alias("started_at"),

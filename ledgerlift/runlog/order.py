@@ -1,4 +1,4 @@
-"""Log order: older rotations first, then by line. Times can tie and step back, so they never order."""
+"""Log order: older rotations first, then by line. Never by time, which can tie and step back."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def position() -> Column:
 
 
 def in_log_order(lines: DataFrame, *subgroup: str) -> OrderedGroups:
-    """Each installation's lines in log order, optionally divided further by ``subgroup`` columns."""
+    """Each installation's lines in log order, divided further by any ``subgroup`` columns."""
     block = F.expr(f"struct(-bigint(rotation) AS recency, line_no DIV {BLOCK_LINES} AS part)")
     order = [F.desc("rotation"), "line_no"]
     return OrderedGroups.by_position(lines, ["install_id", *subgroup], order, block)

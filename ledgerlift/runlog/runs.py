@@ -95,7 +95,9 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     )
 
 
-def log_runs(spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None) -> DataFrame:
+def log_runs(
+    spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None
+) -> DataFrame:
     """Every run of every installation, with its outcome and what it loaded."""
     return runs(read_log(spark, source_dir, log_dir))
 
@@ -103,5 +105,5 @@ def log_runs(spark: SparkSession, source_dir: str | None, *, log_dir: str | None
 def log_failure_streaks(
     spark: SparkSession, source_dir: str | None, *, log_dir: str | None = None
 ) -> DataFrame:
-    """How long each installation's tenants went without a successful run, and when they recovered."""
+    """How long each tenant went without a successful run, and when it recovered."""
     return failure_streaks(read_log(spark, source_dir, log_dir))

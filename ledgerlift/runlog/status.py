@@ -58,7 +58,8 @@ def recent_errors(log: DataFrame, shown: int = ERRORS_SHOWN) -> DataFrame:
     errors = lines_of_last_runs(log).where(ERROR.found())
     counts = errors.groupBy("install_id").agg(F.count("*").alias("error_count"))
     newest_first = Window.partitionBy("install_id").orderBy("rotation", F.desc("line_no"))
-    newest = errors.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= shown)
+    aged = errors.withColumn("age", F.row_number().over(newest_first))
+    newest = aged.where(F.col("age") <= shown)
     return newest.join(counts, "install_id").select(
         "install_id",
         (F.col("error_count") - F.col("age") + 1).alias("error_no"),

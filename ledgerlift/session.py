@@ -75,9 +75,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Apply a blocking ``action`` to all items side by side, so that small jobs share the cluster."""
+    """Apply a blocking ``action`` to the items side by side, so that jobs share the cluster."""
     if len(items) <= 1:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def is_cancellation(error: Exception) -> bool:
+    """Whether an action failed because someone cancelled its job, which must not be retried."""
+    return "[SPARK_JOB_CANCELLED]" in str(error)

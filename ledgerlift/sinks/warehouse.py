@@ -46,6 +46,11 @@ class Target:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
 
+    @property
+    def loads(self) -> set[str]:
+        """The loads that have files in this version."""
+        return {path.partition("/")[0] for path in self.paths}
+
 
 @dataclass(frozen=True)
 class Change:

@@ -73,7 +73,8 @@ class Append:
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         staged = staging.write(load.rows)
-        return Prepared(staged.rows, list(_additions(load, warehouse, staged).values()))
+        changes = [_addition(load, target, staged) for target in _targets(load, warehouse, staged)]
+        return Prepared(staged.rows, changes)
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class Upsert:
         A column that divides the load into batches, which are upserted as if in ascending turn.
         The two options above then apply within each batch.
     ``version``, ``insert_only``
-        As in ``merge``.
+        As in ``merge``. A target without the version column gains it, and its rows count as older.
     """
 
     key: tuple[str, ...]
@@ -106,8 +107,11 @@ class Upsert:
         key, rows = ("tenant", *self.key), load.rows
         if not self.unique:
             rows = latest_per_key(rows, (*key, self.batch) if self.batch else key, self.order)
-        staged = staging.write(rows, set_aside=is_superseded(key, self.batch) if self.batch else None)
-        changes = _additions(load, warehouse, staged)
+        staged = staging.write(rows, is_superseded(key, self.batch) if self.batch else None)
+        changes = {
+            target.tenant: _addition(load, self._versioned(target, load), staged)
+            for target in _targets(load, warehouse, staged)
+        }
 
         growing = [change.target for change in changes.values() if change.staged and change.kept]
         if matches := _find_matches(warehouse, growing, staged, key):
@@ -125,6 +129,11 @@ class Upsert:
                 )
         return Prepared(staged.rows, list(changes.values()))
 
+    def _versioned(self, target: Target, load: Load) -> Target:
+        if self.version is None or target.schema is None or self.version in target.schema.names:
+            return target
+        return replace(target, schema=StructType([*target.schema, load.schema[self.version]]))
+
 
 Write = Replace | Append | Upsert
 
@@ -152,27 +161,16 @@ def _targets(load: Load, warehouse: Warehouse, staged: Staged) -> list[Target]:
     return [warehouse.target(name, load.table) for name in sorted({*load.tenants, *staged.folders})]
 
 
-def _additions(load: Load, warehouse: Warehouse, staged: Staged) -> dict[str, Change]:
-    """Per tenant, the change that adds the staged files to all that the target holds."""
-    return {
-        target.tenant: Change(
-            target, _schema_after(load, target), target.paths, staged.folders.get(target.tenant)
-        )
-        for target in _targets(load, warehouse, staged)
-    }
-
-
-def _schema_after(load: Load, target: Target) -> StructType:
-    """A new target takes the load's schema. An existing one keeps its own, and the load must fit."""
-    if target.schema is None:
-        return load.schema
-    known = {field.name: field.dataType for field in target.schema}
+def _addition(load: Load, target: Target, staged: Staged) -> Change:
+    """Add the staged files to a target. A new one takes the load's schema; others keep theirs."""
+    schema = load.schema if target.schema is None else target.schema
+    known = {field.name: field.dataType for field in schema}
     if unknown := [field.name for field in load.schema if known.get(field.name) != field.dataType]:
         raise SchemaMismatch(
             f"{load.table} of tenant {target.tenant!r} has no column {', '.join(unknown)} of the "
             "loaded type; only a full load changes the schema"
         )
-    return target.schema
+    return Change(target, schema, target.paths, staged.folders.get(target.tenant))
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.session import empty_table
+from ledgerlift.sources.config_file import CONFIGURED_TABLES
 from ledgerlift.sources.schemas import SCHEMAS
 
 
@@ -13,16 +16,22 @@ class Source:
     """Lazy tables at ``<folder>/<table>.parquet``, each a file or a folder of files.
 
     Partitioning the large ones by ``db_id`` and ``agenda`` lets every job skip what it does not
-    need. Subclasses read from elsewhere by overriding ``scan``.
+    need. With a ``config_file``, databases and tasks come from there. Subclasses read from
+    elsewhere by overriding ``scan``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, config_file: str | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder and str(folder).rstrip("/")
+        self.config_file = config_file
         self._scans: dict[str, DataFrame] = {}
 
     def scan(self, name: str) -> DataFrame:
         """Open a table with its declared schema."""
+        if self.config_file and name in CONFIGURED_TABLES:
+            return CONFIGURED_TABLES[name](self.spark, self.config_file)
+        if not self.folder:
+            raise LookupError(f"there is no source folder to read {name} from")
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
@@ -44,9 +53,10 @@ class Source:
     @property
     def ledger(self) -> DataFrame:
         """The sync ledger as earlier installations left it; empty if they left none."""
-        if not FileSystem(self.spark, self.folder).exists(f"{self.folder}/sync_metadata.parquet"):
-            return empty_table(self.spark, SCHEMAS["sync_metadata"])
-        return self.table("sync_metadata")
+        path = f"{self.folder}/sync_metadata.parquet"
+        if self.folder and FileSystem(self.spark, path).exists(path):
+            return self.table("sync_metadata")
+        return empty_table(self.spark, SCHEMAS["sync_metadata"])
 
     @property
     def code_lists(self) -> DataFrame:
@@ -64,6 +74,10 @@ class Source:
     def lines(self) -> DataFrame:
         return self.table("doc_lines")
 
+    def lines_since(self, moment: datetime | None) -> DataFrame:
+        """At least the lines of documents changed since ``moment``. Files can only give all."""
+        return self.lines
+
     @property
     def cards(self) -> DataFrame:
         return self.table("stock_cards")

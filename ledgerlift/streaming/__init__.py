@@ -1,6 +1,6 @@
 """Continuous loads and live monitoring with Structured Streaming.
 
-No job uses a watermark, because a late row must still count. Every increment is published by a write
-that can be repeated without effect, so a job that stops resumes from its checkpoint with the same
-result.
+No job uses a watermark, because a late row must still count. Every increment is published by a
+write that can be repeated without effect, so a job that stops resumes from its checkpoint with the
+same result.
 """

@@ -19,9 +19,9 @@ from ledgerlift.streaming.increments import VERSION, Schedule, for_each_incremen
 
 
 def sync_documents(
-    headers: DataFrame, source_dir: str, warehouse: Warehouse, schedule: Schedule
+    headers: DataFrame, warehouse: Warehouse, schedule: Schedule, *, source_dir: str
 ) -> StreamingQuery:
-    """Upsert the four document tables with the lines of every arriving header of a current database.
+    """Upsert the four document tables with the lines of arriving headers of current databases.
 
     The other tables are opened anew for each increment, so that it sees the lines that have come
     with its headers. For a key, the highest header id wins, and then that header's latest change.

@@ -53,9 +53,9 @@ def hourly_counts(log: DataFrame) -> DataFrame:
         hour_of(line_time()).alias("hour_start"),
         *(marker.found().alias(name) for name, marker in _COUNTED.items()),
     ).where("hour_start IS NOT NULL")
-    failing = lines.where("failures").selectExpr("hour_start", "install_id AS failing").dropDuplicates()
+    failing = lines.where("failures").selectExpr("hour_start", "install_id AS failing")
     return (
-        lines.unionByName(failing, allowMissingColumns=True)
+        lines.unionByName(failing.dropDuplicates(), allowMissingColumns=True)
         .groupBy("hour_start")
         .agg(
             F.count("install_id").alias("line_count"),
@@ -70,7 +70,9 @@ def follow_run_status(log: DataFrame, warehouse: Warehouse, schedule: Schedule)
     return _keep_current(run_status(log), RUN_STATUS, "install_id", warehouse, schedule)
 
 
-def follow_hourly_counts(log: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def follow_hourly_counts(
+    log: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Keep the table of hourly run, failure and error counts current."""
     return _keep_current(hourly_counts(log), HOURLY_COUNTS, "hour_start", warehouse, schedule)
 

@@ -20,7 +20,9 @@ ORDER_LINE_STATES = "order_line_states"
 OPEN_ORDER_TOTALS = "open_order_totals"
 
 
-def follow_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def follow_order_lines(
+    fetched: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Keep the order lines current: per key, the row of the latest batch, in any arrival order.
 
     A row without a key would be inserted again by every replay, so it is set aside instead.
@@ -39,14 +41,18 @@ def follow_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Sched
     return for_each_increment(fetched, publish_increment, schedule)
 
 
-def archive_order_lines(fetched: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def archive_order_lines(
+    fetched: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Archive every fetched row unchanged and exactly once, however late a copy is redelivered."""
     return for_each_increment(
         fetched, lambda increment: append_unseen(warehouse, ORDER_LINE_ARCHIVE, increment), schedule
     )
 
 
-def total_open_orders(fetched: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def total_open_orders(
+    fetched: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Keep totals of open order lines per delivery day, as lines are edited or completed.
 
     The totals of the tenants in an increment are summed afresh from a narrow table of key states.

@@ -1,4 +1,4 @@
-"""What each join of the extracts finds. A null beside a set id is an entry that no longer exists."""
+"""What each join of the extracts finds. A null beside a set id is a deleted entry."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ def lines_and_cost_centres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line with the activity and cost centre that it names or inherits."""
     source = Source(spark, source_dir)
     return with_cost_allocation(with_lines(source.headers, source.lines), source.code_lists).select(
-        "db_id", "agenda", "id", "refcin", "activity_code", "activity", "refstr", "centre_code", "centre"
+        "db_id", "agenda", "id", "refcin", "activity_code", "activity", "refstr", "centre_code",
+        "centre",
     )
 
 
@@ -57,13 +58,14 @@ def documents_and_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 def cards_and_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stock card with the ids and labels of its five attributes."""
     source = Source(spark, source_dir)
-    cards = stock.cards_with_attributes(source.cards, source)
+    cards = stock.with_attributes(source.cards, source)
     return cards.select("db_id", "id", *stock.ATTRIBUTES.values(), *stock.ATTRIBUTES)
 
 
 def cards_and_price_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every visible card with each price and its list, or once if it has no price."""
     source = Source(spark, source_dir)
-    return stock.visible_cards_with_prices(source.cards, source).selectExpr(
+    prices = stock.visible_cards_with_prices(source.cards, source)
+    return stock.with_price_list(prices, source).selectExpr(
         "db_id", "refag AS card_id", "refskceny", "price_list", "prodejc"
     )

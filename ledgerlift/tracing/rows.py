@@ -23,7 +23,7 @@ from ledgerlift.sources.tables import Source
 def documents_by_database(
     spark: SparkSession, source_dir: str, *, backfill: bool = True, db_name: str | None = None
 ) -> DataFrame:
-    """The headers of the databases that a run reads, with each database's place in the load order."""
+    """The headers of the databases that a run reads, with their places in the load order."""
     source, selection = Source(spark, source_dir), Selection(db_name=db_name, backfill=backfill)
     databases = [db for db in read_databases(source) if selection.takes_database(db)]
     return tag_with_database(source.headers, databases).select(

@@ -65,8 +65,8 @@ def line_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every partner's VAT id and names, and the name that is published."""
-    company = accounting.company_name().alias("company")
-    return Source(spark, source_dir).partners.select("db_id", "id", "dic", "firma", "firma2", company)
+    partners = Source(spark, source_dir).partners.withColumn("company", accounting.company_name())
+    return partners.select("db_id", "id", "dic", "firma", "firma2", "company")
 
 
 def converted_dates(spark: SparkSession, source_dir: str) -> DataFrame:

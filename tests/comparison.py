@@ -19,7 +19,8 @@ def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(source_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
@@ -28,8 +29,8 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str | Path) -> N
     with connect(source_dir) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
-        columns = zip(expected.columns, (_SPARK_TYPES.get(name, name) for name in types), strict=True)
-        assert result.dtypes == list(columns)
+        types = [_SPARK_TYPES.get(name, name) for name in types]
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_same_rows(rows_of(result), expected.fetchall())
 
 

@@ -64,19 +64,20 @@ def line(db_id: int, agenda: str, line_id: int, header_id: int, **values) -> dic
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Dense tables drawn from boundary values: nulls everywhere, ties, and keys that name nothing."""
+    """Dense tables of boundary values: nulls everywhere, ties, and keys that name nothing."""
     draw = random.Random(seed)
 
     def row(choices: Mapping[str, list], **fixed) -> dict:
         drawn = {name: draw.choice(values) for name, values in choices.items()}
-        return {name: None if draw.random() < 0.1 else value for name, value in drawn.items()} | fixed
+        holed = {name: None if draw.random() < 0.1 else value for name, value in drawn.items()}
+        return holed | fixed
 
-    db_ids = [entry["db_id"] for entry in _DATABASES if entry["tenant"] != "empty"] + [_UNREGISTERED]
+    db_ids = [db["db_id"] for db in _DATABASES if db["tenant"] != "empty"] + [_UNREGISTERED]
     families = [(db_id, agenda) for db_id in db_ids for agenda in (*AGENDAS, "OBJ")]
     tenants = sorted({entry["tenant"] for entry in _DATABASES})
     fetched = [
-        row(_FETCHED, row_id=number, tenant=draw.choice(tenants[:3]), fetched_at=draw.choice(_BATCHES))
-        for number in range(300)
+        row(_FETCHED, row_id=n, tenant=draw.choice(tenants[:3]), fetched_at=draw.choice(_BATCHES))
+        for n in range(300)
     ]
     return {
         "source_databases": _DATABASES,
@@ -116,7 +117,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "card_lots": [row(_LOT, db_id=db_id) for db_id in db_ids for _ in range(25)] * 2,
         "fetched_rows": fetched + draw.choices(fetched, k=40),
         "run_log": [
-            dict(install_id=install_id, rotation=rotation, line_no=line_no, log_line=_log_line(draw))
+            dict(
+                install_id=install_id, rotation=rotation, line_no=line_no, log_line=_log_line(draw)
+            )
             for install_id, length in enumerate([1, 1, 2, 3, 5, 8, 40, 150])
             for rotation in draw.sample(range(12), 2)
             for line_no in draw.sample(range(300_000), length)
@@ -135,8 +138,11 @@ _CUTOFFS = [AS_OF - timedelta(days=days) for days in (0, 7, 14, 4000)]
 _CHANGES = [moment + step * _TICK for moment in _CUTOFFS for step in (-1, 0, 1)]
 _CLOCK_CHANGE = datetime(2025, 3, 30, 2, 30, 0, 500)
 _DAYS = [datetime(2025, 1, 6), datetime(2025, 6, 1), datetime(2025, 6, 30), datetime(2025, 7, 1)]
-_DATES = [*_DAYS, *(day - _TICK for day in _DAYS), _CLOCK_CHANGE, datetime(2024, 7, 1), datetime(2052, 2, 29)]
-_AMOUNTS = [Decimal(text) for text in ("0", "0.0001", "0.4995", "-0.5", "1", "-3", "12.3456", "99999.99")]
+_FAR_DAYS = [datetime(2024, 7, 1), datetime(2052, 2, 29)]
+_DATES = [*_DAYS, *(day - _TICK for day in _DAYS), _CLOCK_CHANGE, *_FAR_DAYS]
+_AMOUNTS = [
+    Decimal(text) for text in ("0", "0.0001", "0.4995", "-0.5", "1", "-3", "12.3456", "99999.99")
+]
 _LINKS = [0, 1, 2, 3, 9]
 _TEXTS = ["", " ", "a", "A", "a ", "žluťoučký", "two\nlines", "\U0001f600", "Ａ"]
 _CODES = ["", "a", "A", "a ", "\U0001f600", "Ａ"]
@@ -181,7 +187,9 @@ _PARTNER = dict(
     refzeme=_LINKS,
 )
 _HEADER = dict(
-    cislo=["", "F", "7", "010", "F1", "F02", "F9", "f4", "F1\n", "\n3", "F" + "9" * 18, "F" + "0" * 19],
+    cislo=[
+        "", "F", "7", "010", "F1", "F02", "F9", "f4", "F1\n", "\n3", "F" + "9" * 18, "F" + "0" * 19
+    ],
     datum=_DATES,
     datcreate=_CHANGES,
     datsave=[*_CHANGES, None, None],
@@ -219,8 +227,8 @@ _LOT = dict(
 
 _BATCHES = [_CLOCK_CHANGE, *(datetime(2025, 6, 24) + step * _TICK for step in (-1, 0, 1)), AS_OF]
 _NUMBER_TEXTS = [
-    "7.", ".5", "+4", "-1e3", "\t2.50\n", "1,5", "1 250.00", "", " ", ".", "NaN", "Infinity", "1e999",
-    "1d", "0x10", "1_000", " 1", "٣",
+    "7.", ".5", "+4", "-1e3", "\t2.50\n", "1,5", "1 250.00", "", " ", ".", "NaN", "Infinity",
+    "1e999", "1d", "0x10", "1_000", " 1", "٣",
 ]
 _FETCHED = dict(
     id=[*_CODES, *map(str, range(12))],
@@ -246,7 +254,8 @@ _FETCHED = dict(
 # Log fragments, some of them deliberately damaged.
 _LOG_TIMES = [
     "2025-03-30 01:59:59", "2025-03-30 02:30:00", "2025-03-30 03:00:00", "2025-04-06 02:30:00",
-    "2025-04-06 02:30:01", "2025-06-01 00:00:00,123", "2025-02-30 02:00:00", "2025-06-01T02:00:00", "",
+    "2025-04-06 02:30:01", "2025-06-01 00:00:00,123", "2025-02-30 02:00:00", "2025-06-01T02:00:00",
+    "",
 ]
 _MESSAGES = [
     "START synchronizace",

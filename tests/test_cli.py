@@ -1,10 +1,12 @@
+import json
+
 import pytest
 
 from ledgerlift.cli import main
 from ledgerlift.plans.ledger import Ledger
 from ledgerlift.runlog.runs import log_runs
 from tests.comparison import assert_same_rows
-from tests.sources import database, header, line, task, write_source
+from tests.sources import database, header, line, task, write_source, write_table
 
 
 @pytest.fixture
@@ -22,14 +24,14 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
     spark, source, warehouse, tmp_path, capsys
 ):
     logs = tmp_path / "logs"
-    logs.mkdir()
     stored = ["--warehouse", warehouse.root]
     sync = ["sync", "--source", source, *stored, "--as-of", "2025-07-01"]
     sync += ["--log-file", str(logs / "sync.log")]
     assert main([*sync, "--tenant", "good"], spark) == 0
     assert main(sync, spark) == 1
+    runs = log_runs(spark, None, log_dir=logs)
     assert_same_rows(
-        log_runs(spark, None, log_dir=logs).select("run_no", "status", "tables_started", "rows_loaded"),
+        runs.select("run_no", "status", "tables_started", "rows_loaded"),
         [(1, "success", 1, 2), (2, "failed", 2, 2)],
     )
 
@@ -47,10 +49,36 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
 
 def test_a_report_can_be_stored(spark, source, tmp_path):
     output = str(tmp_path / "takings")
-    assert main(["report", "till_daily_takings", "--source", source, "--output", output], spark) == 0
+    assert main(
+        ["report", "till_daily_takings", "--source", source, "--output", output], spark
+    ) == 0
     assert spark.read.parquet(output).first().amount == 10
 
 
 def test_a_report_says_what_it_needs(spark):
     with pytest.raises(SystemExit, match="--source"):
         main(["report", "top_partners"], spark)
+
+
+def test_a_config_file_drives_landing_syncing_and_verifying(spark, source, warehouse, tmp_path):
+    config, landed, findings = (str(tmp_path / name) for name in ("config.json", "landed", "found"))
+    current = {"db_id": 1, "linked_server": "host.invalid", "database": "erp"}
+    tenant = {"databases": {"current": current}, "sync": {"queries": [{"file": "PH.sql"}]}}
+    with open(config, "w", encoding="utf-8") as file:
+        json.dump(tenant, file)
+
+    assert main(["land", "--source", source, "--config", config, "--output", landed], spark) == 0
+    places = ["--source", landed, "--warehouse", warehouse.root]
+    assert main(["sync", *places, "--as-of", "2025-07-01"], spark) == 0
+    assert_same_rows(warehouse.read("PH").select("tenant"), [("default",)] * 2)
+    assert main(["verify", "PH", *places, "--output", findings], spark) == 0
+    assert spark.read.parquet(findings).isEmpty()
+
+
+def test_a_stream_carries_on_where_a_sync_left_off(spark, source, warehouse, tmp_path):
+    places = ["--source", source, "--warehouse", warehouse.root]
+    assert main(["sync", *places, "--as-of", "2025-07-01", "--tenant", "good"], spark) == 0
+    write_table(tmp_path / "inbox/1.parquet", "doc_headers", [header(1, "PH", 1, cislo="edited")])
+    folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "progress")]
+    assert main(["stream", "documents", *places, *folders], spark) == 0
+    assert_same_rows(warehouse.read("PH").select("CisloDokladu"), [("edited",)] * 2)

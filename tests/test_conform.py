@@ -83,7 +83,7 @@ def test_a_given_format_keeps_a_time_that_the_session_zone_skips(table):
 
 def test_impossible_conversions_give_null_and_odd_columns_survive(spark):
     rows = spark.sql(
-        "SELECT DATE '2025-01-01' AS Kc, 7 AS Datum, array(1) AS `a.b`, NULL AS `c``d`, true AS Cena"
+        "SELECT current_date() AS Kc, 7 AS Datum, array(1) AS `a.b`, NULL AS `c``d`, true AS Cena"
     )
     converted = conform(rows)
     assert converted.columns == ["Kc", "Datum", "a.b", "c`d", "Cena"]
@@ -96,6 +96,8 @@ def test_converting_twice_changes_nothing(spark, awkward_dir):
 
 
 def test_unreadable_values_are_listed_untrimmed(table):
-    rows = table("n int, Datum string, Kc string, Pozn string", (1, " x ", "1", "x"), (2, None, "", ""))
+    rows = table(
+        "n int, Datum string, Kc string, Pozn string", (1, " x ", "1", "x"), (2, None, "", "")
+    )
     assert_same_rows(unreadable_values(rows, ["n"]), [(1, "Datum", " x "), (2, "Kc", "")])
     assert unreadable_values(rows.select("n", "Pozn"), ["n"]).isEmpty()

@@ -10,7 +10,9 @@ from tests.comparison import assert_same_rows
 COLUMNS = ("market", "a", "b", "together", "baskets_a", "baskets_b")
 
 
-@pytest.mark.parametrize(("at_least", "tile_items"), [(1, 4), (2, 3), (3, 1), (3, 5), (3, 100), (4, 6)])
+@pytest.mark.parametrize(
+    ("at_least", "tile_items"), [(1, 4), (2, 3), (3, 1), (3, 5), (3, 100), (4, 6)]
+)
 def test_counts_equal_those_of_trying_every_pair(table, at_least, tile_items):
     draw = random.Random(at_least * tile_items)
     baskets = [
@@ -20,13 +22,17 @@ def test_counts_equal_those_of_trying_every_pair(table, at_least, tile_items):
     ]
     members = [(market, number, item) for market, number, items in baskets for item in items]
     support = Counter((market, item) for market, _, item in members)
-    pairs = Counter((market, *pair) for market, _, items in baskets for pair in combinations(items, 2))
+    pairs = Counter(
+        (market, *pair) for market, _, items in baskets for pair in combinations(items, 2)
+    )
     expected = [
         (market, a, b, together, support[market, a], support[market, b])
         for (market, a, b), together in pairs.items()
         if together >= at_least
     ]
-    found = frequent_pairs(table("market int, basket int, item int", *members), at_least, tile_items)
+    found = frequent_pairs(
+        table("market int, basket int, item int", *members), at_least, tile_items
+    )
     assert expected
     assert_same_rows(found.select(*COLUMNS), expected)
 
@@ -34,6 +40,8 @@ def test_counts_equal_those_of_trying_every_pair(table, at_least, tile_items):
 def test_a_basket_of_everything_counts_without_being_paired(spark):
     """Pairing the large basket would take five billion steps."""
     items = spark.range(100_000).selectExpr("1 AS market", "id AS item")
-    members = items.selectExpr("*", "explode(array(-1, item DIV 2 * 2, item DIV 2 * 2 + 1)) AS basket")
+    members = items.selectExpr(
+        "*", "explode(array(-1, item DIV 2 * 2, item DIV 2 * 2 + 1)) AS basket"
+    )
     pairs = frequent_pairs(members, at_least=3).selectExpr("b - a", "together")
     assert_same_rows(pairs.groupBy(pairs.columns).count(), [(1, 3, 50_000)])

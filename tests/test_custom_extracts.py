@@ -13,7 +13,9 @@ def source(tmp_path):
         tmp_path / "source",
         source_databases=[database(1, "a"), database(2, "a", 1), database(3, "b")],
         sync_tasks=[task("a", 1, "mine.sql", key_column="the key"), task("b", 1, "broken.sql")],
-        doc_headers=[header(1, "FA", 1), header(1, "FA", 2), header(1, "PH", 3), header(2, "FA", 4)],
+        doc_headers=[
+            header(1, "FA", 1), header(1, "FA", 2), header(1, "PH", 3), header(2, "FA", 4)
+        ],
     )
 
 
@@ -33,7 +35,9 @@ def test_a_statement_sees_one_current_database_at_a_time(run_statement):
 
 def test_all_twenty_tables_are_bound_in_any_case(spark, run_statement):
     names = [table.name.swapcase() for table in DATABASE_TABLES]
-    counts = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS Pocet FROM {name}" for name in names)
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS name, count(*) AS Pocet FROM {name}" for name in names
+    )
     result = run_statement(counts)
     assert result.count() == 2 * 20
     assert_same_rows(result.where("Pocet > 0"), [("a", "fa", 2.0), ("a", "ph", 1.0)])
@@ -53,7 +57,9 @@ def test_the_look_back_is_filled_in(run_statement, statement):
 
 
 def test_names_come_from_the_result_and_never_clash(run_statement):
-    result = run_statement("WITH own AS (SELECT ID FROM PH) SELECT ID, id, '{x}' AS tenant FROM own")
+    result = run_statement(
+        "WITH own AS (SELECT ID FROM PH) SELECT ID, id, '{x}' AS tenant FROM own"
+    )
     assert result.columns == ["tenant", "ID", "id_1", "tenant_1"]
     assert_same_rows(result, [("a", "3", "3", "{x}")])
 

@@ -34,7 +34,9 @@ def test_unknown_invoice_types_share_a_label(table):
 
 def test_values_are_rounded_once_and_away_from_zero(table):
     factors = [("0.0001", "0.4995"), ("-0.0001", "0.5"), ("999999999999999", "2")]
-    rows = table("a decimal(19,4), b decimal(19,4)", *(tuple(map(Decimal, pair)) for pair in factors))
+    rows = table(
+        "a decimal(19,4), b decimal(19,4)", *(tuple(map(Decimal, pair)) for pair in factors)
+    )
     products = rows_of(rows.select(valued(F.col("a"), F.col("b"))))
     assert products == [(0,), (Decimal("-0.0001"),), (1999999999999998,)]
 

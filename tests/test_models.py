@@ -21,7 +21,9 @@ def test_components_follow_long_chains_and_hubs(table, configure, monkeypatch, e
     chain = [("a", node, node + 1) for node in range(150)]
     hub = [("a", -1, far + node) for node in range(50)]
     elsewhere = [("b", 0, 150), ("b", 150, 0), ("b", 7, 7)]
-    labels = components.component_labels(table("graph string, a long, b long", *chain, *hub, *elsewhere))
+    labels = components.component_labels(
+        table("graph string, a long, b long", *chain, *hub, *elsewhere)
+    )
 
     members = defaultdict(list)
     for graph, node, label in rows_of(labels.select("graph", "node", "label")):
@@ -45,9 +47,11 @@ def test_average_cost_equals_applying_each_movement_in_turn(table, stretch_movem
     for _, is_issue, _, quantity, price in sorted(movements):
         if is_issue:
             stock, issued_cost = stock - quantity, issued_cost + quantity * average
-        else:
-            average = (stock * average + quantity * price) / (stock + quantity) if stock > 0 else price
+        elif stock > 0:
+            average = (stock * average + quantity * price) / (stock + quantity)
             stock += quantity
+        else:
+            stock, average = stock + quantity, price
 
     rows = table(
         "db_id long, kod string, datum timestamp_ntz, is_issue boolean, id long, "
@@ -64,10 +68,14 @@ def test_a_perfect_fit_of_load_times_has_no_error(spark, tmp_path):
         lines.append(f"2025-06-01 02:00:00 Synchronizace tabulky: {name}")
         lines.append(f"2025-06-01 02:00:{3 + rows // 1000:02d} [a] ✓ db / {name}: {rows} řádků")
     (tmp_path / "sync.log").write_text("\n".join(lines), encoding="utf-8")
-    assert_same_rows(load_time_model(spark, None, log_dir=tmp_path), [("FA", 3, 3.0, 0.001, 0.0, 103.0)])
+    assert_same_rows(
+        load_time_model(spark, None, log_dir=tmp_path), [("FA", 3, 3.0, 0.001, 0.0, 103.0)]
+    )
 
 
-def test_categories_of_current_cards_are_mostly_right_and_reruns_agree(spark, sample_dir, configure):
+def test_categories_of_current_cards_are_mostly_right_and_reruns_agree(
+    spark, sample_dir, configure
+):
     cards = card_category_model(spark, sample_dir).collect()
     judged = [card.suggested == card.category for card in cards if card.suggested and card.category]
     assert sum(judged) >= 0.75 * len(judged) > 0
@@ -95,7 +103,9 @@ def suggestions(spark, folder, past, current):
             for entry, label in labels.items()
         ],
     )
-    return {c.nazev: (c.suggested, c.confidence) for c in card_category_model(spark, source).collect()}
+    return {
+        c.nazev: (c.suggested, c.confidence) for c in card_category_model(spark, source).collect()
+    }
 
 
 def test_case_and_spaces_do_not_matter_and_unknown_names_get_the_commonest(spark, tmp_path):

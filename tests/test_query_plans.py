@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlift.cli import REPORTS
+from ledgerlift.catalog import REPORTS
 from ledgerlift.extracts import previews
 from ledgerlift.operators.joins import with_optional_children, with_summary
 from ledgerlift.operators.merge import merge

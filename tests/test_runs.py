@@ -1,11 +1,15 @@
 """Whole runs: what is selected, in which order it loads, and what a failure leaves behind."""
 
 import logging
+import threading
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from ledgerlift.audits.stored import verify_target
+from ledgerlift.extracts.documents import INVOICE_LINES
 from ledgerlift.plans.backfill import backfill_extracts
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.operations import rehearse_load
@@ -24,7 +28,7 @@ DATABASES = [database(1, "a"), database(2, "a", 1), database(3, "a", 2), databas
 TASKS = [
     task(tenant, number, sql_file, load_mode=mode)
     for tenant in "ab"
-    for number, (sql_file, mode) in enumerate([("SKz.sql", "full"), ("FA.sql", None), ("PH.sql", None)])
+    for number, sql_file, mode in [(1, "SKz.sql", "full"), (2, "FA.sql", None), (3, "PH.sql", None)]
 ]
 
 
@@ -97,7 +101,9 @@ def test_a_tenant_without_the_named_database_is_skipped(run, warehouse):
 def test_a_backfill_lets_the_last_database_win_and_appends_full_tables(run, warehouse):
     for _ in range(2):
         run(tenant="a", backfill=True)
-    assert_same_rows(warehouse.read("FA").select("ID", "Kod"), [("FA-1", "from 1"), ("FA-2", "from 3")])
+    assert_same_rows(
+        warehouse.read("FA").select("ID", "Kod"), [("FA-1", "from 1"), ("FA-2", "from 3")]
+    )
     assert_same_rows(warehouse.read("SKz").select("IDS"), [(f"from {n}",) for n in (1, 2, 3)] * 2)
 
 
@@ -150,7 +156,9 @@ def test_all_tenants_and_databases_share_one_load_per_table(run, monkeypatch):
 
 
 @pytest.mark.parametrize(("backfill", "later_steps"), [(False, 1), (True, 7)])
-def test_a_failure_in_a_shared_load_stops_only_its_tenant(run, table, warehouse, backfill, later_steps):
+def test_a_failure_in_a_shared_load_stops_only_its_tenant(
+    run, table, warehouse, backfill, later_steps
+):
     too_narrow = table("tenant string, ID string", ("a", "FA-1"))
     publish(warehouse, Load("FA", too_narrow), Replace())
 
@@ -180,7 +188,9 @@ def test_a_failed_commit_stops_its_tenant_and_strict_runs_raise(run, warehouse,
     assert warehouse.tables("a") == ["SKz"]
 
 
-def test_an_interrupt_after_staging_publishes_nothing_and_a_restart_works(run, warehouse, monkeypatch):
+def test_an_interrupt_after_staging_publishes_nothing_and_a_restart_works(
+    run, warehouse, monkeypatch
+):
     def interrupt(self, change, staging):
         raise KeyboardInterrupt
 
@@ -209,3 +219,40 @@ def test_a_run_logs_its_start_its_loads_and_its_outcome(run, caplog):
         "[b] ✓ erp_2025 / FA: 1 řádků (incremental), 1 inserted, 0 updated",
     ]
     assert outcome.startswith("[b] ✓ Hotovo za ")
+
+
+def test_a_cancelled_job_ends_the_run_and_is_not_retried(spark, run, monkeypatch):
+    attempts, context = [], spark.sparkContext
+
+    def cancel_once_running():
+        while not context.statusTracker().getJobIdsForGroup("endless"):
+            time.sleep(0.05)
+        context.cancelAllJobs()
+
+    def cancelled_load(self, steps, staging):
+        attempts.append(steps)
+        threading.Thread(target=cancel_once_running).start()
+        context.setJobGroup("endless", "runs until it is cancelled")
+        spark.range(0, 10**13, 1, 2).selectExpr("max(xxhash64(id))").collect()
+
+    monkeypatch.setattr(Loader, "stage", cancelled_load)
+    with pytest.raises(Exception, match="cancelled"):
+        run(files=["FA.sql"])
+    assert len(attempts) == 1
+
+
+def test_verifying_finds_what_changed_without_its_header_being_saved(spark, warehouse, tmp_path):
+    def state(name, *lines):
+        return write_source(
+            tmp_path / name,
+            source_databases=DATABASES,
+            doc_headers=[header(1, "FA", 1), header(1, "FA", 2)],
+            doc_lines=[line(1, "FA", line_id, 1, kc=amount) for line_id, amount in lines],
+        )
+
+    sync_invoice_lines(spark, state("then", (1, 5), (2, 5), (3, 5)), warehouse_dir=warehouse.root)
+    now = Source(spark, state("now", (1, 5), (2, 6), (4, 5)))
+    assert_same_rows(
+        verify_target(now, warehouse, INVOICE_LINES).drop("tenant"),
+        [("FA-2", "stale", "Kc"), ("FA-3", "extra", None), ("FA-4", "missing", None)],
+    )

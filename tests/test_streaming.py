@@ -1,6 +1,7 @@
 """Streams end with the result of the whole input, despite disorder, restarts and replays."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -32,7 +33,9 @@ class Feed:
 
     def deliver(self, *increments: list[dict]) -> None:
         for rows in increments:
-            write_table(self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet", self._table, rows)
+            write_table(
+                self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet", self._table, rows
+            )
         self._start().awaitTermination()
 
 
@@ -71,7 +74,9 @@ def test_every_row_is_archived_once(run_roughly, warehouse, awkward_dir):
     archive = warehouse.read(orders.ORDER_LINE_ARCHIVE)
     assert set(archive.columns) == set(TABLES["fetched_rows"][0])
     columns = ("row_id", "tenant", "fetched_at", "id", "datum", "kod", "mnozstvi", "cena", "kc")
-    assert_matches_sql(archive.select(*columns), sql_definition("archived_order_lines"), awkward_dir)
+    assert_matches_sql(
+        archive.select(*columns), sql_definition("archived_order_lines"), awkward_dir
+    )
 
 
 def test_open_order_totals(run_roughly, warehouse, awkward_dir):
@@ -89,12 +94,8 @@ def test_completing_the_last_open_line_removes_its_total(warehouse, tmp_path):
     assert warehouse.read(orders.OPEN_ORDER_TOTALS).isEmpty()
 
 
-def documents_from(source_dir):
-    return lambda headers, *options: sync_documents(headers, source_dir, *options)
-
-
 def test_documents(run_roughly, warehouse, awkward_dir):
-    run_roughly("doc_headers", documents_from(awkward_dir))
+    run_roughly("doc_headers", partial(sync_documents, source_dir=awkward_dir))
     columns = ("tenant", "ID", "CisloDokladu", "Datum", "Kod", "Mnozstvi", "Kc", "Firma", "KodZeme")
     targets = union_all([warehouse.read(agenda).select(*columns) for agenda in AGENDAS])
     assert_matches_sql(targets, sql_definition("current_documents"), awkward_dir)
@@ -102,7 +103,7 @@ def test_documents(run_roughly, warehouse, awkward_dir):
 
 def test_a_header_finds_new_lines_and_its_late_older_state_loses(warehouse, tmp_path):
     source = write_source(tmp_path / "source", source_databases=[database(1, "a")])
-    feed = Feed(warehouse, tmp_path, "doc_headers", documents_from(source))
+    feed = Feed(warehouse, tmp_path, "doc_headers", partial(sync_documents, source_dir=source))
     write_table(Path(source, "doc_lines.parquet"), "doc_lines", [line(1, "PH", 1, 1)])
     newer = header(1, "PH", 1, cislo="newer")
     feed.deliver([newer], [newer | dict(cislo="older", datsave=cutoff(AS_OF, 1))])
@@ -118,4 +119,6 @@ def test_a_header_finds_new_lines_and_its_late_older_state_loses(warehouse, tmp_
 )
 def test_live_monitoring(run_roughly, warehouse, awkward_dir, job, table, definition):
     run_roughly("run_log", job)
-    assert_matches_sql(warehouse.read(table).drop("tenant"), sql_definition(definition), awkward_dir)
+    assert_matches_sql(
+        warehouse.read(table).drop("tenant"), sql_definition(definition), awkward_dir
+    )

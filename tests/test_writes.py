@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlift.filesystem import FileSystem
+from ledgerlift.plans.operations import compact
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Replace, SchemaMismatch, Upsert, publish
 from tests.comparison import assert_same_rows
@@ -75,7 +76,9 @@ def test_append_and_upsert_go_by_name_and_leave_other_columns_alone(table, wareh
 def test_a_column_that_the_target_lacks_is_refused(load, table, warehouse, write, extra):
     load(Replace(), ("a", 1))
     with pytest.raises(SchemaMismatch):
-        publish(warehouse, Load("T", table(f"tenant string, k string, {extra}", ("a", "a", 2))), write)
+        publish(
+            warehouse, Load("T", table(f"tenant string, k string, {extra}", ("a", "a", 2))), write
+        )
     assert_same_rows(stored(warehouse), [("a", 1)])
     assert staging_is_empty(warehouse)
 
@@ -88,7 +91,9 @@ def test_a_missing_key_is_refused_before_anything_is_created(load, warehouse):
 
 def test_a_table_of_keys_alone_can_be_upserted(table, warehouse):
     for keys in ("ab", "bc"):
-        publish(warehouse, Load("T", table("tenant string, k string", *(("a", k) for k in keys))), ON_K)
+        publish(
+            warehouse, Load("T", table("tenant string, k string", *(("a", k) for k in keys))), ON_K
+        )
     assert_same_rows(stored(warehouse), [("a",), ("b",), ("c",)])
 
 
@@ -110,7 +115,9 @@ def test_tied_duplicates_have_the_same_survivor_in_any_order(load, warehouse):
 @pytest.mark.parametrize("write", [Replace(), Append(), ON_K])
 def test_a_failure_while_staging_changes_nothing(spark, load, warehouse, write):
     load(Replace(), ("a", 1))
-    failing = spark.range(9).selectExpr("'a' AS tenant", "'a' AS k", "int(raise_error('lost')) AS v")
+    failing = spark.range(9).selectExpr(
+        "'a' AS tenant", "'a' AS k", "int(raise_error('lost')) AS v"
+    )
     with pytest.raises(PySparkException, match="lost"):
         publish(warehouse, Load("T", failing), write)
     assert_same_rows(stored(warehouse), [("a", 1)])
@@ -161,6 +168,15 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, warehouse,
     assert_same_rows(warehouse.read("T"), [*year[:-1], moved])
 
 
+def test_compacting_merges_loads_and_keeps_the_rows(load, warehouse):
+    for value in range(3):
+        load(Append(), ("a", value))
+    assert compact(warehouse, "T", max_loads=3) == []
+    assert compact(warehouse, "T", max_loads=2) == ["a"]
+    assert len(warehouse.read("T").inputFiles()) == 1
+    assert_same_rows(stored(warehouse), [("a", value) for value in range(3)])
+
+
 def test_tenants_are_kept_apart_whatever_their_names(table, warehouse):
     tenants = ["", "..", "A", "_staging", "a", "a/b", "ž *%2F"]
     for value in (1, 2):
@@ -193,11 +209,15 @@ def test_one_upsert_of_several_batches_equals_one_upsert_each(spark, table, exis
         values = [(key, 10 * number + place) for place, key in enumerate(keys)]
         loaded += [("a", *row, number) for row in values]
         last, known = dict(values), {key for key, _ in expected} - {None}
-        expected = [(key, last.get(key, value) if key in known else value) for key, value in expected]
+        expected = [
+            (key, last.get(key, value) if key in known else value) for key, value in expected
+        ]
         expected += [row for row in last.items() if row[0] not in known]
 
     warehouse = Warehouse(spark)
-    publish(warehouse, Load("T", table(KEYED, *(("a", key, -1) for key in existing)), ["a"]), Append())
+    publish(
+        warehouse, Load("T", table(KEYED, *(("a", key, -1) for key in existing)), ["a"]), Append()
+    )
     backlog = Load("T", table(f"{KEYED}, batch int", *loaded), helpers=["batch"])
     publish(warehouse, backlog, Upsert(("k",), order=("v",), batch="batch"))
     assert_same_rows(stored(warehouse), expected)
