@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -26,12 +26,22 @@ def latest_per_key(
     This is an aggregate and not a window, so a hot key leaves each task as a single row.
     """
     summaries = summaries or {}
-    survivor = F.max_by(F.struct("*"), F.struct(*map(quoted, order), F.xxhash64("*")))
+    values = [quoted(name) for name in rows.columns if name not in (*key, *summaries)]
+    survivor = F.max_by(F.struct(*values), F.struct(*map(quoted, order), F.xxhash64("*")))
     groups = rows.groupBy(*map(quoted, key)).agg(
         survivor.alias("__row"), *(value.alias(name) for name, value in summaries.items())
     )
-    own = [f"__row.{quoted(name)}" for name in rows.columns if name not in summaries]
-    return groups.selectExpr(*own, *summaries)
+    columns = dict.fromkeys([*rows.columns, *summaries])
+    return groups.select("*", "__row.*").select(*map(quoted, columns))
+
+
+def settle_repeats(
+    rows: DataFrame, repeats: bool | str, keep_one: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Deduplicate only where keys can repeat: everywhere, nowhere, or where a column says so."""
+    if isinstance(repeats, bool):
+        return keep_one(rows) if repeats else rows
+    return rows.where(~F.col(repeats)).unionByName(keep_one(rows.where(repeats)))
 
 
 def is_superseded(key: Sequence[str], batch: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,21 @@ from ledgerlift.extracts.base import DB_ID, HELPERS, PARENT_ID, STEP_NO, Extract
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
-from ledgerlift.operators.merge import latest_per_key
+from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.plans.report import LOADED, StepResult
 from ledgerlift.plans.steps import APPEND, Step
 from ledgerlift.settings import FULL, INCREMENTAL
 from ledgerlift.sinks.staging import Staging
 from ledgerlift.sinks.warehouse import Change, Warehouse
-from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, Write, require_key
+from ledgerlift.sinks.writes import (
+    Append,
+    Load,
+    Replace,
+    SchemaMismatch,
+    Upsert,
+    Write,
+    require_key,
+)
 from ledgerlift.sources.registry import database_tags
 from ledgerlift.sources.tables import Source
 
@@ -92,6 +101,7 @@ class Loader:
             rows = _once_per_step(rows, write.key, extract.repeats(steps[0].task.key_column))
         load = Load(extract.table, rows, list(steps_of), helpers=(*HELPERS, _COPIES, _LATEST_DATE))
         prepared = write.prepare(load, self.warehouse, staging)
+        _require_same_key_space(load, prepared.changes)
         sizes = _measure(prepared.staged)
 
         def results(change: Change) -> list[StepResult]:
@@ -138,6 +148,13 @@ class Loader:
         )
 
 
+def _require_same_key_space(load: Load, changes: Sequence[Change]) -> None:
+    """In a table keyed by database, a load that is not would overwrite every year's row."""
+    for change in changes:
+        if "load_rank" in change.schema.names and "load_rank" not in load.schema.names:
+            raise SchemaMismatch(f"{load.table} keeps databases apart, so its loads must too")
+
+
 def _with_tallies(rows: DataFrame) -> DataFrame:
     day = day_of("Datum" if "Datum" in rows.columns else F.lit(None))
     return rows.withColumns({_COPIES: F.lit(1), _LATEST_DATE: day})
@@ -148,14 +165,10 @@ def _once_per_step(rows: DataFrame, key: Sequence[str], repeats: bool | str) ->
 
     The row of the highest header or card id survives, and its tallies stand for all of them.
     """
-
-    def merged(part: DataFrame) -> DataFrame:
-        tallies = {_COPIES: F.count("*"), _LATEST_DATE: F.max(_LATEST_DATE)}
-        return latest_per_key(part, ["tenant", STEP_NO, *key], [PARENT_ID], tallies)
-
-    if isinstance(repeats, bool):
-        return merged(rows) if repeats else rows
-    return rows.where(~F.col(repeats)).unionByName(merged(rows.where(repeats)))
+    tallies = {_COPIES: F.count("*"), _LATEST_DATE: F.max(_LATEST_DATE)}
+    in_step = ["tenant", STEP_NO, *key]
+    keep_one = partial(latest_per_key, key=in_step, order=[PARENT_ID], summaries=tallies)
+    return settle_repeats(rows, repeats, keep_one)
 
 
 def _measure(staged: DataFrame) -> dict[tuple[str, int], dict]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ from ledgerlift.plans.report import RunReport
 from ledgerlift.plans.steps import Selection, uniform_steps
 from ledgerlift.plans.sync import load_tables
 from ledgerlift.session import settings_table
-from ledgerlift.sinks.warehouse import Warehouse
-from ledgerlift.sinks.writes import Load, Replace, publish
+from ledgerlift.sinks.warehouse import Change, Warehouse
 from ledgerlift.sources.tables import Source
 
 MAX_LOADS = 50
@@ -71,16 +69,18 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def compact(warehouse: Warehouse, table: str, max_loads: int = MAX_LOADS) -> list[str]:
     """Rewrite the targets whose files stem from more than ``max_loads`` loads, as after a stream.
 
-    Rows and schemas stay as they are. Returns the tenants whose table was rewritten.
+    Rows and schemas stay as they are. If a load commits meanwhile, the compaction fails rather
+    than undo it. Returns the tenants whose table was rewritten.
     """
-    scattered = defaultdict(list)
-    for tenant in warehouse.tenants(table):
-        target = warehouse.target(tenant, table)
-        if len(target.loads) > max_loads:
-            scattered[target.schema].append(tenant)
-    for tenants in scattered.values():
-        publish(warehouse, Load(table, warehouse.read(table, tenants)), Replace())
-    return sorted(tenant for tenants in scattered.values() for tenant in tenants)
+    targets = (warehouse.target(tenant, table) for tenant in warehouse.tenants())
+    scattered = [target for target in targets if len(target.loads) > max_loads]
+    if scattered:
+        with warehouse.staging() as staging:
+            staged = staging.write(warehouse.scan(scattered))
+            for target in scattered:
+                folders = staged.folders_of(target.tenant)
+                warehouse.commit(Change(target, target.schema, (), folders), staging)
+    return [target.tenant for target in scattered]
 
 
 def first_load(

@@ -26,7 +26,11 @@ class Staged:
     rows: DataFrame
     folders: dict[str, str]
 
+    def folders_of(self, tenant: str) -> tuple[str, ...]:
+        return (self.folders[tenant],) if tenant in self.folders else ()
+
     def ready_for(self, tenants: Iterable[str]) -> DataFrame:
+        """The rows in these tenants' folders."""
         folders = [self.folders[tenant] for tenant in tenants]
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)
 

@@ -54,12 +54,12 @@ class Target:
 
 @dataclass(frozen=True)
 class Change:
-    """The next version of a target: the ``kept`` paths and the rows in the ``staged`` folder."""
+    """The next version of a target: the ``kept`` paths and the rows in the ``staged`` folders."""
 
     target: Target
     schema: StructType
     kept: tuple[str, ...]
-    staged: str | None
+    staged: tuple[str, ...]
     matched_keys: int = 0
 
 
@@ -146,9 +146,9 @@ class Warehouse:
         if not change.staged and (change.schema, change.kept) == (target.schema, target.paths):
             return
         self._files.make_folder(f"{target.folder}/{_VERSIONS}")
-        if change.staged:
+        for folder in change.staged:
             paths.append(uuid.uuid4().hex)
-            self._files.move(change.staged, f"{target.folder}/{paths[-1]}")
+            self._files.move(folder, f"{target.folder}/{paths[-1]}")
 
         version, draft = target.version + 1, staging.new_path()
         content = {"version": version, "schema": change.schema.jsonValue(), "paths": paths}

@@ -11,14 +11,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgerlift.functions.names import quoted
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import union_all
 from ledgerlift.operators.merge import is_superseded, latest_per_key, merge
 from ledgerlift.session import concurrently
+from ledgerlift.sinks.matches import Match, find_matches
 from ledgerlift.sinks.staging import Staged, Staging
 from ledgerlift.sinks.warehouse import Change, Target, Warehouse
 
@@ -61,7 +60,7 @@ class Replace:
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         staged = staging.write(load.rows)
         changes = [
-            Change(target, load.schema, (), staged.folders.get(target.tenant))
+            Change(target, load.schema, (), staged.folders_of(target.tenant))
             for target in _targets(load, warehouse, staged)
         ]
         return Prepared(staged.rows, changes)
@@ -104,31 +103,61 @@ class Upsert:
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         require_key(self.key, load.schema.names, load.table)
-        key, rows = ("tenant", *self.key), load.rows
-        if not self.unique:
-            rows = latest_per_key(rows, (*key, self.batch) if self.batch else key, self.order)
-        staged = staging.write(rows, is_superseded(key, self.batch) if self.batch else None)
-        changes = {
-            target.tenant: _addition(load, self._versioned(target, load), staged)
-            for target in _targets(load, warehouse, staged)
-        }
-
-        growing = [change.target for change in changes.values() if change.staged and change.kept]
-        if matches := _find_matches(warehouse, growing, staged, key):
-            touched = warehouse.scan(match.touched for match in matches.values())
-            incoming = staged.ready_for(matches).drop(*load.helpers)
-            merged = staging.write(
-                merge(touched, incoming, key, version=self.version, insert_only=self.insert_only)
-            )
-            for tenant, match in matches.items():
-                changes[tenant] = replace(
-                    changes[tenant],
+        staged = self._stage(load.rows, staging)
+        targets = [self._versioned(target, load) for target in _targets(load, warehouse, staged)]
+        changes = {target.tenant: _addition(load, target, staged) for target in targets}
+
+        if matches := find_matches(warehouse, targets, staged, self._full_key):
+            rewritten = staging.write(self._rewritten(matches, load, staged, warehouse))
+            for match in matches:
+                folders = rewritten.folders_of(match.tenant)
+                if self._swaps_whole_rows(match, load):
+                    folders += staged.folders_of(match.tenant)
+                changes[match.tenant] = replace(
+                    changes[match.tenant],
                     kept=match.untouched,
-                    staged=merged.folders[tenant],
+                    staged=folders,
                     matched_keys=match.keys,
                 )
         return Prepared(staged.rows, list(changes.values()))
 
+    @property
+    def _full_key(self) -> list[str]:
+        return ["tenant", *self.key]
+
+    def _stage(self, rows: DataFrame, staging: Staging) -> Staged:
+        key = self._full_key
+        if not self.unique:
+            rows = latest_per_key(rows, [*key, self.batch] if self.batch else key, self.order)
+        return staging.write(rows, is_superseded(key, self.batch) if self.batch else None)
+
+    def _swaps_whole_rows(self, match: Match, load: Load) -> bool:
+        """Whether each matched row simply gives way to its staged row, as in most loads."""
+        same_columns = len(match.touched.schema) == len(load.schema)
+        return same_columns and match.rows == match.keys and not (self.version or self.insert_only)
+
+    def _rewritten(
+        self, matches: Sequence[Match], load: Load, staged: Staged, warehouse: Warehouse
+    ) -> DataFrame:
+        """The rows that take the place of the touched files.
+
+        Where whole rows are swapped, these are only the rows that remain, and the staged files are
+        added beside them. That joins just the load's keys and writes none of its rows again.
+        """
+
+        def sides(alike: Sequence[Match]) -> tuple[DataFrame, DataFrame]:
+            incoming = staged.ready_for(match.tenant for match in alike).drop(*load.helpers)
+            return warehouse.scan(match.touched for match in alike), incoming
+
+        parts = []
+        if swapped := [match for match in matches if self._swaps_whole_rows(match, load)]:
+            touched, incoming = sides(swapped)
+            parts.append(touched.join(incoming, self._full_key, "left_anti"))
+        if merged := [match for match in matches if not self._swaps_whole_rows(match, load)]:
+            options = {"version": self.version, "insert_only": self.insert_only}
+            parts.append(merge(*sides(merged), self._full_key, **options))
+        return union_all(parts)
+
     def _versioned(self, target: Target, load: Load) -> Target:
         if self.version is None or target.schema is None or self.version in target.schema.names:
             return target
@@ -170,38 +199,4 @@ def _addition(load: Load, target: Target, staged: Staged) -> Change:
             f"{load.table} of tenant {target.tenant!r} has no column {', '.join(unknown)} of the "
             "loaded type; only a full load changes the schema"
         )
-    return Change(target, schema, target.paths, staged.folders.get(target.tenant))
-
-
-@dataclass(frozen=True)
-class _Match:
-    """A target split into the files that hold loaded keys and the others."""
-
-    touched: Target
-    untouched: tuple[str, ...]
-    keys: int
-
-
-def _find_matches(
-    warehouse: Warehouse, targets: Sequence[Target], staged: Staged, key: Sequence[str]
-) -> dict[str, _Match]:
-    """Per tenant with any matching key, where those keys are. Only file names are collected."""
-    if not targets:
-        return {}
-    by_tenant = {target.tenant: target for target in targets}
-    columns = [quoted(name) for name in key]
-    stored = warehouse.scan(targets, [*columns, "_metadata.file_name AS __file"])
-    found = (
-        with_summary(stored, staged.ready_for(by_tenant), key, "left_semi")
-        .groupBy("tenant")
-        .agg(F.collect_set("__file").alias("files"), F.count_distinct(*columns).alias("matched"))
-    )
-
-    def split(summary: Row) -> _Match:
-        target, names = by_tenant[summary.tenant], set(summary.files)
-        paths = warehouse.data_files(target)
-        touched = tuple(path for path in paths if path.rpartition("/")[2] in names)
-        untouched = tuple(sorted(set(paths) - set(touched)))
-        return _Match(replace(target, paths=touched), untouched, summary.matched)
-
-    return {summary.tenant: split(summary) for summary in found.collect()}
+    return Change(target, schema, target.paths, staged.folders_of(target.tenant))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlift.extracts.base import HELPERS, Scope
 from ledgerlift.extracts.documents import DOCUMENT_EXTRACTS, DocumentExtract
 from ledgerlift.functions.accounting import changed_at
+from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.session import concurrently
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
-from ledgerlift.sinks.writes import Load
+from ledgerlift.sinks.writes import Load, Upsert, publish
 from ledgerlift.sources.registry import current_databases
 from ledgerlift.sources.tables import Source
-from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment, upsert_newer
+from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment
 
 
 def sync_documents(
@@ -32,11 +35,15 @@ def sync_documents(
         scopes = [Scope(database) for database in current_databases(source)]
         tenants = [scope.database.tenant for scope in scopes]
         version = F.struct(F.col("id").alias("header_id"), changed_at().alias("changed_at"))
-        versioned = increment.withColumn(VERSION, version)
+        arrived = increment.withColumn(VERSION, version)
+        latest = latest_per_key(arrived, ["db_id", "agenda", "id"], [VERSION])
 
         def upsert(extract: DocumentExtract) -> None:
-            rows = extract.rows_of(versioned, source, scopes, carried=[VERSION]).drop(*HELPERS)
-            upsert_newer(warehouse, Load(extract.table, rows, tenants), KEY_COLUMN)
+            rows = extract.rows_of(latest, source, scopes, carried=[VERSION])
+            keep_one = partial(latest_per_key, key=["tenant", KEY_COLUMN], order=[VERSION])
+            unique = settle_repeats(rows, extract.repeats(KEY_COLUMN), keep_one).drop(*HELPERS)
+            write = Upsert((KEY_COLUMN,), unique=True, version=VERSION)
+            publish(warehouse, Load(extract.table, unique, tenants), write)
 
         concurrently(warehouse.spark, upsert, DOCUMENT_EXTRACTS)
 

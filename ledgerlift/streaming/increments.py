@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.sinks.warehouse import Change, Warehouse
-from ledgerlift.sinks.writes import Load, Upsert, publish
 from ledgerlift.sources.schemas import SCHEMAS
 
 # Stored with every upserted row, so that an older row which arrives late loses to it.
@@ -50,8 +48,3 @@ def for_each_increment(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert_newer(warehouse: Warehouse, load: Load, key: str) -> list[Change]:
-    """Upsert so that each key keeps its row with the greatest VERSION, whenever that arrived."""
-    return publish(warehouse, load, Upsert((key,), order=(VERSION,), version=VERSION))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.functions.conversion import parse_number
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import without_match
 from ledgerlift.plans.batches import FETCH_ORDER, ORDER_LINES, order_lines
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.warehouse import Warehouse
-from ledgerlift.sinks.writes import Append, Load, Replace, publish
-from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment, upsert_newer
+from ledgerlift.sinks.warehouse import Change, Warehouse
+from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, publish
+from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment
 
 REJECTED_ORDER_LINES = "rejected_order_lines"
 ORDER_LINE_ARCHIVE = "order_line_archive"
@@ -33,7 +33,7 @@ def follow_order_lines(
         keyed = increment.where(~keyless).withColumn(VERSION, F.struct(*FETCH_ORDER))
         versioned = order_lines(keyed, keep=[VERSION])
         writes = [
-            lambda: upsert_newer(warehouse, Load(ORDER_LINES, versioned), "ID"),
+            lambda: _upsert_newer(warehouse, Load(ORDER_LINES, versioned), "ID"),
             lambda: append_unseen(warehouse, REJECTED_ORDER_LINES, increment.where(keyless)),
         ]
         concurrently(warehouse.spark, lambda write: write(), writes)
@@ -61,7 +61,7 @@ def total_open_orders(
 
     def publish_increment(increment: DataFrame) -> None:
         states = order_states(increment)
-        changes = upsert_newer(warehouse, Load(ORDER_LINE_STATES, states), "id")
+        changes = _upsert_newer(warehouse, Load(ORDER_LINE_STATES, states), "id")
         if tenants := [change.target.tenant for change in changes]:
             totals = open_totals(warehouse.read(ORDER_LINE_STATES, tenants))
             publish(warehouse, Load(OPEN_ORDER_TOTALS, totals, tenants), Replace())
@@ -70,10 +70,11 @@ def total_open_orders(
 
 
 def order_states(fetched: DataFrame) -> DataFrame:
-    """What the totals need to know of each keyed row."""
+    """What the totals need of each keyed row. Its time keeps settled keys in files apart."""
     return fetched.where(F.isnotnull("id")).select(
         "tenant",
         "id",
+        "fetched_at",
         F.expr("vyrizeno IS NOT TRUE AS is_open"),
         "datdod",
         parse_number(F.col("kc")).alias("amount"),
@@ -98,9 +99,16 @@ def append_unseen(warehouse: Warehouse, table: str, fetched: DataFrame) -> None:
     """Append the rows whose row_id the table does not hold yet.
 
     The table itself is the record of what was seen, so there is no state that grows or expires.
-    Only its row_id column is read, and only the ids that the increment repeats are kept.
+    Only its row_id column is read, and only where file statistics overlap the increment's range.
     """
-    rows = fetched.distinct()
+    low, high = fetched.agg(F.min("row_id"), F.max("row_id")).first()
+    if low is None:
+        return
     stored = warehouse.read(table, if_absent=fetched.schema).select("row_id")
-    repeated = with_summary(stored, fetched.select("row_id").distinct(), ["row_id"], "left_semi")
-    publish(warehouse, Load(table, rows.join(repeated, "row_id", "left_anti")), Append())
+    nearby = stored.where(F.col("row_id").between(low, high))
+    publish(warehouse, Load(table, without_match(fetched.distinct(), nearby, ["row_id"])), Append())
+
+
+def _upsert_newer(warehouse: Warehouse, load: Load, key: str) -> list[Change]:
+    """Upsert so that each key keeps its row with the greatest VERSION, whenever that arrived."""
+    return publish(warehouse, load, Upsert((key,), order=(VERSION,), version=VERSION))

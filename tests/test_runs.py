@@ -118,6 +118,8 @@ def test_databases_kept_apart_lose_no_rows_and_a_rerun_adds_none(spark, shop, wa
     options = {"warehouse_dir": warehouse.root, "keep_databases_apart": True}
     counts = [backfill_extracts(spark, shop, ["FA.sql"], **options).count() for _ in range(2)]
     assert counts == [6, 6]
+    with pytest.raises(RunFailed, match="keeps databases apart"):
+        sync_invoice_lines(spark, shop, warehouse_dir=warehouse.root, tenant="a")
 
 
 def test_only_a_full_load_clears_rows_deleted_at_the_source(spark, shop, warehouse, tmp_path):
