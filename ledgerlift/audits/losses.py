@@ -26,7 +26,7 @@ from ledgerlift.sources.registry import (
 )
 from ledgerlift.sources.tables import Source
 
-_TARGET_KEY = ("tenant", "agenda", "id")
+_TARGET_KEY = ("id", "agenda", "tenant")
 
 
 def reconcile_target_with_source(
@@ -77,13 +77,14 @@ def key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("identical")
     )
     winner_kc = F.coalesce(F.max_by("kc", "load_rank"), F.lit(0))
-    keys = copies.groupBy("tenant", line_key().alias("ID")).agg(
+    keys = copies.groupBy(*_TARGET_KEY).agg(
+        line_key().alias("line_key"),
         F.count("*").alias("database_count"),
         F.max_by("db_id", "load_rank").alias("winner_db_id"),
         kind.alias("kind"),
         (total("kc") - winner_kc).cast(TOTAL).alias("overwritten_kc"),
     )
-    return keys.where("database_count > 1")
+    return keys.where("database_count > 1").drop("id", "agenda").withColumnRenamed("line_key", "ID")
 
 
 def _not_all_equal(values: Column) -> Column:

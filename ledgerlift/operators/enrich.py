@@ -12,8 +12,9 @@ from ledgerlift.functions.accounting import company_name, country_or_home, inher
 from ledgerlift.operators.joins import with_optional_children
 from ledgerlift.sources.schemas import CODE_LIST_OF
 
-DOCUMENT_KEY = ("db_id", "agenda", "refag")
-CARD_KEY = ("db_id", "refag")
+# The most varied column comes first, since Spark sorts fastest when that one alone decides.
+DOCUMENT_KEY = ("refag", "db_id", "agenda")
+CARD_KEY = ("refag", "db_id")
 
 # Header columns whose names the lines use too. The header's id takes the name lines know it by.
 _HEADER_NAMES = {

@@ -18,6 +18,8 @@ from ledgerlift.functions.names import quoted
 _FOLDER_COLUMN = "__tenant"
 _FOLDER_PREFIX = f"{_FOLDER_COLUMN}=x"
 
+_SPREAD = 16
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -49,20 +51,16 @@ class Staging:
     def write(self, rows: DataFrame, set_aside: Column | None = None) -> Staged:
         """Write rows in their final layout, except that those ``set_aside`` go to no tenant.
 
-        Files hold one tenant and few months of the table's first time column, so that an upsert
-        of recent rows finds them in few files. Rebalancing splits a large tenant or month over
-        many tasks and packs small ones together.
+        Rebalancing splits a large tenant or cluster over many tasks and packs small ones together.
         """
         tenant = "coalesce(tenant, raise_error('every published row needs a tenant'))"
         folder = F.expr(f"'x' || hex({tenant})")
         if set_aside is not None:
             folder = F.when(set_aside, "none").otherwise(folder)
-        layout = {_FOLDER_COLUMN: folder}
-        if times := [field.name for field in rows.schema if field.dataType == TimestampNTZType()]:
-            layout["__month"] = month_of(quoted(times[0]))
+        layout = {_FOLDER_COLUMN: folder, "__cluster": _cluster(rows)}
 
         path = self.new_path()
-        arranged = rows.withColumns(layout).hint("rebalance", *layout).drop("__month")
+        arranged = rows.withColumns(layout).hint("rebalance", *layout).drop("__cluster")
         arranged.write.partitionBy(_FOLDER_COLUMN).parquet(path)
         folders = {
             bytes.fromhex(name.removeprefix(_FOLDER_PREFIX)).decode(): f"{path}/{name}"
@@ -71,3 +69,13 @@ class Staging:
         }
         stored = self._spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
         return Staged(stored, folders)
+
+
+def _cluster(rows: DataFrame) -> Column:
+    """Which of a tenant's rows are written together.
+
+    Those of one month of the table's first time column, so that an upsert of recent rows finds them
+    in few files. A table without times is merely spread, to be written by more than one task.
+    """
+    times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
+    return month_of(quoted(times[0])) if times else F.pmod(F.xxhash64("*"), _SPREAD)

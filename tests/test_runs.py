@@ -11,14 +11,17 @@ import pytest
 from ledgerlift.audits.stored import verify_target
 from ledgerlift.extracts.documents import INVOICE_LINES
 from ledgerlift.plans.backfill import backfill_extracts
+from ledgerlift.plans.copies import land
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.operations import rehearse_load
 from ledgerlift.plans.report import RunFailed
-from ledgerlift.plans.steps import Selection, configured_steps
+from ledgerlift.plans.runner import run_steps
+from ledgerlift.plans.steps import Selection, Task, configured_steps, list_steps
 from ledgerlift.plans.sync import refresh_invoice_lines, run_all_tenants, sync_invoice_lines
 from ledgerlift.settings import AS_OF
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Replace, publish
+from ledgerlift.sources.registry import read_databases
 from ledgerlift.sources.tables import Source
 from tests.comparison import assert_same_rows, rows_of
 from tests.sources import database, header, line, task, write_source
@@ -145,6 +148,36 @@ def test_tasks_on_the_same_table_take_effect_in_order(run, warehouse, tmp_path):
     assert_same_rows(warehouse.read("FA").select("tenant", "ID"), [("b", "FA-1")])
 
 
+@pytest.mark.parametrize("backfill", [False, True])
+def test_steps_run_together_leave_what_they_would_one_by_one(spark, awkward_dir, backfill):
+    source = Source(spark, awkward_dir)
+    tasks = [
+        Task("plain", 1, "FA.sql", days_back=14),
+        Task("plain", 2, "SKzCeny.sql", key_column="EAN"),
+        Task("plain", 3, "FA.sql", days_back=0, backfill_days_back=0),
+        Task("", 1, "FA.sql", "full"),
+        Task("", 2, "FA.sql", key_column="Kod"),
+    ]
+    steps = list_steps(read_databases(source), tasks, Selection(backfill=backfill))
+    together, one_by_one = Loader(source, Warehouse(spark)), Loader(source, Warehouse(spark))
+    run_steps(together, steps).raise_on_failure()
+    for step in steps:
+        run_steps(one_by_one, [step]).raise_on_failure()
+    for sql_file in ("FA.sql", "SKzCeny.sql"):
+        assert_same_rows(together.read_back(sql_file), rows_of(one_by_one.read_back(sql_file)))
+
+
+def test_an_unreadable_source_file_fails_only_the_step_that_needs_it(spark, shop, run, tmp_path):
+    land(Source(spark, shop), str(tmp_path / "landed"))
+    [damaged] = (tmp_path / "landed/doc_lines.parquet/db_id=3").rglob("*.parquet")
+    # Deliberately corrupted for the test.
+    damaged.write_bytes(b"not parquet")
+    assert run(tmp_path / "landed", backfill=True, files=["SKz.sql", "FA.sql"]) == {
+        "a": ["loaded", "loaded", "loaded", "failed", "not_run", "not_run"],
+        "b": ["loaded", "loaded"],
+    }
+
+
 def test_all_tenants_and_databases_share_one_load_per_table(run, monkeypatch):
     loads, stage = [], Loader.stage
 
