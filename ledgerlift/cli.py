@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import inspect
 import json
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -135,6 +135,11 @@ def _deliver(table: DataFrame, output: str | None = None) -> None:
         table.show(ROWS_SHOWN, truncate=False)
 
 
+def _listing(jobs: Mapping[str, Callable]) -> str:
+    """Each job's name and the first line of its description."""
+    return "\n".join(f"{name}\n    {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
+
+
 _SHARED_OPTIONS = {
     "--source": {"help": "folder with the source tables"},
     "--config": {"help": "JSON file of tenants, in place of the source's configuration tables"},
@@ -149,9 +154,10 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerlift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *shared: str) -> Callable:
+    def command(name: str, run: Callable, *shared: str, epilog: str | None = None) -> Callable:
         """Declare a command; returns the function that adds options of its own."""
-        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        own = commands.add_parser(name, formatter_class=RawDescriptionHelpFormatter, **texts)
         own.set_defaults(command=run, as_of=datetime.now())
         for flag in shared:
             own.add_argument(flag, **_SHARED_OPTIONS[flag])
@@ -172,8 +178,9 @@ def _parser() -> ArgumentParser:
     option = command("land", _land, *any_source)
     option("--output", required=True, help="the new source folder")
 
-    option = command("stream", _stream, "--source", "--warehouse")
-    option("name", choices=STREAMS)
+    streams = _listing({name: job for name, (_, job) in STREAMS.items()})
+    option = command("stream", _stream, "--source", "--warehouse", epilog=streams)
+    option("name", choices=STREAMS, metavar="name", help="one of those below")
     option("--inbox", required=True, help="folder in which Parquet files arrive")
     option("--checkpoint", required=True, help="folder in which this job keeps its progress")
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
@@ -192,7 +199,7 @@ def _parser() -> ArgumentParser:
     option = command("verify", _verify, *any_source, "--warehouse", "--output")
     option("table", choices=AGENDAS)
 
-    option = command("report", _report, "--source", "--output", "--as-of")
-    option("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    option = command("report", _report, "--source", "--output", "--as-of", epilog=_listing(REPORTS))
+    option("name", choices=REPORTS, metavar="name", help="one of those below")
     option("--logs", help="folder of log files, for the reports on run logs")
     return parser

@@ -39,12 +39,12 @@ def with_summary(
     """Join rows to a table with one row per key, such as an aggregate of them.
 
     Spark splits a hot key only if the join has its shuffles to itself, and not if an aggregate or
-    window on the same key comes before or after it. Joining on a hash of the key as well changes no
-    result but keeps those shuffles apart.
+    window on the same key comes before or after it. Joining on one bit of the key's hash as well
+    changes no result but keeps those shuffles apart.
     """
-    key_hash = F.xxhash64(*map(quoted, on))
-    left, right = rows.withColumn("__hash", key_hash), summary.withColumn("__hash", key_hash)
-    return left.join(right, [*on, "__hash"], how).drop("__hash")
+    bit = F.hash(*map(quoted, on)) > 0
+    left, right = rows.withColumn("__bit", bit), summary.withColumn("__bit", bit)
+    return left.join(right, [*on, "__bit"], how).drop("__bit")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -125,11 +125,14 @@ class Warehouse:
         return [file for path in target.paths for file in self._files_at(target, path)]
 
     def superseded_files(self, tenant: str, table: str) -> list[str]:
-        """Data files that the latest version does not use. Ask while no load is running."""
+        """Data and version files that the latest version does not use. Ask while no load runs."""
         target = self.target(tenant, table)
         loads = [name for name in self._files.names(target.folder) if name != _VERSIONS]
         stored = {file for load in loads for file in self._files_at(target, load)}
-        return [f"{target.folder}/{file}" for file in sorted(stored - set(self.data_files(target)))]
+        unused = sorted(stored - set(self.data_files(target)))
+        older = self._files.names(f"{target.folder}/{_VERSIONS}")[:-1]
+        unused += [f"{_VERSIONS}/{name}" for name in older]
+        return [f"{target.folder}/{file}" for file in unused]
 
     @contextmanager
     def staging(self) -> Iterator[Staging]:

@@ -164,7 +164,8 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, warehouse,
     publish(warehouse, Load("T", table(schema, moved)), ON_K)
     [rewritten] = before - set(warehouse.read("T").inputFiles())
     assert len(before) > 3
-    assert [f"file://{path}" for path in warehouse.superseded_files("a", "T")] == [rewritten]
+    data_file, version_file = warehouse.superseded_files("a", "T")
+    assert f"file://{data_file}" == rewritten and version_file.endswith("01.json")
     assert_same_rows(warehouse.read("T"), [*year[:-1], moved])
 
 
