@@ -19,8 +19,8 @@ from ledgerlift.catalog import REPORTS, STREAMS
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.accounting import AGENDAS
 from ledgerlift.plans import ledger, operations
-from ledgerlift.plans.copies import land
 from ledgerlift.plans.journal import logging_to
+from ledgerlift.plans.landing import BUCKETS, land
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.steps import Selection, configured_steps
 from ledgerlift.runlog.status import log_last_run, log_recent_errors
@@ -60,8 +60,8 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Copy all databases into a new source folder, for the reports to read."""
-    land(_open_source(spark, args, Selection(backfill=True)), args.output)
+    """Copy all databases into a new source that every job can read."""
+    land(_open_source(spark, args, Selection(backfill=True)), args.output, args.buckets)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +141,7 @@ def _listing(jobs: Mapping[str, Callable]) -> str:
 
 
 _SHARED_OPTIONS = {
-    "--source": {"help": "folder with the source tables"},
+    "--source": {"help": "folder with the source tables, or catalog:NAME"},
     "--config": {"help": "JSON file of tenants, in place of the source's configuration tables"},
     "--jdbc": {"type": Path, "help": "JSON file of Spark JDBC options, to read databases live"},
     "--warehouse": {"required": True, "help": "folder with the target tables"},
@@ -176,7 +176,8 @@ def _parser() -> ArgumentParser:
     option("--log-file", type=Path, help="rotating run log, such as logs/sync.log")
 
     option = command("land", _land, *any_source)
-    option("--output", required=True, help="the new source folder")
+    option("--output", required=True, help="a new folder, or catalog:NAME")
+    option("--buckets", type=int, default=BUCKETS, help="of headers and lines in a catalog")
 
     streams = _listing({name: job for name, (_, job) in STREAMS.items()})
     option = command("stream", _stream, "--source", "--warehouse", epilog=streams)

@@ -1,28 +1,30 @@
-"""The source tables of all tenants, read from one folder of Parquet."""
+"""The source tables of all tenants, read from a folder of Parquet or from Spark's catalog."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.session import empty_table
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
 from ledgerlift.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Source:
-    """Lazy tables at ``<folder>/<table>.parquet``, each a file or a folder of files.
+    """Lazy tables at ``<location>/<table>.parquet``, each a file or a folder of files.
 
-    Partitioning the large ones by ``db_id`` and ``agenda`` lets every job skip what it does not
-    need. With a ``config_file``, databases and tasks come from there. Subclasses read from
-    elsewhere by overriding ``scan``.
+    The location ``catalog:<name>`` means the tables of that namespace instead. With a
+    ``config_file``, databases and tasks come from there. Subclasses override ``scan``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, config_file: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None, config_file: str | None = None):
         self.spark = spark
-        self.folder = folder and str(folder).rstrip("/")
+        self.location = str(location or "").rstrip("/")
         self.config_file = config_file
         self._scans: dict[str, DataFrame] = {}
 
@@ -30,9 +32,17 @@ class Source:
         """Open a table with its declared schema."""
         if self.config_file and name in CONFIGURED_TABLES:
             return CONFIGURED_TABLES[name](self.spark, self.config_file)
-        if not self.folder:
-            raise LookupError(f"there is no source folder to read {name} from")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if not self.location:
+            raise LookupError(f"there is no source to read {name} from")
+        if self._in_catalog:
+            return self.spark.table(self._place_of(name)).to(StructType.fromDDL(SCHEMAS[name]))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._place_of(name))
+
+    def has(self, name: str) -> bool:
+        if self._in_catalog:
+            return self.spark.catalog.tableExists(self._place_of(name))
+        path = self._place_of(name)
+        return bool(self.location) and FileSystem(self.spark, path).exists(path)
 
     def table(self, name: str) -> DataFrame:
         """A table as first opened, so that its files are listed once and a run sees one state."""
@@ -53,8 +63,7 @@ class Source:
     @property
     def ledger(self) -> DataFrame:
         """The sync ledger as earlier installations left it; empty if they left none."""
-        path = f"{self.folder}/sync_metadata.parquet"
-        if self.folder and FileSystem(self.spark, path).exists(path):
+        if self.has("sync_metadata"):
             return self.table("sync_metadata")
         return empty_table(self.spark, SCHEMAS["sync_metadata"])
 
@@ -94,3 +103,12 @@ class Source:
     def fetched_rows(self) -> DataFrame:
         """Order lines as nightly runs fetched them, not yet converted or merged."""
         return self.table("fetched_rows")
+
+    @property
+    def _in_catalog(self) -> bool:
+        return self.location.startswith(CATALOG_PREFIX)
+
+    def _place_of(self, name: str) -> str:
+        if self._in_catalog:
+            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
+        return f"{self.location}/{name}.parquet"

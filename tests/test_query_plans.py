@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift.catalog import REPORTS
+from ledgerlift.definitions import sql_definition
 from ledgerlift.extracts import previews
 from ledgerlift.operators.joins import with_optional_children, with_summary
 from ledgerlift.operators.merge import merge
+from ledgerlift.plans.landing import land
+from ledgerlift.plans.ledger import sync_since_mark
 from ledgerlift.reports.revenue import revenue_by_cost_centre
 from ledgerlift.runlog.loads import log_table_loads
 from ledgerlift.runlog.status import log_recent_errors
 from ledgerlift.session import materialize, shared_folder
+from ledgerlift.sources.tables import Source
+from tests.comparison import assert_matches_sql
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,6 +64,16 @@ def test_a_sales_report_reads_only_the_lines_and_columns_that_it_needs(spark, sa
     assert "stext" not in lines
 
 
+def test_a_bucketed_source_joins_lines_without_shuffling_them(spark, awkward_dir):
+    land(Source(spark, awkward_dir), "catalog:bucketed", buckets=4)
+    assert "hashpartitioning(refag" in plan_of(revenue_by_cost_centre(spark, awkward_dir))
+    revenue = revenue_by_cost_centre(spark, "catalog:bucketed")
+    assert "hashpartitioning(refag" not in plan_of(revenue)
+    assert_matches_sql(revenue, sql_definition("revenue_by_cost_centre"), awkward_dir)
+    documents = sync_since_mark(spark, "catalog:bucketed").where("table_name = 'PH'")
+    assert documents.count() == previews.pos_sale_lines(spark, awkward_dir).count()
+
+
 def test_shared_work_is_done_once(spark, sample_dir):
     invoices = plan_of(previews.invoice_lines(spark, sample_dir), run=True)
     assert len(scans_of(invoices, "doc_headers")) == 1

@@ -11,7 +11,7 @@ import pytest
 from ledgerlift.audits.stored import verify_target
 from ledgerlift.extracts.documents import INVOICE_LINES
 from ledgerlift.plans.backfill import backfill_extracts
-from ledgerlift.plans.copies import land
+from ledgerlift.plans.landing import land
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.operations import rehearse_load
 from ledgerlift.plans.report import RunFailed
