@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlift.audits import integrity, losses, profile, stock
+from ledgerlift.audits import consistency, integrity, losses, profile, stock
 from ledgerlift.extracts import sizing
 from ledgerlift.models import average_cost, card_categories, demand, load_time, partner_identity
 from ledgerlift.plans import batches
@@ -17,6 +17,9 @@ REPORTS = {
         batches.high_water_marks,
         batches.merge_statistics,
         card_categories.card_category_model,
+        consistency.renamed_cost_centres,
+        consistency.repeated_document_numbers,
+        consistency.unknown_item_codes,
         customers.active_partner_estimates,
         customers.top_partners,
         demand.item_demand_forecast,

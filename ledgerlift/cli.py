@@ -96,6 +96,16 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
     _deliver(operations.inventory(warehouse).orderBy("tenant", "table_name"))
 
 
+def _files(spark: SparkSession, args: Namespace) -> None:
+    """Print the data files that make up a tenant's table now, one per line."""
+    warehouse = Warehouse(spark, args.warehouse)
+    target = warehouse.target(args.tenant, args.table)
+    if not target.version:
+        raise SystemExit(f"tenant {args.tenant!r} has no table {args.table!r}")
+    for file in warehouse.data_files(target):
+        print(f"{target.folder}/{file}")
+
+
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """List the lines on which a stored document table and the source disagree."""
     source, warehouse = _open_source(spark, args, Selection()), Warehouse(spark, args.warehouse)
@@ -197,6 +207,10 @@ def _parser() -> ArgumentParser:
     option = command("tables", _tables, "--warehouse")
     option("--compact", metavar="TABLE", help="merge the small files that many loads have left")
 
+    option = command("files", _files, "--warehouse")
+    option("table")
+    option("--tenant", required=True)
+
     option = command("verify", _verify, *any_source, "--warehouse", "--output")
     option("table", choices=AGENDAS)
 

@@ -33,6 +33,7 @@ _PLACEHOLDERS = {
     r"GETDATE\(\)": ":as_of",
     r"<DAYS_BACK>": ":days_back",
 }
+_FINAL_SEMICOLON = re.compile(r";(?:\s*--[^\n]*$)*\s*\Z", re.MULTILINE)
 
 # Columns don't depend on the database, so any scope will do to learn them.
 _ANY_SCOPE = Scope(Database(0, "", 0, "", "", 1), ChangeWindow(days_back=DAYS_BACK))
@@ -48,7 +49,7 @@ class SqlExtract(Extract):
     @classmethod
     def from_file(cls, path: str | Path) -> SqlExtract:
         """Read a statement. The file's stem names the target table."""
-        statement = Path(path).read_text(encoding="utf-8-sig").strip().removesuffix(";")
+        statement = _FINAL_SEMICOLON.sub("", Path(path).read_text(encoding="utf-8-sig"))
         for placeholder, parameter in _PLACEHOLDERS.items():
             statement = re.sub(placeholder, parameter, statement, flags=re.IGNORECASE)
         return cls(Path(path).stem, statement)

@@ -57,12 +57,12 @@ class FileSystem:
             stream.close()
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new, uniquely named folder under ``parent`` that is removed on exit.
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """A new folder, named ``prefix`` plus a random suffix, that is removed on exit.
 
         This is the only place where the library deletes anything.
         """
-        folder = f"{parent}/{uuid.uuid4().hex}"
+        folder = f"{prefix}{uuid.uuid4().hex}"
         self.make_folder(folder)
         try:
             yield folder

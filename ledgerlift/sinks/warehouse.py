@@ -4,7 +4,7 @@
 
     <root>/tenant=<name>/<table>/<load id>/*.parquet    rows, never changed once written
     <root>/tenant=<name>/<table>/_versions/<n>.json     the schema and files of version n
-    <root>/_staging/                                    loads in progress
+    <root>/_staging-<id>/                               a load in progress
 
 Overwriting a Parquet folder destroys the old table before the new one is complete. Here a load
 adds files and then names them in the next version, so readers see the old table or the new one.
@@ -137,7 +137,7 @@ class Warehouse:
     @contextmanager
     def staging(self) -> Iterator[Staging]:
         """A staging folder of its own for one load, dropped after success and failure alike."""
-        with self._files.temporary_folder(f"{self.root}/_staging") as folder:
+        with self._files.temporary_folder(f"{self.root}/_staging-") as folder:
             yield Staging(self.spark, self._files, folder)
 
     def commit(self, change: Change, staging: Staging) -> None:

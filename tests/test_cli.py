@@ -40,6 +40,8 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
     assert "unknown load mode 'weekly'" in capsys.readouterr().out
     assert main(["tables", *stored], spark) == 0
     assert "sync_metadata" in capsys.readouterr().out
+    assert main(["files", "PH", "--tenant", "good", *stored], spark) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 2
 
     assert Ledger(warehouse).read().count() == 1
     assert main(["ledger", *stored, "--reset", "PH"], spark) == 0

@@ -47,7 +47,7 @@ def test_all_twenty_tables_are_bound_in_any_case(spark, run_statement):
 @pytest.mark.parametrize(
     "statement",
     [
-        "SELECT :cutoff AS since, :days_back AS days, :as_of AS now",
+        "SELECT :cutoff AS since, :days_back AS days, :as_of AS now; -- the end\n",
         "SELECT getdate() - <DAYS_BACK> AS since, <DAYS_BACK> AS days, GETDATE() AS now -- note\n;",
     ],
 )

@@ -204,7 +204,7 @@ def test_a_failure_in_a_shared_load_stops_only_its_tenant(
     assert warehouse.tables("a") == ["FA", "SKz"]
     assert_same_rows(warehouse.read("FA", ["a"]), [("a", "FA-1")])
     assert [warehouse.read("SKz", [tenant]).count() for tenant in "ab"] == [1, 1]
-    assert not any(Path(warehouse.root, "_staging").iterdir())
+    assert not any(Path(warehouse.root).glob("_staging*"))
 
 
 def test_a_failed_commit_stops_its_tenant_and_strict_runs_raise(run, warehouse, monkeypatch):
@@ -232,7 +232,7 @@ def test_an_interrupt_after_staging_publishes_nothing_and_a_restart_works(
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "commit", interrupt)
         run(backfill=True)
-    assert [path.name for path in Path(warehouse.root).rglob("*")] == ["_staging"]
+    assert not any(Path(warehouse.root).iterdir())
     run(backfill=True, strict=True)
     assert warehouse.read("SKz").count() == 4
 

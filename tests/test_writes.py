@@ -34,8 +34,8 @@ def stored(warehouse):
     return warehouse.read("T").drop("tenant")
 
 
-def staging_is_empty(warehouse):
-    return not any(Path(warehouse.root, "_staging").iterdir())
+def staging_is_gone(warehouse):
+    return not any(Path(warehouse.root).glob("_staging*"))
 
 
 def test_upsert_updates_every_match_and_never_matches_null(load, warehouse):
@@ -44,7 +44,7 @@ def test_upsert_updates_every_match_and_never_matches_null(load, warehouse):
     expected = [("a", 1), ("b", None), ("b", None), ("c", 5), (None, 4), (None, 6)]
     assert_same_rows(stored(warehouse), expected)
     assert change.matched_keys == 1
-    assert staging_is_empty(warehouse)
+    assert staging_is_gone(warehouse)
 
 
 @pytest.mark.parametrize(("write", "left"), [(Replace(), 0), (Append(), 1), (ON_K, 1)])
@@ -80,7 +80,7 @@ def test_a_column_that_the_target_lacks_is_refused(load, table, warehouse, write
             warehouse, Load("T", table(f"tenant string, k string, {extra}", ("a", "a", 2))), write
         )
     assert_same_rows(stored(warehouse), [("a", 1)])
-    assert staging_is_empty(warehouse)
+    assert staging_is_gone(warehouse)
 
 
 def test_a_missing_key_is_refused_before_anything_is_created(load, warehouse):
@@ -121,7 +121,7 @@ def test_a_failure_while_staging_changes_nothing(spark, load, warehouse, write):
     with pytest.raises(PySparkException, match="lost"):
         publish(warehouse, Load("T", failing), write)
     assert_same_rows(stored(warehouse), [("a", 1)])
-    assert staging_is_empty(warehouse)
+    assert staging_is_gone(warehouse)
 
 
 def test_a_failure_while_publishing_leaves_the_old_table_readable(load, warehouse, monkeypatch):
