@@ -15,6 +15,7 @@ from ledgerlift.functions.dates import day_of, time_literal
 from ledgerlift.operators.compare import differences
 from ledgerlift.operators.enrich import DOCUMENT_KEY, with_line_totals, with_lines
 from ledgerlift.operators.filters import changed_since, in_databases, is_loadable_line
+from ledgerlift.operators.joins import broadcast_if_small
 from ledgerlift.settings import AS_OF, BACKFILL_DAYS_BACK, DAYS_BACK, cutoff
 from ledgerlift.sources.registry import (
     CURRENT_SLOT,
@@ -137,7 +138,7 @@ def edits_missed_by_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     ).dropna()
     missed = (
         tag_with_database(source.headers, databases)
-        .join(marks, ["tenant", "agenda"])
+        .join(broadcast_if_small(marks), ["tenant", "agenda"])
         .where(changed_at() > F.col("last_sync_timestamp"))
         .where(F.isnull("datum") | (day_of("datum") < F.col("mark")))
     )

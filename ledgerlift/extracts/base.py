@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.conform import conform
 from ledgerlift.operators.filters import changed_since, in_databases, reaches_mark
+from ledgerlift.operators.joins import broadcast_if_small
 from ledgerlift.session import settings_table
 from ledgerlift.settings import AS_OF, cutoff
 from ledgerlift.sources.registry import Database
@@ -98,7 +99,7 @@ def in_scopes(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
         map(tag, scopes),
         f"db_id bigint, tenant string, {STEP_NO} int, changed_from timestamp_ntz, dated_from date",
     )
-    return of_scoped_databases(rows, scopes).join(tags, "db_id")
+    return of_scoped_databases(rows, scopes).join(broadcast_if_small(tags), "db_id")
 
 
 def earliest_change(scopes: Sequence[Scope]) -> datetime | None:

@@ -1,7 +1,7 @@
 """Join shapes that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its threshold
-and shuffles otherwise; these functions see to it that it can then split a hot key over tasks.
+A side is broadcast only if its size has been checked, here or by Spark. All other joins shuffle,
+and these functions see to it that Spark can then split a hot key over tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
 
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a plain scan or a settings table for broadcast, if its stored size allows that.
+
+    Many clusters turn automatic broadcasts off. A lookup would then shuffle a large table by a
+    handful of keys.
+    """
+    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if stored_bytes <= MAX_BROADCAST_BYTES else table
+
 
 def with_optional_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row per child, and one with null child columns for each parent that has none.

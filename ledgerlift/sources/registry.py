@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators.filters import in_databases
+from ledgerlift.operators.joins import broadcast_if_small
 from ledgerlift.session import settings_table
 from ledgerlift.sources.tables import Source
 
@@ -53,11 +54,12 @@ def current_databases(source: Source) -> list[Database]:
 
 def database_tags(spark: SparkSession, databases: Sequence[Database]) -> DataFrame:
     """The given databases as a table to join with on db_id."""
-    return settings_table(
+    tags = settings_table(
         spark,
         [(db.db_id, db.tenant, db.slot, db.db_name, db.load_rank) for db in databases],
         "db_id bigint, tenant string, slot int, db_name string, load_rank int",
     )
+    return broadcast_if_small(tags)
 
 
 def tag_with_database(rows: DataFrame, databases: Sequence[Database]) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlift.filesystem import FileSystem
+from ledgerlift.operators.joins import broadcast_if_small
 from ledgerlift.session import empty_table
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
 from ledgerlift.sources.schemas import SCHEMAS
@@ -67,9 +69,10 @@ class Source:
             return self.table("sync_metadata")
         return empty_table(self.spark, SCHEMAS["sync_metadata"])
 
-    @property
+    @cached_property
     def code_lists(self) -> DataFrame:
-        return self.table("code_lists")
+        """The lookup tables. They grow only with the number of databases."""
+        return broadcast_if_small(self.table("code_lists"))
 
     @property
     def partners(self) -> DataFrame:

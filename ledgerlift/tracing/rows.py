@@ -14,6 +14,7 @@ from ledgerlift.operators.filters import (
     is_visible_card,
     reaches_mark,
 )
+from ledgerlift.operators.joins import broadcast_if_small
 from ledgerlift.plans.steps import Selection
 from ledgerlift.settings import AS_OF, DAYS_BACK, cutoff
 from ledgerlift.sources.registry import current_databases, read_databases, tag_with_database
@@ -45,7 +46,7 @@ def documents_since_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     marks = source.ledger.selectExpr("tenant", "table_name AS agenda", "last_max_date AS mark")
     return (
         tag_with_database(source.headers, current_databases(source))
-        .join(marks, ["tenant", "agenda"], "left")
+        .join(broadcast_if_small(marks), ["tenant", "agenda"], "left")
         .where(reaches_mark(F.col("mark")))
         .select("tenant", "agenda", "id", "cislo", "datum", "mark")
     )

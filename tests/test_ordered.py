@@ -21,8 +21,9 @@ def rows(table):
 
 
 @pytest.fixture(params=[1, 3, 16, 1000, "range"])
-def groups(request, rows):
+def groups(request, rows, configure):
     if request.param == "range":
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
         return OrderedGroups.by_range(rows, ["name"], [F.desc("place")])
     block = F.floor(-F.col("place") / request.param)
     return OrderedGroups.by_position(rows, ["name"], [F.desc("place")], block)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlift.catalog import REPORTS
 from ledgerlift.definitions import sql_definition
 from ledgerlift.extracts import previews
+from ledgerlift.operators import joins
 from ledgerlift.operators.joins import with_optional_children, with_summary
 from ledgerlift.operators.merge import merge
 from ledgerlift.plans.landing import land
@@ -29,8 +30,9 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(configure):
+def nothing_is_small(configure, monkeypatch):
     configure(AS_IF_LARGE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
 
 
 def plan_of(result, *, run=False):
@@ -58,6 +60,15 @@ def test_look_back_database_and_family_reach_the_scans(spark, sample_dir):
     assert "prenes" not in lines
 
 
+def test_lookups_never_shuffle_the_lines_while_the_code_lists_are_small(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.undo()
+    plan = plan_of(previews.pos_sale_lines(spark, sample_dir))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan))
+    assert sorted(shuffle_keys) == ["db_id, refad"] * 2 + ["refag, db_id, agenda"] * 2
+
+
 def test_a_sales_report_reads_only_the_lines_and_columns_that_it_needs(spark, sample_dir):
     [lines] = scans_of(plan_of(revenue_by_cost_centre(spark, sample_dir)), "doc_lines")
     assert "In(agenda, [FA,PH])" in lines
