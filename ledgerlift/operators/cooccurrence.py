@@ -1,12 +1,13 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Pairing all items of a basket is quadratic in its size. Three things avoid that and lose no result:
+Pairing all items of a basket is quadratic in its size. Four things avoid that and lose no result:
 
 * An item in fewer than ``at_least`` baskets is in no qualifying pair, and is dropped first.
 * A qualifying pair cannot lie only in an item's ``at_least - 1`` largest baskets. So an item is not
-  paired in those, if they are large; they are probed afterwards for the pairs found elsewhere.
+  paired in those, if they are outsized; they are probed afterwards for the pairs found elsewhere.
   A basket that holds the whole range of goods thus yields no pairs of its own.
 * What is left of a basket is cut into tiles, so that no task expands more than two tiles at once.
+* Equal tiles, as copies of a basket have them, are expanded once and counted by their number.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ledgerlift.session import materialize
 
 TILE_ITEMS = 128
 
-_BASKET = ["market", "basket"]
+_BASKET = ["basket", "market"]
 _ITEM = ["market", "item"]
 _PAIR = ["market", "a", "b"]
 
@@ -32,34 +33,43 @@ def frequent_pairs(members: DataFrame, at_least: int, tile_items: int = TILE_ITE
     support = members.groupBy(_ITEM).agg(F.count("*").alias("baskets"))
     support = support.where(F.col("baskets") >= at_least)
     frequent = with_summary(members, support, _ITEM, "left_semi")
-    sizes = frequent.groupBy(_BASKET).agg(F.count("*").alias("size"))
+    sizes = frequent.groupBy(_BASKET).agg(F.count("*").alias("size")).where("size > 1")
     sized = materialize(with_summary(frequent, sizes, _BASKET))
 
+    pairs = _count_pairs(sized, at_least, tile_items).where(F.col("together") >= at_least)
+    for side in ("a", "b"):
+        of_side = support.toDF("market", side, f"baskets_{side}")
+        pairs = with_summary(pairs, of_side, ["market", side])
+    return pairs
+
+
+def _count_pairs(sized: DataFrame, at_least: int, tile_items: int) -> DataFrame:
+    """The full count of every pair that could qualify."""
     is_large = F.col("size") > tile_items
     large = sized.where(is_large)
-    deferred = _largest_baskets(large, at_least - 1)
+    deferred = _outsized_baskets(large, at_least)
+    if deferred.isEmpty():
+        return _count_in_tiles(sized, tile_items)
+
     remaining = (
         with_summary(large, deferred, _ITEM, "left")
         .where("array_contains(deferred, basket) IS NOT TRUE")
         .drop("deferred")
     )
     found = _count_in_tiles(sized.where(~is_large).unionByName(remaining), tile_items)
-
-    pairs = found.join(_count_in_deferred(found, deferred, large), _PAIR, "left")
-    pairs = pairs.selectExpr(*_PAIR, "paired + coalesce(probed, 0) AS together")
-    pairs = pairs.where(F.col("together") >= at_least)
-    for side in ("a", "b"):
-        of_side = support.toDF("market", side, f"baskets_{side}")
-        pairs = with_summary(pairs, of_side, ["market", side])
-    return pairs
+    completed = found.join(_count_in_deferred(found, deferred, large), _PAIR, "left")
+    return completed.selectExpr(*_PAIR, "together + coalesce(probed, 0) AS together")
 
 
-def _largest_baskets(members: DataFrame, count: int) -> DataFrame:
-    """Per item, its ``count`` largest baskets, in an order that all items agree on."""
-    by_size = Window.partitionBy(_ITEM).orderBy(F.desc("size"), "basket")
+def _outsized_baskets(members: DataFrame, at_least: int) -> DataFrame:
+    """Per item, its baskets that are over twice the size of its ``at_least``-th largest, if any."""
+    item = Window.partitionBy(_ITEM)
+    yardstick = F.max(F.when(F.col("place") == at_least, F.col("size")).otherwise(0)).over(item)
     return (
-        members.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= count)
+        members.withColumn("place", F.row_number().over(item.orderBy(F.desc("size"), "basket")))
+        .where(F.col("place") <= at_least)
+        .withColumn("yardstick", yardstick)
+        .where("size > 2 * yardstick")
         .groupBy(_ITEM)
         .agg(F.collect_list("basket").alias("deferred"))
     )
@@ -70,16 +80,19 @@ def _count_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     tile_count = F.ceil(F.col("size") / tile_items)
     tiles = members.groupBy(
         *_BASKET, tile_count.alias("tiles"), F.pmod(F.xxhash64("item"), tile_count).alias("tile")
-    ).agg(F.collect_list("item").alias("items"))
-    every_tile = "explode(sequence(0L, tiles - 1)) AS tile"
-    visiting = tiles.selectExpr(*_BASKET, "items AS visitors", every_tile)
+    ).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    later_tiles = "explode(sequence(tile, tiles - 1)) AS tile"
+    visiting = tiles.selectExpr(*_BASKET, "items AS visitors", "tile AS home", later_tiles)
     return (
         tiles.join(visiting, [*_BASKET, "tile"])
-        .selectExpr("market", "explode(items) AS a", "visitors")
-        .selectExpr("market", "a", "explode(visitors) AS b")
-        .where("a < b")
+        .groupBy("market", "items", "visitors", F.expr("tile <> home AS distinct_tiles"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("one", F.explode("items"))
+        .withColumn("other", F.explode("visitors"))
+        .where("distinct_tiles OR one < other")
+        .selectExpr("market", "least(one, other) AS a", "greatest(one, other) AS b", "copies")
         .groupBy(_PAIR)
-        .agg(F.count("*").alias("paired"))
+        .agg(F.sum("copies").alias("together"))
     )
 
 
@@ -87,8 +100,10 @@ def _count_in_deferred(pairs: DataFrame, deferred: DataFrame, members: DataFrame
     """Per pair, how many of the baskets that either item deferred hold both items."""
     probes = pairs
     for side in ("a", "b"):
-        probes = with_summary(probes, deferred.toDF("market", side, f"of_{side}"), ["market", side])
-    probes = probes.withColumn("basket", F.explode(F.array_union("of_a", "of_b")))
+        of_side = deferred.toDF("market", side, f"of_{side}")
+        probes = with_summary(probes, of_side, ["market", side], "left")
+    of_either = F.coalesce(F.array_union("of_a", "of_b"), "of_a", "of_b")
+    probes = probes.withColumn("basket", F.explode(of_either))
     for side in ("a", "b"):
         probes = probes.join(members.withColumnRenamed("item", side), [*_BASKET, side], "left_semi")
     return probes.groupBy(_PAIR).agg(F.count("*").alias("probed"))

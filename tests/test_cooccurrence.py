@@ -16,10 +16,11 @@ COLUMNS = ("market", "a", "b", "together", "baskets_a", "baskets_b")
 def test_counts_equal_those_of_trying_every_pair(table, at_least, tile_items):
     draw = random.Random(at_least * tile_items)
     baskets = [
-        (market, number, sorted(draw.sample(range(20), draw.choice([1, 2, 3, 8, 8, 15]))))
-        for market in (1, 2)
-        for number in range(14)
+        (market, number, sorted(draw.sample(range(20), draw.choice([1, 2, 3, 4, 5, 9, 11, 19]))))
+        for market in range(40)
+        for number in range(draw.randint(1, 16))
     ]
+    baskets += [(market, -1 - number, items) for market, number, items in baskets[::5]]
     members = [(market, number, item) for market, number, items in baskets for item in items]
     support = Counter((market, item) for market, _, item in members)
     pairs = Counter(
