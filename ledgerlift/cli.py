@@ -31,6 +31,7 @@ from ledgerlift.sources.tables import Source
 from ledgerlift.streaming.increments import Schedule, read_stream
 
 ROWS_SHOWN = 200
+ANY_TENANT = "*"
 
 RESUME_RULES = {"mark": ledger.from_mark, "last-run": ledger.from_last_run}
 
@@ -47,7 +48,7 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
     """Run the configured loads and record them in the ledger."""
     selection = Selection(args.tenant, args.database, args.only, args.backfill)
     loader = Loader(
-        _open_source(spark, args, selection),
+        _open_source(spark, args),
         Warehouse(spark, args.warehouse),
         sql_dir=args.sql_dir,
         keep_databases_apart=args.keep_databases_apart,
@@ -61,7 +62,7 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy all databases into a new source that every job can read."""
-    land(_open_source(spark, args, Selection(backfill=True)), args.output, args.buckets)
+    land(_open_source(spark, args), args.output, args.buckets)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +109,7 @@ def _files(spark: SparkSession, args: Namespace) -> None:
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """List the lines on which a stored document table and the source disagree."""
-    source, warehouse = _open_source(spark, args, Selection()), Warehouse(spark, args.warehouse)
+    source, warehouse = _open_source(spark, args), Warehouse(spark, args.warehouse)
     _deliver(verify_target(source, warehouse, find_extract(f"{args.table}.sql")), args.output)
 
 
@@ -121,15 +122,17 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(report(spark, args.source, **options), args.output)
 
 
-def _open_source(spark: SparkSession, args: Namespace, selection: Selection) -> Source:
+def _open_source(spark: SparkSession, args: Namespace) -> Source:
     if args.source is None and not (args.config and args.jdbc):
         raise SystemExit("give --source, or both --config and --jdbc")
     files = Source(spark, args.source, args.config)
     if args.jdbc is None:
         return files
-    options = json.loads(args.jdbc.read_text(encoding="utf-8"))
-    connection = Connection(options.pop("url"), options)
-    return JdbcSource(files, connection, wanted=selection.takes_database)
+    connections = {
+        tenant: Connection(options.pop("url"), options)
+        for tenant, options in json.loads(args.jdbc.read_text(encoding="utf-8")).items()
+    }
+    return JdbcSource(files, lambda db: connections.get(db.tenant) or connections[ANY_TENANT])
 
 
 def _accepted(job: Callable, **options) -> dict:
@@ -153,7 +156,7 @@ def _listing(jobs: Mapping[str, Callable]) -> str:
 _SHARED_OPTIONS = {
     "--source": {"help": "folder with the source tables, or catalog:NAME"},
     "--config": {"help": "JSON file of tenants, in place of the source's configuration tables"},
-    "--jdbc": {"type": Path, "help": "JSON file of Spark JDBC options, to read databases live"},
+    "--jdbc": {"type": Path, "help": "JSON file of JDBC options by tenant, to read live"},
     "--warehouse": {"required": True, "help": "folder with the target tables"},
     "--output": {"help": "new folder for the whole result, which is otherwise shown in part"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time on the source's clock; default now"},

@@ -20,9 +20,9 @@ def preview(
     extract: Extract, source: Source, *, days_back: int | None = DAYS_BACK, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The rows that a sync would stage for each tenant, before repeated keys are merged."""
-    window = ChangeWindow(as_of, days_back)
-    scopes = [Scope(database, window) for database in current_databases(source)]
-    return extract.rows(source, scopes).drop(*HELPERS)
+    databases, window = current_databases(source), ChangeWindow(as_of, days_back)
+    scopes = [Scope(database, window) for database in databases]
+    return extract.rows(source.limited_to(databases), scopes).drop(*HELPERS)
 
 
 def invoice_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:

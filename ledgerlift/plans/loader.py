@@ -87,7 +87,7 @@ class Loader:
             raise ValueError(f"unknown load mode {task.load_mode!r}")
         if step.write_mode == INCREMENTAL:
             if task.sql_file not in self._columns:
-                self._columns[task.sql_file] = extract.columns(self.source)
+                self._columns[task.sql_file] = extract.columns(self.source.limited_to([]))
             require_key([task.key_column], self._columns[task.sql_file], task.table)
 
     def stage(self, steps: Sequence[Step], staging: Staging) -> list[StagedTarget]:
@@ -127,7 +127,8 @@ class Loader:
             return self._rows(extract, []).drop(*HELPERS)
 
     def _rows(self, extract: Extract, steps: Sequence[Step]) -> DataFrame:
-        rows = extract.rows(self.source, [step.scope for step in steps])
+        source = self.source.limited_to(step.database for step in steps)
+        rows = extract.rows(source, [step.scope for step in steps])
         if not self._keep_apart:
             return rows
         tags = database_tags(self.source.spark, list({step.database for step in steps}))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +40,10 @@ class Source:
             return self.spark.table(self._place_of(name)).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._place_of(name))
 
+    def limited_to(self, databases: Iterable) -> Source:
+        """A source with at least these databases. Files are opened lazily, so this one will do."""
+        return self
+
     def has(self, name: str) -> bool:
         if self._in_catalog:
             return self.spark.catalog.tableExists(self._place_of(name))
@@ -69,7 +73,7 @@ class Source:
             return self.table("sync_metadata")
         return empty_table(self.spark, SCHEMAS["sync_metadata"])
 
-    @cached_property
+    @property
     def code_lists(self) -> DataFrame:
         """The lookup tables. They grow only with the number of databases."""
         return broadcast_if_small(self.table("code_lists"))
