@@ -52,9 +52,7 @@ class OrderedGroups:
             {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         )
         same_block = [F.col(key).eqNullSafe(F.col(f"__carried.{key}")) for key in keys]
-        totals = {
-            name: F.col(name) + F.coalesce(f"__carried.{name}", F.lit(0)) for name in amounts
-        }
+        totals = {name: F.col(name) + F.coalesce(f"__carried.{name}", F.lit(0)) for name in amounts}
         joined = local.join(self._carried_into_blocks(amounts), same_block, "left")
         return joined.withColumns(totals).drop("__carried", _BLOCK)
 

@@ -45,12 +45,11 @@ def rehearse_load(
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every tenant's tables, with their version and their numbers of columns and rows."""
-    entries = [
-        (tenant, table, target.version, len(target.schema))
-        for tenant in warehouse.tenants()
-        for table in warehouse.tables(tenant)
-        for target in [warehouse.target(tenant, table)]
-    ]
+    entries = []
+    for tenant in warehouse.tenants():
+        for table in warehouse.tables(tenant):
+            target = warehouse.target(tenant, table)
+            entries.append((tenant, table, target.version, len(target.schema)))
     listed = settings_table(
         warehouse.spark, entries, "tenant string, table_name string, version int, column_count int"
     )
