@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.accounting import changed_at
 from ledgerlift.operators.conform import conform
 from ledgerlift.operators.filters import changed_since, in_databases, reaches_mark
 from ledgerlift.operators.joins import broadcast_if_small
@@ -27,6 +28,10 @@ PARENT_ID = "_parent_id"
 LINELESS = "_lineless"
 HELPERS = (DB_ID, STEP_NO, PARENT_ID, LINELESS)
 
+_SCOPE_TAGS = f"""
+    db_id bigint, tenant string, {STEP_NO} int,
+    changed_from timestamp_ntz, changed_after timestamp_ntz, dated_from date"""
+
 
 @dataclass(frozen=True)
 class ChangeWindow:
@@ -44,9 +49,9 @@ class ChangeWindow:
 
     @property
     def changed_from(self) -> datetime | None:
-        """The earliest change time that loads. Source times are whole microseconds."""
+        """No document that was last changed before this time loads."""
         if self.changed_after is not None:
-            return self.changed_after + timedelta(microseconds=1)
+            return self.changed_after
         return None if self.days_back is None else cutoff(self.as_of, self.days_back)
 
     @property
@@ -92,13 +97,10 @@ def in_scopes(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
 
     def tag(scope: Scope) -> tuple:
         db, window = scope.database, scope.window
-        return db.db_id, db.tenant, scope.step_no, window.changed_from, window.dated_from
+        limits = (window.changed_from, window.changed_after, window.dated_from)
+        return db.db_id, db.tenant, scope.step_no, *limits
 
-    tags = settings_table(
-        rows.sparkSession,
-        map(tag, scopes),
-        f"db_id bigint, tenant string, {STEP_NO} int, changed_from timestamp_ntz, dated_from date",
-    )
+    tags = settings_table(rows.sparkSession, map(tag, scopes), _SCOPE_TAGS)
     return of_scoped_databases(rows, scopes).join(broadcast_if_small(tags), "db_id")
 
 
@@ -113,7 +115,8 @@ def changed_headers(headers: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
     if earliest := earliest_change(scopes):
         headers = headers.where(changed_since(earliest))
     changed = F.isnull("changed_from") | changed_since(F.col("changed_from"))
-    return in_scopes(headers, scopes).where(changed & reaches_mark(F.col("dated_from")))
+    unseen = F.isnull("changed_after") | (changed_at() > F.col("changed_after"))
+    return in_scopes(headers, scopes).where(changed & unseen & reaches_mark(F.col("dated_from")))
 
 
 def project(rows: DataFrame, layout: Mapping[str, str], carried: Sequence[str] = ()) -> DataFrame:
