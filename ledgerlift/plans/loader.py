@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import DB_ID, HELPERS, PARENT_ID, STEP_NO, Extract
+from ledgerlift.extracts.base import DB_ID, HELPERS, LINELESS, PARENT_ID, STEP_NO, Extract
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
@@ -99,7 +99,8 @@ class Loader:
         rows, write = _with_tallies(self._rows(extract, steps)), self._write(steps)
         if isinstance(write, Upsert):
             rows = _once_per_step(rows, write.key, extract.repeats(steps[0].task.key_column))
-        load = Load(extract.table, rows, list(steps_of), helpers=(*HELPERS, _COPIES, _LATEST_DATE))
+        helpers = (*HELPERS, _COPIES, _LATEST_DATE)
+        load = Load(extract.table, rows, list(steps_of), helpers, volatile=LINELESS)
         prepared = write.prepare(load, self.warehouse, staging)
         _require_same_key_space(load, prepared.changes)
         sizes = _measure(prepared.staged)

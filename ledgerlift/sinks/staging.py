@@ -48,16 +48,20 @@ class Staging:
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def write(self, rows: DataFrame, set_aside: Column | None = None) -> Staged:
+    def write(
+        self, rows: DataFrame, *, volatile: str | None = None, set_aside: Column | None = None
+    ) -> Staged:
         """Write rows in their final layout, except that those ``set_aside`` go to no tenant.
 
         Rebalancing splits a large tenant or cluster over many tasks and packs small ones together.
+        Rows that the column ``volatile`` marks form a cluster of their own.
         """
         tenant = "coalesce(tenant, raise_error('every published row needs a tenant'))"
         folder = F.expr(f"'x' || hex({tenant})")
         if set_aside is not None:
             folder = F.when(set_aside, "none").otherwise(folder)
-        layout = {_FOLDER_COLUMN: folder, "__cluster": _cluster(rows)}
+        cluster = F.when(~F.col(volatile), _cluster(rows)) if volatile else _cluster(rows)
+        layout = {_FOLDER_COLUMN: folder, "__cluster": cluster}
 
         path = self.new_path()
         arranged = rows.withColumns(layout).hint("rebalance", *layout).drop("__cluster")

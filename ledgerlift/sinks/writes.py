@@ -32,12 +32,15 @@ class Load:
 
     ``tenants`` get a target even if none of the rows is theirs. ``helpers`` are columns that steer
     the load, such as an order among duplicates, and don't become columns of the target.
+    ``volatile`` names a boolean one for rows that most upserts will match. Those are stored
+    together, or they would have every file rewritten.
     """
 
     table: str
     rows: DataFrame
     tenants: Sequence[str] = ()
     helpers: Sequence[str] = ()
+    volatile: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,7 +61,7 @@ class Replace:
     """The load's rows and schema take the place of the target's. An empty load empties it."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        staged = staging.write(load.rows)
+        staged = staging.write(load.rows, volatile=load.volatile)
         changes = [
             Change(target, load.schema, (), staged.folders_of(target.tenant))
             for target in _targets(load, warehouse, staged)
@@ -71,7 +74,7 @@ class Append:
     """Every row is added, duplicates included. Existing files are neither read nor rewritten."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        staged = staging.write(load.rows)
+        staged = staging.write(load.rows, volatile=load.volatile)
         changes = [_addition(load, target, staged) for target in _targets(load, warehouse, staged)]
         return Prepared(staged.rows, changes)
 
@@ -103,7 +106,7 @@ class Upsert:
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         require_key(self.key, load.schema.names, load.table)
-        staged = self._stage(load.rows, staging)
+        staged = self._stage(load, staging)
         targets = [self._versioned(target, load) for target in _targets(load, warehouse, staged)]
         changes = {target.tenant: _addition(load, target, staged) for target in targets}
 
@@ -125,11 +128,12 @@ class Upsert:
     def _full_key(self) -> list[str]:
         return ["tenant", *self.key]
 
-    def _stage(self, rows: DataFrame, staging: Staging) -> Staged:
-        key = self._full_key
+    def _stage(self, load: Load, staging: Staging) -> Staged:
+        rows, key = load.rows, self._full_key
         if not self.unique:
             rows = latest_per_key(rows, [*key, self.batch] if self.batch else key, self.order)
-        return staging.write(rows, is_superseded(key, self.batch) if self.batch else None)
+        superseded = is_superseded(key, self.batch) if self.batch else None
+        return staging.write(rows, volatile=load.volatile, set_aside=superseded)
 
     def _swaps_whole_rows(self, match: Match, load: Load) -> bool:
         """Whether each matched row simply gives way to its staged row, as in most loads."""

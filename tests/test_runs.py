@@ -132,6 +132,22 @@ def test_only_a_full_load_clears_rows_deleted_at_the_source(spark, shop, warehou
     assert refresh_invoice_lines(spark, emptied, warehouse_dir=warehouse.root).count() == 0
 
 
+def test_lineless_invoices_do_not_make_a_sync_rewrite_every_month(
+    spark, warehouse, tmp_path, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = [AS_OF - timedelta(days=15 * number) for number in range(24)]
+    source = write_source(
+        tmp_path / "source",
+        source_databases=[database(1, "a")],
+        doc_headers=[header(1, "FA", n, datum=day, datsave=day) for n, day in enumerate(days)],
+        doc_lines=[line(1, "FA", number, number) for number in range(1, 24, 2)],
+    )
+    before = set(refresh_invoice_lines(spark, source, warehouse_dir=warehouse.root).inputFiles())
+    after = set(sync_invoice_lines(spark, source, warehouse_dir=warehouse.root).inputFiles())
+    assert len(before) > 3 and len(before - after) == 1
+
+
 def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse):
     first = rows_of(sync_invoice_lines(spark, awkward_dir, warehouse_dir=warehouse.root))
     assert_same_rows(sync_invoice_lines(spark, awkward_dir, warehouse_dir=warehouse.root), first)
