@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.amounts import total
 from ledgerlift.operators.enrich import with_inherited_keys, with_lines
 from ledgerlift.operators.joins import with_summary, without_match
+from ledgerlift.schemas import CODE_LIST_OF
 from ledgerlift.sources.registry import CURRENT_SLOT, read_databases, tag_with_database
-from ledgerlift.sources.schemas import CODE_LIST_OF
 from ledgerlift.sources.tables import Source
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.conversion import is_finite
 from ledgerlift.operators.joins import union_all
 from ledgerlift.operators.ordered import OrderedGroups
+from ledgerlift.schemas import CODE_LIST_OF
 from ledgerlift.sources.registry import read_databases, tag_with_database
-from ledgerlift.sources.schemas import CODE_LIST_OF
 from ledgerlift.sources.tables import Source
 
 AMOUNT_TOLERANCE = 0.02

@@ -37,6 +37,7 @@ RESUME_RULES = {"mark": ledger.from_mark, "last-run": ledger.from_last_run}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return the exit code."""
     args = _parser().parse_args(argv)
     try:
         return args.command(spark or build_session(), args) or 0
@@ -103,8 +104,9 @@ def _files(spark: SparkSession, args: Namespace) -> None:
     target = warehouse.target(args.tenant, args.table)
     if not target.version:
         raise SystemExit(f"tenant {args.tenant!r} has no table {args.table!r}")
-    for file in warehouse.data_files(target):
-        print(f"{target.folder}/{file}")
+    current = [f"{target.folder}/{file}" for file in warehouse.data_files(target)]
+    for path in warehouse.superseded_files(args.tenant, args.table) if args.superseded else current:
+        print(path)
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -213,6 +215,7 @@ def _parser() -> ArgumentParser:
     option = command("files", _files, "--warehouse")
     option("table")
     option("--tenant", required=True)
+    option("--superseded", action="store_true", help="print the files that it no longer needs")
 
     option = command("verify", _verify, *any_source, "--warehouse", "--output")
     option("table", choices=AGENDAS)

@@ -22,9 +22,9 @@ from ledgerlift.functions.dates import time_literal
 from ledgerlift.functions.names import unique_names
 from ledgerlift.operators.conform import conform
 from ledgerlift.operators.joins import union_all
+from ledgerlift.schemas import DATABASE_TABLES, DatabaseTable
 from ledgerlift.settings import DAYS_BACK
 from ledgerlift.sources.registry import Database
-from ledgerlift.sources.schemas import DATABASE_TABLES, DatabaseTable
 from ledgerlift.sources.tables import Source
 
 # How statements written for SQL Server state their look-back, and the parameter each form means.

@@ -62,6 +62,7 @@ def with_attributes(cards: DataFrame, source: Source) -> DataFrame:
 
 
 def with_price_list(prices: DataFrame, source: Source) -> DataFrame:
+    """Add the code of each price's list."""
     return look_up(prices, source.code_lists, "refskceny", code="price_list")
 
 

@@ -47,6 +47,7 @@ def line_key(agenda: str = "agenda", line_id: str = "id") -> Column:
 
 
 def agenda_label(agenda: str = "agenda") -> Column:
+    """The label of a document family; null for an unknown one."""
     return _label(agenda, AGENDA_LABELS)
 
 
@@ -72,6 +73,7 @@ def company_name(vat_id: str = "dic", name: str = "firma", second_name: str = "f
 
 
 def country_or_home(country_code: str) -> Column:
+    """Documents without a partner or a known country count as domestic."""
     return F.coalesce(country_code, F.lit(HOME_COUNTRY))
 
 

@@ -23,6 +23,7 @@ _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 def nan_to_null(number: Column | str) -> Column:
+    """The warehouse has a single way to say that a number is missing."""
     return F.nanvl(number, F.lit(None))
 
 

@@ -15,10 +15,12 @@ SECONDS_PER_DAY = 86_400
 
 
 def time_literal(moment: datetime) -> Column:
+    """A zone-less literal; ``lit`` would read the time in the machine's zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar date."""
     return F.to_date(time)
 
 

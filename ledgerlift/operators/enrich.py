@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.accounting import company_name, country_or_home, inherited
 from ledgerlift.operators.joins import with_optional_children
-from ledgerlift.sources.schemas import CODE_LIST_OF
+from ledgerlift.schemas import CODE_LIST_OF
 
 # The most varied column comes first, since Spark sorts fastest when that one alone decides.
 DOCUMENT_KEY = ("refag", "db_id", "agenda")

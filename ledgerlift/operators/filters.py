@@ -60,6 +60,7 @@ def is_live_lot() -> Column:
 
 
 def is_uncancelled() -> Column:
+    """Headers whose cancellation state is 0 or unset."""
     return F.isnull("relstorn") | (F.col("relstorn") == 0)
 
 

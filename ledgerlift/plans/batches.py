@@ -48,6 +48,7 @@ _TRACKED = ("datum", "kod", "pozn", "mnozstvi", "cena", "kc", "vyrizeno")
 
 
 def with_published_names(fetched: DataFrame) -> DataFrame:
+    """Respell the fetched columns as the warehouse knows them."""
     spelling = {name.lower(): name for name in PUBLISHED_NAMES}
     return fetched.toDF(*(spelling.get(name, name) for name in fetched.columns))
 

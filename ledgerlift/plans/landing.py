@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from ledgerlift.operators.enrich import DOCUMENT_KEY
+from ledgerlift.schemas import DATABASE_TABLES
 from ledgerlift.session import concurrently
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
-from ledgerlift.sources.schemas import DATABASE_TABLES
 from ledgerlift.sources.tables import CATALOG_PREFIX, Source
 
 BUCKETS = 256

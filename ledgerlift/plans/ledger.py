@@ -24,12 +24,12 @@ from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.report import RunReport
 from ledgerlift.plans.runner import run_steps
 from ledgerlift.plans.steps import Selection, Step, configured_steps, uniform_steps
+from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import settings_table
 from ledgerlift.settings import AS_OF, DAYS_BACK, FULL, INCREMENTAL, cutoff
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Replace, Upsert, publish
 from ledgerlift.sources.registry import current_databases
-from ledgerlift.sources.schemas import SCHEMAS
 from ledgerlift.sources.tables import Source
 
 LEDGER_TABLE = "sync_metadata"

@@ -49,6 +49,8 @@ class RunFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class RunReport:
+    """The results of all steps of a run, in step order. ``ok`` unless a tenant failed."""
+
     results: Sequence[StepResult]
 
     @property

@@ -9,9 +9,9 @@ from ledgerlift.functions.log_markers import ERROR, START, TABLE_STARTED, line_t
 from ledgerlift.operators.joins import with_summary
 from ledgerlift.runlog.order import position
 from ledgerlift.runlog.runs import NO_RUN, UNFINISHED, outcome
+from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import settings_table
 from ledgerlift.sources.log_files import list_installations, read_log
-from ledgerlift.sources.schemas import SCHEMAS
 
 ERRORS_SHOWN = 5
 MESSAGE_LENGTH = 100

@@ -186,6 +186,7 @@ def publish_and_read(warehouse: Warehouse, load: Load, write: Write) -> DataFram
 
 
 def require_key(key: Iterable[str], columns: Sequence[str], table: str) -> None:
+    """Raise unless every key column is among ``columns``, spelled exactly."""
     if missing := [name for name in key if name not in columns]:
         raise SchemaMismatch(f"{table} has no key column {', '.join(map(repr, missing))}")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.operators.ordered import OrderedGroups
+from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import empty_table
-from ledgerlift.sources.schemas import SCHEMAS
 from ledgerlift.sources.tables import Source
 
 LOG_FILE = "sync.log"

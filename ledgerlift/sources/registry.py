@@ -49,6 +49,7 @@ def read_databases(source: Source) -> list[Database]:
 
 
 def current_databases(source: Source) -> list[Database]:
+    """The current database of every tenant that has one."""
     return [database for database in read_databases(source) if database.is_current]
 
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.operators.joins import broadcast_if_small
+from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import empty_table
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
-from ledgerlift.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 

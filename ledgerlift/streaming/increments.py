@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.sources.schemas import SCHEMAS
+from ledgerlift.schemas import SCHEMAS
 
 # Stored with every upserted row, so that an older row which arrives late loses to it.
 VERSION = "_version"

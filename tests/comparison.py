@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerlift.sources.schemas import SCHEMAS
+from ledgerlift.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

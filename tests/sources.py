@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerlift.functions.accounting import AGENDAS
+from ledgerlift.schemas import CODE_LIST_OF, MONEY, SCHEMAS
 from ledgerlift.settings import AS_OF
-from ledgerlift.sources.schemas import CODE_LIST_OF, MONEY, SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

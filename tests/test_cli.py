@@ -42,6 +42,8 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
     assert "sync_metadata" in capsys.readouterr().out
     assert main(["files", "PH", "--tenant", "good", *stored], spark) == 0
     assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 2
+    assert main(["files", "PH", "--tenant", "good", "--superseded", *stored], spark) == 0
+    assert capsys.readouterr().out.splitlines() == warehouse.superseded_files("good", "PH") != []
 
     assert Ledger(warehouse).read().count() == 1
     assert main(["ledger", *stored, "--reset", "PH"], spark) == 0

@@ -2,7 +2,7 @@ import pytest
 
 from ledgerlift.extracts.previews import preview_statement
 from ledgerlift.plans.sync import run_all_tenants, sync_custom_extract
-from ledgerlift.sources.schemas import DATABASE_TABLES
+from ledgerlift.schemas import DATABASE_TABLES
 from tests.comparison import assert_same_rows
 from tests.sources import database, header, task, write_source
 
