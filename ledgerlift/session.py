@@ -19,17 +19,20 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark split hot keys in users' own SQL too, at the price of an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run generates more classes than the default cache holds, and streams reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "ledgerlift") -> SparkSession:
-    """A session that splits skewed joins. Master, memory and partitions are the cluster's."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """A session suited to the jobs. Master, memory and partitions are left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
