@@ -30,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    session._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     yield session
     session.stop()
 

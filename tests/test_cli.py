@@ -86,3 +86,12 @@ def test_a_stream_carries_on_where_a_sync_left_off(spark, source, warehouse, tmp
     folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "progress")]
     assert main(["stream", "documents", *places, *folders], spark) == 0
     assert_same_rows(warehouse.read("PH").select("CisloDokladu"), [("edited",)] * 2)
+
+
+def test_each_tenant_is_read_over_its_own_connection(spark, source, warehouse, tmp_path, capsys):
+    connections = tmp_path / "jdbc.json"
+    urls = {"good": {"url": "jdbc:derby:memory:own"}, "*": {"url": "jdbc:derby:memory:shared"}}
+    connections.write_text(json.dumps(urls), encoding="utf-8")
+    places = ["--source", source, "--warehouse", warehouse.root, "--jdbc", str(connections)]
+    assert main(["sync", *places, "--tenant", "good"], spark) == 1
+    assert "'memory:own' not found" in capsys.readouterr().out

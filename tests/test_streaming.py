@@ -79,6 +79,21 @@ def test_every_row_is_archived_once(run_roughly, warehouse, awkward_dir):
     )
 
 
+def test_a_job_with_an_interval_keeps_running_and_takes_in_new_files(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    schedule = Schedule(tmp_path / "checkpoint", every="100 milliseconds")
+    job = orders.archive_order_lines(read_stream(spark, "fetched_rows", inbox), warehouse, schedule)
+    try:
+        for count, row in enumerate(TABLES["fetched_rows"][:2], start=1):
+            write_table(tmp_path / "draft", "fetched_rows", [row])
+            (tmp_path / "draft").rename(inbox / f"{count}.parquet")
+            job.processAllAvailable()
+            assert job.isActive and warehouse.read(orders.ORDER_LINE_ARCHIVE).count() == count
+    finally:
+        job.stop()
+
+
 def test_open_order_totals(run_roughly, warehouse, awkward_dir):
     run_roughly("fetched_rows", orders.total_open_orders)
     totals = warehouse.read(orders.OPEN_ORDER_TOTALS)
