@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``. Only names and small text files pass through."""
+    """The Hadoop file system that holds ``root``. Only names and small files pass through."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._io_utils = spark._jvm.org.apache.commons.io.IOUtils
@@ -21,6 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, which means the same to every reader."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(folder):
@@ -49,10 +53,13 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

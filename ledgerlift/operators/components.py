@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.scratch import Scratch
 from ledgerlift.session import materialize
 
 # A task holds at most this many Arrow batches of edges at a time.
@@ -29,17 +30,19 @@ def component_labels(edges: DataFrame) -> DataFrame:
     ``graph`` is a non-null name that keeps unrelated graphs apart. Nodes share a label exactly if a
     path connects them. The label is one of those nodes, but which one is not defined.
     """
-    passes = []
-    edges = materialize(_simplified(edges))
-    while not edges.isEmpty():
-        labels = materialize(_choose_labels(edges, seed=len(passes)))
-        passes.append(labels)
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, "a", labels), "b", labels)))
-
-    final = edges.selectExpr("graph", "a AS node", "b AS label")
-    for labels in reversed(passes):
-        final = _relabelled(labels, "label", final)
-    return final
+    with Scratch(edges.sparkSession) as scratch:
+        passes = []
+        edges = scratch.store("edges", _simplified(edges))
+        while not edges.isEmpty():
+            labels = scratch.store(f"labels{len(passes)}", _choose_labels(edges, len(passes)))
+            passes.append(labels)
+            contracted = _relabelled(_relabelled(edges, "a", labels), "b", labels)
+            edges = scratch.store("edges", _simplified(contracted))
+
+        final = passes.pop() if passes else edges.selectExpr("graph", "a AS node", "b AS label")
+        for labels in reversed(passes):
+            final = _relabelled(labels, "label", final)
+        return materialize(final)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
