@@ -80,8 +80,11 @@ class BlockLayout:
         blocks = self.pack(keys, **values)
         return {"asker": np.full(len(blocks["shard"]), asker), **blocks}
 
-    def look_up(self, blocks: DataFrame, requests: DataFrame) -> DataFrame:
-        """Answer every request with the sums of its keys' values: zeros for an unknown key."""
+    def look_up(self, blocks: DataFrame, requests: DataFrame, copies: int = 1) -> DataFrame:
+        """Answer every request with the sums of its keys' values: zeros for an unknown key.
+
+        Where the requests outweigh the table, ``copies`` of each shard share them.
+        """
 
         def answer(shard: pa.Table, asked: pa.Table) -> Columns:
             keys, values = sum_by_key(*self.unpack(shard))
@@ -95,7 +98,14 @@ class BlockLayout:
             return {"asker": asked["asker"], "shard": asked["shard"], **self._binary(wanted, found)}
 
         schema = f"asker bigint, shard bigint, {self._value_fields}"
-        return map_cogroups(blocks, requests, "shard", answer, schema)
+        first_desk = F.col("shard") * copies
+        return map_cogroups(
+            blocks.withColumn("desk", F.explode(F.sequence(first_desk, first_desk + copies - 1))),
+            requests.withColumn("desk", first_desk + F.pmod(F.xxhash64("asker"), F.lit(copies))),
+            "desk",
+            answer,
+            schema,
+        )
 
     def answers(self, replies: pa.Table) -> Arrays:
         """The values from one asker's replies, in the order of its keys."""

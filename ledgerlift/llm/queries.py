@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.decontamination import find_contamination
+from ledgerlift.llm.html_text import extract_text
 from ledgerlift.llm.language_id import identify_languages, learn_languages
+from ledgerlift.llm.language_model import score_documents, train_language_model
 from ledgerlift.llm.line_frequency import judge_documents
 from ledgerlift.llm.near_duplicates import Similarity, near_duplicate_groups
 from ledgerlift.llm.packing import WINDOW, pack_documents
@@ -22,6 +24,22 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def document_perplexity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's probability under a model learned outside a held-out seventh."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), in_fold(2, 7)
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's measures, the boilerplate that it loses, and whether it is kept."""
     return judge_documents(read_table(spark, corpus_dir, "documents")).drop("clean_text")
@@ -34,6 +52,11 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The visible text of every web page, in its layout."""
+    return extract_text(read_table(spark, corpus_dir, "pages"))
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = pack_documents(read_table(spark, corpus_dir, "documents"))
