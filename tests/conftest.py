@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "Europe/Prague")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
@@ -37,7 +39,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A realistic source folder."""
+    """A realistic source folder. The tests that need it are skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -76,3 +80,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield apply
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark: SparkSession) -> Callable[[], str]:
+    """Give the plans of all that the test has run so far, the steps that were stored included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = store.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before = next((run.executionId() for run in executions()), -1)
+
+    def plans() -> str:
+        own = takewhile(lambda run: run.executionId() > before, executions())
+        return "\n".join(run.physicalPlanDescription() for run in own)
+
+    return plans
