@@ -14,20 +14,32 @@ def total(amount: Column | str) -> Column:
 
 
 def exact_quantity(quantity: str = "mnozstvi") -> Column:
-    """A floating-point quantity at four decimals. Null, NaN and infinities count as 0."""
-    return F.coalesce(F.col(quantity).try_cast("decimal(28,4)"), F.lit(0))
+    """A floating-point quantity at four decimals. Null, NaN and infinities count as 0.
+
+    A finite quantity of more than 24 whole digits is an error.
+    """
+    value = F.col(quantity)
+    is_finite = F.abs(value) < float("inf")
+    return F.when(is_finite, _or_overflow(value.try_cast("decimal(28,4)"), value)).otherwise(0)
 
 
 def valued(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price at four decimals, halves away from zero.
+    """Quantity times price at four decimals, halves away from zero; an error beyond 34 digits.
 
     Spark keeps all eight decimals of a product only if it fits 38 digits, and would otherwise
-    round it twice. So the quantity is narrowed to 18 digits wherever it fits.
+    round it twice. So the whole units, whose product needs no rounding, are multiplied apart.
     """
-    narrow = F.round(quantity.try_cast("decimal(18,4)") * unit_price, 4)
-    return F.coalesce(narrow, F.round(quantity * unit_price, 4))
+    fraction = (quantity % 1).cast("decimal(5,4)")
+    whole = F.try_multiply((quantity - fraction).cast("decimal(24,0)"), unit_price)
+    rounded = F.round(fraction * unit_price, 4)
+    return F.when(rounded.isNotNull(), _or_overflow(F.try_add(whole, rounded), quantity))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double; null if the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def _or_overflow(result: Column, quantity: Column) -> Column:
+    message = F.concat(F.lit("the quantity "), quantity.cast("string"), F.lit(" is too large"))
+    return F.coalesce(result, F.raise_error(message))
