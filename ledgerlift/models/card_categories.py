@@ -19,6 +19,9 @@ from ledgerlift.sources.tables import Source
 
 SMOOTHING = 1.0
 
+# The names that hold a word are dealt out so that no share meets more evidence rows than this.
+PAIRS_PER_SHARE = 1_000_000
+
 # Every name also holds this word, so that counting it counts each category's examples.
 _EVERY_NAME = " "
 
@@ -34,6 +37,10 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _baseline() -> Column:
+    return F.col("log_prior") + F.col("known_words") * F.col("log_unseen")
+
+
 def _steady_sum(column: str) -> Column:
     """Aggregate: a sum in whole billionths, so that the order of rows cannot tip a decision."""
     return F.sum(F.floor(F.col(column) * _PARTS_OF_ONE)) / _PARTS_OF_ONE
@@ -41,13 +48,14 @@ def _steady_sum(column: str) -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``evidence`` has a row per word and category that were seen together.
+    """``evidence`` has a row per word and category that were seen together, ``categories`` one each.
 
     ``commonest`` is the category of a name without any known word, and ``commonest_share`` its
     share of the examples; both are ``None`` if there were no examples.
     """
 
     evidence: DataFrame
+    categories: DataFrame
     commonest: str | None
     commonest_share: float | None
 
@@ -71,11 +79,11 @@ class CategoryModel:
         word_total = F.sum(F.when(is_word, F.col("seen"))) + SMOOTHING * overall.vocabulary
         categories = counts.groupBy("category").agg(
             F.log(F.sum(example_count)).alias("log_prior"),
-            F.log(SMOOTHING / word_total).alias("log_unseen"),
+            F.log(F.try_divide(F.lit(SMOOTHING), word_total)).alias("log_unseen"),
         )
         weighted = counts.where(is_word).withColumn("weight", F.log1p(F.col("seen") / SMOOTHING))
         evidence = with_summary(weighted, categories, ["category"])
-        return cls(evidence, overall.commonest, overall.share)
+        return cls(evidence, categories, overall.commonest, overall.share)
 
     def suggest(self, rows: DataFrame) -> DataFrame:
         """Add suggested and confidence to rows with a normal name. Each name is scored once."""
@@ -89,26 +97,56 @@ class CategoryModel:
         )
 
     def _best_categories(self, names: DataFrame) -> DataFrame:
-        """The likeliest category among those that share a word with the name, and how likely."""
+        """The likeliest of all categories for each name with a known word, and its posterior.
+
+        A category that shares no word with a name scores its baseline, which depends only on how
+        many of the name's words are known. So only the categories with evidence are joined.
+        """
         words = names.select("name", F.explode(_words()).alias("word"))
-        vocabulary = self.evidence.select("word").distinct()
+        vocabulary = self.evidence.groupBy("word").agg(F.count("*").alias("word_categories"))
         one_name = Window.partitionBy("name")
-        known = with_summary(words, vocabulary, ["word"]).withColumn(
-            "known_words", F.count("*").over(one_name)
-        )
-        baseline = F.col("log_prior") + F.col("known_words") * F.col("log_unseen")
+        counted = with_summary(words, vocabulary, ["word"])
+        known = materialize(counted.withColumn("known_words", F.count("*").over(one_name)))
         scores = (
-            known.join(self.evidence, "word")
-            .groupBy("name", "category")
-            .agg((F.max(baseline) + _steady_sum("weight")).alias("score"))
+            self._with_evidence(known)
+            .groupBy("name", "known_words", "category")
+            .agg(F.max(_baseline()).alias("baseline"), _steady_sum("weight").alias("weight"))
+            .withColumn("score", F.expr("baseline + weight"))
+            .withColumn("top", F.max("score").over(one_name))
+            .withColumn("gain", F.expr("exp(score - top) - exp(baseline - top)"))
+            .groupBy("name", "known_words", "top")
+            .agg(F.max(F.struct("score", "category")).alias("best"), _steady_sum("gain").alias("gain"))
         )
-        odds = F.exp(F.col("score") - F.max("score").over(one_name))
+        return with_summary(scores, self._baselines(known), ["known_words"]).selectExpr(
+            "name",
+            "greatest(best, best_baseline) AS winner",
+            "winner.category AS suggested",
+            """least(1, 1 / (gain * exp(top - winner.score)
+                             + baseline_odds * exp(best_baseline.score - winner.score))) AS confidence""",
+        ).drop("winner")
+
+    def _with_evidence(self, known: DataFrame) -> DataFrame:
+        """Join on the word. Spark sizes tasks by their input, so a common word is salted by hand."""
+        pairs = F.count("*") * F.max("word_categories")
+        shares = known.groupBy("word").agg(F.ceil(pairs / PAIRS_PER_SHARE).alias("shares"))
+        own_share, all_shares = F.pmod(F.xxhash64("name"), "shares"), F.expr("sequence(0, shares - 1)")
+        names = with_summary(known, shares, ["word"]).withColumn("share", own_share)
+        copies = with_summary(self.evidence, shares, ["word"]).withColumn("share", F.explode(all_shares))
+        tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return names.repartition(tasks, "word", "share").join(copies, ["word", "share"])
+
+    def _baselines(self, known: DataFrame) -> DataFrame:
+        """For each number of known words: the best baseline, and the odds of all against it."""
+        numbers = [row.known_words for row in known.select("known_words").distinct().collect()]
+        scores = self.categories.withColumn("known_words", F.explode(F.lit(numbers).cast("array<bigint>")))
+        top = F.max("score").over(Window.partitionBy("known_words"))
         return (
-            scores.withColumn("odds", odds)
-            .groupBy("name")
+            scores.withColumn("score", _baseline())
+            .withColumn("odds", F.exp(F.col("score") - top))
+            .groupBy("known_words")
             .agg(
-                F.max_by("category", F.struct("score", "category")).alias("suggested"),
-                (1 / _steady_sum("odds")).alias("confidence"),
+                F.max(F.struct("score", "category")).alias("best_baseline"),
+                _steady_sum("odds").alias("baseline_odds"),
             )
         )
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlift.models import card_categories
 from ledgerlift.models.average_cost import average_costs
 from ledgerlift.models.card_categories import card_category_model
 from ledgerlift.models.load_time import load_time_model
@@ -111,10 +112,17 @@ def suggestions(spark, folder, past, current):
 def test_case_and_spaces_do_not_matter_and_unknown_names_get_the_commonest(spark, tmp_path):
     past = [("černý čaj", 1), ("zelený čaj", 1), ("bílý čaj", 1), ("mýdlo", 2)]
     found = suggestions(spark, tmp_path, past, ["Nové mýdlo", " NOVÉ MÝDLO ", "???", "", None])
-    assert found["Nové mýdlo"] == found[" NOVÉ MÝDLO "] == ("soap", 1.0)
+    assert found["Nové mýdlo"] == found[" NOVÉ MÝDLO "] == ("soap", pytest.approx(11 / 20))
     assert found["???"] == found[""] == ("tea", 0.75)
     assert found[None] == (None, None)
 
 
+def test_a_word_in_every_name_is_split_without_changing_a_suggestion(spark, tmp_path, monkeypatch):
+    past, names = [("bio čaj", 1), ("bio mýdlo", 2)], [f"bio čaj {number}" for number in range(30)]
+    monkeypatch.setattr(card_categories, "PAIRS_PER_SHARE", 4)
+    found = suggestions(spark, tmp_path, past, names)
+    assert found == dict.fromkeys(names, ("tea", pytest.approx(2 / 3)))
+
+
 def test_without_examples_nothing_is_suggested(spark, tmp_path):
     assert suggestions(spark, tmp_path, [], ["čaj"]) == {"čaj": (None, None)}
