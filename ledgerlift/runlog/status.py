@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.log_markers import ERROR, START, TABLE_STARTED, line_time
+from ledgerlift.functions.log_markers import ERROR, FAILURE, START, SUCCESS, TABLE_STARTED, line_time
 from ledgerlift.operators.joins import with_summary
-from ledgerlift.runlog.order import position
+from ledgerlift.runlog.order import LINE_KEY, position
 from ledgerlift.runlog.runs import NO_RUN, UNFINISHED, outcome
 from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import settings_table
@@ -17,34 +17,44 @@ ERRORS_SHOWN = 5
 MESSAGE_LENGTH = 100
 
 
-def lines_of_last_runs(log: DataFrame) -> DataFrame:
-    """Each installation's last start line and all lines after it, with that start's time.
+def last_starts(log: DataFrame) -> DataFrame:
+    """Every installation, with the place and time of its last start line if it has one.
 
-    An aggregate finds the starts, so nothing is sorted and earlier runs are never parsed.
+    An aggregate finds them, so nothing is sorted.
     """
     start = F.struct(position().alias("start"), line_time().alias("started_at"))
-    last_starts = log.where(START.found()).groupBy("install_id").agg(F.max(start).alias("last"))
-    lines = with_summary(log, last_starts.select("install_id", "last.*"), ["install_id"])
-    return lines.where(position() >= F.col("start"))
+    latest = log.groupBy("install_id").agg(F.max(F.when(START.found(), start)).alias("last"))
+    return latest.select("install_id", "last.*")
+
+
+def of_last_runs(facts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The facts from each last start on. They are parsed beforehand, so no log text is shuffled."""
+    return with_summary(facts, starts, ["install_id"]).where(position() >= F.col("start"))
 
 
 def last_runs(log: DataFrame) -> DataFrame:
     """One row per installation: status, times, started tables and error count of its last run."""
-    table = F.struct(position(), TABLE_STARTED.field("table").alias("name"))
+    marked = TABLE_STARTED.found() | SUCCESS.found() | FAILURE.found() | ERROR.found()
+    facts = log.where(marked).select(
+        *LINE_KEY,
+        outcome().alias("outcome"),
+        TABLE_STARTED.field("table").alias("name"),
+        ERROR.found().alias("is_error"),
+    )
+    starts, table = last_starts(log), F.when(F.isnotnull("name"), F.struct(position(), "name"))
     summaries = (
-        lines_of_last_runs(log)
-        .groupBy("install_id", "started_at")
+        of_last_runs(facts, starts)
+        .groupBy("install_id")
         .agg(
-            F.max(outcome()).alias("outcome"),
-            F.sort_array(F.collect_list(F.when(TABLE_STARTED.found(), table))).alias("tables"),
-            F.count_if(ERROR.found()).alias("error_count"),
+            F.max("outcome").alias("outcome"),
+            F.sort_array(F.collect_list(table)).alias("tables"),
+            F.count_if("is_error").alias("error_count"),
         )
-        .withColumn("status", F.coalesce("outcome.status", F.lit(UNFINISHED)))
     )
-    installations = log.select("install_id").distinct()
-    return installations.join(summaries, "install_id", "left").select(
+    status = F.when(F.isnull("start"), NO_RUN).otherwise(F.coalesce("outcome.status", F.lit(UNFINISHED)))
+    return starts.join(summaries, "install_id", "left").select(
         "install_id",
-        F.coalesce("status", F.lit(NO_RUN)).alias("status"),
+        status.alias("status"),
         "started_at",
         "outcome.ended_at",
         "outcome.seconds",
@@ -55,7 +65,9 @@ def last_runs(log: DataFrame) -> DataFrame:
 
 def recent_errors(log: DataFrame, shown: int = ERRORS_SHOWN) -> DataFrame:
     """The last ``shown`` errors of each installation's last run, and how many came before them."""
-    errors = lines_of_last_runs(log).where(ERROR.found())
+    message = F.substring(ERROR.field("text"), 1, MESSAGE_LENGTH).alias("message")
+    facts = log.where(ERROR.found()).select(*LINE_KEY, message)
+    errors = of_last_runs(facts, last_starts(log.where(START.found())))
     counts = errors.groupBy("install_id").agg(F.count("*").alias("error_count"))
     newest_first = Window.partitionBy("install_id").orderBy("rotation", F.desc("line_no"))
     aged = errors.withColumn("age", F.row_number().over(newest_first))
@@ -63,7 +75,7 @@ def recent_errors(log: DataFrame, shown: int = ERRORS_SHOWN) -> DataFrame:
     return newest.join(counts, "install_id").select(
         "install_id",
         (F.col("error_count") - F.col("age") + 1).alias("error_no"),
-        F.substring(ERROR.field("text"), 1, MESSAGE_LENGTH).alias("message"),
+        "message",
         "error_count",
         F.greatest(F.col("error_count") - shown, F.lit(0)).alias("left_out"),
     )
