@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.extracts.documents import DocumentExtract
 from ledgerlift.extracts.previews import preview
-from ledgerlift.operators.compare import ADDED, REMOVED, differences
-from ledgerlift.operators.merge import latest_per_key
+from ledgerlift.operators.compare import ADDED, REMOVED
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sources.tables import Source
@@ -26,12 +25,37 @@ def verify_target(source: Source, warehouse: Warehouse, extract: DocumentExtract
     Incremental loads see only saved headers. So this is the way to find lines that were edited or
     deleted on their own, and labels and partner names that have changed since a line was loaded.
     Lines that a backfill took from past databases count as extra.
+
+    A key is 'repeated' if the target holds it more often than the source, and else 'stale' if one of
+    its stored rows equals no source row. ``changed_columns`` then lists where they differ, except
+    for the key that all invoices without lines share.
     """
     fresh = preview(extract, source, days_back=None)
-    stored = warehouse.read(extract.table, if_absent=fresh.schema).select(fresh.columns)
+    stored = warehouse.read(extract.table, if_absent=fresh.schema)
     key = ["tenant", KEY_COLUMN]
-    is_line = F.col(KEY_COLUMN) != f"{extract.table}-"
     compared = [name for name in fresh.columns if name not in key]
-    once_per_key = latest_per_key(stored.where(is_line), key)
-    drift = differences(once_per_key, fresh.where(is_line), key, compared)
-    return drift.select(*key, finding().alias("finding"), "changed_columns")
+
+    def hashed(rows: DataFrame, is_stored: bool) -> DataFrame:
+        values = (F.xxhash64(name).alias(name) for name in compared)
+        return rows.select(*key, *values, F.lit(is_stored).alias("is_stored"))
+
+    variants = (
+        hashed(stored, True)
+        .unionByName(hashed(fresh, False))
+        .groupBy(*key, *compared)
+        .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS fresh"))
+    )
+    differing = (F.when(F.min(name) != F.max(name), name) for name in compared)
+    keys = variants.groupBy(*key).agg(
+        F.sum("stored").alias("stored"),
+        F.sum("fresh").alias("fresh"),
+        F.bool_or(F.col("fresh") == 0).alias("is_stale"),
+        F.concat_ws(",", *differing).alias("differing"),
+    )
+    comparable = f"is_stale AND fresh > 0 AND {KEY_COLUMN} <> '{extract.table}-'"
+    return keys.selectExpr(
+        *key,
+        """CASE WHEN stored = 0 THEN 'missing' WHEN fresh = 0 THEN 'extra'
+                WHEN stored > fresh THEN 'repeated' WHEN is_stale THEN 'stale' END AS finding""",
+        f"if({comparable}, differing, NULL) AS changed_columns",
+    ).where("finding IS NOT NULL")
