@@ -5,8 +5,11 @@ The exit code is 0 on success, 1 if anything failed, and 130 after an interrupt.
 
 from __future__ import annotations
 
+import csv
 import inspect
 import json
+import signal
+import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -17,20 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlift.audits.stored import verify_target
 from ledgerlift.catalog import REPORTS, STREAMS
 from ledgerlift.extracts.catalog import find_extract
+from ledgerlift.filesystem import FileSystem
 from ledgerlift.functions.accounting import AGENDAS
 from ledgerlift.plans import ledger, operations
-from ledgerlift.plans.journal import logging_to
+from ledgerlift.plans.journal import FILE_BYTES, logging_to
 from ledgerlift.plans.landing import BUCKETS, land
 from ledgerlift.plans.loader import Loader
+from ledgerlift.plans.relabel import relabel_targets
 from ledgerlift.plans.steps import Selection, configured_steps
+from ledgerlift.runlog.runs import last_runs_by_tenant
 from ledgerlift.runlog.status import log_last_run, log_recent_errors
 from ledgerlift.session import build_session
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sources.jdbc import Connection, JdbcSource
+from ledgerlift.sources.log_files import read_log_files
 from ledgerlift.sources.tables import Source
 from ledgerlift.streaming.increments import Schedule, read_stream
 
-ROWS_SHOWN = 200
 ANY_TENANT = "*"
 
 RESUME_RULES = {"mark": ledger.from_mark, "last-run": ledger.from_last_run}
@@ -39,8 +45,11 @@ RESUME_RULES = {"mark": ledger.from_mark, "last-run": ledger.from_last_run}
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or a new one, and return the exit code."""
     args = _parser().parse_args(argv)
+    if spark is None:
+        spark = build_session()
+        signal.signal(signal.SIGTERM, signal.getsignal(signal.SIGINT))
     try:
-        return args.command(spark or build_session(), args) or 0
+        return args.command(spark, args) or 0
     except KeyboardInterrupt:
         return 130
 
@@ -53,14 +62,25 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
         Warehouse(spark, args.warehouse),
         sql_dir=args.sql_dir,
         keep_databases_apart=args.keep_databases_apart,
+        change_feed=args.change_feed,
+        delete_missing=args.delete_missing,
     )
+    for folder in loader.warehouse.staging_folders():
+        print(f"{folder} belongs to another load; remove it if none is running", file=sys.stderr)
     steps = configured_steps(loader.source, selection, args.as_of)
-    with logging_to(args.log_file):
-        report = ledger.run_recorded(loader, steps, args.as_of, RESUME_RULES.get(args.resume))
-    _deliver(report.to_table(spark))
+    with logging_to(args.log_file, args.log_file_bytes):
+        rule = RESUME_RULES.get(args.resume)
+        report = ledger.run_recorded(loader, steps, args.as_of, rule, separately=args.separately)
+    _deliver(report.to_table(spark), args.output)
     return 0 if report.ok else 1
 
 
+def _relabel(spark: SparkSession, args: Namespace) -> None:
+    """Carry renamed code list entries and partners into the stored document lines."""
+    source, warehouse = _open_source(spark, args), Warehouse(spark, args.warehouse)
+    _deliver(relabel_targets(source, warehouse, args.tenant), args.output)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy all databases into a new source that every job can read."""
     land(_open_source(spark, args), args.output, args.buckets)
@@ -77,9 +97,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show the latest run of each installation, and its last errors."""
-    _deliver(log_last_run(spark, None, log_dir=args.logs).orderBy("install_id"))
-    _deliver(log_recent_errors(spark, None, log_dir=args.logs).orderBy("install_id", "error_no"))
+    """Show the latest run of each installation and of each tenant, and the last errors."""
+    sections = {
+        "installations": log_last_run(spark, None, log_dir=args.logs),
+        "tenants": last_runs_by_tenant(read_log_files(spark, args.logs)),
+        "errors": log_recent_errors(spark, None, log_dir=args.logs),
+    }
+    for name, table in sections.items():
+        _deliver(table.orderBy(*table.columns[:2]), args.output and f"{args.output}/{name}")
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> None:
@@ -87,15 +112,17 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
     if args.reset:
         ledger.Ledger(Warehouse(spark, args.warehouse)).reset(args.reset, args.tenant)
     entries = ledger.ledger_status(spark, None, warehouse_dir=args.warehouse)
-    _deliver(entries.orderBy("tenant", "list_no"))
+    _deliver(entries.orderBy("tenant", "list_no"), args.output)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> None:
-    """List every tenant's tables with their sizes, after compacting one if asked to."""
+    """List every tenant's tables with their sizes, after compacting or naming them if asked to."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.compact:
-        operations.compact(warehouse, args.compact)
-    _deliver(operations.inventory(warehouse).orderBy("tenant", "table_name"))
+        operations.compact(warehouse, args.compact, args.max_loads)
+    if args.expose:
+        warehouse.expose(args.expose)
+    _deliver(operations.inventory(warehouse).orderBy("tenant", "table_name"), args.output)
 
 
 def _files(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +132,12 @@ def _files(spark: SparkSession, args: Namespace) -> None:
     if not target.version:
         raise SystemExit(f"tenant {args.tenant!r} has no table {args.table!r}")
     current = [f"{target.folder}/{file}" for file in warehouse.data_files(target)]
-    for path in warehouse.superseded_files(args.tenant, args.table) if args.superseded else current:
-        print(path)
+    paths = warehouse.superseded_files(args.tenant, args.table) if args.superseded else current
+    manifest = "".join(f"{path}\n" for path in paths)
+    if args.output:
+        FileSystem(spark, args.output).write_text(args.output, manifest)
+    else:
+        print(manifest, end="")
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -144,10 +175,13 @@ def _accepted(job: Callable, **options) -> dict:
 
 
 def _deliver(table: DataFrame, output: str | None = None) -> None:
+    """Store the whole table, or print it tab-separated, a partition at a time."""
     if output:
         table.write.parquet(output)
-    else:
-        table.show(ROWS_SHOWN, truncate=False)
+        return
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(table.columns)
+    lines.writerows(table.toLocalIterator())
 
 
 def _listing(jobs: Mapping[str, Callable]) -> str:
@@ -160,7 +194,7 @@ _SHARED_OPTIONS = {
     "--config": {"help": "JSON file of tenants, in place of the source's configuration tables"},
     "--jdbc": {"type": Path, "help": "JSON file of JDBC options by tenant, to read live"},
     "--warehouse": {"required": True, "help": "folder with the target tables"},
-    "--output": {"help": "new folder for the whole result, which is otherwise shown in part"},
+    "--output": {"help": "new place to store the result, which is otherwise printed"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time on the source's clock; default now"},
 }
 
@@ -180,7 +214,7 @@ def _parser() -> ArgumentParser:
 
     any_source = ("--source", "--config", "--jdbc")
 
-    option = command("sync", _sync, *any_source, "--warehouse", "--as-of")
+    option = command("sync", _sync, *any_source, "--warehouse", "--as-of", "--output")
     option("--backfill", action="store_true", help="load past databases too, the current one last")
     option("--tenant", help="only this tenant")
     option("--database", help="only databases of this name")
@@ -189,6 +223,13 @@ def _parser() -> ArgumentParser:
     option("--resume", choices=RESUME_RULES, help="continue from the ledger")
     option("--keep-databases-apart", action="store_true", help="add the database to every key")
     option("--log-file", type=Path, help="rotating run log, such as logs/sync.log")
+    option("--log-file-bytes", type=int, default=FILE_BYTES, help="size at which the log rotates")
+    option("--separately", action="store_true", help="give every tenant's loads their own jobs")
+    option("--change-feed", action="store_true", help="append changed rows to <table>_changes")
+    option("--delete-missing", action="store_true", help="delete rows that the source has lost")
+
+    option = command("relabel", _relabel, *any_source, "--warehouse", "--output")
+    option("--tenant", help="only this tenant")
 
     option = command("land", _land, *any_source)
     option("--output", required=True, help="a new folder, or catalog:NAME")
@@ -202,17 +243,19 @@ def _parser() -> ArgumentParser:
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
     option("--files-per-increment", type=int)
 
-    option = command("status", _status)
+    option = command("status", _status, "--output")
     option("--logs", required=True, help="folder with sync.log and its rotations")
 
-    option = command("ledger", _ledger, "--warehouse")
+    option = command("ledger", _ledger, "--warehouse", "--output")
     option("--reset", metavar="TABLE", help="make this table's next load start over")
     option("--tenant", help="reset it for this tenant only")
 
-    option = command("tables", _tables, "--warehouse")
+    option = command("tables", _tables, "--warehouse", "--output")
     option("--compact", metavar="TABLE", help="merge the small files that many loads have left")
+    option("--max-loads", type=int, default=1, help="compact only targets with more loads than this")
+    option("--expose", metavar="PREFIX", help="name all tables PREFIX_<tenant>.<table> from now on")
 
-    option = command("files", _files, "--warehouse")
+    option = command("files", _files, "--warehouse", "--output")
     option("table")
     option("--tenant", required=True)
     option("--superseded", action="store_true", help="print the files that it no longer needs")

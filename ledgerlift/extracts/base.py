@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.accounting import changed_at
+from ledgerlift.functions.names import quoted
 from ledgerlift.operators.conform import conform
 from ledgerlift.operators.filters import changed_since, in_databases, reaches_mark
 from ledgerlift.operators.joins import broadcast_if_small
@@ -74,6 +75,11 @@ class Extract(ABC):
 
     table: str
 
+    @property
+    @abstractmethod
+    def source_tables(self) -> Sequence[str]:
+        """The tables of an accounting database that the extract reads."""
+
     @abstractmethod
     def columns(self, source: Source) -> list[str]:
         """The names of the table's own columns, in order."""
@@ -82,6 +88,19 @@ class Extract(ABC):
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         """The rows of all scopes: tenant, the table's columns in warehouse types, and HELPERS."""
 
+    def open(
+        self,
+        source: Source,
+        databases: Sequence[Database],
+        new_path: Callable[[], str] | None = None,
+    ) -> Source:
+        """The source to read these databases from. ``new_path`` names places for working copies."""
+        return source.limited_to(databases, self.source_tables)
+
+    def keys(self, source: Source, scopes: Sequence[Scope], column: str) -> DataFrame:
+        """The tenant and one column of all rows."""
+        return self.rows(source, scopes).select("tenant", quoted(column))
+
     def repeats(self, column: str) -> bool | str:
         """Whether one database can repeat a value of ``column``, or the helper that says where."""
         return True

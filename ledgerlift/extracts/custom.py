@@ -1,17 +1,25 @@
 """A user's own extract: one Spark SQL query in a file, written as if for a single database.
 
-The statement may name any of the twenty source tables (FA, FApol, AD, SKz, ...) in any case, and
-may use the parameters ``:cutoff``, ``:days_back`` and ``:as_of``.
+The statement may name any of the twenty source tables (FA, FApol, AD, SKz, ...) in any case, and sees
+every column that they have. It may use these parameters:
+
+``:cutoff``, ``:days_back``
+    The start of the look-back and its length. Both reach further back when a run resumes from the
+    last one.
+``:mark``
+    The first document date to load when a run resumes from the mark; else a date before all others.
+``:as_of``
+    The time of the run.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +29,7 @@ from ledgerlift.extracts.base import HELPERS, ChangeWindow, Extract, Scope
 from ledgerlift.functions.dates import time_literal
 from ledgerlift.functions.names import unique_names
 from ledgerlift.operators.conform import conform
+from ledgerlift.operators.filters import in_databases
 from ledgerlift.operators.joins import union_all
 from ledgerlift.schemas import DATABASE_TABLES, DatabaseTable
 from ledgerlift.settings import DAYS_BACK
@@ -54,29 +63,62 @@ class SqlExtract(Extract):
             statement = re.sub(placeholder, parameter, statement, flags=re.IGNORECASE)
         return cls(Path(path).stem, statement)
 
+    @property
+    def source_tables(self) -> Sequence[str]:
+        return [table.name for table in self._tables]
+
+    def open(
+        self,
+        source: Source,
+        databases: Sequence[Database],
+        new_path: Callable[[], str] | None = None,
+    ) -> Source:
+        """Each database has a plan of its own, and each plan would scan the rows of all databases.
+
+        So unless the source keeps them apart, what the statement needs is first copied by database.
+        """
+        limited, db_ids = super().open(source, databases), {db.db_id for db in databases}
+        if new_path is None or len(db_ids) < 2:
+            return limited
+        mixed = {t.stacked_in for t in self._tables if not limited.keeps_apart(t.stacked_in)}
+        needed = {name: self._needed_part(limited, name).where(in_databases(db_ids)) for name in mixed}
+        return limited.with_copies_by_database(needed, new_path())
+
     def columns(self, source: Source) -> list[str]:
         return self.rows(source, [_ANY_SCOPE]).drop("tenant", *HELPERS).columns
 
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         if not scopes:
             return self.rows(source, [_ANY_SCOPE]).limit(0)
-        words = set(re.findall(r"\w+", self.statement.lower()))
-        tables = [table for table in DATABASE_TABLES if table.name.lower() in words]
-        with _stacked_views(source, tables) as views:
+        with _table_views(source, self._tables) as views:
             results = [self._evaluate(source.spark, scope, views) for scope in scopes]
         return conform(union_all(results), keep=HELPERS)
 
-    def _evaluate(
-        self, spark: SparkSession, scope: Scope, views: Mapping[DatabaseTable, str]
-    ) -> DataFrame:
+    @property
+    def _tables(self) -> list[DatabaseTable]:
+        words = set(re.findall(r"\w+", self.statement.lower()))
+        return [table for table in DATABASE_TABLES if table.name.lower() in words]
+
+    def _needed_part(self, source: Source, stacked: str) -> DataFrame:
+        tables = [table for table in self._tables if table.stacked_in == stacked]
+        rows = source.whole_table(stacked)
+        if tags := [table.tag for table in tables if table.tag]:
+            rows = rows.where(F.col(tags[0][0]).isin([value for _, value in tags]))
+        return rows
+
+    def _evaluate(self, spark: SparkSession, scope: Scope, views: Mapping[str, str]) -> DataFrame:
         """Bind the table names with a WITH clause, which leaves name resolution to Spark."""
         database, window = scope.database, scope.window
-        bindings = ", ".join(_binding(table, view, database.db_id) for table, view in views.items())
+        bindings = ", ".join(
+            f"{name} AS (SELECT * EXCEPT (db_id) FROM {view} WHERE db_id = {database.db_id:d})"
+            for name, view in views.items()
+        )
         result = spark.sql(
             f"{'WITH ' + bindings if views else ''} SELECT * FROM (\n{self.statement}\n)",
             args={
                 "cutoff": time_literal(window.changed_from or datetime.min),
-                "days_back": window.days_back,
+                "days_back": window.days_covered,
+                "mark": F.expr(f"DATE '{window.dated_from or date.min}'"),
                 "as_of": time_literal(window.as_of),
             },
         )
@@ -86,26 +128,18 @@ class SqlExtract(Extract):
         return tagged.toDF("tenant", *own, *HELPERS)
 
 
-def _binding(table: DatabaseTable, view: str, db_id: int) -> str:
-    hidden, condition = ["db_id", *table.lacks], f"db_id = {db_id:d}"
-    if table.tag:
-        column, value = table.tag
-        hidden.append(column)
-        condition += f" AND {column} = '{value}'"
-    rows = f"SELECT * EXCEPT ({', '.join(hidden)}) FROM {view} WHERE {condition}"
-    return f"{table.name} AS ({rows})"
-
-
 @contextmanager
-def _stacked_views(
-    source: Source, tables: Sequence[DatabaseTable]
-) -> Iterator[dict[DatabaseTable, str]]:
-    """For each table, a view of its stacked table. They are needed only during analysis."""
-    views = {table.stacked_in: f"{table.stacked_in}_{uuid.uuid4().hex}" for table in tables}
+def _table_views(source: Source, tables: Sequence[DatabaseTable]) -> Iterator[dict[str, str]]:
+    """For each table, a view of its rows in all databases. They are needed only during analysis."""
+    views = {table.name: f"{table.name}_{uuid.uuid4().hex}" for table in tables}
     try:
-        for name, view in views.items():
-            source.table(name).createTempView(view)
-        yield {table: views[table.stacked_in] for table in tables}
+        for table in tables:
+            rows = source.whole_table(table.stacked_in, table)
+            if table.tag:
+                column, value = table.tag
+                rows = rows.where(F.col(column) == value).drop(column)
+            rows.createTempView(views[table.name])
+        yield views
     finally:
         for view in views.values():
             source.spark.catalog.dropTempView(view)

@@ -32,12 +32,18 @@ from ledgerlift.sources.tables import Source
 class DocumentExtract(Extract):
     """The lines of one document family, whose agenda is also the name of the table.
 
-    ``describe`` adds the family's own lookups to its headers, given the code lists.
+    ``describe`` adds the family's own lookups to its headers, given the code lists, of which it
+    needs ``own_lists``.
     """
 
     table: str
     describe: Callable[[DataFrame, DataFrame], DataFrame]
     layout: Mapping[str, str]
+    own_lists: Sequence[str] = ()
+
+    @property
+    def source_tables(self) -> Sequence[str]:
+        return self.table, f"{self.table}pol", "AD", "sZeme", "sCin", "sStr", *self.own_lists
 
     @property
     def keeps_lineless(self) -> bool:
@@ -53,29 +59,35 @@ class DocumentExtract(Extract):
         return LINELESS if self.keeps_lineless else False
 
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
-        return self.rows_of(source.headers, source, scopes)
+        lines = source.lines_since(earliest_change(scopes))
+        return self.rows_of(source.headers, lines, source, scopes)
+
+    def keys(self, source: Source, scopes: Sequence[Scope], column: str) -> DataFrame:
+        """IDs need none of the lookups."""
+        if column != KEY_COLUMN:
+            return super().keys(source, scopes, column)
+        headers = changed_headers(source.headers.where(self._is_own), scopes)
+        rows = self._with_lines(headers, source.lines, scopes)
+        return rows.select("tenant", accounting.line_key().alias(column))
 
     def rows_of(
         self,
         headers: DataFrame,
+        lines: DataFrame,
         source: Source,
         scopes: Sequence[Scope],
         carried: Sequence[str] = (),
     ) -> DataFrame:
-        """The extract for the given headers only, with their ``carried`` columns passed along.
+        """The extract of the given headers and lines, with the headers' ``carried`` columns.
 
         Headers are filtered and described first, so that the far more numerous lines go through
         just one join that may need a shuffle.
         """
-        family = f"agenda = '{self.table}'"
         code_lists = of_scoped_databases(source.code_lists, scopes)
         partners = of_scoped_databases(source.partners, scopes)
-        lines = of_scoped_databases(source.lines_since(earliest_change(scopes)), scopes)
-        lines = lines.where(family).where(is_loadable_line()).withColumn("is_line", F.lit(True))
-
-        changed = changed_headers(headers.where(family), scopes)
+        changed = changed_headers(headers.where(self._is_own), scopes)
         described = self.describe(with_partner(changed, partners, code_lists), code_lists)
-        joined = with_lines(described, lines, keep_lineless=self.keeps_lineless)
+        joined = self._with_lines(described, lines, scopes)
         derived = {
             LINELESS: F.isnull("is_line"),
             "line_key": accounting.line_key(),
@@ -85,6 +97,15 @@ class DocumentExtract(Extract):
         rows = with_cost_allocation(joined, code_lists).withColumns(derived)
         return project(rows, self.layout, carried)
 
+    @property
+    def _is_own(self) -> str:
+        return f"agenda = '{self.table}'"
+
+    def _with_lines(self, headers: DataFrame, lines: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+        own = of_scoped_databases(lines, scopes).where(self._is_own).where(is_loadable_line())
+        marked = own.withColumn("is_line", F.lit(True))
+        return with_lines(headers, marked, keep_lineless=self.keeps_lineless)
+
 
 def _with_invoice_type(headers: DataFrame, code_lists: DataFrame) -> DataFrame:
     return headers.withColumn("invoice_type", accounting.invoice_type())
@@ -162,8 +183,11 @@ POS_SALE_LINES = DocumentExtract(
         "Jmeno": "jmeno",
         "HlavickaSText": "header_stext",
     },
+    own_lists=("sFormUh", "Kasa"),
+)
+GOODS_RECEIPT_LINES, GOODS_ISSUE_LINES = (
+    DocumentExtract(agenda, _with_store, _STOCK_MOVEMENT, own_lists=("sSklad",))
+    for agenda in (accounting.GOODS_RECEIPTS, accounting.GOODS_ISSUES)
 )
-GOODS_RECEIPT_LINES = DocumentExtract(accounting.GOODS_RECEIPTS, _with_store, _STOCK_MOVEMENT)
-GOODS_ISSUE_LINES = DocumentExtract(accounting.GOODS_ISSUES, _with_store, _STOCK_MOVEMENT)
 
 DOCUMENT_EXTRACTS = (INVOICE_LINES, POS_SALE_LINES, GOODS_RECEIPT_LINES, GOODS_ISSUE_LINES)

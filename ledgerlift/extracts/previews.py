@@ -11,6 +11,7 @@ from ledgerlift.extracts import documents, stock
 from ledgerlift.extracts.base import HELPERS, ChangeWindow, Extract, Scope
 from ledgerlift.extracts.catalog import EXAMPLES_DIR
 from ledgerlift.extracts.custom import SqlExtract
+from ledgerlift.session import session_path
 from ledgerlift.settings import AS_OF, DAYS_BACK
 from ledgerlift.sources.registry import current_databases
 from ledgerlift.sources.tables import Source
@@ -22,7 +23,8 @@ def preview(
     """The rows that a sync would stage for each tenant, before repeated keys are merged."""
     databases, window = current_databases(source), ChangeWindow(as_of, days_back)
     scopes = [Scope(database, window) for database in databases]
-    return extract.rows(source.limited_to(databases), scopes).drop(*HELPERS)
+    opened = extract.open(source, databases, lambda: session_path(source.spark, "source"))
+    return extract.rows(opened, scopes).drop(*HELPERS)
 
 
 def invoice_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:

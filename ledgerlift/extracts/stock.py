@@ -37,12 +37,18 @@ class StockExtract(Extract):
     """Stock cards with their store.
 
     ``expand`` decides which rows there are, and ``describe`` adds the extract's own lookups.
+    They read ``own_tables``.
     """
 
     table: str
     layout: Mapping[str, str]
     expand: Stage = _unchanged
     describe: Stage = _unchanged
+    own_tables: Sequence[str] = ()
+
+    @property
+    def source_tables(self) -> Sequence[str]:
+        return "SKz", "sSklad", *self.own_tables
 
     def columns(self, source: Source) -> list[str]:
         return list(self.layout)
@@ -91,12 +97,14 @@ STOCK_ATTRIBUTES = StockExtract(
         "VNakup": "vnakup",
     },
     describe=with_attributes,
+    own_tables=("sVPULpol",),
 )
 STOCK_PRICES = StockExtract(
     "SKzCeny",
     {**_CARD, **_STORE, "typ_ceny": "price_list", "prodejni_cena": "prodejc", "rabat": "rabat"},
     expand=visible_cards_with_prices,
     describe=with_price_list,
+    own_tables=("SKzCn", "SkCeny"),
 )
 STOCK_LOTS = StockExtract(
     "SKzSarze",
@@ -109,6 +117,7 @@ STOCK_LOTS = StockExtract(
         "stav_odloz_vc": "stavodlozvc",
     },
     expand=cards_with_live_lots,
+    own_tables=("SKzVC",),
 )
 
 STOCK_EXTRACTS = (STOCK_LEVELS, STOCK_ATTRIBUTES, STOCK_PRICES, STOCK_LOTS)

@@ -65,13 +65,20 @@ class FileSystem:
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """A new folder, named ``prefix`` plus a random suffix, that is removed on exit.
-
-        This is the only place where the library deletes anything.
-        """
-        folder = f"{prefix}{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        """A new folder, named ``prefix`` plus a random suffix, that is removed on exit."""
+        folder = self.session_folder(prefix)
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))
+
+    def session_folder(self, prefix: str) -> str:
+        """A new folder that the JVM removes when it ends, even if Python has been killed.
+
+        The library deletes nothing but the folders that the same process has made here.
+        """
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder

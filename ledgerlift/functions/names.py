@@ -20,3 +20,8 @@ def unique_names(names: Iterable[str]) -> list[str]:
             candidate = f"{name}_{suffix}"
         chosen[candidate.lower()] = candidate
     return list(chosen.values())
+
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a working column that clashes with none of a table's own."""
+    return unique_names([*taken, wanted])[-1]

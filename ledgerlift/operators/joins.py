@@ -22,8 +22,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Many clusters turn automatic broadcasts off. A lookup would then shuffle a large table by a
     handful of keys.
     """
-    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if stored_bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of a scan or a settings table, as Spark knows it without running a job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_optional_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:

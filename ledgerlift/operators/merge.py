@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
-from ledgerlift.operators.joins import without_match
+from ledgerlift.operators.joins import with_summary, without_match
 
 
 def latest_per_key(
@@ -54,15 +55,9 @@ def is_superseded(key: Sequence[str], batch: str) -> Column:
     return complete & (own < F.max(own).over(Window.partitionBy(columns)))
 
 
-def merge(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    *,
-    version: str | None = None,
-    insert_only: Sequence[str] = (),
-) -> DataFrame:
-    """The target after an upsert of ``changes``, which must hold each non-null key once.
+@dataclass(frozen=True)
+class MergeRule:
+    """How changes, which hold each non-null key once, apply to a target.
 
     Every matching target row takes the new values by column name, nulls included, so repeated
     keys stay repeated and columns that only the target has are left alone. Other changes are
@@ -71,16 +66,59 @@ def merge(
     If ``version`` names a column, a row is not overwritten by one with a lower version.
     ``insert_only`` columns are set when a row is inserted and never updated.
     """
-    updated = set(changes.columns) - set(key) - set(insert_only)
-    applies = "__new IS NOT NULL"
-    if version:
-        applies += f" AND (__new.{quoted(version)} < {quoted(version)}) IS NOT TRUE"
-
-    def after_update(name: str) -> str:
-        column = quoted(name)
-        return f"IF({applies}, __new.{column}, {column}) AS {column}" if name in updated else column
-
-    new_values = changes.selectExpr(*map(quoted, key), "struct(*) AS __new")
-    existing = target.join(new_values, list(key), "left")
-    existing = existing.selectExpr(*map(after_update, target.columns))
-    return existing.unionByName(without_match(changes, target, key), allowMissingColumns=True)
+
+    key: Sequence[str]
+    version: str | None = None
+    insert_only: Sequence[str] = ()
+
+    def merge(
+        self, target: DataFrame, changes: DataFrame, known: DataFrame | None = None
+    ) -> DataFrame:
+        """The target after the changes. If it is only part of a table, ``known`` has the keys of all."""
+        updated = self._updated_columns(changes)
+
+        def after_update(name: str) -> str:
+            old = quoted(name)
+            return f"IF({self._applies}, __new.{old}, {old}) AS {old}" if name in updated else old
+
+        existing = self.paired(target, changes, "left").selectExpr(*map(after_update, target.columns))
+        inserted = without_match(changes, target if known is None else known, self.key)
+        return existing.unionByName(inserted, allowMissingColumns=True)
+
+    def paired(self, target: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
+        """The target's rows, each with its key's change as the struct ``__new``."""
+        new_values = changes.selectExpr(*map(quoted, self.key), "struct(*) AS __new")
+        return with_summary(target, new_values, self.key, how)
+
+    def changes_row(self, changes: DataFrame) -> Column:
+        """Whether a paired row comes out different. Null equals only null."""
+        differs = " OR ".join(map(_differs, self._updated_columns(changes))) or "false"
+        return F.expr(f"{self._applies} AND ({differs})")
+
+    def real_changes(self, target: DataFrame, changes: DataFrame) -> DataFrame:
+        """The key, change_kind, changed_columns, old and new of each row that a merge alters."""
+        before = target.select(*map(quoted, changes.columns)).selectExpr("*", "struct(*) AS __old")
+        existed = F.isnotnull("__old")
+        names = [F.when(F.expr(_differs(name)), name) for name in self._updated_columns(changes)]
+        altered = self.paired(before, changes, "right").where(~existed | self.changes_row(changes))
+        return altered.select(
+            *map(quoted, self.key),
+            F.when(existed, "updated").otherwise("inserted").alias("change_kind"),
+            F.when(existed, F.concat_ws(",", *names)).alias("changed_columns"),
+            F.col("__old").alias("old"),
+            F.col("__new").alias("new"),
+        )
+
+    @property
+    def _applies(self) -> str:
+        if self.version is None:
+            return "__new IS NOT NULL"
+        version = quoted(self.version)
+        return f"__new IS NOT NULL AND (__new.{version} < {version}) IS NOT TRUE"
+
+    def _updated_columns(self, changes: DataFrame) -> list[str]:
+        return [name for name in changes.columns if name not in (*self.key, *self.insert_only)]
+
+
+def _differs(name: str) -> str:
+    return f"NOT __new.{quoted(name)} <=> {quoted(name)}"

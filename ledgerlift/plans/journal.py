@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from logging.handlers import RotatingFileHandler
 from pathlib import Path
+from urllib.parse import quote
 
-from ledgerlift.plans.report import FAILED, SKIPPED, RunReport, StepResult
+from pyspark.sql import SparkSession
+
+from ledgerlift.filesystem import FileSystem
+from ledgerlift.plans.report import FAILED, SKIPPED, StepResult
 from ledgerlift.plans.steps import Step
+from ledgerlift.sources.log_files import LOG_FILE
 
 logger = logging.getLogger("ledgerlift")
 logger.addHandler(logging.NullHandler())
@@ -18,72 +25,90 @@ logger.addHandler(logging.NullHandler())
 LINE_FORMAT = "%(asctime)s - %(name)s - %(levelname)s - %(message)s"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 FILE_BYTES = 10 * 1024 * 1024
-ROTATIONS = 5
 
 # The messages that mark a run's progress. Monitoring of existing installations depends on them.
-RUN_STARTED = "[{tenant}] START (backfill={backfill})"
-TABLE_STARTED = "[{tenant}] {db} / {table} (mode={mode}, backfill={backfill}, days_back={days})"
-TABLE_LOADED = "[{tenant}] ✓ {db} / {table}: {rows} řádků ({write_mode})"
-TABLE_FAILED = "[{tenant}] {db} / {table} failed: {reason}"
-RUN_SUCCEEDED = "[{tenant}] ✓ Hotovo za {seconds:.1f}s"
-RUN_FAILED = "[{tenant}] ✗ Selhalo po {seconds:.1f}s: {reason}"
-
-_ALL_TENANTS = "*"
+RUN_STARTED = "START (backfill={backfill})"
+TABLE_STARTED = "{db} / {table} (mode={mode}, backfill={backfill}, days_back={days})"
+TABLE_LOADED = "✓ {db} / {table}: {rows} řádků ({write_mode})"
+TABLE_FAILED = "{db} / {table} failed: {reason}"
+RUN_SUCCEEDED = "✓ Hotovo za {seconds:.1f}s"
+RUN_FAILED = "✗ Selhalo po {seconds:.1f}s: {table} failed"
 
 
-class Journal:
-    """Logs one run. A run over several tenants is tagged ``*``; its loads name their own."""
+def log_tag(tenant: str) -> str:
+    """The tenant's name in the log: its own, unless it would not fit between the brackets."""
+    return tenant if re.fullmatch(r"[^\[\]\r\n]+", tenant) else f"tenant={quote(tenant, safe='')}"
 
-    def __init__(self, steps: Sequence[Step]):
-        tenants = {step.tenant for step in steps}
-        self._tag = tenants.pop() if len(tenants) == 1 else _ALL_TENANTS
-        self._backfill = any(step.backfill for step in steps)
-        self._began = time.monotonic()
 
-    def run_started(self) -> None:
-        logger.info(RUN_STARTED.format(tenant=self._tag, backfill=self._backfill))
-
-    def step_ended(self, result: StepResult, began_at: float) -> None:
-        """Log a step's start and outcome as adjacent lines, although steps run side by side."""
+class Journal:
+    """Logs one run per tenant: a start, each load, and an outcome.
+
+    Readers take a run to be a start and the lines up to the next one. Tenants load side by side, so
+    the lines of several are held back until ``close``, each with the time at which it happened.
+    Failed tenants come last, so that an installation's latest run shows a failure if there was one.
+    """
+
+    def __init__(self, steps: Sequence[Step], log: logging.Logger = logger):
+        self._log, self._began = log, time.time()
+        self._lines = {step.tenant: [] for step in steps if step.database is not None}
+        self._last: dict[str, StepResult] = {}
+        start = RUN_STARTED.format(backfill=any(step.backfill for step in steps))
+        for tenant in self._lines:
+            self._note(tenant, logging.INFO, start, self._began)
+
+    def step_ended(self, result: StepResult) -> None:
         step = result.step
         if result.status == SKIPPED:
-            logger.warning("[%s] %s skipped: no database selected", step.tenant, step.task.table)
             return
         fields = {
-            "tenant": step.tenant,
-            "db": step.database.db_name,
+            "db": re.sub(r"\s", "_", step.database.db_name) or "_",
             "table": step.task.table,
             "mode": step.task.load_mode,
             "write_mode": step.write_mode,
             "backfill": step.backfill,
-            "days": step.window.days_covered,
+            "days": max(step.window.days_covered, 0),
             "rows": result.rows_extracted,
         }
-        _log_as_of(began_at, TABLE_STARTED.format(**fields))
+        self._last[step.tenant] = result
+        self._note(step.tenant, logging.INFO, TABLE_STARTED.format(**fields), result.began_at)
         if result.status == FAILED:
-            logger.error(TABLE_FAILED.format(**fields, reason=result.error))
-        elif result.rows_updated is None:
-            logger.info(TABLE_LOADED.format(**fields))
+            level, message = logging.ERROR, TABLE_FAILED.format(**fields, reason=result.error)
         else:
-            merged = f"{result.rows_inserted} inserted, {result.rows_updated} updated"
-            logger.info("%s, %s", TABLE_LOADED.format(**fields), merged)
-
-    def run_ended(self, report: RunReport) -> None:
-        run = {"tenant": self._tag, "seconds": time.monotonic() - self._began}
-        if report.ok:
-            logger.info(RUN_SUCCEEDED.format(**run))
-        else:
-            tenants = ", ".join(result.step.tenant for result in report.failures)
-            logger.error(RUN_FAILED.format(**run, reason=f"failed tenants: {tenants}"))
+            level, message = logging.INFO, TABLE_LOADED.format(**fields) + _merge_counts(result)
+        self._note(step.tenant, level, message, result.ended_at)
+
+    def run_ended(self) -> None:
+        for tenant, last in self._last.items():
+            failed = last.status == FAILED
+            level, wording = (logging.ERROR, RUN_FAILED) if failed else (logging.INFO, RUN_SUCCEEDED)
+            message = wording.format(seconds=last.ended_at - self._began, table=last.step.task.table)
+            self._note(tenant, level, message, last.ended_at)
+
+    def close(self) -> None:
+        """Write what was held back. After an interrupt, the runs are left without an outcome."""
+        failed = {tenant for tenant, last in self._last.items() if last.status == FAILED}
+        for tenant in sorted(self._lines, key=failed.__contains__):
+            for record in self._lines[tenant]:
+                self._log.handle(record)
+            self._lines[tenant] = []
+
+    def _note(self, tenant: str, level: int, message: str, moment: float) -> None:
+        if self._log.isEnabledFor(level):
+            line = f"[{log_tag(tenant)}] {' '.join(message.splitlines())}"
+            record = self._log.makeRecord(self._log.name, level, __file__, 0, line, (), None)
+            record.created = moment
+            self._lines[tenant].append(record)
+        if len(self._lines) == 1:
+            self.close()
 
 
 @contextmanager
-def logging_to(log_file: Path | None) -> Iterator[None]:
-    """Write the run log to standard error and, if one is given, to a rotating file."""
+def logging_to(log_file: Path | None, file_bytes: int = FILE_BYTES) -> Iterator[None]:
+    """Write the run log to standard error and, if one is given, to a rotating local file."""
     handlers: list[logging.Handler] = [logging.StreamHandler()]
     if log_file:
         log_file.parent.mkdir(parents=True, exist_ok=True)
-        handlers.append(RotatingFileHandler(log_file, "a", FILE_BYTES, ROTATIONS, "utf-8"))
+        handlers.append(_LosslessRotation(log_file, "a", file_bytes, encoding="utf-8"))
     logger.setLevel(logging.INFO)
     for handler in handlers:
         handler.setFormatter(logging.Formatter(LINE_FORMAT, TIME_FORMAT))
@@ -96,8 +121,50 @@ def logging_to(log_file: Path | None) -> Iterator[None]:
             handler.close()
 
 
-def _log_as_of(moment: float, message: str) -> None:
-    if logger.isEnabledFor(logging.INFO):
-        record = logger.makeRecord(logger.name, logging.INFO, __file__, 0, message, (), None)
-        record.created = moment
-        logger.handle(record)
+@contextmanager
+def log_in_folder(
+    spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES
+) -> Iterator[logging.Logger]:
+    """A log of its own that ends up as rotated files in a new folder, on any of Spark's storages."""
+    files, handler = FileSystem(spark, folder), _Rotations(file_bytes)
+    if files.exists(f"{folder}/{LOG_FILE}"):
+        raise FileExistsError(f"{folder} already holds a log")
+    log = logging.Logger(logger.name, logging.INFO)
+    handler.setFormatter(logging.Formatter(LINE_FORMAT, TIME_FORMAT))
+    log.addHandler(handler)
+    try:
+        yield log
+    finally:
+        for age, content in enumerate(reversed(handler.contents)):
+            files.write_bytes(f"{folder}/{LOG_FILE}{f'.{age}' if age else ''}", bytes(content))
+
+
+class _LosslessRotation(RotatingFileHandler):
+    """Adds a rotation each time instead of dropping the oldest; retention is the operator's choice."""
+
+    def doRollover(self) -> None:
+        self.backupCount = next(n for n in count(1) if not Path(f"{self.baseFilename}.{n}").exists())
+        super().doRollover()
+
+
+class _Rotations(logging.Handler):
+    """Cuts the log into contents of a limited size, since shared storages cannot all append."""
+
+    def __init__(self, file_bytes: int):
+        super().__init__()
+        self._file_bytes = file_bytes
+        self.contents = [bytearray()]
+
+    def emit(self, record: logging.LogRecord) -> None:
+        line = f"{self.format(record)}\n".encode()
+        if self.contents[-1] and len(self.contents[-1]) + len(line) > self._file_bytes:
+            self.contents.append(bytearray())
+        self.contents[-1] += line
+
+
+def _merge_counts(result: StepResult) -> str:
+    if result.rows_updated is None:
+        return ""
+    unchanged = f" ({result.rows_unchanged} unchanged)" if result.rows_unchanged else ""
+    deleted = f", {result.rows_deleted} deleted" if result.rows_deleted else ""
+    return f", {result.rows_inserted} inserted, {result.rows_updated} updated{unchanged}{deleted}"

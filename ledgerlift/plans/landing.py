@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from ledgerlift.operators.enrich import DOCUMENT_KEY
-from ledgerlift.schemas import DATABASE_TABLES
+from ledgerlift.schemas import STACKED_TABLES
 from ledgerlift.session import concurrently
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
 from ledgerlift.sources.tables import CATALOG_PREFIX, Source
 
 BUCKETS = 256
 
-_TABLES = (*CONFIGURED_TABLES, *dict.fromkeys(table.stacked_in for table in DATABASE_TABLES))
+_TABLES = (*CONFIGURED_TABLES, *STACKED_TABLES)
 _SMALL_TABLES = (*CONFIGURED_TABLES, "code_lists")
 
 # The columns on which headers and lines are joined.
@@ -33,8 +35,12 @@ def land(source: Source, destination: str, buckets: int = BUCKETS) -> None:
         concurrently(spark, lambda name: _to_folder(source, name, destination), _TABLES)
 
 
+def _all_of(source: Source, name: str) -> DataFrame:
+    return source.whole_table(name) if name in STACKED_TABLES else source.table(name)
+
+
 def _to_folder(source: Source, name: str, folder: str) -> None:
-    rows = source.table(name)
+    rows = _all_of(source, name)
     partitions = [column for column in ("db_id", "agenda") if column in rows.columns]
     writer = rows.write if name in _SMALL_TABLES else rows.write.partitionBy(partitions)
     writer.parquet(f"{folder}/{name}.parquet")
@@ -42,7 +48,7 @@ def _to_folder(source: Source, name: str, folder: str) -> None:
 
 def _to_catalog(source: Source, name: str, namespace: str, buckets: int) -> None:
     """A bucket is one file, sorted so that its statistics tell families and databases apart."""
-    rows = source.table(name)
+    rows = _all_of(source, name)
     writer = rows.write
     if key := _DOCUMENT_KEYS.get(name):
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)

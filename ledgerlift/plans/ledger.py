@@ -16,17 +16,14 @@ from pyspark.sql.types import StructType
 
 from ledgerlift.extracts.base import ChangeWindow
 from ledgerlift.extracts.catalog import DOCUMENT_FILES
-from ledgerlift.extracts.sizing import measure_loads
-from ledgerlift.extracts.stock import STOCK_LEVELS
-from ledgerlift.functions.accounting import AGENDAS
-from ledgerlift.operators.joins import union_all
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.report import RunReport
 from ledgerlift.plans.runner import run_steps
-from ledgerlift.plans.steps import Selection, Step, configured_steps, uniform_steps
+from ledgerlift.plans.steps import Selection, Step, Task, configured_steps, list_steps, uniform_steps
+from ledgerlift.plans.sync import read_tables
 from ledgerlift.schemas import SCHEMAS
 from ledgerlift.session import settings_table
-from ledgerlift.settings import AS_OF, DAYS_BACK, FULL, INCREMENTAL, cutoff
+from ledgerlift.settings import AS_OF, DAYS_BACK, FULL, INCREMENTAL
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Replace, Upsert, publish
 from ledgerlift.sources.registry import current_databases
@@ -66,7 +63,7 @@ class Ledger:
         publish(self._warehouse, Load(LEDGER_TABLE, new), Replace())
         return self
 
-    def record(self, loads: DataFrame, as_of: datetime) -> None:
+    def _record(self, loads: DataFrame, as_of: datetime) -> None:
         """Upsert one entry per row of tenant, table_name, latest_date, row_count and sync_mode.
 
         A load without document dates sets the mark to the day of the run.
@@ -96,7 +93,7 @@ class Ledger:
                 task = result.step.task
                 size = (result.latest_date, result.rows_extracted)
                 loads[task.tenant, task.table] = (task.tenant, task.table, *size, task.load_mode)
-        self.record(settings_table(self._warehouse.spark, loads.values(), _LOAD_SCHEMA), as_of)
+        self._record(settings_table(self._warehouse.spark, loads.values(), _LOAD_SCHEMA), as_of)
 
     def resume(self, steps: Sequence[Step], rule: Resume) -> list[Step]:
         """Apply ``rule`` to the window of each regular incremental step that has an entry."""
@@ -122,11 +119,16 @@ class Ledger:
 
 
 def run_recorded(
-    loader: Loader, steps: Sequence[Step], as_of: datetime, rule: Resume | None = None
+    loader: Loader,
+    steps: Sequence[Step],
+    as_of: datetime,
+    rule: Resume | None = None,
+    *,
+    separately: bool = False,
 ) -> RunReport:
     """Run steps, from where ``rule`` resumes if there is one, and record those that published."""
     ledger = Ledger(loader.warehouse).adopt(loader.source.ledger)
-    report = run_steps(loader, ledger.resume(steps, rule) if rule else steps)
+    report = run_steps(loader, ledger.resume(steps, rule) if rule else steps, separately=separately)
     ledger.record_run(report, as_of)
     return report
 
@@ -166,12 +168,7 @@ def sync_documents_by_ledger(
         source, DOCUMENT_FILES, Selection(tenant), days_back=days_back, as_of=as_of
     )
     run_recorded(loader, steps, as_of, rule).raise_on_failure()
-
-    targets = [
-        loader.read_back(sql_file, tenant).withColumn("table_name", F.lit(agenda))
-        for sql_file, agenda in zip(DOCUMENT_FILES, AGENDAS, strict=True)
-    ]
-    return union_all(targets).select(
+    return read_tables(loader, DOCUMENT_FILES, tenant).select(
         "tenant", "table_name", "ID", "CisloDokladu", "Datum", "Kod", "Mnozstvi", "Kc"
     )
 
@@ -194,17 +191,20 @@ def ledger_update(
     days_back: int = DAYS_BACK,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Record a standard run (documents incrementally, stock levels in full); returns the ledger.
+    """Make and record a standard run: documents incrementally, stock levels in full.
 
-    The loads are measured at the source, so this also serves runs that kept no ledger themselves.
+    Returns the ledger. Only what was published is recorded, since later runs resume from there.
     """
-    source = Source(spark, source_dir)
-    ledger = Ledger(Warehouse(spark, warehouse_dir)).adopt(source.ledger)
-    tables = [*AGENDAS, STOCK_LEVELS.table]
-    loads = measure_loads(source, current_databases(source), tables, cutoff(as_of, days_back))
-    mode = F.when(F.col("table_name").isin(*AGENDAS), INCREMENTAL).otherwise(FULL)
-    ledger.record(loads.withColumn("sync_mode", mode), as_of)
-    return ledger.read()
+    loader = Loader(Source(spark, source_dir), Warehouse(spark, warehouse_dir))
+    loads = [*((sql_file, INCREMENTAL) for sql_file in DOCUMENT_FILES), ("SKz.sql", FULL)]
+    databases = current_databases(loader.source)
+    tasks = [
+        Task(database.tenant, task_no, sql_file, mode, days_back=days_back)
+        for database in databases
+        for task_no, (sql_file, mode) in enumerate(loads, start=1)
+    ]
+    run_recorded(loader, list_steps(databases, tasks, as_of=as_of), as_of).raise_on_failure()
+    return Ledger(loader.warehouse).read()
 
 
 def ledger_reset(

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import DB_ID, HELPERS, LINELESS, PARENT_ID, STEP_NO, Extract
+from ledgerlift.extracts.base import (
+    DB_ID,
+    HELPERS,
+    LINELESS,
+    PARENT_ID,
+    STEP_NO,
+    ChangeWindow,
+    Extract,
+)
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
@@ -19,7 +28,7 @@ from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.plans.report import LOADED, StepResult
 from ledgerlift.plans.steps import APPEND, Step
 from ledgerlift.settings import FULL, INCREMENTAL
-from ledgerlift.sinks.staging import Staging
+from ledgerlift.sinks.staging import Layout, Staging
 from ledgerlift.sinks.warehouse import Change, Warehouse
 from ledgerlift.sinks.writes import (
     Append,
@@ -33,9 +42,10 @@ from ledgerlift.sinks.writes import (
 from ledgerlift.sources.registry import database_tags
 from ledgerlift.sources.tables import Source
 
-# Staged with every row: how many extracted rows it stands for, and their latest document date.
+# Every row's tallies: how many extracted rows it stands for, and their latest document date.
 _COPIES = "_copies"
 _LATEST_DATE = "_latest_date"
+_LABEL = "_label"
 
 _NOTHING_EXTRACTED = {"rows_extracted": 0, "rows_published": 0}
 
@@ -57,6 +67,10 @@ class Loader:
 
     ``sql_dir`` holds users' own extracts. With ``keep_databases_apart``, rows are tagged with
     db_id, db_name and load_rank, and db_id joins the key, for tenants whose ids restart yearly.
+
+    Two options extend upserts. With ``change_feed`` they also append the rows that they really
+    change to ``<table>_changes``. With ``delete_missing`` they delete every stored row that the
+    current database no longer yields at any age, so it does not suit a table that holds past years.
     """
 
     def __init__(
@@ -66,11 +80,15 @@ class Loader:
         *,
         sql_dir: str | Path | None = None,
         keep_databases_apart: bool = False,
+        change_feed: bool = False,
+        delete_missing: bool = False,
     ):
         self.source = source
         self.warehouse = warehouse
         self._sql_dir = sql_dir
         self._keep_apart = keep_databases_apart
+        self._change_feed = change_feed
+        self._delete_missing = delete_missing
         self._extracts: dict[str, Extract] = {}
         self._columns: dict[str, list[str]] = {}
 
@@ -85,34 +103,54 @@ class Loader:
         extract = self.extract(task.sql_file)
         if step.write_mode is None:
             raise ValueError(f"unknown load mode {task.load_mode!r}")
+        if self._delete_missing and (step.backfill or self._keep_apart):
+            raise ValueError("only a regular load of the current database can delete missing rows")
         if step.write_mode == INCREMENTAL:
             if task.sql_file not in self._columns:
-                self._columns[task.sql_file] = extract.columns(self.source.limited_to([]))
+                source = extract.open(self.source, [step.database])
+                self._columns[task.sql_file] = extract.columns(source)
             require_key([task.key_column], self._columns[task.sql_file], task.table)
 
     def stage(self, steps: Sequence[Step], staging: Staging) -> list[StagedTarget]:
         """Stage steps that agree in file, mode and key. Of a tenant's steps, the later one wins."""
-        steps_of = defaultdict(list)
+        began_at, steps_of = time.time(), defaultdict(list)
         for step in steps:
             steps_of[step.tenant].append(step)
         extract = self.extract(steps[0].task.sql_file)
-        rows, write = _with_tallies(self._rows(extract, steps)), self._write(steps)
+        source = extract.open(self.source, [step.database for step in steps], staging.new_path)
+        rows = self._rows(extract, source, steps)
+        rows = rows.withColumns({_COPIES: F.lit(1), _LATEST_DATE: _document_day(rows)})
+        write, repeats = self._write(extract, source, steps), False
         if isinstance(write, Upsert):
-            rows = _once_per_step(rows, write.key, extract.repeats(steps[0].task.key_column))
-        helpers = (*HELPERS, _COPIES, _LATEST_DATE)
-        load = Load(extract.table, rows, list(steps_of), helpers, volatile=LINELESS)
+            repeats = extract.repeats(steps[0].task.key_column)
+            rows = _once_per_step(rows, write.key, repeats)
+
+        # Tallies are read from files, because counters kept while writing overcount when tasks
+        # rerun. Unless any row may have its own, they fit into the names of the staged folders.
+        if repeats is True:
+            rows, layout = staging.store(rows), Layout(volatile=LINELESS)
+        else:
+            rows, layout = _with_label(rows), Layout(label=_LABEL, volatile=LINELESS)
+        helpers = (*HELPERS, _COPIES, _LATEST_DATE, _LABEL)
+        load = Load(extract.table, rows, list(steps_of), helpers, layout)
         prepared = write.prepare(load, self.warehouse, staging)
         _require_same_key_space(load, prepared.changes)
-        sizes = _measure(prepared.staged)
+        sizes = _measure(_from_label(prepared.staged.labelled(_LABEL)) if layout.label else rows)
 
         def results(change: Change) -> list[StepResult]:
             own = steps_of[change.target.tenant]
+            merged = {
+                "rows_updated": change.matched_keys,
+                "rows_changed": change.changed_keys,
+                "rows_deleted": change.deleted_rows,
+            }
             return [
                 StepResult(
                     step,
                     LOADED,
-                    rows_updated=change.matched_keys if len(own) == 1 else None,
                     **sizes.get((step.tenant, step.step_no), _NOTHING_EXTRACTED),
+                    **(merged if len(own) == 1 else {}),
+                    began_at=began_at,
                 )
                 for step in own
             ]
@@ -125,10 +163,9 @@ class Loader:
         try:
             return self.warehouse.read(extract.table, None if tenant is None else [tenant])
         except LookupError:
-            return self._rows(extract, []).drop(*HELPERS)
+            return self._rows(extract, extract.open(self.source, []), []).drop(*HELPERS)
 
-    def _rows(self, extract: Extract, steps: Sequence[Step]) -> DataFrame:
-        source = self.source.limited_to(step.database for step in steps)
+    def _rows(self, extract: Extract, source: Source, steps: Sequence[Step]) -> DataFrame:
         rows = extract.rows(source, [step.scope for step in steps])
         if not self._keep_apart:
             return rows
@@ -136,17 +173,20 @@ class Loader:
         tagged = rows.withColumn("db_id", F.col(DB_ID)).join(tags, ["tenant", "db_id"])
         return tagged.select(*map(quoted, rows.columns), "db_id", "db_name", "load_rank")
 
-    def _write(self, steps: Sequence[Step]) -> Write:
+    def _write(self, extract: Extract, source: Source, steps: Sequence[Step]) -> Write:
         if steps[0].write_mode == FULL:
             return Replace()
         if steps[0].write_mode == APPEND:
             return Append()
         column = steps[0].task.key_column
         key_spaces = {step.database if self._keep_apart else step.tenant for step in steps}
+        ever = [replace(step.scope, window=ChangeWindow(step.window.as_of)) for step in steps]
         return Upsert(
             key=("db_id", column) if self._keep_apart else (column,),
             unique=True,
             batch=STEP_NO if len(steps) > len(key_spaces) else None,
+            surviving=extract.keys(source, ever, column) if self._delete_missing else None,
+            feed_time=steps[0].window.as_of if self._change_feed else None,
         )
 
 
@@ -157,9 +197,20 @@ def _require_same_key_space(load: Load, changes: Sequence[Change]) -> None:
             raise SchemaMismatch(f"{load.table} keeps databases apart, so its loads must too")
 
 
-def _with_tallies(rows: DataFrame) -> DataFrame:
-    day = day_of("Datum" if "Datum" in rows.columns else F.lit(None))
-    return rows.withColumns({_COPIES: F.lit(1), _LATEST_DATE: day})
+def _document_day(rows: DataFrame) -> Column:
+    return day_of("Datum" if "Datum" in rows.columns else F.lit(None))
+
+
+def _with_label(rows: DataFrame) -> DataFrame:
+    """Step and tallies as one text. Only a merged row needs a date there; others have their own."""
+    day = F.when(F.col(_COPIES) > 1, F.unix_date(_LATEST_DATE))
+    return rows.withColumn(_LABEL, F.concat_ws("_", STEP_NO, _COPIES, day))
+
+
+def _from_label(staged: DataFrame) -> DataFrame:
+    step_no, copies, day = (F.get(F.split(_LABEL, "_"), at).cast("bigint") for at in range(3))
+    latest = F.coalesce(F.date_from_unix_date(day), _document_day(staged))
+    return staged.withColumns({STEP_NO: step_no, _COPIES: copies, _LATEST_DATE: latest})
 
 
 def _once_per_step(rows: DataFrame, key: Sequence[str], repeats: bool | str) -> DataFrame:
@@ -174,10 +225,7 @@ def _once_per_step(rows: DataFrame, key: Sequence[str], repeats: bool | str) ->
 
 
 def _measure(staged: DataFrame) -> dict[tuple[str, int], dict]:
-    """Rows, distinct keys and the latest document date of each step.
-
-    They are read from the staged files: counters kept while writing overcount when tasks rerun.
-    """
+    """Rows, distinct keys and the latest document date of each step."""
     size = F.struct(
         F.sum(_COPIES).alias("rows_extracted"),
         F.count("*").alias("rows_published"),

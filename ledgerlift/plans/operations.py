@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.names import unused_name
 from ledgerlift.operators.joins import union_all
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.report import RunReport
 from ledgerlift.plans.steps import Selection, uniform_steps
 from ledgerlift.plans.sync import load_tables
 from ledgerlift.session import settings_table
-from ledgerlift.sinks.warehouse import Change, Warehouse
+from ledgerlift.settings import KEY_COLUMN
+from ledgerlift.sinks.staging import Layout
+from ledgerlift.sinks.warehouse import OWNER_OF_ROW, Change, Warehouse, by_schema
 from ledgerlift.sources.tables import Source
 
-MAX_LOADS = 50
-
 
 def rehearse_load(
     spark: SparkSession,
@@ -45,11 +46,12 @@ def rehearse_load(
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every tenant's tables, with their version and their numbers of columns and rows."""
-    entries = []
-    for tenant in warehouse.tenants():
-        for table in warehouse.tables(tenant):
-            target = warehouse.target(tenant, table)
-            entries.append((tenant, table, target.version, len(target.schema)))
+    targets = [
+        warehouse.target(tenant, table)
+        for tenant in warehouse.tenants()
+        for table in warehouse.tables(tenant)
+    ]
+    entries = [(t.tenant, t.table, t.version, len(t.schema)) for t in targets]
     listed = settings_table(
         warehouse.spark, entries, "tenant string, table_name string, version int, column_count int"
     )
@@ -57,15 +59,17 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         return listed.withColumn("row_count", F.lit(0).cast("bigint"))
     rows = union_all(
         [
-            warehouse.read(table).select("tenant", F.lit(table).alias("table_name"))
-            for table in sorted({table for _, table, _, _ in entries})
+            warehouse.scan(
+                [target for target in targets if target.table == table], [f"{OWNER_OF_ROW} AS tenant"]
+            ).withColumn("table_name", F.lit(table))
+            for table in sorted({target.table for target in targets})
         ]
     )
     counts = rows.groupBy("tenant", "table_name").agg(F.count("*").alias("row_count"))
     return listed.join(counts, ["tenant", "table_name"], "left").fillna({"row_count": 0})
 
 
-def compact(warehouse: Warehouse, table: str, max_loads: int = MAX_LOADS) -> list[str]:
+def compact(warehouse: Warehouse, table: str, max_loads: int = 1) -> list[str]:
     """Rewrite the targets whose files stem from more than ``max_loads`` loads, as after a stream.
 
     Rows and schemas stay as they are. If a load commits meanwhile, the compaction fails rather
@@ -73,12 +77,14 @@ def compact(warehouse: Warehouse, table: str, max_loads: int = MAX_LOADS) -> lis
     """
     targets = (warehouse.target(tenant, table) for tenant in warehouse.tenants())
     scattered = [target for target in targets if len(target.loads) > max_loads]
-    if scattered:
+    for schema, alike in by_schema(scattered).items():
+        owner = unused_name("owner", schema.names)
+        rows = warehouse.scan(alike, ["*", f"{OWNER_OF_ROW} AS {owner}"])
+        layout = Layout(owner, order=[name for name in schema.names if name == KEY_COLUMN])
         with warehouse.staging() as staging:
-            staged = staging.write(warehouse.scan(scattered))
-            for target in scattered:
-                folders = staged.folders_of(target.tenant)
-                warehouse.commit(Change(target, target.schema, (), folders), staging)
+            staged = staging.write(rows, schema, layout)
+            for target in alike:
+                warehouse.commit(Change(target, schema, (), staged.folders_of(target.tenant)), staging)
     return [target.tenant for target in scattered]
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ class StepResult:
     """The outcome of a step. All counts are ``None`` unless it was loaded.
 
     ``rows_published`` is what remains of ``rows_extracted`` once repeated keys are merged.
-    ``rows_updated`` is ``None`` also if several steps were merged into the target at once.
+    ``rows_updated`` of those matched a stored key, and ``rows_changed`` of these had other values.
+    The merge counts are ``None`` also if several steps were merged into the target at once.
+    ``began_at`` and ``ended_at`` are in seconds since the epoch.
     """
 
     step: Step
@@ -30,13 +33,21 @@ class StepResult:
     rows_extracted: int | None = None
     rows_published: int | None = None
     rows_updated: int | None = None
+    rows_changed: int | None = None
+    rows_deleted: int | None = None
     latest_date: date | None = None
     error: Exception | None = None
+    began_at: float = field(default_factory=time.time)
+    ended_at: float = field(default_factory=time.time)
 
     @property
     def rows_inserted(self) -> int | None:
         return None if self.rows_updated is None else self.rows_published - self.rows_updated
 
+    @property
+    def rows_unchanged(self) -> int | None:
+        return None if self.rows_updated is None else self.rows_updated - self.rows_changed
+
 
 class RunFailed(RuntimeError):
     """At least one tenant failed. ``report`` tells what was published all the same."""
@@ -79,7 +90,7 @@ _REPORT_SCHEMA = """
     tenant string, step_no int, task_no int, sql_file string, load_mode string,
     db_id bigint, db_name string, write_mode string, days_back int, status string,
     rows_extracted bigint, rows_published bigint, rows_inserted bigint, rows_updated bigint,
-    error string"""
+    rows_changed bigint, rows_unchanged bigint, rows_deleted bigint, error string"""
 
 
 def _as_row(result: StepResult) -> tuple:
@@ -89,5 +100,6 @@ def _as_row(result: StepResult) -> tuple:
         *((database.db_id, database.db_name) if database else (None, None)),
         *(step.write_mode, step.window.days_back, result.status),
         *(result.rows_extracted, result.rows_published, result.rows_inserted, result.rows_updated),
+        *(result.rows_changed, result.rows_unchanged, result.rows_deleted),
         None if result.error is None else str(result.error),
     )

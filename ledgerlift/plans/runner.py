@@ -8,14 +8,16 @@ have staged their rows. Only a load that fails is split, to find the step that i
 
 from __future__ import annotations
 
+import logging
 import time
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import partial
+from itertools import pairwise
 from operator import attrgetter
 from typing import TypeVar
 
-from ledgerlift.plans.journal import Journal
+from ledgerlift.plans.journal import Journal, logger
 from ledgerlift.plans.loader import Loader, StagedTarget
 from ledgerlift.plans.report import FAILED, NOT_RUN, SKIPPED, RunReport, StepResult
 from ledgerlift.plans.steps import Step
@@ -26,32 +28,44 @@ from ledgerlift.sinks.staging import Staging
 Item = TypeVar("Item")
 
 _TENANT = attrgetter("tenant")
+_STEP_NO = attrgetter("step.step_no")
 
 
-def run_steps(loader: Loader, steps: Sequence[Step]) -> RunReport:
-    """Run the steps. Failures are reported; only an interrupt or a cancelled job is raised."""
-    return _Run(loader, steps).execute()
+def run_steps(
+    loader: Loader, steps: Sequence[Step], *, separately: bool = False, log: logging.Logger = logger
+) -> RunReport:
+    """Run the steps. Failures are reported; only an interrupt or a cancelled job is raised.
+
+    With ``separately`` no two steps share a job, so the log has each one's own times. That scans
+    the source once per step, which suits live databases and sources that are laid out by database.
+    """
+    journal = Journal(steps, log)
+    try:
+        return _Run(loader, steps, journal).execute(separately)
+    finally:
+        journal.close()
 
 
 class _Run:
-    def __init__(self, loader: Loader, steps: Sequence[Step]):
+    def __init__(self, loader: Loader, steps: Sequence[Step], journal: Journal):
         self._loader = loader
         self._spark = loader.source.spark
-        self._journal = Journal(steps)
+        self._journal = journal
         self._results = {step: StepResult(step, NOT_RUN) for step in steps}
         self._stopped: set[str] = set()
 
-    def execute(self) -> RunReport:
-        self._journal.run_started()
+    def execute(self, separately: bool) -> RunReport:
         runnable, refused = self._screen(list(self._results))
-        for batch in _batches(runnable):
-            self._run_together(batch)
+        if separately:
+            concurrently(self._spark, self._run_in_turn, list(_grouped(runnable, _TENANT).values()))
+        else:
+            for batch in _batches(runnable):
+                self._run_together(batch)
         for result in refused:
             if result.step.tenant not in self._stopped:
-                self._record(result, time.time())
-        report = RunReport(list(self._results.values()))
-        self._journal.run_ended(report)
-        return report
+                self._record(StepResult(result.step, result.status, error=result.error))
+        self._journal.run_ended()
+        return RunReport(list(self._results.values()))
 
     def _screen(self, steps: Sequence[Step]) -> tuple[list[Step], list[StepResult]]:
         """The steps before their tenant's first invalid one, and those that cannot run at all."""
@@ -69,22 +83,32 @@ class _Run:
                 runnable.append(step)
         return runnable, refused
 
+    def _run_in_turn(self, steps: Sequence[Step]) -> None:
+        for step in steps:
+            self._run_together([step])
+
     def _run_together(self, batch: Sequence[Step]) -> None:
         """Publish a batch for all tenants that it works for, and retry it in halves for others."""
         steps = [step for step in batch if step.tenant not in self._stopped]
+        if not steps:
+            return
         began_at = time.time()
         with self._loader.warehouse.staging() as staging:
             staged, errors = self._stage(steps, staging)
             ready = _grouped((target for target in staged if target.tenant not in errors), _TENANT)
             commit = partial(self._commit, staging=staging)
-            for results in concurrently(self._spark, commit, list(ready.values())):
-                for result in results:
-                    self._record(result, began_at)
+            outcomes = concurrently(self._spark, commit, list(ready.values()))
+        for tenant, outcome in zip(ready, outcomes, strict=True):
+            if isinstance(outcome, Exception):
+                errors[tenant] = outcome
+            else:
+                for result in outcome:
+                    self._record(result)
 
         for tenant, error in errors.items():
             own = [step for step in steps if step.tenant == tenant]
             if len(own) == 1:
-                self._record(StepResult(own[0], FAILED, error=error), began_at)
+                self._record(StepResult(own[0], FAILED, error=error, began_at=began_at))
             else:
                 for half in _halves(own):
                     self._run_together(half)
@@ -117,25 +141,50 @@ class _Run:
                 raise
             return error
 
-    def _commit(self, targets: Sequence[StagedTarget], staging: Staging) -> list[StepResult]:
-        """Commit one tenant's targets in the order of their steps, up to the first failure."""
+    def _commit(
+        self, targets: Sequence[StagedTarget], staging: Staging
+    ) -> list[StepResult] | Exception:
+        """Commit one tenant's targets in the order of their steps, up to the first failure.
+
+        In a backfill one commit carries a table's steps on all databases, so it may include steps
+        that come after a failing one. Then nothing stays published, and the error is returned.
+        """
+        warehouse, done = self._loader.warehouse, []
+        ordered = sorted(targets, key=lambda target: _STEP_NO(target.results[0]))
+        try:
+            for earlier, target in pairwise(ordered):
+                if _runs_past(earlier, target):
+                    warehouse.require_writable(target.change.target)
+        except Exception as error:
+            return error
+
         results = []
-        for target in sorted(targets, key=lambda target: target.results[0].step.step_no):
+        for target in ordered:
             try:
-                self._loader.warehouse.commit(target.change, staging)
+                warehouse.commit(target.change, staging)
             except Exception as error:
-                results.append(StepResult(target.results[0].step, FAILED, error=error))
+                if any(_runs_past(earlier, target) for earlier in done):
+                    for earlier in done:
+                        warehouse.revert(earlier.change, staging)
+                    return error
+                first = target.results[0]
+                results.append(StepResult(first.step, FAILED, error=error, began_at=first.began_at))
                 break
+            done.append(target)
             results += target.results
-        return sorted(results, key=attrgetter("step.step_no"))
+        return sorted(results, key=_STEP_NO)
 
-    def _record(self, result: StepResult, began_at: float) -> None:
+    def _record(self, result: StepResult) -> None:
         self._results[result.step] = result
-        self._journal.step_ended(result, began_at)
+        self._journal.step_ended(result)
         if result.status == FAILED:
             self._stopped.add(result.step.tenant)
 
 
+def _runs_past(earlier: StagedTarget, later: StagedTarget) -> bool:
+    return _STEP_NO(earlier.results[-1]) > _STEP_NO(later.results[0])
+
+
 def _batches(steps: Sequence[Step]) -> list[list[Step]]:
     """Cut the steps into as few consecutive batches as can each be staged at once.
 

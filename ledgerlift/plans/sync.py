@@ -9,6 +9,8 @@ They share these options:
     Load only this tenant. An unknown name is an error.
 ``days_back``, ``as_of``
     The look-back and the time from which it is counted.
+``state``
+    Read the accounting tables named ``<state>_<table>``, if the folder holds several states.
 """
 
 from __future__ import annotations
@@ -18,14 +20,33 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerlift.extracts.catalog import EXAMPLES_DIR
+from ledgerlift.extracts.catalog import DOCUMENT_FILES, EXAMPLES_DIR
+from ledgerlift.functions.accounting import AGENDAS
+from ledgerlift.operators.joins import broadcast_if_small, union_all
+from ledgerlift.plans.journal import FILE_BYTES, log_in_folder, log_tag
 from ledgerlift.plans.loader import Loader
 from ledgerlift.plans.report import RunReport
 from ledgerlift.plans.runner import run_steps
 from ledgerlift.plans.steps import Selection, configured_steps, uniform_steps
-from ledgerlift.settings import AS_OF, BACKFILL_DAYS_BACK, DAYS_BACK, FULL, INCREMENTAL, KEY_COLUMN
+from ledgerlift.runlog.runs import run_outcomes
+from ledgerlift.session import session_path
+from ledgerlift.settings import (
+    AS_OF,
+    BACKFILL_DAYS_BACK,
+    DAYS_BACK,
+    FULL,
+    INCREMENTAL,
+    KEY_COLUMN,
+    LATER_STATE,
+    NEXT_NIGHT,
+)
 from ledgerlift.sinks.warehouse import Warehouse
+from ledgerlift.sinks.writes import FEED_SUFFIX
+from ledgerlift.sources.config_file import configured_blocks
+from ledgerlift.sources.log_files import read_log_files
 from ledgerlift.sources.tables import Source
 
 
@@ -37,6 +58,16 @@ def load_tables(
     return run_steps(loader, steps).raise_on_failure()
 
 
+def read_tables(loader: Loader, sql_files: Sequence[str], tenant: str | None = None) -> DataFrame:
+    """The stored targets of several extracts, stacked by column name and tagged with table_name."""
+    return union_all(
+        [
+            loader.read_back(name, tenant).withColumn("table_name", F.lit(Path(name).stem))
+            for name in sql_files
+        ]
+    )
+
+
 def run_all_tenants(
     spark: SparkSession,
     source_dir: str,
@@ -71,6 +102,92 @@ def sync_all_tenants(spark: SparkSession, source_dir: str, **options) -> DataFra
     )
 
 
+def sync_logged_run(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    log_dir: str | None = None,
+    log_file_bytes: int = FILE_BYTES,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """The nightly run with every load on its own; returns each tenant's outcome as its log tells it.
+
+    ``log_dir`` is a new folder for the rotated log, which all reports on run logs can read.
+    """
+    loader = Loader(Source(spark, source_dir), Warehouse(spark, warehouse_dir))
+    steps, folder = configured_steps(loader.source, as_of=as_of), str(log_dir or session_path(spark, "log"))
+    with log_in_folder(spark, folder, log_file_bytes) as log:
+        run_steps(loader, steps, separately=True, log=log)
+    named = {step.tenant for step in steps if log_tag(step.tenant) == step.tenant}
+    outcomes = run_outcomes(read_log_files(spark, folder)).where(F.col("tenant").isin(named))
+    return outcomes.drop("install_id", "run_no")
+
+
+def sync_configuration(
+    spark: SparkSession,
+    source_dir: str,
+    config_file: str,
+    *,
+    warehouse_dir: str | None = None,
+    sql_dir: str | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Run the blocks of a JSON configuration, each into its own dataset; returns the report.
+
+    A missing, invalid or empty file is refused before anything is written. A block that fails does
+    not stop the others.
+    """
+    source = Source(spark, source_dir, config_file)
+    steps = configured_steps(source, as_of=as_of)
+    report = run_steps(Loader(source, Warehouse(spark, warehouse_dir), sql_dir=sql_dir), steps)
+    return with_block_names(report.to_table(spark), config_file)
+
+
+def with_block_names(rows: DataFrame, config_file: str) -> DataFrame:
+    """Rows of a configuration's tenants, with dataset and block_name in place of the tenant."""
+    blocks = configured_blocks(rows.sparkSession, config_file).select("tenant", "block_name")
+    return broadcast_if_small(blocks).join(rows, "tenant").withColumnRenamed("tenant", "dataset")
+
+
+def sync_document_tables(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    tenant: str | None = None,
+    state: str | None = None,
+    sql_files: Sequence[str] = DOCUMENT_FILES,
+    days_back: int | None = DAYS_BACK,
+    as_of: datetime = AS_OF,
+    change_feed: bool = False,
+    delete_missing: bool = False,
+) -> DataFrame:
+    """Upsert the document tables, with the two options of ``Loader``; returns the report.
+
+    That tells the rows inserted, changed, fetched unchanged and deleted, per tenant and table.
+    """
+    source, warehouse = Source(spark, source_dir, state=state), Warehouse(spark, warehouse_dir)
+    loader = Loader(source, warehouse, change_feed=change_feed, delete_missing=delete_missing)
+    report = load_tables(loader, sql_files, Selection(tenant), days_back=days_back, as_of=as_of)
+    return report.to_table(spark)
+
+
+def read_document_changes(warehouse: Warehouse) -> DataFrame:
+    """The change feeds of the four document tables, with each row's date and amount before and after."""
+    values = "struct<Datum: timestamp_ntz, Kc: double>"
+    texts = "tenant string, ID string, change_kind string, changed_columns string"
+    schema = StructType.fromDDL(f"{texts}, old {values}, new {values}")
+    feeds = [
+        warehouse.read(agenda + FEED_SUFFIX, if_absent=schema).selectExpr(
+            "tenant", f"'{agenda}' AS table_name", "ID", "change_kind", "changed_columns",
+            "old.Datum AS old_datum", "new.Datum AS new_datum", "old.Kc AS old_kc", "new.Kc AS new_kc",
+        )
+        for agenda in AGENDAS
+    ]
+    return union_all(feeds)
+
+
 def sync_extract(
     spark: SparkSession,
     source_dir: str,
@@ -78,6 +195,7 @@ def sync_extract(
     *,
     warehouse_dir: str | None = None,
     tenant: str | None = None,
+    state: str | None = None,
     sql_dir: str | Path | None = None,
     mode: str = INCREMENTAL,
     key: str = KEY_COLUMN,
@@ -85,7 +203,8 @@ def sync_extract(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Load one extract for every tenant and return the targets. Row counts go to the run log."""
-    loader = Loader(Source(spark, source_dir), Warehouse(spark, warehouse_dir), sql_dir=sql_dir)
+    source = Source(spark, source_dir, state=state)
+    loader = Loader(source, Warehouse(spark, warehouse_dir), sql_dir=sql_dir)
     load_tables(
         loader, [sql_file], Selection(tenant), mode=mode, key=key, days_back=days_back, as_of=as_of
     )
@@ -162,3 +281,18 @@ def sync_custom_extract(
     return sync_extract(
         spark, source_dir, path.name, sql_dir=path.parent, mode=mode, days_back=days_back, **options
     )
+
+
+def sync_custom_receivables(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    state: str | None = LATER_STATE,
+    as_of: datetime = NEXT_NIGHT,
+    **options,
+) -> DataFrame:
+    """Publish the example that ages unpaid invoices, from columns that no built-in extract knows."""
+    path = EXAMPLES_DIR / "receivables.sql"
+    return sync_custom_extract(
+        spark, source_dir, sql_path=path, days_back=None, state=state, as_of=as_of, **options
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.log_markers import (
@@ -14,6 +14,7 @@ from ledgerlift.functions.log_markers import (
     TABLE_STARTED,
     line_time,
 )
+from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.operators.ordered import OrderedGroups
 from ledgerlift.runlog.order import LINE_KEY, in_log_order, position
 from ledgerlift.sources.log_files import read_log
@@ -36,28 +37,49 @@ def outcome() -> Column:
     return F.when(failed | SUCCESS.found(), details)
 
 
-def runs(log: DataFrame) -> DataFrame:
-    """One summary per run. Lines before an installation's first start belong to no run."""
+def _lines_by_run(log: DataFrame) -> GroupedData:
+    """What each line says, by run. Lines before an installation's first start belong to no run."""
     opening = F.struct(START.field("tenant").alias("tenant"), line_time().alias("started_at"))
     facts = log.select(
         *LINE_KEY,
         F.when(START.found(), opening).alias("opening"),
         outcome().alias("outcome"),
         TABLE_STARTED.found().alias("starts_table"),
-        TABLE_LOADED.found().alias("loads_table"),
+        TABLE_LOADED.field("table").alias("loaded_table"),
         TABLE_LOADED.field("rows").alias("row_count"),
         ERROR.found().alias("is_error"),
     )
     numbered = in_log_order(facts).running_totals({"run_no": F.isnotnull("opening").cast("int")})
+    return numbered.where("run_no > 0").groupBy("install_id", "run_no")
+
+
+def run_outcomes(log: DataFrame) -> DataFrame:
+    """Each run's tenant and status, the tables that it loaded in order, and their rows."""
+    loaded = F.when(F.isnotnull("loaded_table"), F.struct(position(), "loaded_table"))
+    return _lines_by_run(log).agg(
+        F.max("opening")["tenant"].alias("tenant"),
+        F.coalesce(F.max("outcome")["status"], F.lit(UNFINISHED)).alias("status"),
+        F.concat_ws(",", F.sort_array(F.collect_list(loaded))["loaded_table"]).alias("tables_loaded"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_loaded"),
+        F.bool_or("is_error").alias("has_error"),
+    )
+
+
+def last_runs_by_tenant(log: DataFrame) -> DataFrame:
+    """The summary of each tenant's latest run in each installation."""
+    return latest_per_key(runs(log), ["install_id", "tenant"], ["run_no"])
+
+
+def runs(log: DataFrame) -> DataFrame:
+    """One summary per run."""
     summaries = (
-        numbered.where("run_no > 0")
-        .groupBy("install_id", "run_no")
+        _lines_by_run(log)
         .agg(
             F.max("opening").alias("opening"),
             F.max("outcome").alias("outcome"),
             F.count("*").alias("line_count"),
             F.count_if("starts_table").alias("tables_started"),
-            F.count_if("loads_table").alias("tables_loaded"),
+            F.count("loaded_table").alias("tables_loaded"),
             F.sum("row_count").alias("rows_loaded"),
             F.count_if("is_error").alias("error_count"),
         )

@@ -109,3 +109,5 @@ DATABASE_TABLES = (
     DatabaseTable("SkCeny", "code_lists", ("list_name", "SkCeny"), ("stext",)),
     DatabaseTable("sVPULpol", "code_lists", ("list_name", "sVPULpol"), ("ids",)),
 )
+
+STACKED_TABLES = tuple(dict.fromkeys(table.stacked_in for table in DATABASE_TABLES))

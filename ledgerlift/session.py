@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlift.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,10 +54,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_path(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder, for something that need not outlive the session."""
+    root = shared_folder(spark)
+    return f"{FileSystem(spark, root).session_folder(f'{root}/session-')}/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that they outlive any executor."""
+    """Compute ``rows`` once into shared storage, where they outlive any executor but not the session."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = session_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,6 +7,10 @@ from datetime import datetime, timedelta
 # Jobs never read the clock, so that a run can be repeated. This is their time unless given one.
 AS_OF = datetime(2025, 7, 1, 2, 0, 0)
 
+# A source folder may hold a second state of the current databases, as tables named later_<table>.
+LATER_STATE = "later"
+NEXT_NIGHT = AS_OF + timedelta(days=1)
+
 DAYS_BACK = 7
 BACKFILL_DAYS_BACK = 4000
 FETCH_SIZE = 5000
@@ -15,6 +19,9 @@ FULL = "full"
 INCREMENTAL = "incremental"
 KEY_COLUMN = "ID"
 
+# Stored with the rows that a stream upserts, so that an older row which arrives late loses to them.
+VERSION_COLUMN = "_version"
+
 # The namespace of tables that belong to no particular tenant.
 DEFAULT_TENANT = "default"
 

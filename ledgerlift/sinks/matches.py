@@ -1,62 +1,80 @@
-"""Finding the files of a target that hold the keys of a load, by reading key columns only."""
+"""Finding the files of a target that a load really changes. Only names and counts are collected."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import estimated_bytes, with_summary
+from ledgerlift.operators.merge import MergeRule
 from ledgerlift.sinks.staging import Staged
-from ledgerlift.sinks.warehouse import Target, Warehouse
+from ledgerlift.sinks.warehouse import FILE, FILE_OF_ROW, Target, Warehouse
 
+# In larger targets a scan of the keys first narrows down the files whose values are compared.
+MAX_BYTES_COMPARED_AT_ONCE = 64 * 1024 * 1024
 
-@dataclass(frozen=True)
-class Match:
-    """A target split into the files that hold loaded keys and the others.
 
-    ``keys`` counts the loaded keys that were found, and ``rows`` the stored rows that have them.
-    """
+@dataclass
+class Hits:
+    """How many rows or keys of one target were found, and in which of its files."""
 
-    touched: Target
-    untouched: tuple[str, ...]
-    keys: int
-    rows: int
+    count: int = 0
+    files: set[str] = field(default_factory=set)
 
-    @property
-    def tenant(self) -> str:
-        return self.touched.tenant
+    def add(self, file: str, count: int) -> None:
+        self.files.add(file)
+        self.count += count
+
+
+def locate(rows: DataFrame) -> defaultdict[str, Hits]:
+    """By tenant, the number and the files of stored rows that carry FILE."""
+    hits = defaultdict(Hits)
+    for tenant, file, count in rows.groupBy("tenant", FILE).count().collect():
+        hits[tenant].add(file, count)
+    return hits
 
 
 def find_matches(
-    warehouse: Warehouse, targets: Sequence[Target], staged: Staged, key: Sequence[str]
-) -> list[Match]:
-    """One match per target that holds any staged key. Only file names and counts are collected."""
-    searched = {t.tenant: t for t in targets if t.paths and t.tenant in staged.folders}
+    warehouse: Warehouse, targets: Sequence[Target], staged: Staged, rule: MergeRule
+) -> tuple[defaultdict[str, Hits], defaultdict[str, Hits]]:
+    """By tenant, the staged keys that its target holds, and those of them with other values."""
+    matched, changed = defaultdict(Hits), defaultdict(Hits)
+    searched = [target for target in targets if target.paths and target.tenant in staged.folders]
     if not searched:
-        return []
-    columns = [quoted(name) for name in key]
-    stored = warehouse.scan(searched.values(), [*columns, "_metadata.file_name AS __file"])
-    found = (
-        with_summary(stored, staged.ready_for(searched), key, "left_semi")
-        .groupBy("tenant")
-        .agg(
-            F.collect_set("__file").alias("files"),
-            F.count_distinct(*columns).alias("key_count"),
-            F.count("*").alias("row_count"),
-        )
+        return matched, changed
+    incoming = staged.ready_for(target.tenant for target in searched)
+    stored = warehouse.scan(searched, ["*", FILE_OF_ROW])
+    if estimated_bytes(stored) > MAX_BYTES_COMPARED_AT_ONCE:
+        holding = _files_with_keys(stored, incoming, rule.key)
+        narrowed = [target.only(holding[target.tenant].files) for target in searched]
+        stored = warehouse.scan(narrowed, ["*", FILE_OF_ROW])
+
+    # A key that is stored repeatedly counts once, and as changed if any of its rows is.
+    place = F.struct(rule.changes_row(incoming).alias("is_changed"), F.col(FILE).alias("file"))
+    keys = rule.paired(stored, incoming).groupBy(*map(quoted, rule.key))
+    places = keys.agg(F.sort_array(F.collect_set(place), asc=False).alias("__places"))
+    files = (
+        places.select("tenant", F.posexplode("__places"))
+        .groupBy("tenant", "col.file", "col.is_changed")
+        .agg(F.count_if(F.col("pos") == 0))
     )
+    for tenant, file, is_changed, count in files.collect():
+        matched[tenant].add(file, count)
+        if is_changed:
+            changed[tenant].add(file, count)
+    return matched, changed
 
-    def split(summary: Row) -> Match:
-        target, names = searched[summary.tenant], set(summary.files)
-        paths = warehouse.data_files(target)
-        touched = tuple(path for path in paths if path.rpartition("/")[2] in names)
-        untouched = tuple(sorted(set(paths) - set(touched)))
-        return Match(
-            replace(target, paths=touched), untouched, summary.key_count, summary.row_count
-        )
 
-    return [split(summary) for summary in found.collect()]
+def _files_with_keys(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str]
+) -> defaultdict[str, Hits]:
+    """Files are sorted by key, so the range of the incoming keys lets the scan skip."""
+    last = F.col(quoted(key[-1]))
+    bounds = incoming.agg(F.min(last).cast("string"), F.max(last).cast("string")).first()
+    low, high = (F.lit(bound).cast(incoming.schema[key[-1]].dataType) for bound in bounds)
+    return locate(with_summary(stored.where(last.between(low, high)), incoming, key, "left_semi"))

@@ -3,38 +3,59 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.functions.dates import month_of
 from ledgerlift.functions.names import quoted
 
-# Staged folders are named by the tenant in hex, after a letter that keeps an empty name usable.
-_FOLDER_COLUMN = "__tenant"
-_FOLDER_PREFIX = f"{_FOLDER_COLUMN}=x"
+# Staged folders are named x<tenant in hex>-<label>. The letter keeps an empty name usable.
+_FOLDER = "__folder"
+_FOLDER_PREFIX = f"{_FOLDER}=x"
 
 _SPREAD = 16
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How rows are arranged in files. The names are those of columns, which need not be stored.
+
+    ``owner`` holds each row's tenant. ``label`` is a short text of few distinct values that is kept
+    in the staged folders' names. Files are sorted by ``order``, so that scans for a range of keys can
+    skip. Rows that ``volatile`` marks are stored together.
+    """
+
+    owner: str = "tenant"
+    label: str | None = None
+    order: Sequence[str] = ()
+    volatile: str | None = None
+
+
 @dataclass(frozen=True)
 class Staged:
-    """All rows of a load as stored, and the folder that is ready for each tenant that has any."""
+    """The files of a load, and the names of the folders that are ready for each tenant."""
+
+    path: str
+    files: DataFrame
+    folders: dict[str, list[str]]
 
-    rows: DataFrame
-    folders: dict[str, str]
+    def labelled(self, label: str) -> DataFrame:
+        """All rows, also those that were set aside, with their label in a column of that name."""
+        return self.files.withColumn(label, F.split(_FOLDER, "-", 2)[1]).drop(_FOLDER)
 
     def folders_of(self, tenant: str) -> tuple[str, ...]:
-        return (self.folders[tenant],) if tenant in self.folders else ()
+        return tuple(f"{self.path}/{_FOLDER}={name}" for name in self.folders.get(tenant, ()))
 
     def ready_for(self, tenants: Iterable[str]) -> DataFrame:
         """The rows in these tenants' folders."""
-        folders = [self.folders[tenant] for tenant in tenants]
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*folders)
+        names = [name for tenant in tenants for name in self.folders.get(tenant, ())]
+        return self.files.where(F.col(_FOLDER).isin(names)).drop(_FOLDER)
 
 
 class Staging:
@@ -48,38 +69,59 @@ class Staging:
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for the further steps of the load."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def write(
-        self, rows: DataFrame, *, volatile: str | None = None, set_aside: Column | None = None
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        layout: Layout = Layout(),
+        set_aside: Column | None = None,
     ) -> Staged:
-        """Write rows in their final layout, except that those ``set_aside`` go to no tenant.
+        """Write files that hold exactly ``schema`` and can be published as they are.
 
-        Rebalancing splits a large tenant or cluster over many tasks and packs small ones together.
-        Rows that the column ``volatile`` marks form a cluster of their own.
+        Rows that are ``set_aside`` go to no tenant. Rebalancing splits a large tenant or cluster
+        over many tasks and packs small ones together.
         """
-        tenant = "coalesce(tenant, raise_error('every published row needs a tenant'))"
-        folder = F.expr(f"'x' || hex({tenant})")
+        tenant = f"coalesce({layout.owner}, raise_error('every published row needs a tenant'))"
+        place = F.expr(f"'x' || hex({tenant})")
         if set_aside is not None:
-            folder = F.when(set_aside, "none").otherwise(folder)
-        cluster = F.when(~F.col(volatile), _cluster(rows)) if volatile else _cluster(rows)
-        layout = {_FOLDER_COLUMN: folder, "__cluster": cluster}
-
+            place = F.when(set_aside, "none").otherwise(place)
+        folder = F.concat(place, F.lit("-"), layout.label or F.lit("")).alias(_FOLDER)
+
+        absent = [field for field in schema if field.name not in set(rows.columns)]
+        complete = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+        cluster = _cluster(schema)
+        if layout.volatile:
+            cluster = F.when(~F.col(layout.volatile), cluster)
+        arranged = (
+            complete.select(*map(quoted, schema.names), folder, cluster.alias("__cluster"))
+            .hint("rebalance", _FOLDER, "__cluster")
+            .drop("__cluster")
+            .sortWithinPartitions(_FOLDER, *map(quoted, layout.order))
+        )
         path = self.new_path()
-        arranged = rows.withColumns(layout).hint("rebalance", *layout).drop("__cluster")
-        arranged.write.partitionBy(_FOLDER_COLUMN).parquet(path)
-        folders = {
-            bytes.fromhex(name.removeprefix(_FOLDER_PREFIX)).decode(): f"{path}/{name}"
-            for name in self._files.names(path)
-            if name.startswith(_FOLDER_PREFIX)
-        }
-        stored = self._spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
-        return Staged(stored, folders)
-
-
-def _cluster(rows: DataFrame) -> Column:
+        arranged.write.partitionBy(_FOLDER).parquet(path)
+
+        folders = defaultdict(list)
+        for name in self._files.names(path):
+            if name.startswith(_FOLDER_PREFIX):
+                owner = bytes.fromhex(name.removeprefix(_FOLDER_PREFIX).partition("-")[0]).decode()
+                folders[owner].append(name.partition("=")[2])
+        return Staged(path, self._spark.read.schema(arranged.schema).parquet(path), dict(folders))
+
+
+def _cluster(schema: StructType) -> Column:
     """Which of a tenant's rows are written together.
 
     Those of one month of the table's first time column, so that an upsert of recent rows finds them
     in few files. A table without times is merely spread, to be written by more than one task.
     """
-    times = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
-    return month_of(quoted(times[0])) if times else F.pmod(F.xxhash64("*"), _SPREAD)
+    times = [field.name for field in schema if field.dataType == TimestampNTZType()]
+    if times:
+        return month_of(quoted(times[0]))
+    return F.pmod(F.xxhash64(*map(quoted, schema.names)), _SPREAD)

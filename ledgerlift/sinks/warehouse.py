@@ -5,6 +5,7 @@
     <root>/tenant=<name>/<table>/<load id>/*.parquet    rows, never changed once written
     <root>/tenant=<name>/<table>/_versions/<n>.json     the schema and files of version n
     <root>/_staging-<id>/                               a load in progress
+    <root>/_catalog_prefix                              present once the tables have catalog names
 
 Overwriting a Parquet folder destroys the old table before the new one is complete. Here a load
 adds files and then names them in the next version, so readers see the old table or the new one.
@@ -14,11 +15,12 @@ One writer per table is assumed. Superseded files are listed for a retention job
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,17 @@ from ledgerlift.filesystem import FileSystem
 from ledgerlift.operators.joins import union_all
 from ledgerlift.session import empty_table, scratch_path
 from ledgerlift.sinks.staging import Staging
+from ledgerlift.sinks.views import namespace_name, publish_view
 
 _NAMESPACE_PREFIX = "tenant="
+_STAGING_PREFIX = "_staging-"
 _VERSIONS = "_versions"
+_CATALOG_PREFIX = "_catalog_prefix"
+
+# For ``Warehouse.scan``: a row's file as a path of its target, and the tenant in whose folder it lies.
+FILE = "__file"
+FILE_OF_ROW = f"substring_index(_metadata.file_path, '/', -2) AS {FILE}"
+OWNER_OF_ROW = "url_decode(url_decode(split_part(split_part(_metadata.file_path, '/', -4), '=', 2)))"
 
 
 @dataclass(frozen=True)
@@ -51,16 +61,38 @@ class Target:
         """The loads that have files in this version."""
         return {path.partition("/")[0] for path in self.paths}
 
+    @property
+    def table(self) -> str:
+        return unquote(self.folder.rpartition("/")[2])
+
+    def only(self, files: Iterable[str]) -> Target:
+        """The part of the target that lies in these files."""
+        return replace(self, paths=tuple(sorted(files)))
+
 
 @dataclass(frozen=True)
 class Change:
-    """The next version of a target: the ``kept`` paths and the rows in the ``staged`` folders."""
+    """The next version of a target: the ``kept`` paths and the rows in the ``staged`` folders.
+
+    ``followers`` are changes to other tables that take effect only once this one has.
+    """
 
     target: Target
     schema: StructType
     kept: tuple[str, ...]
     staged: tuple[str, ...]
     matched_keys: int = 0
+    changed_keys: int = 0
+    deleted_rows: int = 0
+    followers: tuple[Change, ...] = ()
+
+
+def by_schema(targets: Iterable[Target]) -> dict[StructType, list[Target]]:
+    """Targets that can be read and written together."""
+    groups = defaultdict(list)
+    for target in targets:
+        groups[target.schema].append(target)
+    return groups
 
 
 class Warehouse:
@@ -90,7 +122,7 @@ class Warehouse:
         if not table.strip("."):
             raise ValueError(f"{table!r} is not a table name")
         folder = f"{self._namespace(tenant)}/{quote(table, safe='')}"
-        versions = self._files.names(f"{folder}/{_VERSIONS}")
+        versions = self._versions(folder)
         if not versions:
             return Target(tenant, folder)
         latest = json.loads(self._files.read_text(f"{folder}/{_VERSIONS}/{versions[-1]}"))
@@ -114,39 +146,75 @@ class Warehouse:
 
     def scan(self, targets: Iterable[Target], columns: Iterable[str] = ("*",)) -> DataFrame:
         """SQL expressions over the rows of existing targets, with one scan per distinct schema."""
-        paths = defaultdict(list)
-        for target in targets:
-            paths[target.schema] += [f"{target.folder}/{path}" for path in target.paths]
-        scans = [self.spark.read.schema(schema).parquet(*own) for schema, own in paths.items()]
-        return union_all([scan.selectExpr(*columns) for scan in scans])
+        scans = []
+        for schema, alike in by_schema(targets).items():
+            paths = [f"{target.folder}/{path}" for target in alike for path in target.paths]
+            scans.append(self.spark.read.schema(schema).parquet(*paths).selectExpr(*columns))
+        return union_all(scans)
 
     def data_files(self, target: Target) -> list[str]:
         """The target's paths, with every whole load spelled out as its files."""
         return [file for path in target.paths for file in self._files_at(target, path)]
 
+    def paths_without(self, target: Target, files: Collection[str]) -> tuple[str, ...]:
+        """The target's paths once these files are taken out. Untouched loads stay whole."""
+        loads = target.only(files).loads
+        whole = [path for path in target.paths if path not in files and path not in loads]
+        opened = target.only(path for path in target.paths if path in loads)
+        return (*whole, *(file for file in self.data_files(opened) if file not in files))
+
     def superseded_files(self, tenant: str, table: str) -> list[str]:
         """Data and version files that the latest version does not use. Ask while no load runs."""
         target = self.target(tenant, table)
         loads = [name for name in self._files.names(target.folder) if name != _VERSIONS]
         stored = {file for load in loads for file in self._files_at(target, load)}
         unused = sorted(stored - set(self.data_files(target)))
-        older = self._files.names(f"{target.folder}/{_VERSIONS}")[:-1]
+        older = self._versions(target.folder)[:-1]
         unused += [f"{_VERSIONS}/{name}" for name in older]
         return [f"{target.folder}/{file}" for file in unused]
 
+    def staging_folders(self) -> list[str]:
+        """The folders of loads in progress. If none runs, they were left by a machine that failed."""
+        names = self._files.names(self.root)
+        return [f"{self.root}/{name}" for name in names if name.startswith(_STAGING_PREFIX)]
+
     @contextmanager
     def staging(self) -> Iterator[Staging]:
         """A staging folder of its own for one load, dropped after success and failure alike."""
-        with self._files.temporary_folder(f"{self.root}/_staging-") as folder:
+        with self._files.temporary_folder(f"{self.root}/{_STAGING_PREFIX}") as folder:
             yield Staging(self.spark, self._files, folder)
 
+    def expose(self, prefix: str) -> None:
+        """Make every table readable as ``<prefix>_<tenant>.<table>`` in the session's catalog.
+
+        The choice is kept in the warehouse, so every later load brings its table's name up to date.
+        """
+        if not re.fullmatch("[a-z][a-z0-9]*", prefix):
+            raise ValueError("a catalog prefix is made of lower-case letters and digits")
+        if self._catalog_prefix() is None:
+            self._files.write_text(f"{self.root}/{_CATALOG_PREFIX}", prefix)
+        elif self._catalog_prefix() != prefix:
+            raise ValueError(f"the tables already have the prefix {self._catalog_prefix()!r}")
+        for tenant in self.tenants():
+            for table in self.tables(tenant):
+                self._name_in_catalog(self.target(tenant, table))
+
+    def require_writable(self, target: Target) -> None:
+        """Raise if a commit could not write where it has to. Nothing is left behind."""
+        own = (f"{target.folder}/{_VERSIONS}", target.folder)
+        places = own if self._files.exists(target.folder) else [self._namespace(target.tenant)]
+        for folder in filter(self._files.exists, places):
+            with self._files.temporary_folder(f"{folder}/_probe-"):
+                pass
+
     def commit(self, change: Change, staging: Staging) -> None:
         """Make a change visible, creating the namespace and the table if they are absent.
 
         It takes effect with the final rename, which fails if another load got there first.
         """
         target, paths = change.target, list(change.kept)
-        if not change.staged and (change.schema, change.kept) == (target.schema, target.paths):
+        is_same = (change.schema, change.kept) == (target.schema, target.paths)
+        if target.version and is_same and not change.staged:
             return
         self._files.make_folder(f"{target.folder}/{_VERSIONS}")
         for folder in change.staged:
@@ -157,6 +225,27 @@ class Warehouse:
         content = {"version": version, "schema": change.schema.jsonValue(), "paths": paths}
         self._files.write_text(draft, json.dumps(content))
         self._files.move(draft, f"{target.folder}/{_VERSIONS}/{version:012d}.json")
+        for follower in change.followers:
+            self.commit(follower, staging)
+        self._name_in_catalog(replace(target, schema=change.schema, paths=tuple(paths)))
+
+    def revert(self, change: Change, staging: Staging) -> None:
+        """Publish again what a target held before this load committed ``change``."""
+        for done in (*change.followers, change):
+            before, now = done.target, self.target(done.target.tenant, done.target.table)
+            self.commit(Change(now, before.schema or done.schema, before.paths, ()), staging)
+
+    def _catalog_prefix(self) -> str | None:
+        path = f"{self.root}/{_CATALOG_PREFIX}"
+        return self._files.read_text(path) if self._files.exists(path) else None
+
+    def _name_in_catalog(self, target: Target) -> None:
+        if prefix := self._catalog_prefix():
+            name = namespace_name(prefix, target.tenant), target.table
+            publish_view(self.spark, *name, target.schema, target.folder, target.paths)
+
+    def _versions(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(f"{folder}/{_VERSIONS}") if name.endswith(".json")]
 
     def _namespace(self, tenant: str) -> str:
         return f"{self.root}/{_NAMESPACE_PREFIX}{quote(tenant, safe='')}"

@@ -7,19 +7,25 @@ staging, and the commit that follows only renames.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgerlift.operators.joins import union_all
-from ledgerlift.operators.merge import is_superseded, latest_per_key, merge
+from ledgerlift.functions.dates import time_literal
+from ledgerlift.functions.names import quoted
+from ledgerlift.operators.joins import without_match
+from ledgerlift.operators.merge import MergeRule, is_superseded, latest_per_key
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.matches import Match, find_matches
-from ledgerlift.sinks.staging import Staged, Staging
-from ledgerlift.sinks.warehouse import Change, Target, Warehouse
+from ledgerlift.sinks.matches import Hits, find_matches, locate
+from ledgerlift.sinks.staging import Layout, Staged, Staging
+from ledgerlift.sinks.warehouse import FILE_OF_ROW, Change, Target, Warehouse, by_schema
+
+FEED_SUFFIX = "_changes"
 
 
 class SchemaMismatch(ValueError):
@@ -31,16 +37,14 @@ class Load:
     """Rows on their way into ``table``.
 
     ``tenants`` get a target even if none of the rows is theirs. ``helpers`` are columns that steer
-    the load, such as an order among duplicates, and don't become columns of the target.
-    ``volatile`` names a boolean one for rows that most upserts will match. Those are stored
-    together, or they would have every file rewritten.
+    the load, such as an order among duplicates or those of its ``layout``, and are not published.
     """
 
     table: str
     rows: DataFrame
     tenants: Sequence[str] = ()
     helpers: Sequence[str] = ()
-    volatile: str | None = None
+    layout: Layout = Layout()
 
     @cached_property
     def schema(self) -> StructType:
@@ -52,7 +56,7 @@ class Load:
 class Prepared:
     """A load's rows as staged, and the change that publishes them for each tenant."""
 
-    staged: DataFrame
+    staged: Staged
     changes: list[Change]
 
 
@@ -61,12 +65,12 @@ class Replace:
     """The load's rows and schema take the place of the target's. An empty load empties it."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        staged = staging.write(load.rows, volatile=load.volatile)
+        staged = staging.write(load.rows, load.schema, load.layout)
         changes = [
             Change(target, load.schema, (), staged.folders_of(target.tenant))
             for target in _targets(load, warehouse, staged)
         ]
-        return Prepared(staged.rows, changes)
+        return Prepared(staged, changes)
 
 
 @dataclass(frozen=True)
@@ -74,17 +78,24 @@ class Append:
     """Every row is added, duplicates included. Existing files are neither read nor rewritten."""
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
-        staged = staging.write(load.rows, volatile=load.volatile)
-        changes = [_addition(load, target, staged) for target in _targets(load, warehouse, staged)]
-        return Prepared(staged.rows, changes)
+        staged = staging.write(load.rows, load.schema, load.layout)
+        targets = [_fitted(target, load) for target in _targets(load, warehouse, staged)]
+        wider = [target for target in targets if _needs_padding(target, load, staged)]
+        padded = _restage(wider, lambda alike: staged.ready_for(_tenants(alike)), staging)
+        changes = [
+            Change(t, t.schema, t.paths, padded.get(t.tenant, staged).folders_of(t.tenant))
+            for t in targets
+        ]
+        return Prepared(staged, changes)
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """One row per key overwrites its matches or is inserted. Nothing is deleted.
+    """One row per key overwrites its matches or is inserted.
 
-    Of the target, only the key columns are scanned, and only files with a matching key are
-    rewritten. Without a match, the staged files are added as they are.
+    The work follows the real change: rows that arrive as they are already stored are dropped, and
+    only files in which a row differs are rewritten. Without a match, the staged files are added as
+    they are.
 
     ``order``
         Of rows with the same key, the greatest by these columns is taken.
@@ -94,7 +105,13 @@ class Upsert:
         A column that divides the load into batches, which are upserted as if in ascending turn.
         The two options above then apply within each batch.
     ``version``, ``insert_only``
-        As in ``merge``. A target without the version column gains it, and its rows count as older.
+        As in ``MergeRule``. A target without the version column gains it; its rows count as older.
+    ``surviving``
+        The tenants and keys of all rows that still exist. If given, other stored rows are deleted
+        in the same commit.
+    ``feed_time``
+        If given, the inserted and changed rows are also appended to the table ``<table>_changes``,
+        with their old and new values and this time.
     """
 
     key: tuple[str, ...]
@@ -103,64 +120,73 @@ class Upsert:
     batch: str | None = None
     version: str | None = None
     insert_only: tuple[str, ...] = ()
+    surviving: DataFrame | None = None
+    feed_time: datetime | None = None
 
     def prepare(self, load: Load, warehouse: Warehouse, staging: Staging) -> Prepared:
         require_key(self.key, load.schema.names, load.table)
-        staged = self._stage(load, staging)
-        targets = [self._versioned(target, load) for target in _targets(load, warehouse, staged)]
-        changes = {target.tenant: _addition(load, target, staged) for target in targets}
-
-        if matches := find_matches(warehouse, targets, staged, self._full_key):
-            rewritten = staging.write(self._rewritten(matches, load, staged, warehouse))
-            for match in matches:
-                folders = rewritten.folders_of(match.tenant)
-                if self._swaps_whole_rows(match, load):
-                    folders += staged.folders_of(match.tenant)
-                changes[match.tenant] = replace(
-                    changes[match.tenant],
-                    kept=match.untouched,
-                    staged=folders,
-                    matched_keys=match.keys,
-                )
-        return Prepared(staged.rows, list(changes.values()))
+        rule, staged = self._rule, self._stage(load, staging)
+        targets = [_fitted(self._versioned(t, load), load) for t in _targets(load, warehouse, staged)]
+        matched, changed = find_matches(warehouse, targets, staged, rule)
+        gone = self._gone(targets, warehouse, staging)
+        deleted = defaultdict(Hits) if gone is None else locate(gone)
+        touched = {name: changed[name].files | deleted[name].files for name in _tenants(targets)}
+
+        def holding_keys(some: Sequence[Target]) -> DataFrame:
+            return warehouse.scan(target.only(matched[target.tenant].files) for target in some)
+
+        def rewritten(alike: Sequence[Target]) -> DataFrame:
+            rows = warehouse.scan(target.only(touched[target.tenant]) for target in alike)
+            remaining = rows if gone is None else without_match(rows, gone, rule.key)
+            return rule.merge(remaining, staged.ready_for(_tenants(alike)), holding_keys(alike))
+
+        affected = [
+            t
+            for t in targets
+            if matched[t.tenant].count or touched[t.tenant] or _needs_padding(t, load, staged)
+        ]
+        restaged, feeds = _restage(affected, rewritten, staging, Layout(order=self.key)), {}
+        if self.feed_time and targets:
+            rows = rule.real_changes(holding_keys(targets), staged.ready_for(_tenants(targets)))
+            dated = rows.withColumn("synced_at", time_literal(self.feed_time))
+            feed = Load(load.table + FEED_SUFFIX, dated, _tenants(targets))
+            feeds = {c.target.tenant: (c,) for c in Append().prepare(feed, warehouse, staging).changes}
+
+        def change(target: Target) -> Change:
+            name = target.tenant
+            return Change(
+                target,
+                target.schema,
+                kept=warehouse.paths_without(target, touched[name]),
+                staged=restaged.get(name, staged).folders_of(name),
+                matched_keys=matched[name].count,
+                changed_keys=changed[name].count,
+                deleted_rows=deleted[name].count,
+                followers=feeds.get(name, ()),
+            )
+
+        return Prepared(staged, list(map(change, targets)))
 
     @property
-    def _full_key(self) -> list[str]:
-        return ["tenant", *self.key]
+    def _rule(self) -> MergeRule:
+        return MergeRule(["tenant", *self.key], self.version, self.insert_only)
 
     def _stage(self, load: Load, staging: Staging) -> Staged:
-        rows, key = load.rows, self._full_key
+        rows, key = load.rows, self._rule.key
         if not self.unique:
             rows = latest_per_key(rows, [*key, self.batch] if self.batch else key, self.order)
         superseded = is_superseded(key, self.batch) if self.batch else None
-        return staging.write(rows, volatile=load.volatile, set_aside=superseded)
-
-    def _swaps_whole_rows(self, match: Match, load: Load) -> bool:
-        """Whether each matched row simply gives way to its staged row, as in most loads."""
-        same_columns = len(match.touched.schema) == len(load.schema)
-        return same_columns and match.rows == match.keys and not (self.version or self.insert_only)
-
-    def _rewritten(
-        self, matches: Sequence[Match], load: Load, staged: Staged, warehouse: Warehouse
-    ) -> DataFrame:
-        """The rows that take the place of the touched files.
-
-        Where whole rows are swapped, these are only the rows that remain, and the staged files are
-        added beside them. That joins just the load's keys and writes none of its rows again.
-        """
-
-        def sides(alike: Sequence[Match]) -> tuple[DataFrame, DataFrame]:
-            incoming = staged.ready_for(match.tenant for match in alike).drop(*load.helpers)
-            return warehouse.scan(match.touched for match in alike), incoming
-
-        parts = []
-        if swapped := [match for match in matches if self._swaps_whole_rows(match, load)]:
-            touched, incoming = sides(swapped)
-            parts.append(touched.join(incoming, self._full_key, "left_anti"))
-        if merged := [match for match in matches if not self._swaps_whole_rows(match, load)]:
-            options = {"version": self.version, "insert_only": self.insert_only}
-            parts.append(merge(*sides(merged), self._full_key, **options))
-        return union_all(parts)
+        return staging.write(rows, load.schema, replace(load.layout, order=self.key), superseded)
+
+    def _gone(
+        self, targets: Sequence[Target], warehouse: Warehouse, staging: Staging
+    ) -> DataFrame | None:
+        """The keys and files of the stored rows to delete. A row without a key is never gone."""
+        if self.surviving is None or not targets:
+            return None
+        key = list(map(quoted, self._rule.key))
+        stored = warehouse.scan(targets, [*key, FILE_OF_ROW]).dropna()
+        return staging.store(without_match(stored, self.surviving, self._rule.key))
 
     def _versioned(self, target: Target, load: Load) -> Target:
         if self.version is None or target.schema is None or self.version in target.schema.names:
@@ -195,13 +221,36 @@ def _targets(load: Load, warehouse: Warehouse, staged: Staged) -> list[Target]:
     return [warehouse.target(name, load.table) for name in sorted({*load.tenants, *staged.folders})]
 
 
-def _addition(load: Load, target: Target, staged: Staged) -> Change:
-    """Add the staged files to a target. A new one takes the load's schema; others keep theirs."""
-    schema = load.schema if target.schema is None else target.schema
-    known = {field.name: field.dataType for field in schema}
+def _tenants(targets: Iterable[Target]) -> list[str]:
+    return [target.tenant for target in targets]
+
+
+def _fitted(target: Target, load: Load) -> Target:
+    """A target that can take the load's rows. A new one gets the load's schema; others keep theirs."""
+    if target.schema is None:
+        return replace(target, schema=load.schema)
+    known = {field.name: field.dataType for field in target.schema}
     if unknown := [field.name for field in load.schema if known.get(field.name) != field.dataType]:
         raise SchemaMismatch(
             f"{load.table} of tenant {target.tenant!r} has no column {', '.join(unknown)} of the "
             "loaded type; only a full load changes the schema"
         )
-    return Change(target, schema, target.paths, staged.folders_of(target.tenant))
+    return target
+
+
+def _needs_padding(target: Target, load: Load, staged: Staged) -> bool:
+    """Whether the staged files lack columns. Other readers need every file to have them all."""
+    return target.tenant in staged.folders and len(target.schema) > len(load.schema)
+
+
+def _restage(
+    targets: Sequence[Target],
+    rows_for: Callable[[Sequence[Target]], DataFrame],
+    staging: Staging,
+    layout: Layout = Layout(),
+) -> dict[str, Staged]:
+    """Stage other rows for these targets in their own schemas, in one job per distinct schema."""
+    restaged = {}
+    for schema, alike in by_schema(targets).items():
+        restaged |= dict.fromkeys(_tenants(alike), staging.write(rows_for(alike), schema, layout))
+    return restaged

@@ -1,21 +1,29 @@
 """Tenants configured in a JSON file, read as the tables source_databases and sync_tasks.
 
-The file holds one object per tenant, alone or in an array::
+The file holds one block per tenant, alone or in an array::
 
     {"name": "shop",
+     "target": {"dataset": "shop_reports"},
      "databases": {"current": {"linked_server": "live", "database": "erp_2025"},
                    "history": [{"linked_server": "archive", "database": "erp_2024"}]},
-     "sync": {"days_back": 14,
+     "sync": {"days_back": 14, "batch_size": 20000,
               "queries": [{"file": "FA.sql"}, {"file": "SKz.sql", "mode": "full"}]}}
 
+A block's tables lie in the namespace of its ``dataset``, which may stand in a section of any name.
+Without one they lie in that of its ``name``. No two blocks may share a namespace.
+
 A database may state its ``db_id``. Otherwise that is a hash of its tenant, server and name, so it
 stays the same when the database moves into the history. Other settings in the file are ignored.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgerlift.functions.names import quoted
 from ledgerlift.settings import DEFAULT_TENANT
 
 _DATABASE = "struct<db_id: bigint, linked_server: string, database: string>"
@@ -23,6 +31,7 @@ _TENANT = f"""
     name string,
     databases struct<current: {_DATABASE}, history: array<{_DATABASE}>>,
     sync struct<
+        batch_size: int,
         days_back: int,
         backfill_days_back: int,
         queries: array<struct<file: string, mode: string, key: string, days_back: int>>>"""
@@ -63,12 +72,34 @@ def configured_tasks(spark: SparkSession, config_file: str) -> DataFrame:
     )
 
 
+def configured_blocks(spark: SparkSession, config_file: str) -> DataFrame:
+    """Each block's namespace as tenant, its own name, and its rows per fetch if it sets them."""
+    return _tenants(spark, config_file).select("tenant", "block_name", "sync.batch_size")
+
+
 CONFIGURED_TABLES = {"source_databases": configured_databases, "sync_tasks": configured_tasks}
 
 
 def _tenants(spark: SparkSession, config_file: str) -> DataFrame:
-    entries = spark.read.json(str(config_file), _TENANT, multiLine=True, mode="FAILFAST")
-    return entries.selectExpr(f"coalesce(name, '{DEFAULT_TENANT}') AS tenant", "databases", "sync")
+    """The blocks of a file that exists, is valid and not empty, and keeps its blocks apart."""
+    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    sections = [
+        quoted(section.name)
+        for section in reader.json(str(config_file)).schema
+        if isinstance(section.dataType, StructType) and "dataset" in section.dataType.names
+    ]
+    schema = ", ".join([_TENANT, *(f"{section} struct<dataset: string>" for section in sections)])
+    name = f"coalesce(name, '{DEFAULT_TENANT}')"
+    namespace = f"coalesce({', '.join([*(f'{section}.dataset' for section in sections), name])})"
+    blocks = reader.json(str(config_file), schema).where("databases IS NOT NULL OR sync IS NOT NULL")
+    blocks = blocks.selectExpr(f"{namespace} AS tenant", f"{name} AS block_name", "databases", "sync")
+
+    uses = Counter(block.tenant for block in blocks.collect())
+    if not uses:
+        raise ValueError(f"{config_file} configures nothing")
+    if shared := [tenant for tenant, count in uses.items() if count > 1]:
+        raise ValueError(f"blocks share the namespace {shared[0]!r}; give each a name or a dataset")
+    return blocks
 
 
 def _required(setting: str) -> str:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
+from copy import copy
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlift.filesystem import FileSystem
+from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import broadcast_if_small
-from ledgerlift.schemas import SCHEMAS
-from ledgerlift.session import empty_table
+from ledgerlift.schemas import SCHEMAS, STACKED_TABLES, DatabaseTable
+from ledgerlift.session import concurrently, empty_table
 from ledgerlift.sources.config_file import CONFIGURED_TABLES
 
 CATALOG_PREFIX = "catalog:"
@@ -21,14 +25,23 @@ class Source:
     """Lazy tables at ``<location>/<table>.parquet``, each a file or a folder of files.
 
     The location ``catalog:<name>`` means the tables of that namespace instead. With a
-    ``config_file``, databases and tasks come from there. Subclasses override ``scan``.
+    ``config_file``, databases and tasks come from there. With a ``state``, the accounting tables are
+    those named ``<state>_<table>``. Subclasses override ``scan`` and ``scan_whole``.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None, config_file: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None,
+        config_file: str | None = None,
+        state: str | None = None,
+    ):
         self.spark = spark
         self.location = str(location or "").rstrip("/")
         self.config_file = config_file
+        self._state = state
         self._scans: dict[str, DataFrame] = {}
+        self._whole_scans: dict[str, DataFrame] = {}
 
     def scan(self, name: str) -> DataFrame:
         """Open a table with its declared schema."""
@@ -40,10 +53,44 @@ class Source:
             return self.spark.table(self._place_of(name)).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._place_of(name))
 
-    def limited_to(self, databases: Iterable) -> Source:
-        """A source with at least these databases. Files are opened lazily, so this one will do."""
+    def scan_whole(self, name: str) -> DataFrame:
+        """Open an accounting table with the columns that it really has, declared or not."""
+        read = self.spark.table if self._in_catalog else self.spark.read.parquet
+        try:
+            return with_declared_types(read(self._place_of(name)), name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.scan(name)
+
+    def whole_table(self, name: str, only: DatabaseTable | None = None) -> DataFrame:
+        """A stacked table with all its columns, or with those of ``only`` one of its tables."""
+        if name not in self._whole_scans:
+            self._whole_scans.setdefault(name, self.scan_whole(name))
+        return self._whole_scans[name].drop(*(only.lacks if only else ()))
+
+    def limited_to(self, databases: Iterable, tables: Collection[str] | None = None) -> Source:
+        """A source with at least these databases and tables. Files open lazily, so this will do."""
         return self
 
+    def keeps_apart(self, name: str) -> bool:
+        """Whether one database's rows of a table can be read without scanning the others."""
+        if self._in_catalog:
+            return False
+        path = self._place_of(name)
+        return any(entry.startswith("db_id=") for entry in FileSystem(self.spark, path).names(path))
+
+    def with_copies_by_database(self, tables: Mapping[str, DataFrame], folder: str) -> Source:
+        """A source in which these rows, written to ``folder`` by database, are the whole tables."""
+
+        def copied(name: str) -> DataFrame:
+            tables[name].write.partitionBy("db_id").parquet(f"{folder}/{name}")
+            return self.spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+
+        source, copies = copy(self), concurrently(self.spark, copied, list(tables))
+        source._whole_scans = self._whole_scans | dict(zip(tables, copies, strict=True))
+        return source
+
     def has(self, name: str) -> bool:
         if self._in_catalog:
             return self.spark.catalog.tableExists(self._place_of(name))
@@ -116,6 +163,19 @@ class Source:
         return self.location.startswith(CATALOG_PREFIX)
 
     def _place_of(self, name: str) -> str:
+        if self._state and name in STACKED_TABLES:
+            name = f"{self._state}_{name}"
         if self._in_catalog:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
         return f"{self.location}/{name}.parquet"
+
+
+def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+    """Give the columns that a table declares their declared names and types, and keep the others."""
+    declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[table])}
+
+    def typed(name: str) -> Column:
+        column, own = F.col(quoted(name)), name.lower()
+        return column.cast(declared[own]).alias(own) if own in declared else column
+
+    return rows.select(*map(typed, rows.columns))

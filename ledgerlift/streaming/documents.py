@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.extracts.base import HELPERS, Scope
-from ledgerlift.extracts.documents import DOCUMENT_EXTRACTS, DocumentExtract
+from ledgerlift.extracts.documents import DOCUMENT_EXTRACTS
 from ledgerlift.functions.accounting import changed_at
 from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.session import concurrently
-from ledgerlift.settings import KEY_COLUMN
+from ledgerlift.settings import KEY_COLUMN, VERSION_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Upsert, publish
-from ledgerlift.sources.registry import current_databases
+from ledgerlift.sources.registry import Database, current_databases
 from ledgerlift.sources.tables import Source
-from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment
+from ledgerlift.streaming.increments import Schedule, for_each_increment
+
+_EXTRACTS = {extract.table: extract for extract in DOCUMENT_EXTRACTS}
 
 
 def sync_documents(
@@ -28,23 +31,39 @@ def sync_documents(
 
     The other tables are opened anew for each increment, so that it sees the lines that have come
     with its headers. For a key, the highest header id wins, and then that header's latest change.
+    Only the families, databases and range of header ids that arrive are read from the lines.
     """
 
     def publish_increment(increment: DataFrame) -> None:
         source = Source(warehouse.spark, source_dir)
-        scopes = [Scope(database) for database in current_databases(source)]
-        tenants = [scope.database.tenant for scope in scopes]
         version = F.struct(F.col("id").alias("header_id"), changed_at().alias("changed_at"))
-        arrived = increment.withColumn(VERSION, version)
-        latest = latest_per_key(arrived, ["db_id", "agenda", "id"], [VERSION])
+        arrived = increment.withColumn(VERSION_COLUMN, version)
+        with warehouse.staging() as staging:
+            latest = staging.store(latest_per_key(arrived, ["db_id", "agenda", "id"], [VERSION_COLUMN]))
+            families = latest.groupBy("agenda").agg(
+                F.collect_set("db_id").alias("db_ids"),
+                F.min("id").alias("low"),
+                F.max("id").alias("high"),
+            )
+            known = [family for family in families.collect() if family.agenda in _EXTRACTS]
+            upsert = partial(_upsert_family, warehouse, source, current_databases(source), latest)
+            concurrently(warehouse.spark, upsert, known)
 
-        def upsert(extract: DocumentExtract) -> None:
-            rows = extract.rows_of(latest, source, scopes, carried=[VERSION])
-            keep_one = partial(latest_per_key, key=["tenant", KEY_COLUMN], order=[VERSION])
-            unique = settle_repeats(rows, extract.repeats(KEY_COLUMN), keep_one).drop(*HELPERS)
-            write = Upsert((KEY_COLUMN,), unique=True, version=VERSION)
-            publish(warehouse, Load(extract.table, unique, tenants), write)
+    return for_each_increment(headers, publish_increment, schedule)
 
-        concurrently(warehouse.spark, upsert, DOCUMENT_EXTRACTS)
 
-    return for_each_increment(headers, publish_increment, schedule)
+def _upsert_family(
+    warehouse: Warehouse,
+    source: Source,
+    databases: Sequence[Database],
+    headers: DataFrame,
+    family: Row,
+) -> None:
+    extract = _EXTRACTS[family.agenda]
+    scopes = [Scope(database) for database in databases if database.db_id in family.db_ids]
+    lines = source.lines.where(F.col("refag").between(family.low, family.high))
+    rows = extract.rows_of(headers, lines, source, scopes, carried=[VERSION_COLUMN])
+    keep_one = partial(latest_per_key, key=["tenant", KEY_COLUMN], order=[VERSION_COLUMN])
+    unique = settle_repeats(rows, extract.repeats(KEY_COLUMN), keep_one).drop(*HELPERS)
+    load = Load(extract.table, unique, [scope.database.tenant for scope in scopes])
+    publish(warehouse, load, Upsert((KEY_COLUMN,), unique=True, version=VERSION_COLUMN))

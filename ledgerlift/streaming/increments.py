@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.schemas import SCHEMAS
 
-# Stored with every upserted row, so that an older row which arrives late loses to it.
-VERSION = "_version"
-
 
 @dataclass(frozen=True)
 class Schedule:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.functions.conversion import parse_number
-from ledgerlift.operators.joins import without_match
+from ledgerlift.operators.joins import with_summary, without_match
+from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.plans.batches import FETCH_ORDER, ORDER_LINES, order_lines
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.warehouse import Change, Warehouse
+from ledgerlift.settings import VERSION_COLUMN
+from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Replace, Upsert, publish
-from ledgerlift.streaming.increments import VERSION, Schedule, for_each_increment
+from ledgerlift.streaming.increments import Schedule, for_each_increment
 
 REJECTED_ORDER_LINES = "rejected_order_lines"
 ORDER_LINE_ARCHIVE = "order_line_archive"
@@ -30,8 +32,8 @@ def follow_order_lines(
 
     def publish_increment(increment: DataFrame) -> None:
         keyless = F.isnull("id")
-        keyed = increment.where(~keyless).withColumn(VERSION, F.struct(*FETCH_ORDER))
-        versioned = order_lines(keyed, keep=[VERSION])
+        keyed = increment.where(~keyless).withColumn(VERSION_COLUMN, F.struct(*FETCH_ORDER))
+        versioned = order_lines(keyed, keep=[VERSION_COLUMN])
         writes = [
             lambda: _upsert_newer(warehouse, Load(ORDER_LINES, versioned), "ID"),
             lambda: append_unseen(warehouse, REJECTED_ORDER_LINES, increment.where(keyless)),
@@ -55,16 +57,24 @@ def total_open_orders(
 ) -> StreamingQuery:
     """Keep totals of open order lines per delivery day, as lines are edited or completed.
 
-    The totals of the tenants in an increment are summed afresh from a narrow table of key states.
-    Adding and subtracting instead would let rounding errors pile up and count a replay twice.
+    The days that an increment's lines leave or enter are summed afresh from a narrow table of key
+    states. Adding and subtracting instead would let rounding errors pile up and count a replay twice.
+    The totals are published first: until the states follow, a replay still finds the days left.
     """
 
     def publish_increment(increment: DataFrame) -> None:
-        states = order_states(increment)
-        changes = _upsert_newer(warehouse, Load(ORDER_LINE_STATES, states), "id")
-        if tenants := [change.target.tenant for change in changes]:
-            totals = open_totals(warehouse.read(ORDER_LINE_STATES, tenants))
-            publish(warehouse, Load(OPEN_ORDER_TOTALS, totals, tenants), Replace())
+        arrived = order_states(increment)
+        tenants = [row.tenant for row in arrived.select("tenant").distinct().collect()]
+        if not tenants:
+            return
+        stored = warehouse.read(ORDER_LINE_STATES, tenants, if_absent=arrived.schema)
+        with warehouse.staging() as staging:
+            replaced = stored.join(arrived, ["tenant", "id"], "left_semi")
+            contenders = staging.store(replaced.unionByName(arrived))
+            totals = warehouse.read(OPEN_ORDER_TOTALS, tenants, open_totals(arrived).schema)
+            corrected = _corrected_totals(totals, stored, contenders)
+            publish(warehouse, Load(OPEN_ORDER_TOTALS, corrected, tenants), Replace())
+        _upsert_newer(warehouse, Load(ORDER_LINE_STATES, arrived), "id")
 
     return for_each_increment(fetched, publish_increment, schedule)
 
@@ -78,7 +88,7 @@ def order_states(fetched: DataFrame) -> DataFrame:
         F.expr("vyrizeno IS NOT TRUE AS is_open"),
         "datdod",
         parse_number(F.col("kc")).alias("amount"),
-        F.struct(*FETCH_ORDER).alias(VERSION),
+        F.struct(*FETCH_ORDER).alias(VERSION_COLUMN),
     )
 
 
@@ -95,6 +105,18 @@ def open_totals(states: DataFrame) -> DataFrame:
     )
 
 
+def _corrected_totals(totals: DataFrame, stored: DataFrame, contenders: DataFrame) -> DataFrame:
+    """``contenders`` are the stored and the arriving states of the keys in an increment."""
+    key, day = ["tenant", "id"], F.struct("tenant", "datdod").alias("day")
+    days = contenders.select(day).distinct()
+    first, last = contenders.agg(F.min("datdod"), F.max("datdod")).first()
+    nearby = stored.where(F.col("is_open") & (F.isnull("datdod") | F.col("datdod").between(first, last)))
+    on_those_days = with_summary(nearby.select("*", day), days, ["day"], "left_semi").drop("day")
+    winners = latest_per_key(contenders, key, [VERSION_COLUMN])
+    fresh = open_totals(without_match(on_those_days, contenders, key).unionByName(winners))
+    return without_match(totals.select("*", day), days, ["day"]).drop("day").unionByName(fresh)
+
+
 def append_unseen(warehouse: Warehouse, table: str, fetched: DataFrame) -> None:
     """Append the rows whose row_id the table does not hold yet.
 
@@ -109,6 +131,6 @@ def append_unseen(warehouse: Warehouse, table: str, fetched: DataFrame) -> None:
     publish(warehouse, Load(table, without_match(fetched.distinct(), nearby, ["row_id"])), Append())
 
 
-def _upsert_newer(warehouse: Warehouse, load: Load, key: str) -> list[Change]:
-    """Upsert so that each key keeps its row with the greatest VERSION, whenever that arrived."""
-    return publish(warehouse, load, Upsert((key,), order=(VERSION,), version=VERSION))
+def _upsert_newer(warehouse: Warehouse, load: Load, key: str) -> None:
+    """Upsert so that each key keeps its row of the greatest version, whenever that arrived."""
+    publish(warehouse, load, Upsert((key,), order=(VERSION_COLUMN,), version=VERSION_COLUMN))

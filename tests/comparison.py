@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerlift.schemas import SCHEMAS
+from tests.sources import TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -17,7 +17,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every source table."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in TABLES:
         path = Path(source_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.session import settings_table
 from ledgerlift.sinks.warehouse import Warehouse
-from tests.sources import awkward_tables, write_source
+from tests.sources import awkward_tables, database, write_source
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +67,17 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, *rows: settings_table(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def run_on(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Run a job on the given tables; unless they say otherwise, database 1 is tenant a's current one."""
+
+    def run(job: Callable[[SparkSession, str], DataFrame], **tables: list[dict]) -> DataFrame:
+        tables.setdefault("source_databases", [database(1, "a")])
+        return job(spark, write_source(tmp_path_factory.mktemp("source"), **tables))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""

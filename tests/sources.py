@@ -27,10 +27,17 @@ _ARROW_TYPES = {
     MONEY: pa.decimal128(19, 4),
 }
 
+# The source tables, and those of a later state whose invoices have two undeclared columns.
+TABLES = {
+    **SCHEMAS,
+    **{f"later_{name}": SCHEMAS[name] for name in ("code_lists", "partners", "doc_lines")},
+    "later_doc_headers": f"{SCHEMAS['doc_headers']}, datsplat timestamp_ntz, kclikv {MONEY}",
+}
+
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source table to one Parquet file. Columns that a row lacks are null."""
-    words = SCHEMAS[table].split()
+    words = TABLES[table].split()
     types = [_ARROW_TYPES[word.rstrip(",")] for word in words[1::2]]
     path.parent.mkdir(parents=True, exist_ok=True)
     schema = pa.schema(zip(words[::2], types, strict=True))
@@ -39,8 +46,8 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a complete source folder, in which the tables that are not given are empty."""
-    assert set(tables) <= set(SCHEMAS)
-    for table in SCHEMAS:
+    assert set(tables) <= set(TABLES)
+    for table in TABLES:
         write_table(folder / f"{table}.parquet", table, tables.get(table, ()))
     return str(folder)
 
@@ -63,6 +70,18 @@ def line(db_id: int, agenda: str, line_id: int, header_id: int, **values) -> dic
     return dict(db_id=db_id, agenda=agenda, id=line_id, refag=header_id, kod="item") | values
 
 
+def card(card_id: int, **values) -> dict:
+    return dict(db_id=1, id=card_id, ids="item") | values
+
+
+def code(list_name: str, entry: int, short_code: str | None = None, **values) -> dict:
+    return dict(db_id=1, list_name=list_name, id=entry, ids=short_code) | values
+
+
+def money(amount: int | str) -> Decimal:
+    return Decimal(amount).quantize(Decimal("0.0001"))
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Dense tables of boundary values: nulls everywhere, ties, and keys that name nothing."""
     draw = random.Random(seed)
@@ -79,7 +98,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         row(_FETCHED, row_id=n, tenant=draw.choice(tenants[:3]), fetched_at=draw.choice(_BATCHES))
         for n in range(300)
     ]
-    return {
+    tables = {
         "source_databases": _DATABASES,
         "sync_tasks": _TASKS,
         "sync_metadata": [
@@ -126,6 +145,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
     }
 
+    def one_night_on(table: str, choices: Mapping[str, list]) -> list[dict]:
+        """A sixth of the rows is gone, and a third has one value drawn anew."""
+        rows = [dict(old) for old in tables[table] if draw.random() > 1 / 6]
+        for edited in draw.sample(rows, len(rows) // 3):
+            name = draw.choice(list(choices))
+            edited[name] = row(choices)[name]
+        return rows
+
+    added = [row(_LINE, db_id=db_id, agenda=agenda, id=200) for db_id, agenda in families]
+    return tables | {
+        "later_code_lists": one_night_on("code_lists", _CODE),
+        "later_partners": one_night_on("partners", _PARTNER),
+        "later_doc_headers": [own | row(_UNPAID) for own in one_night_on("doc_headers", _HEADER)],
+        "later_doc_lines": one_night_on("doc_lines", _LINE) + added,
+    }
+
 
 def _log_line(draw: random.Random) -> str:
     messages = draw.choices(_MESSAGES, k=draw.choice([1, 1, 1, 2]))
@@ -199,6 +234,10 @@ _HEADER = dict(
     **dict.fromkeys(["refcin", "refstr", "relforuh", "refkasa", "refsklad"], _LINKS),
     **dict.fromkeys(["pozn", "pozn2", "firma", "jmeno", "stext", "aucet"], _TEXTS),
 )
+_UNPAID = dict(
+    datsplat=[datetime(2025, 7, 2) - timedelta(days) - n * _TICK for days in (0, 30, 90) for n in (0, 1)],
+    kclikv=_AMOUNTS,
+)
 _LINE = dict(
     refag=list(range(22)),
     kod=_CODES,

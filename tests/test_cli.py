@@ -3,6 +3,7 @@ import json
 import pytest
 
 from ledgerlift.cli import main
+from ledgerlift.plans.journal import logger, logging_to
 from ledgerlift.plans.ledger import Ledger
 from ledgerlift.runlog.runs import log_runs
 from tests.comparison import assert_same_rows
@@ -31,14 +32,14 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
     assert main(sync, spark) == 1
     runs = log_runs(spark, None, log_dir=logs)
     assert_same_rows(
-        runs.select("run_no", "status", "tables_started", "rows_loaded"),
-        [(1, "success", 1, 2), (2, "failed", 2, 2)],
+        runs.select("run_no", "tenant", "status", "tables_started", "rows_loaded"),
+        [(1, "good", "success", 1, 2), (2, "good", "success", 1, 2), (3, "bad", "failed", 1, None)],
     )
 
     capsys.readouterr()
     assert main(["status", "--logs", str(logs)], spark) == 0
     assert "unknown load mode 'weekly'" in capsys.readouterr().out
-    assert main(["tables", *stored], spark) == 0
+    assert main(["tables", *stored, "--compact", "PH", "--max-loads", "0"], spark) == 0
     assert "sync_metadata" in capsys.readouterr().out
     assert main(["files", "PH", "--tenant", "good", *stored], spark) == 0
     assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 2
@@ -51,6 +52,25 @@ def test_a_sync_leaves_tables_a_ledger_and_a_log_that_status_reads(
     assert warehouse.read("PH").count() == 2
 
 
+def test_the_status_shows_the_last_of_many_installations(spark, tmp_path, capsys):
+    logs, output = tmp_path / "logs", tmp_path / "output"
+    for number in range(250):
+        outcome = "✗ Selhalo po 1s" if number == 249 else "✓ Hotovo za 1s"
+        (logs / str(number)).mkdir(parents=True)
+        (logs / f"{number}/sync.log").write_text(f"[a] START (backfill=\n[a] {outcome}", "utf-8")
+    assert main(["status", "--logs", str(logs)], spark) == 0
+    assert "\n249\tfailed\t" in capsys.readouterr().out
+    assert main(["status", "--logs", str(logs / "249"), "--output", str(output)], spark) == 0
+    assert spark.read.parquet(str(output / "tenants")).first().status == "failed"
+
+
+def test_a_rotating_log_drops_no_line(tmp_path):
+    with logging_to(tmp_path / "sync.log", file_bytes=50):
+        for number in range(20):
+            logger.info("line %d", number)
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.iterdir()) == 20
+
+
 def test_a_report_can_be_stored(spark, source, tmp_path):
     output = str(tmp_path / "takings")
     assert main(

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from ledgerlift.plans.steps import Task, read_tasks
+from ledgerlift.sources.jdbc import Connection, JdbcSource
 from ledgerlift.sources.registry import read_databases
 from ledgerlift.sources.tables import Source
 
@@ -61,3 +62,30 @@ def test_a_database_keeps_its_id_when_it_becomes_history(configured):
 def test_a_faulty_setting_is_an_error_and_not_a_default(configured, query, complaint):
     with pytest.raises(Exception, match=complaint):
         read_tasks(configured({"sync": {"queries": [query]}}))
+
+
+def test_blocks_with_one_name_are_kept_apart_by_their_datasets(configured):
+    block = {"databases": {"current": named("erp")}}
+    source = configured([block | {"target": {"dataset": "one"}}, block | {"lake": {"dataset": "two"}}, block])
+    assert len({(db.tenant, db.db_id) for db in read_databases(source)}) == 3
+    assert [db.tenant for db in read_databases(source)] == ["default", "one", "two"]
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ([], "configures nothing"),
+        ({}, "configures nothing"),
+        ([{"sync": {"days_back": 1}}] * 2, "share the namespace 'default'"),
+    ],
+)
+def test_an_empty_file_and_blocks_that_would_share_targets_are_refused(configured, content, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        read_databases(configured(content))
+
+
+def test_a_blocks_batch_size_is_its_rows_per_fetch(configured):
+    block = {"databases": {"current": named("erp")}}
+    files = configured([block | {"name": "a", "sync": {"batch_size": 20000}}, block | {"name": "b"}])
+    live = JdbcSource(files, lambda database: Connection("jdbc:none"))
+    assert [live.connection(db).fetch_size for db in read_databases(files)] == [20000, 5000]

@@ -4,7 +4,7 @@ from ledgerlift.extracts.previews import preview_statement
 from ledgerlift.plans.sync import run_all_tenants, sync_custom_extract
 from ledgerlift.schemas import DATABASE_TABLES
 from tests.comparison import assert_same_rows
-from tests.sources import database, header, task, write_source
+from tests.sources import database, header, task, write_source, write_table
 
 
 @pytest.fixture
@@ -64,6 +64,15 @@ def test_names_come_from_the_result_and_never_clash(run_statement):
     assert_same_rows(result, [("a", "3", "3", "{x}")])
 
 
+def test_a_statement_sees_undeclared_columns_and_needs_no_others(spark, table, tmp_path):
+    write_table(tmp_path / "source_databases.parquet", "source_databases", [database(1, "a")])
+    headers = table("db_id int, agenda string, DatSplat string", (1, "FA", "soon"))
+    headers.write.parquet(str(tmp_path / "doc_headers.parquet"))
+    (tmp_path / "due.sql").write_text("SELECT * FROM FA")
+    stored = sync_custom_extract(spark, tmp_path, sql_path=tmp_path / "due.sql")
+    assert [row.asDict() for row in stored.collect()] == [{"tenant": "a", "DatSplat": "soon"}]
+
+
 def test_a_missing_file_fails(spark, source, tmp_path):
     with pytest.raises(FileNotFoundError):
         sync_custom_extract(spark, source, sql_path=tmp_path / "FA.sql")

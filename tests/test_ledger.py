@@ -1,12 +1,20 @@
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from ledgerlift.plans.ledger import (
     Ledger,
+    from_last_run,
+    from_mark,
     ledger_reset,
+    ledger_update,
+    run_recorded,
     sync_and_record,
     sync_since_last_run,
     sync_since_mark,
 )
+from ledgerlift.plans.loader import Loader
+from ledgerlift.plans.steps import uniform_steps
 from ledgerlift.settings import AS_OF
 from ledgerlift.sources.tables import Source
 from tests.comparison import assert_same_rows
@@ -56,6 +64,30 @@ def test_resuming_from_the_last_run_bridges_an_outage(spark, warehouse, tmp_path
     )
 
 
+@pytest.mark.parametrize(
+    ("rule", "condition"),
+    [
+        (from_last_run, "DatSave >= :cutoff"),
+        (from_last_run, "DatSave >= :as_of - make_dt_interval(:days_back)"),
+        (from_mark, "Datum >= :mark"),
+    ],
+)
+def test_a_users_extract_resumes_like_a_built_in_one(spark, warehouse, tmp_path, rule, condition):
+    (tmp_path / "mine.sql").write_text(f"SELECT ID FROM PH WHERE {condition}")
+    before, during_outage = AS_OF - timedelta(days=2), AS_OF + timedelta(days=10)
+    for as_of, saves in ((AS_OF, []), (NEXT_MONTH, [before, during_outage])):
+        source = Source(spark, receipts(tmp_path / str(len(saves)), *zip(saves, saves, strict=True)))
+        steps = uniform_steps(source, ["mine.sql"], as_of=as_of)
+        run_recorded(Loader(source, warehouse, sql_dir=tmp_path), steps, as_of, rule).raise_on_failure()
+    assert_same_rows(warehouse.read("mine"), [("a", "1")])
+
+
+def test_what_the_ledger_records_is_in_the_target(spark, warehouse, tmp_path):
+    source = receipts(tmp_path / "source", (None, AS_OF))
+    ledger_update(spark, source, warehouse_dir=warehouse.root)
+    assert sync_since_last_run(spark, source, warehouse_dir=warehouse.root).count() == 1
+
+
 def test_only_published_tables_are_recorded_and_merged_rows_count(spark, tmp_path):
     source = write_source(
         tmp_path,

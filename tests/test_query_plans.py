@@ -11,12 +11,13 @@ from ledgerlift.definitions import sql_definition
 from ledgerlift.extracts import previews
 from ledgerlift.operators import joins
 from ledgerlift.operators.joins import with_optional_children, with_summary
-from ledgerlift.operators.merge import merge
+from ledgerlift.operators.merge import MergeRule
 from ledgerlift.plans.landing import land
 from ledgerlift.plans.ledger import sync_since_mark
+from ledgerlift.plans.sync import sync_custom_extract
 from ledgerlift.reports.revenue import revenue_by_cost_centre
 from ledgerlift.runlog.loads import log_table_loads
-from ledgerlift.runlog.status import log_recent_errors
+from ledgerlift.runlog.status import log_last_run, log_recent_errors
 from ledgerlift.session import materialize, shared_folder
 from ledgerlift.sources.tables import Source
 from tests.comparison import assert_matches_sql
@@ -46,9 +47,13 @@ def scans_of(plan, table):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_crosses_tables_or_gathers_rows_in_one_task(spark, awkward_dir, name):
-    plan = plan_of(REPORTS[name](spark, awkward_dir))
-    assert not re.search("Cartesian|Broadcast|SinglePartition|EvalPython", plan)
+def test_no_step_of_a_report_crosses_tables_or_gathers_rows_in_one_task(
+    spark, awkward_dir, executed_plans, name
+):
+    plans = plan_of(REPORTS[name](spark, awkward_dir)) + executed_plans()
+    assert not re.search("Cartesian|Broadcast|EvalPython", plans)
+    assert all("partial_" in below for below in re.findall(r"SinglePartition.*\n(.*)", plans))
+    assert re.search(rf"FileScan.*{re.escape(awkward_dir)}", plans)
 
 
 def test_look_back_database_and_family_reach_the_scans(spark, sample_dir):
@@ -91,6 +96,21 @@ def test_shared_work_is_done_once(spark, sample_dir):
     assert len(scans_of(plan_of(log_table_loads(spark, sample_dir), run=True), "run_log")) == 1
 
 
+def test_the_status_report_shuffles_no_log_text(spark, sample_dir):
+    plan = plan_of(log_last_run(spark, sample_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert not any(re.search(r"[\[ ]log_line#\d+(\]|, \w+#)", below) for below in shuffled)
+    assert any("Contains(log_line" in scan for scan in scans_of(plan, "run_log"))
+
+
+def test_a_users_statement_scans_each_source_table_once_for_all_tenants(
+    spark, sample_dir, executed_plans
+):
+    sync_custom_extract(spark, sample_dir)
+    for table in ("doc_headers", "doc_lines", "partners"):
+        assert len(scans_of(executed_plans(), table)) == 1
+
+
 def test_the_last_errors_are_picked_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(log_recent_errors(spark, sample_dir)))
 
@@ -100,7 +120,7 @@ def test_the_last_errors_are_picked_before_the_shuffle(spark, sample_dir):
     [
         lambda hot, unique: with_optional_children(unique, hot, ["k"]),
         lambda hot, unique: with_summary(hot, hot.groupBy("k").count(), ["k"]).groupBy("k").max(),
-        lambda hot, unique: merge(hot, unique.withColumn("v", F.lit(0)), ["k"]),
+        lambda hot, unique: MergeRule(["k"]).merge(hot, unique.withColumn("v", F.lit(0))),
     ],
     ids=["children", "summary", "merge"],
 )

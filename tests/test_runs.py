@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,14 @@ from ledgerlift.plans.operations import rehearse_load
 from ledgerlift.plans.report import RunFailed
 from ledgerlift.plans.runner import run_steps
 from ledgerlift.plans.steps import Selection, Task, configured_steps, list_steps
-from ledgerlift.plans.sync import refresh_invoice_lines, run_all_tenants, sync_invoice_lines
+from ledgerlift.plans.sync import (
+    refresh_invoice_lines,
+    run_all_tenants,
+    sync_invoice_lines,
+    sync_logged_run,
+)
+from ledgerlift.runlog.loads import log_table_loads
+from ledgerlift.runlog.runs import log_runs
 from ledgerlift.settings import AS_OF
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Replace, publish
@@ -239,6 +247,44 @@ def test_a_failed_commit_stops_its_tenant_and_strict_runs_raise(run, warehouse,
     assert warehouse.tables("a") == ["SKz"]
 
 
+@pytest.mark.parametrize("fault", ["unwritable", "at commit"])
+def test_a_backfill_publishes_no_step_after_one_whose_target_fails(
+    run, warehouse, monkeypatch, fault
+):
+    commit = Warehouse.commit
+
+    def refusing(self, change, staging):
+        if change.target.table == "PH":
+            raise OSError("quota exceeded")
+        commit(self, change, staging)
+
+    if fault == "unwritable":
+        Path(warehouse.root, "tenant=a").mkdir(parents=True)
+        Path(warehouse.root, "tenant=a", "PH").touch()
+    else:
+        monkeypatch.setattr(Warehouse, "commit", refusing)
+    statuses = run(tenant="a", backfill=True, files=["FA.sql", "PH.sql"])
+    assert statuses == {"a": ["loaded", "failed", *["not_run"] * 4]}
+    assert_same_rows(warehouse.read("FA").select("Kod"), [("from 2",)] * 2)
+    assert fault == "at commit" or warehouse.target("a", "FA").version == 1
+
+
+@pytest.mark.parametrize("file_bytes", [1, 10**6])
+def test_the_log_gives_each_tenant_its_own_run_and_each_load_its_own_times(spark, tmp_path, file_bytes):
+    tasks = [*TASKS[:2], task("a", 3, "absent\n.sql"), *TASKS[3:]]
+    logs = tmp_path / "logs"
+    outcomes = sync_logged_run(spark, write_shop(tmp_path, tasks), log_dir=logs, log_file_bytes=file_bytes)
+    assert_same_rows(outcomes, [("a", "failed", "SKz,FA", 2, True), ("b", "success", "SKz,FA,PH", 2, False)])
+    runs = log_runs(spark, None, log_dir=logs).select("run_no", "tenant", "line_count")
+    assert_same_rows(runs, [(1, "b", 8), (2, "a", 8)])
+    assert len(list(logs.glob("sync.log*"))) == (16 if file_bytes == 1 else 1)
+
+    loads = log_table_loads(spark, None, log_dir=logs).collect()
+    own = sorted(loads, key=lambda load: (-load.rotation, load.line_no))[:3]
+    for earlier, later in pairwise(own):
+        assert earlier.started_at + timedelta(seconds=earlier.seconds) <= later.started_at
+
+
 def test_an_interrupt_after_staging_publishes_nothing_and_a_restart_works(
     run, warehouse, monkeypatch
 ):
@@ -307,3 +353,18 @@ def test_verifying_finds_what_changed_without_its_header_being_saved(spark, ware
         verify_target(now, warehouse, INVOICE_LINES).drop("tenant"),
         [("FA-2", "stale", "Kc"), ("FA-3", "extra", None), ("FA-4", "missing", None)],
     )
+
+
+def test_verifying_reports_a_doubled_target_and_a_stale_copy_in_it(spark, warehouse, tmp_path):
+    for amount in (5, 6):
+        source = write_source(
+            tmp_path / str(amount),
+            source_databases=DATABASES[:1],
+            doc_headers=[header(1, "FA", 1), header(1, "FA", 2)],
+            doc_lines=[line(1, "FA", 1, 1), line(1, "FA", 2, 1, kc=amount)],
+        )
+        backfill_extracts(spark, source, ["FA.sql"], warehouse_dir=warehouse.root, mode="full")
+    assert_same_rows(
+        verify_target(Source(spark, source), warehouse, INVOICE_LINES).drop("tenant"),
+        [("FA-", "repeated", None), ("FA-1", "repeated", None), ("FA-2", "repeated", "Kc")],
+    )

@@ -125,6 +125,17 @@ def test_a_header_finds_new_lines_and_its_late_older_state_loses(warehouse, tmp_
     assert_same_rows(warehouse.read("PH").select("ID", "CisloDokladu"), [("PH-1", "newer")])
 
 
+def test_an_increment_reads_only_the_lines_near_its_own_headers(
+    warehouse, tmp_path, awkward_dir, executed_plans, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    feed = Feed(warehouse, tmp_path, "doc_headers", partial(sync_documents, source_dir=awkward_dir))
+    feed.deliver([header(5, "PH", 17)])
+    scans = [scan for scan in executed_plans().splitlines() if "doc_lines.parquet" in scan]
+    pushed = ("EqualTo(agenda,PH)", "EqualTo(db_id,5)", "GreaterThanOrEqual(refag,17)")
+    assert scans and all(condition in scan for scan in scans for condition in pushed)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "definition"),
     [

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlift.filesystem import FileSystem
-from ledgerlift.plans.operations import compact
+from ledgerlift.plans.copies import publish_copy
+from ledgerlift.plans.operations import compact, inventory
+from ledgerlift.sinks import matches
+from ledgerlift.sinks.views import namespace_name
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Replace, SchemaMismatch, Upsert, publish
 from tests.comparison import assert_same_rows
@@ -69,6 +73,7 @@ def test_append_and_upsert_go_by_name_and_leave_other_columns_alone(table, wareh
     publish(warehouse, Load("T", table(fewer, (2, "x", "a"), (3, "y", "a"))), ON_K)
     publish(warehouse, Load("T", table(fewer, (4, "x", "a"))), Append())
     assert_same_rows(stored(warehouse), [("x", 2, "kept"), ("y", 3, None), ("x", 4, None)])
+    assert {len(pq.read_schema(file)) for file in Path(warehouse.root).rglob("*.parquet")} == {4}
 
 
 @pytest.mark.parametrize("write", [Append(), ON_K])
@@ -169,6 +174,47 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, warehouse,
     assert_same_rows(warehouse.read("T"), [*year[:-1], moved])
 
 
+@pytest.mark.parametrize("compared_at_once", [2**30, 0])
+def test_only_a_file_with_a_real_change_is_rewritten(load, warehouse, monkeypatch, compared_at_once):
+    monkeypatch.setattr(matches, "MAX_BYTES_COMPARED_AT_ONCE", compared_at_once)
+    files = [[("a", 1), ("b", None)], [("c", 3), ("d", 4)], [("d", 5)], [("z", 9)]]
+    for rows in files:
+        load(Append(), *rows)
+    before = warehouse.target("a", "T")
+    [same] = load(ON_K, ("a", 1), ("b", None), ("c", 3))
+    assert (same.matched_keys, same.changed_keys, warehouse.target("a", "T")) == (3, 0, before)
+
+    [change] = load(ON_K, ("a", 1), ("c", 3), ("d", 5), ("e", 6))
+    assert (change.matched_keys, change.changed_keys) == (3, 1)
+    assert set(before.paths) - set(warehouse.target("a", "T").paths) == {before.paths[1]}
+    assert_same_rows(stored(warehouse), [*files[0], ("c", 3), ("d", 5), ("d", 5), ("e", 6), ("z", 9)])
+
+
+def test_upserted_files_are_sorted_by_key(load, warehouse):
+    load(ON_K, *((key, 0) for key in "qwertyuiop"))
+    [file] = Path(warehouse.root).rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["k"].to_pylist() == sorted("qwertyuiop")
+
+
+def test_a_copy_keeps_any_column_name_and_can_be_counted_and_compacted(table, warehouse):
+    rows = table("Tenant string, Owner string, ID int", ("x", "y", 1))
+    assert publish_copy(warehouse, rows, "T", "a+b/ž%").columns == ["Tenant", "Owner", "ID"]
+    assert compact(warehouse, "T", max_loads=0) == ["a+b/ž%"]
+    assert_same_rows(inventory(warehouse), [("a+b/ž%", "T", 2, 3, 1)])
+
+
+def test_every_publish_keeps_the_catalog_names_current(spark, table, warehouse):
+    tenants = ["a", "A", "../ž *"]
+    Warehouse(spark, warehouse.root).expose("named")
+    for write, keys in ((ON_K, "xy"), (ON_K, "x"), (Replace(), "")):
+        rows = table(KEYED, *((name, key, len(keys)) for name in tenants for key in keys))
+        publish(warehouse, Load("T", rows, tenants), write)
+        for name in tenants:
+            by_name = spark.table(f"{namespace_name('named', name)}.T")
+            assert by_name.dtypes == rows.dtypes
+            assert_same_rows(by_name, map(tuple, warehouse.read("T", [name]).collect()))
+
+
 def test_compacting_merges_loads_and_keeps_the_rows(load, warehouse):
     for value in range(3):
         load(Append(), ("a", value))
