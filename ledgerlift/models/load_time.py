@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import with_few_summaries
 from ledgerlift.runlog.loads import table_loads
 from ledgerlift.session import materialize
 from ledgerlift.sources.log_files import read_log
@@ -41,7 +41,7 @@ def load_time_model(
     base, per_row = F.col("base_seconds"), F.col("seconds_per_row")
     residual = F.col("seconds") - (base + per_row * F.col("row_count"))
     return (
-        with_summary(examples, lines, ["table_name"])
+        with_few_summaries(examples, lines, ["table_name"])
         .groupBy(lines.columns)
         .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
         .withColumn("predicted_seconds", base + per_row * planned_rows)

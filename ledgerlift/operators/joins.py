@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
+from ledgerlift.session import materialize
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
@@ -63,6 +64,16 @@ def with_summary(
     return left.join(right, [*on, "__bit"], how).drop("__bit")
 
 
+def with_few_summaries(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``with_summary`` where the keys are likely few, so that a shuffle would fill few tasks.
+
+    The summary is stored first, and broadcast if its stored size allows that.
+    """
+    return with_summary(rows, broadcast_if_small(materialize(summary)), on, how)
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name, pairwise so that many of them are still quick to plan."""
     if len(tables) == 1:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.conversion import parse_timestamp
 from ledgerlift.functions.dates import day_of
 from ledgerlift.operators.conform import conform, unreadable_values
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import with_few_summaries
 from ledgerlift.operators.merge import latest_per_key
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sinks.warehouse import Warehouse
@@ -144,7 +144,7 @@ def publish_latest_batches(
     """Replace each tenant's rows and schema with its most recent batch, unmerged."""
     warehouse, fetched = Warehouse(spark, warehouse_dir), Source(spark, source_dir).fetched_rows
     newest = fetched.groupBy("tenant").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = with_summary(fetched, newest, _BATCH_KEY, "left_semi").select(fetched.columns)
+    latest = with_few_summaries(fetched, newest, _BATCH_KEY, "left_semi").select(fetched.columns)
     return publish_order_lines(warehouse, latest, Replace()).select(*MAIN_COLUMNS)
 
 

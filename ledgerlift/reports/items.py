@@ -10,7 +10,7 @@ from ledgerlift.functions.amounts import ratio, total
 from ledgerlift.operators.cooccurrence import frequent_pairs
 from ledgerlift.operators.enrich import with_lines
 from ledgerlift.operators.filters import is_sale, is_uncancelled
-from ledgerlift.operators.joins import broadcast_if_small, with_summary
+from ledgerlift.operators.joins import with_few_summaries
 from ledgerlift.operators.ordered import OrderedGroups
 from ledgerlift.session import materialize
 from ledgerlift.sources.tables import Source
@@ -38,7 +38,7 @@ def item_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(percent_above < F.col("overall") * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    return with_summary(ranked, broadcast_if_small(materialize(overall)), ["db_id"]).select(
+    return with_few_summaries(ranked, overall, ["db_id"]).select(
         "db_id",
         "kod",
         "place",
@@ -58,8 +58,7 @@ def basket_pairs(spark: SparkSession, source_dir: str, *, at_least: int = 3) ->
         .distinct()
     )
     baskets = members.groupBy("market").agg(F.count_distinct("basket").alias("baskets"))
-    baskets = broadcast_if_small(materialize(baskets))
-    return with_summary(frequent_pairs(members, at_least), baskets, ["market"]).selectExpr(
+    return with_few_summaries(frequent_pairs(members, at_least), baskets, ["market"]).selectExpr(
         "market AS db_id",
         "a AS kod_a",
         "b AS kod_b",

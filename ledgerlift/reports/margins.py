@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlift.functions.amounts import TOTAL, exact_quantity, ratio, total, valued
 from ledgerlift.operators.enrich import look_up, with_card_details, with_lines
 from ledgerlift.operators.filters import is_sale, is_visible_card
-from ledgerlift.operators.joins import with_summary
+from ledgerlift.operators.joins import with_few_summaries, with_summary
 from ledgerlift.operators.ordered import OrderedGroups
 from ledgerlift.sources.registry import current_databases, tag_with_database
 from ledgerlift.sources.tables import Source
@@ -71,7 +71,7 @@ def price_list_margins(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("margin").alias("max_margin"),
     )
     with_median = (
-        with_summary(by_margin.running_totals({"so_far": F.col("copies")}), lists, ["list"])
+        with_few_summaries(by_margin.running_totals({"so_far": F.col("copies")}), lists, ["list"])
         .where("price_count BETWEEN 2 * (so_far - copies) AND 2 * so_far")
         .groupBy(lists.columns)
         .agg(F.avg("margin").alias("median_margin"))
