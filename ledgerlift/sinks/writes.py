@@ -145,12 +145,11 @@ class Upsert:
             for t in targets
             if matched[t.tenant].count or touched[t.tenant] or _needs_padding(t, load, staged)
         ]
-        restaged, feeds = _restage(affected, rewritten, staging, Layout(order=self.key)), {}
+        restaged = _restage(affected, rewritten, staging, Layout(order=self.key))
+        feeds = {}
         if self.feed_time and targets:
-            rows = rule.real_changes(holding_keys(targets), staged.ready_for(_tenants(targets)))
-            dated = rows.withColumn("synced_at", time_literal(self.feed_time))
-            feed = Load(load.table + FEED_SUFFIX, dated, _tenants(targets))
-            feeds = {c.target.tenant: (c,) for c in Append().prepare(feed, warehouse, staging).changes}
+            altered = rule.real_changes(holding_keys(targets), staged.ready_for(_tenants(targets)))
+            feeds = self._feeds(replace(load, rows=altered), warehouse, staging)
 
         def change(target: Target) -> Change:
             name = target.tenant
@@ -178,6 +177,11 @@ class Upsert:
         superseded = is_superseded(key, self.batch) if self.batch else None
         return staging.write(rows, load.schema, replace(load.layout, order=self.key), superseded)
 
+    def _feeds(self, altered: Load, warehouse: Warehouse, staging: Staging) -> dict[str, tuple[Change]]:
+        rows = altered.rows.withColumn("synced_at", time_literal(self.feed_time))
+        feed = Append().prepare(Load(altered.table + FEED_SUFFIX, rows, altered.tenants), warehouse, staging)
+        return {change.target.tenant: (change,) for change in feed.changes}
+
     def _gone(
         self, targets: Sequence[Target], warehouse: Warehouse, staging: Staging
     ) -> DataFrame | None:
