@@ -14,19 +14,21 @@ from tests.sources import TABLES
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of every source table."""
+def connect(source_dir: str | Path, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with a view of each table."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = Path(source_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str | Path) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, source_dir: str | Path, tables: Iterable[str] = TABLES
+) -> None:
     """Names, types and rows must agree; doubles may differ by rounding."""
-    with connect(source_dir) as connection:
+    with connect(source_dir, tables) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
         types = [_SPARK_TYPES.get(name, name) for name in types]
