@@ -7,7 +7,7 @@ Keys are hashes and a task sends each of them once, so shards stay even however
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.ragged import Ragged, run_starts
-from ledgerlift.llm.tasks import Columns, map_cogroups, map_groups
+from ledgerlift.llm.tasks import Columns, map_cogroups, map_groups, map_rows
 
 Arrays = dict[str, np.ndarray]
 
@@ -28,6 +28,16 @@ def as_keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(1)).view(np.int64)
 
 
+def array_of(rows: pa.Table | pa.RecordBatch, name: str, kind: type = np.int64) -> np.ndarray:
+    """The arrays in a binary column, strung together."""
+    return Ragged.from_binary(rows[name], kind).values
+
+
+def binary_row(**arrays: np.ndarray) -> dict[str, object]:
+    """One row that holds each array in a binary column."""
+    return {name: [values.tobytes()] for name, values in arrays.items()}
+
+
 def sum_by_key(keys: np.ndarray, values: Arrays) -> tuple[np.ndarray, Arrays]:
     """The distinct keys in order, and the sums of their values."""
     order = np.argsort(keys)
@@ -44,36 +54,46 @@ class BlockLayout:
     """How many ranges the keys are cut into, and the numpy type of each value that goes with one."""
 
     shards: int
-    types: Mapping[str, object]
+    types: Mapping[str, type]
 
     @property
     def schema(self) -> str:
         return f"shard bigint, key binary, {self._value_fields}"
 
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 31) * self.shards >> 32
+
     def pack(self, keys: np.ndarray, **values: np.ndarray) -> dict[str, object]:
         """Blocks of ascending keys and their values."""
-        shards = keys // self._width
+        shards = self.shard_of(keys)
         firsts = run_starts(shards)
         blocks = Ragged(keys, np.append(firsts, len(keys)))
         return {"shard": shards[firsts], "key": blocks.to_binary(), **self._binary(blocks, values)}
 
     def unpack(self, blocks: pa.Table) -> tuple[np.ndarray, Arrays]:
         """The keys and values of some blocks, strung together."""
-        return Ragged.from_binary(blocks["key"], np.int64).values, self._arrays(blocks)
+        return array_of(blocks, "key"), self._arrays(blocks)
+
+    def scatter(self, rows: DataFrame, key: str = "key") -> DataFrame:
+        """Blocks of rows that each hold ascending keys of all shards, and their values."""
+        return map_rows(
+            rows.select(key, *self.types),
+            lambda row: self.pack(array_of(row, key), **self._arrays(row)),
+            self.schema,
+        )
 
-    def from_rows(self, rows: DataFrame) -> DataFrame:
-        """Blocks of a table that has a row per key."""
+    def summed(self, blocks: DataFrame) -> DataFrame:
+        """One block per shard, with each key once."""
 
-        def pack(shard: pa.Table) -> Columns:
-            shard, values = shard.sort_by("key"), {}
-            for name, kind in self.types.items():
-                column, shape = shard[name].combine_chunks(), np.dtype(kind).shape
-                flat = column.flatten() if shape else column
-                values[name] = flat.to_numpy().reshape(-1, *shape)
-            return self.pack(shard["key"].to_numpy(), **values)
+        def add_up(shard: pa.Table) -> Columns:
+            keys, values = sum_by_key(*self.unpack(shard))
+            return self.pack(keys, **values)
+
+        return map_groups(blocks, ["shard"], add_up, self.schema)
 
-        sharded = rows.select(F.expr(f"key div {self._width} AS shard"), "key", *self.types)
-        return map_groups(sharded, ["shard"], pack, self.schema)
+    def requests(self, askers: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        """The requests of rows that have a number in the column ``asker``."""
+        return map_rows(askers, lambda row: self.request(row["asker"][0].as_py(), keys_of(row)), REQUESTS)
 
     def request(self, asker: int, keys: np.ndarray, **values: np.ndarray) -> Columns:
         """The ``REQUESTS`` with which ``asker`` looks up its ascending keys."""
@@ -91,10 +111,7 @@ class BlockLayout:
             wanted = Ragged.from_binary(asked["key"], np.int64)
             places = np.searchsorted(keys, wanted.values)
             places[np.append(keys, -1)[places] != wanted.values] = len(keys)
-            found = {
-                name: np.insert(column, len(keys), 0, axis=0)[places]
-                for name, column in values.items()
-            }
+            found = {name: np.append(column, 0)[places] for name, column in values.items()}
             return {"asker": asked["asker"], "shard": asked["shard"], **self._binary(wanted, found)}
 
         schema = f"asker bigint, shard bigint, {self._value_fields}"
@@ -112,21 +129,15 @@ class BlockLayout:
         own = replies.select(["shard", *self.types]).drop_null()
         return self._arrays(own.sort_by("shard"))
 
-    @property
-    def _width(self) -> int:
-        return min(2**63 // self.shards + 1, 2**63 - 1)
-
     @property
     def _value_fields(self) -> str:
         return ", ".join(f"{name} binary" for name in self.types)
 
     def _arrays(self, blocks: pa.Table) -> Arrays:
-        return {
-            name: Ragged.from_binary(blocks[name], kind).values for name, kind in self.types.items()
-        }
+        return {name: array_of(blocks, name, kind) for name, kind in self.types.items()}
 
     def _binary(self, blocks: Ragged, values: Arrays) -> dict[str, pa.Array]:
         return {
-            name: blocks.with_values(column.astype(np.dtype(self.types[name]).base)).to_binary()
+            name: blocks.with_values(column.astype(self.types[name])).to_binary()
             for name, column in values.items()
         }

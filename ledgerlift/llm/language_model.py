@@ -22,40 +22,44 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.blocks import REQUESTS, BlockLayout, as_keys, sum_by_key
+from ledgerlift.llm.bigrams import PAIR_COLUMNS, WORD_COUNTS, Pairs, Tokens, count_pairs
+from ledgerlift.llm.blocks import BlockLayout, array_of, binary_row
 from ledgerlift.llm.ragged import Ragged, run_starts, scramble
 from ledgerlift.llm.seating import draw_gammas, draw_tables
 from ledgerlift.llm.tasks import (
     Columns,
     identified_texts,
     map_cogroups,
-    map_groups,
     map_rows,
     map_texts,
     parts_of_size,
     whole_text,
 )
-from ledgerlift.llm.words import split_words, string_hashes
 from ledgerlift.operators.joins import union_all
 from ledgerlift.scratch import Scratch
 from ledgerlift.session import materialize
 
 SHARD_BYTES = 8 * 2**20
 
-# Scoring sends and receives several bytes per token. A large corpus goes through in this many
+# Counting and scoring shuffle several bytes per token. They go through the corpus in this many
 # slices, one after the other, so that only one slice's shuffle files exist at a time.
-_SCORING_SLICES = 4
-_PARTS_PER_SMALLEST_SLICE = 24
-
-# The key of the token that ends every text. It also serves as the context of a text's first word.
-_BOUNDARY = 0
+_COUNTING_SLICES = 2
+_SCORING_SLICES = 5
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# Of each word in each sample: the tables of its own restaurant, and its own mass in the parent.
+_SAMPLED = ("tables", "mass")
+
+# A shard of repeated pairs, their tables summed over the samples so far, and for each of its words
+# the tables that it now holds as a context and those that serve it.
+_SEATED = "asker bigint, " + ", ".join(
+    f"{name} binary" for name in (*PAIR_COLUMNS, "table_sum", "held", "served")
+)
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -65,7 +69,7 @@ class Sampler:
     strength: float = 10.0
     parent_discount: float = 0.7
     parent_strength: float = 10.0
-    burn_in: int = 2
+    burn_in: int = 4
     samples: int = 3
     seed: int = 0
 
@@ -109,34 +113,32 @@ def train_language_model(
     """
     texts = documents.select(whole_text())
     shards = parts_of_size(texts, shard_bytes)
-    per_sample = (np.float32, (sampler.samples,))
-    word_layout = BlockLayout(shards, {"count": np.int64, "tables": per_sample, "mass": per_sample})
-    pair_layout = BlockLayout(shards, {"own_mass": np.float32})
-
+    chain = _Chain(shards, sampler)
     with Scratch(documents.sparkSession) as scratch:
-        counted = scratch.store("counted", _count_pairs(texts, pair_layout, sampler, shard_bytes))
-        lone_pairs = materialize(counted.select("shard", "key", "own_mass"))
-        pairs = scratch.store("pairs", _first_seating(counted, sampler))
-        counts = scratch.store("counts", _word_counts(counted))
-        scratch.release("counted")
-        train_tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
-
-        words, parents = counts, [ParentTotals(sampler.parent_discount, math.nan)]
+        lone_pairs, counts, seated = _count(texts, chain, shard_bytes, scratch)
+        parent, parents, samples = ParentTotals(sampler.parent_discount, math.nan), [], []
         for sweep in range(1 + sampler.burn_in + sampler.samples):
-            if sweep:
-                pairs = scratch.store("pairs", _seat_pairs(pairs, words, parents[-1], sampler, sweep))
-            words = scratch.store("words", _seat_parent(words, pairs, parents[-1], sampler, sweep))
-            parents.append(_parent_totals(words, vocabulary, sampler))
-
-        own_mass = F.col("customers") - sampler.discount * F.col("table_sum") / sampler.samples
-        repeated_pairs = materialize(pair_layout.from_rows(pairs.withColumn("own_mass", own_mass)))
+            name = f"words{max(sweep - sampler.burn_in, 0)}"
+            words = scratch.store(name, chain.seat_parent(counts, seated, parent, sweep))
+            train_tokens, vocabulary, parent = chain.totals(words)
+            if sweep > sampler.burn_in:
+                parents.append(parent)
+                samples.append(words)
+            if len(samples) < sampler.samples:
+                seated = scratch.store("seated", chain.seat_pairs(seated, words, parent, sweep))
+
+        word_table, types = counts.select("shard", "key", "count"), {"count": np.int64}
+        for number, words in enumerate(samples):
+            names = {name: f"{name}{number}" for name in _SAMPLED}
+            word_table = word_table.join(words.select("shard", *names).withColumnsRenamed(names), "shard")
+            types |= dict.fromkeys(names.values(), np.float32)
         return BigramModel(
-            materialize(word_layout.from_rows(words.withColumnRenamed("word", "key"))),
-            lone_pairs.unionByName(repeated_pairs),
-            word_layout,
-            pair_layout,
-            parents[-sampler.samples :],
-            train_tokens or 0,
+            materialize(word_table),
+            lone_pairs.unionByName(materialize(chain.averaged_pairs(seated))),
+            BlockLayout(shards, types),
+            chain.pair_masses,
+            parents,
+            train_tokens,
             vocabulary,
             sampler,
         )
@@ -156,7 +158,7 @@ def score_documents(
     """
     texts = identified_texts(documents)
     parts = parts_of_size(texts, shard_bytes)
-    slices = min(_SCORING_SLICES, math.ceil(parts / _PARTS_PER_SMALLEST_SLICE))
+    slices = min(_SCORING_SLICES, parts)
     copies = math.ceil(parts / slices / model.word_layout.shards)
     schema = "doc_ids array<bigint>, words binary, codes binary"
     scores = []
@@ -169,179 +171,138 @@ def score_documents(
     return union_all(scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-@dataclass(frozen=True)
-class _Tokens:
-    """A chunk of texts, as places in the ascending keys of its words; the boundary is at 0."""
-
-    words: np.ndarray
-    codes: np.ndarray
-
-    @classmethod
-    def of_texts(cls, texts: pa.Array) -> _Tokens:
-        found = split_words(pc.ascii_lower(texts))
-        keys = np.maximum(as_keys(string_hashes(found.vocabulary)), _BOUNDARY + 1)
-        words, places = np.unique(np.append(keys, _BOUNDARY), return_inverse=True)
-        codes = found.mapped(places.astype(np.int32))
-        return cls(words, np.insert(codes.values, codes.bounds[1:], 0))
-
-    @classmethod
-    def of_bundle(cls, row: pa.RecordBatch | pa.Table) -> _Tokens:
-        return cls(
-            Ragged.from_binary(row["words"], np.int64).values,
-            Ragged.from_binary(row["codes"], np.int32).values,
+class _Chain:
+    """The steps of the sampler. Pairs lie in shards by pair and words in shards by word."""
+
+    def __init__(self, shards: int, sampler: Sampler):
+        self.shards, self._sampler = shards, sampler
+        self.word_counts = BlockLayout(shards, WORD_COUNTS)
+        self.pair_masses = BlockLayout(shards, {"own_mass": np.float32})
+        self._tables = BlockLayout(shards, {"held": np.int64, "served": np.int64})
+        self._weights = BlockLayout(shards, {"readiness": np.float32, "share": np.float32})
+        self._words = BlockLayout(shards, self._weights.types | dict.fromkeys(_SAMPLED, np.float32))
+
+    def lone_pairs(self, counted: DataFrame) -> DataFrame:
+        """The model's blocks for the pairs that have one customer at one table."""
+
+        def block(row: pa.RecordBatch) -> Columns:
+            keys = array_of(row, "lone_keys")
+            return self.pair_masses.pack(keys, own_mass=np.full(len(keys), 1 - self._sampler.discount))
+
+        return map_rows(counted.select("lone_keys"), block, self.pair_masses.schema)
+
+    def first_seating(self, counted: DataFrame) -> DataFrame:
+        """The chain starts at the power law by which tables grow with customers."""
+
+        def seat(row: pa.RecordBatch) -> Columns:
+            pairs = Pairs.of_row(row)
+            tables = np.ceil(pairs.counts**self._sampler.discount)
+            return _seated_row(row["shard"], pairs, tables, np.zeros_like(pairs.counts))
+
+        return map_rows(counted.select("shard", *PAIR_COLUMNS), seat, _SEATED)
+
+    def seat_pairs(
+        self, seated: DataFrame, words: DataFrame, parent: ParentTotals, sweep: int
+    ) -> DataFrame:
+        """Seat the customers of all context restaurants anew."""
+
+        def seat(row: pa.Table, replies: pa.Table) -> Columns:
+            pairs, drawn = Pairs.of_row(row), self._weights.answers(replies)
+            shares = drawn["share"].astype(float) / parent.total
+            weights = drawn["readiness"][pairs.firsts] * shares[pairs.seconds]
+            seeds = self._seeds(pairs.keys, sweep)
+            tables = draw_tables(pairs.counts, weights, self._sampler.discount, seeds)
+            table_sum = array_of(row, "table_sum") + tables * (sweep >= self._sampler.burn_in)
+            return _seated_row(row["asker"], pairs, tables, table_sum)
+
+        requests = self._weights.requests(seated.select("asker", "words"), _word_keys)
+        replies = self._weights.look_up(words.select("shard", "key", *self._weights.types), requests)
+        return map_cogroups(seated.drop(*self._tables.types), replies, "asker", seat, _SEATED)
+
+    def seat_parent(
+        self, counts: DataFrame, seated: DataFrame, parent: ParentTotals, sweep: int
+    ) -> DataFrame:
+        """Send the contexts' tables to the parent, seat them, and draw what the next sweep needs."""
+        sampler = self._sampler
+
+        def seat(shard: pa.Table, blocks: pa.Table) -> Columns:
+            words, own = self.word_counts.unpack(shard)
+            keys, values = self._tables.unpack(blocks)
+            places = np.searchsorted(words, keys)
+            held = own["lone_first"] + np.bincount(places, values["held"], len(words))
+            served = own["lone_second"] + np.bincount(places, values["served"], len(words))
+
+            seeds = [scramble(self._seeds(words, sweep), stream) for stream in range(3)]
+            customers, floors = served.astype(np.int64), np.full(len(words), parent.floor)
+            tables = draw_tables(customers, floors, sampler.parent_discount, seeds[0])
+            mass = customers - sampler.parent_discount * tables
+            share = draw_gammas(mass + floors, seeds[1])
+            readiness = draw_gammas(sampler.strength / sampler.discount + held, seeds[2])
+            block = self._words.pack(
+                words, readiness=sampler.discount * readiness, share=share, tables=held, mass=mass
+            )
+            return block | {"totals": [[own["count"].sum(), len(words), customers.sum(), tables.sum()]]}
+
+        schema = f"{self._words.schema}, totals array<bigint>"
+        return map_cogroups(counts, self._tables.scatter(seated, "words"), "shard", seat, schema)
+
+    def totals(self, words: DataFrame) -> tuple[int, int, ParentTotals]:
+        """The corpus's tokens and distinct words, and the parent's totals in this seating."""
+        sums = words.agg(*(F.sum(F.col("totals")[at]) for at in range(4))).first()
+        tokens, vocabulary, customers, tables = (total or 0 for total in sums)
+        strength, discount = self._sampler.parent_strength, self._sampler.parent_discount
+        floor = (strength + discount * tables) / (vocabulary + 1)
+        return tokens, vocabulary, ParentTotals(floor, strength + customers)
+
+    def averaged_pairs(self, seated: DataFrame) -> DataFrame:
+        """The model's blocks for the repeated pairs."""
+
+        def block(row: pa.RecordBatch) -> Columns:
+            pairs, tables = Pairs.of_row(row), array_of(row, "table_sum") / self._sampler.samples
+            own_mass = pairs.counts - self._sampler.discount * tables
+            return self.pair_masses.pack(pairs.keys, own_mass=own_mass)
+
+        return map_rows(seated.select(*PAIR_COLUMNS, "table_sum"), block, self.pair_masses.schema)
+
+    def _seeds(self, keys: np.ndarray, sweep: int) -> np.ndarray:
+        return scramble(scramble(keys, self._sampler.seed), sweep)
+
+
+def _count(
+    texts: DataFrame, chain: _Chain, shard_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The blocks of the lone pairs, those of the words' counts, and the first seating."""
+    slices = min(_COUNTING_SLICES, chain.shards)
+    with Scratch(texts.sparkSession) as own:
+        parts = [
+            own.store(f"counted{part}", count_pairs(texts, chain.shards, shard_bytes, part, slices))
+            for part in range(slices)
+        ]
+        counted = union_all(parts)
+        return (
+            materialize(chain.lone_pairs(counted)),
+            scratch.store("counts", chain.word_counts.summed(chain.word_counts.scatter(counted))),
+            scratch.store("seated", chain.first_seating(counted)),
         )
 
-    @property
-    def contexts(self) -> np.ndarray:
-        return np.roll(self.codes, 1)
-
-    @property
-    def pair_keys(self) -> np.ndarray:
-        return _as_context(self.words)[self.contexts] ^ self.words[self.codes]
-
-
-def _as_context(words: np.ndarray) -> np.ndarray:
-    """A pair's key is this of its first word XOR its second, so the second need not be sent."""
-    return as_keys(scramble(words))
-
-
-def _count_pairs(
-    texts: DataFrame, pair_layout: BlockLayout, sampler: Sampler, chunk_bytes: int
-) -> DataFrame:
-    """A row per shard: the block of its lone pairs, its repeated pairs, and its words' counts."""
-    layout = BlockLayout(pair_layout.shards, {"context": np.int64, "count": np.int32})
-
-    def count_chunk(chunk: pa.RecordBatch) -> Columns:
-        tokens = _Tokens.of_texts(chunk["text"])
-        keys = tokens.pair_keys
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        places, counts = order[firsts], np.diff(firsts, append=len(order))
-        return layout.pack(keys[places], context=tokens.words[tokens.contexts[places]], count=counts)
-
-    def count_shard(blocks: pa.Table) -> Columns:
-        keys, values = layout.unpack(blocks)
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        counts = np.add.reduceat(values["count"][order], firsts, dtype=np.int64)
-        keys, contexts = keys[order[firsts]], values["context"][order[firsts]]
-        words, lone = keys ^ _as_context(contexts), counts == 1
-        pairs = {"key": keys, "context": contexts, "word": words, "customers": counts}
-
-        as_word = sum_by_key(words, {"count": counts, "lone_customers": lone.astype(np.int64)})
-        as_context = np.unique(contexts[lone], return_counts=True)
-        return {
-            "shard": blocks["shard"][:1],
-            "key": [keys[lone].tobytes()],
-            "own_mass": [np.full(lone.sum(), 1 - sampler.discount, np.float32).tobytes()],
-            "repeated": _one_list({name: column[~lone] for name, column in pairs.items()}),
-            "words": _one_list({"word": as_word[0], **as_word[1]}),
-            "contexts": _one_list({"word": as_context[0], "lone_tables": as_context[1]}),
-        }
-
-    schema = f"""{pair_layout.schema},
-        repeated array<struct<key: bigint, context: bigint, word: bigint, customers: bigint>>,
-        words array<struct<word: bigint, count: bigint, lone_customers: bigint>>,
-        contexts array<struct<word: bigint, lone_tables: bigint>>"""
-    blocks = map_texts(texts, count_chunk, layout.schema, chunk_bytes)
-    return map_groups(blocks, ["shard"], count_shard, schema)
-
-
-def _one_list(columns: dict[str, np.ndarray]) -> pa.ListArray:
-    records = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-    return pa.ListArray.from_arrays([0, len(records)], records)
-
 
-def _word_counts(counted: DataFrame) -> DataFrame:
-    """Each word's tokens, and the tables and parent customers that its lone pairs always give."""
-    partial = union_all([counted.select(F.inline(name)) for name in ("words", "contexts")])
-    sums = partial.fillna(0).groupBy("word").agg(
-        *(F.sum(name).alias(name) for name in ("count", "lone_tables", "lone_customers"))
-    )
-    return sums.withColumns(dict.fromkeys(["tables", "mass"], F.array().cast("array<float>")))
+def _seated_row(asker: pa.Array, pairs: Pairs, tables: np.ndarray, table_sum: np.ndarray) -> Columns:
+    held, served = pairs.sums_by_word(tables)
+    return {"asker": asker} | binary_row(**vars(pairs), table_sum=table_sum, held=held, served=served)
 
 
-def _first_seating(counted: DataFrame, sampler: Sampler) -> DataFrame:
-    """The chain starts at the power law by which tables grow with customers."""
-    return counted.select(F.inline("repeated")).withColumns(
-        {"tables": F.ceil(F.pow("customers", sampler.discount)), "table_sum": F.lit(0).cast("bigint")}
-    )
-
-
-def _seat_pairs(
-    pairs: DataFrame, words: DataFrame, parent: ParentTotals, sampler: Sampler, sweep: int
-) -> DataFrame:
-    @F.arrow_udf("bigint")
-    def seat(customers: pa.Array, weights: pa.Array, seeds: pa.Array) -> pa.Array:
-        return pa.array(
-            draw_tables(customers.to_numpy(), weights.to_numpy(), sampler.discount, seeds.to_numpy())
-        )
+def _bundle(chunk: pa.RecordBatch) -> Columns:
+    doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
+    return {"doc_ids": doc_ids} | binary_row(**vars(Tokens.of_texts(chunk["text"])))
 
-    active = words.where("in_repeated_pair")
-    weighted = pairs.join(active.selectExpr("word AS context", "readiness"), "context").join(
-        active.select("word", "share"), "word"
-    )
-    weight = F.col("readiness") * F.col("share") / parent.total
-    seeds = F.xxhash64("key", F.lit(sampler.seed), F.lit(sweep))
-    seated = weighted.withColumn("tables", seat("customers", weight, seeds)).select(pairs.columns)
-    if sweep <= sampler.burn_in:
-        return seated
-    return seated.withColumn("table_sum", F.expr("table_sum + tables"))
 
+def _word_keys(row: pa.RecordBatch) -> np.ndarray:
+    return array_of(row, "words")
 
-def _seat_parent(
-    words: DataFrame, pairs: DataFrame, parent: ParentTotals, sampler: Sampler, sweep: int
-) -> DataFrame:
-    """Send the contexts' tables to the parent, seat them, and draw what the next sweep needs."""
-
-    @F.arrow_udf("parent_tables bigint, own double, share double, readiness double")
-    def draw(customers: pa.Array, context_tables: pa.Array, seeds: pa.Array) -> pa.Array:
-        guests, streams = customers.to_numpy(), [scramble(seeds.to_numpy(), n) for n in range(3)]
-        floors = np.full(len(guests), parent.floor)
-        tables = draw_tables(guests, floors, sampler.parent_discount, streams[0])
-        own = guests - sampler.parent_discount * tables
-        shapes = sampler.strength / sampler.discount + context_tables.to_numpy()
-        drawn = {
-            "parent_tables": tables,
-            "own": own,
-            "share": draw_gammas(own + floors, streams[1]),
-            "readiness": sampler.discount * draw_gammas(shapes, streams[2]),
-        }
-        return pa.StructArray.from_arrays(list(drawn.values()), list(drawn))
-
-    ends = pairs.selectExpr("stack(2, context, tables, 0L, word, 0L, tables) AS (word, held, sent)")
-    totals = ends.groupBy("word").agg(F.sum("held").alias("held"), F.sum("sent").alias("sent"))
-    carried = ["word", "count", "lone_tables", "lone_customers", "tables", "mass"]
-    counted = words.join(totals, "word", "left").selectExpr(
-        *carried,
-        "held IS NOT NULL AS in_repeated_pair",
-        "lone_tables + coalesce(held, 0) AS context_tables",
-        "lone_customers + coalesce(sent, 0) AS customers",
-    )
-    seeds = F.xxhash64("word", F.lit(sampler.seed), F.lit(sweep))
-    drawn = counted.withColumn("drawn", draw("customers", "context_tables", seeds))
-    seated = drawn.select(*counted.columns, "drawn.*")
-    if sweep <= sampler.burn_in:
-        return seated
-    sample = {"tables": "context_tables", "mass": "own"}
-    return seated.withColumns(
-        {name: F.array_append(name, F.col(now).cast("float")) for name, now in sample.items()}
-    )
-
-
-def _parent_totals(words: DataFrame, vocabulary: int, sampler: Sampler) -> ParentTotals:
-    customers, tables = words.agg(F.sum("customers"), F.sum("parent_tables")).first()
-    floor = (sampler.parent_strength + sampler.parent_discount * (tables or 0)) / (vocabulary + 1)
-    return ParentTotals(floor, sampler.parent_strength + (customers or 0))
 
-
-def _bundle(chunk: pa.RecordBatch) -> Columns:
-    tokens = _Tokens.of_texts(chunk["text"])
-    return {
-        "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-        "words": [tokens.words.tobytes()],
-        "codes": [tokens.codes.tobytes()],
-    }
+def _distinct_pair_keys(row: pa.RecordBatch) -> np.ndarray:
+    keys = np.sort(Tokens.of_row(row).pair_keys)
+    return keys[run_starts(keys)]
 
 
 def _score(bundles: DataFrame, model: BigramModel, copies: int) -> DataFrame:
@@ -350,22 +311,15 @@ def _score(bundles: DataFrame, model: BigramModel, copies: int) -> DataFrame:
     sampler, parents = model.sampler, model.parents
     add_one_total = model.train_tokens + model.vocabulary + 1
 
-    def ask_words(row: pa.RecordBatch) -> Columns:
-        words = Ragged.from_binary(row["words"], np.int64).values
-        return word_layout.request(row["asker"][0].as_py(), words)
-
-    def ask_pairs(row: pa.RecordBatch) -> Columns:
-        keys = np.sort(_Tokens.of_bundle(row).pair_keys)
-        return pair_layout.request(row["asker"][0].as_py(), keys[run_starts(keys)])
-
     def score(row: pa.Table, replies: pa.Table) -> Columns:
-        tokens, words = _Tokens.of_bundle(row), word_layout.answers(replies)
+        tokens, words = Tokens.of_row(row), word_layout.answers(replies)
         codes, contexts = tokens.codes, tokens.contexts
         pair_places = np.unique(tokens.pair_keys, return_inverse=True)[1]
         mass = pair_layout.answers(replies)["own_mass"][pair_places].astype(float)
         for sample, parent in enumerate(parents):
-            back_off = sampler.strength + sampler.discount * words["tables"][:, sample].astype(float)
-            in_parent = (words["mass"][:, sample].astype(float) + parent.floor) / parent.total
+            tables, own_mass = (words[f"{name}{sample}"].astype(float) for name in _SAMPLED)
+            back_off = sampler.strength + sampler.discount * tables
+            in_parent = (own_mass + parent.floor) / parent.total
             mass += (back_off / len(parents))[contexts] * in_parent[codes]
         logs = np.log10(mass / (sampler.strength + words["count"])[contexts])
         texts = Ragged(logs, np.append(0, np.flatnonzero(codes == 0) + 1))
@@ -378,8 +332,8 @@ def _score(bundles: DataFrame, model: BigramModel, copies: int) -> DataFrame:
             "score": texts.sums(),
         }
 
-    word_requests = map_rows(bundles.select("asker", "words"), ask_words, REQUESTS)
-    pair_requests = map_rows(bundles.drop("doc_ids"), ask_pairs, REQUESTS)
+    word_requests = word_layout.requests(bundles.select("asker", "words"), _word_keys)
+    pair_requests = pair_layout.requests(bundles.drop("doc_ids"), _distinct_pair_keys)
     replies = [
         word_layout.look_up(model.words, word_requests, copies),
         pair_layout.look_up(model.pairs, pair_requests, copies),

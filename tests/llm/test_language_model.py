@@ -6,7 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from ledgerlift.llm import language_model
 from ledgerlift.llm.language_model import Sampler, score_documents, train_language_model
 from ledgerlift.llm.queries import document_perplexity, read_table
 from ledgerlift.llm.ragged import scramble
@@ -90,12 +89,11 @@ def test_the_averaged_predictions_of_every_context_sum_to_one(documents):
     assert probability[""] + single @ longer == pytest.approx(1, abs=1e-5)
 
 
-def test_scores_depend_on_neither_shards_nor_slices_nor_partitions(documents, monkeypatch):
+def test_scores_depend_on_neither_shards_nor_slices_nor_partitions(documents):
     corpus = documents(*(f"{prose(seed % 7, 30)} {prose(seed, 30)}" for seed in range(40)))
     whole = corpus.coalesce(1)
     expected = rows_of(score_documents(whole, train_language_model(whole, SHORT_CHAIN)))
 
-    monkeypatch.setattr(language_model, "_PARTS_PER_SMALLEST_SLICE", 12)
     model = train_language_model(corpus.repartition(3), SHORT_CHAIN, shard_bytes=5000)
     assert_same_rows(score_documents(corpus.repartition(2), model, shard_bytes=1000), expected)
 
