@@ -1,6 +1,6 @@
 """Byte-pair encoding by rank-synchronous array merging.
 
-All distinct pre-tokens of a batch lie in one ragged array. In each round every one of them applies
+All distinct pre-tokens of a batch lie in one ragged array. In each pass every one of them applies
 its own lowest-ranked pair, all at once, and those without a mergeable pair leave the array.
 """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.llm.ragged import run_starts
-from ledgerlift.session import scratch_path
+from ledgerlift.session import session_path
 
 Columns = Mapping[str, object]
 
@@ -35,7 +36,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for module in package.rglob("*.py"):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, 'library')}.zip"
+    path = session_path(spark, f"{package.name}-{uuid.uuid4().hex}.zip")
     FileSystem(spark, path).write_bytes(path, archive.getvalue())
     spark.sparkContext.addPyFile(FileSystem(spark, path).qualified(path))
     _contexts_with_library.add(spark.sparkContext)
