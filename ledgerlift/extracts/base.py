@@ -88,6 +88,11 @@ class Extract(ABC):
     def rows(self, source: Source, scopes: Sequence[Scope]) -> DataFrame:
         """The rows of all scopes: tenant, the table's columns in warehouse types, and HELPERS."""
 
+    @property
+    def volatile(self) -> str | None:
+        """An SQL condition for the table's rows that nearly every upsert changes, if it has such."""
+        return None
+
     def open(
         self,
         source: Source,

@@ -50,6 +50,10 @@ class DocumentExtract(Extract):
         """An invoice without lines still gives a row. All of those share the key 'FA-'."""
         return self.table == accounting.INVOICES
 
+    @property
+    def volatile(self) -> str | None:
+        return f"{KEY_COLUMN} = '{self.table}-'" if self.keeps_lineless else None
+
     def columns(self, source: Source) -> list[str]:
         return list(self.layout)
 

@@ -12,15 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.extracts.base import (
-    DB_ID,
-    HELPERS,
-    LINELESS,
-    PARENT_ID,
-    STEP_NO,
-    ChangeWindow,
-    Extract,
-)
+from ledgerlift.extracts.base import DB_ID, HELPERS, PARENT_ID, STEP_NO, ChangeWindow, Extract
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
@@ -128,9 +120,9 @@ class Loader:
         # Tallies are read from files, because counters kept while writing overcount when tasks
         # rerun. Unless any row may have its own, they fit into the names of the staged folders.
         if repeats is True:
-            rows, layout = staging.store(rows), Layout(volatile=LINELESS)
+            rows, layout = staging.store(rows), Layout(volatile=extract.volatile)
         else:
-            rows, layout = _with_label(rows), Layout(label=_LABEL, volatile=LINELESS)
+            rows, layout = _with_label(rows), Layout(label=_LABEL, volatile=extract.volatile)
         helpers = (*HELPERS, _COPIES, _LATEST_DATE, _LABEL)
         load = Load(extract.table, rows, list(steps_of), helpers, layout)
         prepared = write.prepare(load, self.warehouse, staging)

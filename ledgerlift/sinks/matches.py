@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import estimated_bytes, with_summary
@@ -74,7 +75,9 @@ def _files_with_keys(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str]
 ) -> defaultdict[str, Hits]:
     """Files are sorted by key, so the range of the incoming keys lets the scan skip."""
-    last = F.col(quoted(key[-1]))
-    bounds = incoming.agg(F.min(last).cast("string"), F.max(last).cast("string")).first()
-    low, high = (F.lit(bound).cast(incoming.schema[key[-1]].dataType) for bound in bounds)
+    last, kind = F.col(quoted(key[-1])), incoming.schema[key[-1]].dataType
+    # Python would repair broken text and shift times, so the bounds travel in a form that it leaves alone.
+    carrier = "binary" if isinstance(kind, StringType | BinaryType) else "string"
+    bounds = incoming.agg(F.min(last).cast(carrier), F.max(last).cast(carrier)).first()
+    low, high = (F.lit(bound).cast(kind) for bound in bounds)
     return locate(with_summary(stored.where(last.between(low, high)), incoming, key, "left_semi"))

@@ -15,7 +15,7 @@ from ledgerlift.filesystem import FileSystem
 from ledgerlift.functions.dates import month_of
 from ledgerlift.functions.names import quoted
 
-# Staged folders are named x<tenant in hex>-<label>. The letter keeps an empty name usable.
+# Staged folders are named x<tenant in hex>-<volatile or not>-<label>. The letter keeps an empty name usable.
 _FOLDER = "__folder"
 _FOLDER_PREFIX = f"{_FOLDER}=x"
 
@@ -24,11 +24,12 @@ _SPREAD = 16
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are arranged in files. The names are those of columns, which need not be stored.
+    """How rows are arranged in files.
 
-    ``owner`` holds each row's tenant. ``label`` is a short text of few distinct values that is kept
-    in the staged folders' names. Files are sorted by ``order``, so that scans for a range of keys can
-    skip. Rows that ``volatile`` marks are stored together.
+    The column ``owner`` holds each row's tenant. The column ``label`` is a short text of few distinct
+    values that is kept in the staged folders' names. Neither need be stored. Files are sorted by
+    ``order``, so that scans for a range of keys can skip. ``volatile`` is an SQL condition for rows that
+    most upserts change; they get files of their own, or they would have the others rewritten.
     """
 
     owner: str = "tenant"
@@ -47,7 +48,7 @@ class Staged:
 
     def labelled(self, label: str) -> DataFrame:
         """All rows, also those that were set aside, with their label in a column of that name."""
-        return self.files.withColumn(label, F.split(_FOLDER, "-", 2)[1]).drop(_FOLDER)
+        return self.files.withColumn(label, F.split(_FOLDER, "-", 3)[2]).drop(_FOLDER)
 
     def folders_of(self, tenant: str) -> tuple[str, ...]:
         return tuple(f"{self.path}/{_FOLDER}={name}" for name in self.folders.get(tenant, ()))
@@ -91,13 +92,12 @@ class Staging:
         place = F.expr(f"'x' || hex({tenant})")
         if set_aside is not None:
             place = F.when(set_aside, "none").otherwise(place)
-        folder = F.concat(place, F.lit("-"), layout.label or F.lit("")).alias(_FOLDER)
+        is_volatile = F.expr(f"({layout.volatile or 'false'}) IS TRUE")
+        folder = F.concat_ws("-", place, is_volatile.cast("int"), layout.label or F.lit("")).alias(_FOLDER)
 
         absent = [field for field in schema if field.name not in set(rows.columns)]
         complete = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        cluster = _cluster(schema)
-        if layout.volatile:
-            cluster = F.when(~F.col(layout.volatile), cluster)
+        cluster = F.when(~is_volatile, _cluster(schema))
         arranged = (
             complete.select(*map(quoted, schema.names), folder, cluster.alias("__cluster"))
             .hint("rebalance", _FOLDER, "__cluster")

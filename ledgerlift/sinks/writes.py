@@ -145,7 +145,7 @@ class Upsert:
             for t in targets
             if matched[t.tenant].count or touched[t.tenant] or _needs_padding(t, load, staged)
         ]
-        restaged = _restage(affected, rewritten, staging, Layout(order=self.key))
+        restaged = _restage(affected, rewritten, staging, replace(load.layout, label=None, order=self.key))
         feeds = {}
         if self.feed_time and targets:
             altered = rule.real_changes(holding_keys(targets), staged.ready_for(_tenants(targets)))

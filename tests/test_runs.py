@@ -154,6 +154,7 @@ def test_lineless_invoices_do_not_make_a_sync_rewrite_every_month(
     before = set(refresh_invoice_lines(spark, source, warehouse_dir=warehouse.root).inputFiles())
     after = set(sync_invoice_lines(spark, source, warehouse_dir=warehouse.root).inputFiles())
     assert len(before) > 3 and len(before - after) == 1
+    assert_same_rows(spark.read.parquet(*before - after).select("ID"), [("FA-",)] * 12)
 
 
 def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse):
