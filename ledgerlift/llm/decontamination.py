@@ -51,7 +51,7 @@ class MatchRules:
     max_seed_items: int = 5
     common_word_share: float = 0.05
     min_similarity: float = 0.5
-    sure_words: int = 20
+    sure_words: int = 13
     min_words: int = 8
 
     def needed_score(self, item_words: int) -> float:

@@ -38,8 +38,9 @@ def test_edited_copies_are_found_with_their_place_and_clean_texts_are_not(docume
         edited(ITEM, *range(3, 27, 4)): 42,
         " ".join([*words[:10], "as it were", *words[10:20], *words[22:]]): 51,
         " ".join(words[:15]): 30,
+        " ".join(words[:13]): 26,
     }
-    clean = [prose(1, 300), " ".join(words[:14]), " ".join(reversed(words))]
+    clean = [prose(1, 300), " ".join(words[:12]), " ".join(reversed(words))]
     texts = [f"Žluť 😀 {prose(2, 70)}\n{copy} {prose(3, 70)}" for copy in [*copies, *clean]]
     found = find_contamination(documents(*texts), table(ITEMS, (7, ITEM), (8, prose(501, 30))))
     assert_same_rows(
@@ -63,6 +64,14 @@ def test_an_item_of_common_phrases_alone_is_still_found(documents, table):
     assert_same_rows(found.select("item_id"), [(0,)])
 
 
+def test_a_short_item_needs_half_of_its_words_and_at_least_eight(documents, table):
+    items = [prose(800 + size, size).split() for size in (20, 10, 4)]
+    shares = [(0, 10), (0, 9), (1, 8), (1, 7), (2, 4), (2, 3)]
+    corpus = documents(*(" ".join(items[item][:count]) for item, count in shares))
+    found = find_contamination(corpus, table(ITEMS, *enumerate(map(" ".join, items))))
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 0), (2, 1), (4, 2)])
+
+
 def test_the_first_of_two_equal_copies_is_reported(documents, table):
     twice = documents(f"{ITEM} {prose(1, 200)} {ITEM}")
     assert_same_rows(find_contamination(twice, table(ITEMS, (1, ITEM))), [(0, 1, 60, 1.0, 0, len(ITEM))])
