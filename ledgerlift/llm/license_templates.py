@@ -18,12 +18,15 @@ _NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPL 2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPL 3"],
     "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPL 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPL 3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
@@ -37,8 +40,12 @@ _PHRASINGS = [
 _TITLES = {
     "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
     "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
     "GPL-2.0": "GNU General Public License, Version 2, June 1991",
     "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
     "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
     "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
 }
