@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 from pathlib import Path
@@ -111,3 +112,21 @@ def executed_plans(spark: SparkSession) -> Callable[[], str]:
         return "\n".join(run.physicalPlanDescription() for run in own)
 
     return plans
+
+
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle output a few times, fewer than Spark's limit on attempts of a stage."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(3):
+            if finished.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,7 +1,5 @@
 """Results don't change when Spark has to recompute work, as it does after losing an executor."""
 
-import threading
-
 import pytest
 
 from ledgerlift.definitions import sql_definition
@@ -12,24 +10,6 @@ from ledgerlift.plans.sync import sync_all_tenants
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Forget all shuffle output a few times, fewer than Spark's limit on attempts of a stage."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose():
-        for _ in range(3):
-            if finished.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
     "job",
     [sync_all_tenants, backfill_invoice_lines, moving_average_cost, partner_identity_groups],
