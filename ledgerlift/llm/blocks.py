@@ -39,14 +39,16 @@ def binary_row(**arrays: np.ndarray) -> dict[str, object]:
 
 
 def sum_by_key(keys: np.ndarray, values: Arrays) -> tuple[np.ndarray, Arrays]:
-    """The distinct keys in order, and the sums of their values."""
-    order = np.argsort(keys)
+    """The distinct keys in order, and the sums of their values.
+
+    Blocks are sorted already, and the stable sort merges such runs instead of sorting them again.
+    """
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
     firsts = run_starts(keys)
-    return keys[firsts], {
-        name: np.add.reduceat(column[order], firsts, dtype=column.dtype)
-        for name, column in values.items()
-    }
+    if len(firsts) == len(keys):
+        return keys, {name: column[order] for name, column in values.items()}
+    return keys[firsts], {name: np.add.reduceat(column[order], firsts) for name, column in values.items()}
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,10 @@ class BlockLayout:
     def schema(self) -> str:
         return f"shard bigint, key binary, {self._value_fields}"
 
+    @property
+    def reply_schema(self) -> str:
+        return f"asker bigint, shard bigint, {self._value_fields}"
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> 31) * self.shards >> 32
 
@@ -74,13 +80,14 @@ class BlockLayout:
         """The keys and values of some blocks, strung together."""
         return array_of(blocks, "key"), self._arrays(blocks)
 
-    def scatter(self, rows: DataFrame, key: str = "key") -> DataFrame:
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Blocks of rows that each hold ascending keys of all shards, and their values."""
-        return map_rows(
-            rows.select(key, *self.types),
-            lambda row: self.pack(array_of(row, key), **self._arrays(row)),
-            self.schema,
-        )
+
+        def cut(row: pa.RecordBatch) -> Columns:
+            keys, values = self.unpack(row)
+            return self.pack(keys, **values)
+
+        return map_rows(rows.select("key", *self.types), cut, self.schema)
 
     def summed(self, blocks: DataFrame) -> DataFrame:
         """One block per shard, with each key once."""
@@ -108,22 +115,25 @@ class BlockLayout:
 
         def answer(shard: pa.Table, asked: pa.Table) -> Columns:
             keys, values = sum_by_key(*self.unpack(shard))
-            wanted = Ragged.from_binary(asked["key"], np.int64)
-            places = np.searchsorted(keys, wanted.values)
-            places[np.append(keys, -1)[places] != wanted.values] = len(keys)
-            found = {name: np.append(column, 0)[places] for name, column in values.items()}
-            return {"asker": asked["asker"], "shard": asked["shard"], **self._binary(wanted, found)}
+            wanted = array_of(asked, "key")
+            places = np.searchsorted(keys, wanted)
+            places[np.append(keys, -1)[places] != wanted] = len(keys)
+            return self.reply(asked, {name: np.append(column, 0)[places] for name, column in values.items()})
 
-        schema = f"asker bigint, shard bigint, {self._value_fields}"
         first_desk = F.col("shard") * copies
         return map_cogroups(
             blocks.withColumn("desk", F.explode(F.sequence(first_desk, first_desk + copies - 1))),
             requests.withColumn("desk", first_desk + F.pmod(F.xxhash64("asker"), F.lit(copies))),
             "desk",
             answer,
-            schema,
+            self.reply_schema,
         )
 
+    def reply(self, asked: pa.Table, values: Arrays) -> dict[str, object]:
+        """The replies to some requests, from a value for each of their keys in turn."""
+        wanted = Ragged.from_binary(asked["key"], np.int64)
+        return {"asker": asked["asker"], "shard": asked["shard"], **self._binary(wanted, values)}
+
     def answers(self, replies: pa.Table) -> Arrays:
         """The values from one asker's replies, in the order of its keys."""
         own = replies.select(["shard", *self.types]).drop_null()

@@ -123,7 +123,7 @@ def train_language_model(
             train_tokens, vocabulary, parent = chain.totals(words)
             if sweep > sampler.burn_in:
                 parents.append(parent)
-                samples.append(words)
+                samples.append(words.where("asker IS NULL"))
             if len(samples) < sampler.samples:
                 seated = scratch.store("seated", chain.seat_pairs(seated, words, parent, sweep))
 
@@ -180,7 +180,6 @@ class _Chain:
         self.pair_masses = BlockLayout(shards, {"own_mass": np.float32})
         self._tables = BlockLayout(shards, {"held": np.int64, "served": np.int64})
         self._weights = BlockLayout(shards, {"readiness": np.float32, "share": np.float32})
-        self._words = BlockLayout(shards, self._weights.types | dict.fromkeys(_SAMPLED, np.float32))
 
     def lone_pairs(self, counted: DataFrame) -> DataFrame:
         """The model's blocks for the pairs that have one customer at one table."""
@@ -215,36 +214,50 @@ class _Chain:
             table_sum = array_of(row, "table_sum") + tables * (sweep >= self._sampler.burn_in)
             return _seated_row(row["asker"], pairs, tables, table_sum)
 
-        requests = self._weights.requests(seated.select("asker", "words"), _word_keys)
-        replies = self._weights.look_up(words.select("shard", "key", *self._weights.types), requests)
+        replies = words.where("asker IS NOT NULL").select("asker", "shard", *self._weights.types)
         return map_cogroups(seated.drop(*self._tables.types), replies, "asker", seat, _SEATED)
 
     def seat_parent(
         self, counts: DataFrame, seated: DataFrame, parent: ParentTotals, sweep: int
     ) -> DataFrame:
-        """Send the contexts' tables to the parent, seat them, and draw what the next sweep needs."""
+        """Send the contexts' tables to the parent, seat them, and draw what the next sweep needs.
+
+        A shard of words gives one row with its sample and totals, and replies to each shard of pairs.
+        """
         sampler = self._sampler
 
-        def seat(shard: pa.Table, blocks: pa.Table) -> Columns:
+        def send(row: pa.RecordBatch) -> Columns:
+            words, tables = self._tables.unpack(row)
+            return self._tables.request(row["asker"][0].as_py(), words, **tables)
+
+        def seat(shard: pa.Table, blocks: pa.Table) -> pa.Table:
             words, own = self.word_counts.unpack(shard)
             keys, values = self._tables.unpack(blocks)
             places = np.searchsorted(words, keys)
             held = own["lone_first"] + np.bincount(places, values["held"], len(words))
             served = own["lone_second"] + np.bincount(places, values["served"], len(words))
 
-            seeds = [scramble(self._seeds(words, sweep), stream) for stream in range(3)]
-            customers, floors = served.astype(np.int64), np.full(len(words), parent.floor)
-            tables = draw_tables(customers, floors, sampler.parent_discount, seeds[0])
+            seeds, customers = self._seeds(words, sweep), served.astype(np.int64)
+            floors = np.full(len(words), parent.floor)
+            tables = draw_tables(customers, floors, sampler.parent_discount, scramble(seeds, 0))
             mass = customers - sampler.parent_discount * tables
-            share = draw_gammas(mass + floors, seeds[1])
-            readiness = draw_gammas(sampler.strength / sampler.discount + held, seeds[2])
-            block = self._words.pack(
-                words, readiness=sampler.discount * readiness, share=share, tables=held, mass=mass
-            )
-            return block | {"totals": [[own["count"].sum(), len(words), customers.sum(), tables.sum()]]}
-
-        schema = f"{self._words.schema}, totals array<bigint>"
-        return map_cogroups(counts, self._tables.scatter(seated, "words"), "shard", seat, schema)
+            sample = {
+                "shard": shard["shard"],
+                "totals": [[own["count"].sum(), len(words), customers.sum(), tables.sum()]],
+                **binary_row(tables=held.astype(np.float32), mass=mass.astype(np.float32)),
+            }
+
+            asked, of_key = np.unique(places, return_inverse=True)
+            share = draw_gammas(mass[asked] + parent.floor, scramble(seeds[asked], 1))
+            shapes = sampler.strength / sampler.discount + held[asked]
+            readiness = sampler.discount * draw_gammas(shapes, scramble(seeds[asked], 2))
+            replies = self._weights.reply(blocks, {"readiness": readiness[of_key], "share": share[of_key]})
+            return pa.concat_tables(map(pa.table, (sample, replies)), promote_options="default")
+
+        tables = seated.selectExpr("asker", "words AS key", *self._tables.types)
+        sent = map_rows(tables, send, f"asker bigint, {self._tables.schema}")
+        schema = f"{self._weights.reply_schema}, tables binary, mass binary, totals array<bigint>"
+        return map_cogroups(counts, sent, "shard", seat, schema)
 
     def totals(self, words: DataFrame) -> tuple[int, int, ParentTotals]:
         """The corpus's tokens and distinct words, and the parent's totals in this seating."""

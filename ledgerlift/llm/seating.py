@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 
-from ledgerlift.llm.ragged import Ragged, scramble
+from ledgerlift.llm.ragged import run_starts, scramble
 
 # Up to this many customers, Stirling numbers are tabulated; beyond it their limit is used.
 _TABULATED = 256
@@ -52,15 +52,18 @@ def draw_gammas(shapes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 def _draw_few(
     customers: np.ndarray, weights: np.ndarray, discount: float, seeds: np.ndarray
 ) -> np.ndarray:
-    rows = np.minimum(customers, _TABULATED + 1)
-    tables = Ragged.ranges(np.ones_like(rows), rows)
-    dish, firsts = tables.owners, tables.bounds[:-1]
-    logits = _log_stirling(discount)[rows[dish], tables.values]
-    logits += np.log(np.maximum(weights, 1e-300))[dish] * tables.values
-    odds = tables.with_values(np.exp(logits - np.maximum.reduceat(logits, firsts)[dish]))
-    cumulative = odds.values.cumsum()
-    targets = cumulative[firsts] - odds.values[firsts] + _uniforms(seeds, 0) * odds.sums()
-    return np.clip(np.searchsorted(cumulative, targets) - firsts + 1, 1, rows)
+    """Dishes with equally many customers share a row of Stirling numbers and are drawn together."""
+    rows = np.minimum(customers, _TABULATED + 1).astype(np.int16)
+    order, tables = np.argsort(rows, kind="stable"), np.empty(len(rows), np.int64)
+    log_weights, uniforms = np.log(np.maximum(weights, 1e-300)), _uniforms(seeds, 0)
+    for dishes in np.split(order, run_starts(rows[order])[1:]):
+        row = rows[dishes[0]]
+        odds = np.outer(np.arange(1, row + 1), log_weights[dishes])
+        odds += _log_stirling(discount)[row, 1 : row + 1, None]
+        odds -= odds.max(axis=0)
+        np.cumsum(np.exp(odds, out=odds), axis=0, out=odds)
+        tables[dishes] = 1 + np.count_nonzero(odds < uniforms[dishes] * odds[-1], axis=0)
+    return tables
 
 
 def _draw_many(

@@ -98,6 +98,20 @@ def test_scores_depend_on_neither_shards_nor_slices_nor_partitions(documents):
     assert_same_rows(score_documents(corpus.repartition(2), model, shard_bytes=1000), expected)
 
 
+def test_the_chain_finds_the_posterior_of_a_small_franchise(documents):
+    """Each of many words follows itself twice, so each such pair sits at one table or two."""
+    words = [f"w{number}" for number in range(3000)]
+    sampler = Sampler(discount=0.5, strength=2000.0, parent_discount=0.01, burn_in=3, samples=1)
+    model = train_language_model(documents(*(f"{word} {word} {word}" for word in words)).coalesce(1), sampler)
+    masses = model.pair_layout.unpack(model.pairs.toArrow())[1]["own_mass"]
+    at_two_tables = np.mean(masses[masses > 0.5] == 2 - 0.5 * 2)
+
+    # The odds of a second table against joining the first, by the restaurants' own rules.
+    [parent] = model.parents
+    odds = (2000 + 0.5 * 2) * (2 - 0.01 + parent.floor) / parent.total / (1 - 0.5)
+    assert at_two_tables == pytest.approx(odds / (1 + odds), abs=0.03)
+
+
 def test_odd_rows_are_learned_and_scored_in_full(odd_documents, odd_rows):
     scores = score_documents(odd_documents, train_language_model(odd_documents, SHORT_CHAIN))
     expected = base_columns([row[1] for row in odd_rows], odd_rows)
