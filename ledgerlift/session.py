@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One run generates more classes than the default cache holds, and streams reuse them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A load stages a folder per tenant and database. A job to list a few dozen costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
