@@ -31,6 +31,12 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A load stages a folder per tenant and database. A job to list a few dozen costs more than it saves.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A stream runs in a copy of the session. With a class loader of its own, it compiles all code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, whether or not anyone reads it.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python line of each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
