@@ -33,8 +33,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines; drop short, repetitive and depleted documents."""
-    return remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Strip each source's boilerplate lines; drop short, repetitive and depleted documents.
+
+    Where the documents have a column ``n_chars``, it follows the cleaned text.
+    """
+    cleaned = remove_boilerplate(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

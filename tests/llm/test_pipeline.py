@@ -50,5 +50,12 @@ def test_each_stage_drops_its_own_cases_and_no_clean_document(spark, write_corpu
     )
 
 
+@pytest.mark.parametrize("extra", [[], ["int(length(text)) AS n_chars"]])
+def test_the_quality_stage_adds_no_column_and_changes_no_type(spark, documents, extra):
+    docs = documents(prose(1, 60)).selectExpr("*", *extra)
+    cleaned = corpus_pipeline.apply_quality_rules(spark, docs, "unused")
+    assert cleaned.dtypes == docs.dtypes and cleaned.collect() == docs.collect()
+
+
 def test_no_documents_give_no_pieces(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).collect() == []
