@@ -31,6 +31,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that a plan reads. Spark takes an unknown size to be huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
 def with_optional_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row per child, and one with null child columns for each parent that has none.
 

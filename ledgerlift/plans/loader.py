@@ -16,6 +16,7 @@ from ledgerlift.extracts.base import DB_ID, HELPERS, PARENT_ID, STEP_NO, ChangeW
 from ledgerlift.extracts.catalog import find_extract
 from ledgerlift.functions.dates import day_of
 from ledgerlift.functions.names import quoted
+from ledgerlift.operators.joins import scanned_bytes
 from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.plans.report import LOADED, StepResult
 from ledgerlift.plans.steps import APPEND, Step
@@ -34,6 +35,9 @@ from ledgerlift.sinks.writes import (
 from ledgerlift.sources.registry import database_tags
 from ledgerlift.sources.tables import Source
 
+# A backfill's files are divided by database. Dividing a small one by month too only makes tiny files.
+SMALL_BACKFILL_BYTES = 128 * 1024 * 1024
+
 # Every row's tallies: how many extracted rows it stands for, and their latest document date.
 _COPIES = "_copies"
 _LATEST_DATE = "_latest_date"
@@ -122,7 +126,9 @@ class Loader:
         if repeats is True:
             rows, layout = staging.store(rows), Layout(volatile=extract.volatile)
         else:
-            rows, layout = _with_label(rows), Layout(label=_LABEL, volatile=extract.volatile)
+            clustered = len(steps) == len(steps_of) or scanned_bytes(rows) > SMALL_BACKFILL_BYTES
+            layout = Layout(label=_LABEL, volatile=extract.volatile, clustered=clustered)
+            rows = _with_label(rows)
         helpers = (*HELPERS, _COPIES, _LATEST_DATE, _LABEL)
         load = Load(extract.table, rows, list(steps_of), helpers, layout)
         prepared = write.prepare(load, self.warehouse, staging)

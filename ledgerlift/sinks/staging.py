@@ -30,12 +30,14 @@ class Layout:
     values that is kept in the staged folders' names. Neither need be stored. Files are sorted by
     ``order``, so that scans for a range of keys can skip. ``volatile`` is an SQL condition for rows that
     most upserts change; they get files of their own, or they would have the others rewritten.
+    Unless ``clustered``, a folder is one file until it is large enough for Spark to split it.
     """
 
     owner: str = "tenant"
     label: str | None = None
     order: Sequence[str] = ()
     volatile: str | None = None
+    clustered: bool = True
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ class Staging:
 
         absent = [field for field in schema if field.name not in set(rows.columns)]
         complete = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        cluster = F.when(~is_volatile, _cluster(schema))
+        cluster = F.when(~is_volatile & F.lit(layout.clustered), _cluster(schema))
         arranged = (
             complete.select(*map(quoted, schema.names), folder, cluster.alias("__cluster"))
             .hint("rebalance", _FOLDER, "__cluster")

@@ -157,6 +157,25 @@ def test_lineless_invoices_do_not_make_a_sync_rewrite_every_month(
     assert_same_rows(spark.read.parquet(*before - after).select("ID"), [("FA-",)] * 12)
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_only_a_large_backfill_divides_a_database_by_month(
+    spark, tmp_path, configure, monkeypatch, is_small
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if not is_small:
+        monkeypatch.setattr("ledgerlift.plans.loader.SMALL_BACKFILL_BYTES", 0)
+    days = [AS_OF - timedelta(days=30 * number) for number in range(24)]
+    source = write_source(
+        tmp_path / "source",
+        source_databases=DATABASES[:2],
+        doc_headers=[header(1 + n // 12, "FA", n, datum=day) for n, day in enumerate(days)],
+        doc_lines=[line(1 + n // 12, "FA", n, n) for n in range(24)],
+    )
+    target = backfill_extracts(spark, source, ["FA.sql"])
+    assert_same_rows(target.select("ID"), [(f"FA-{n}",) for n in range(24)])
+    assert len(target.inputFiles()) == 2 if is_small else len(target.inputFiles()) > 4
+
+
 def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse):
     first = rows_of(sync_invoice_lines(spark, awkward_dir, warehouse_dir=warehouse.root))
     assert_same_rows(sync_invoice_lines(spark, awkward_dir, warehouse_dir=warehouse.root), first)
