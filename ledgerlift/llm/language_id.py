@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.ragged import Ragged, run_starts
-from ledgerlift.llm.tasks import CHUNK_BYTES, Columns, chunks, map_texts, ship_library, whole_text
+from ledgerlift.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    chunks,
+    map_texts,
+    releasing_memory,
+    ship_library,
+    whole_text,
+)
 from ledgerlift.llm.words import split_words
 
 UNDETERMINED = "und"
@@ -170,9 +178,10 @@ def _identification(spark: SparkSession, profiles: LanguageProfiles, penalty: fl
 
     @F.arrow_udf(_RESULT)
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [_identify(texts[chunk], shared.value, penalty) for chunk in chunks(texts, chunk_bytes)]
-        )
+        with releasing_memory():
+            return pa.concat_arrays(
+                [_identify(texts[chunk], shared.value, penalty) for chunk in chunks(texts, chunk_bytes)]
+            )
 
     return identify(whole_text())
 

@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -66,6 +67,25 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back to the system, before and after the enclosed work.
+
+    Spark reuses its Python workers. Arrow and numpy have an allocator each, and both would keep the
+    most that they ever held, so a worker would grow to the sum of the peaks of unrelated jobs.
+    """
+
+    def release() -> None:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    release()
+    try:
+        yield
+    finally:
+        release()
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -76,9 +96,10 @@ def map_texts(
     fields = _prepare(rows, schema)
 
     def task(batches):
-        for batch in batches:
-            for chunk in chunks(batch["text"], chunk_bytes):
-                yield from _table(function(batch[chunk]), fields).to_batches()
+        with releasing_memory():
+            for batch in batches:
+                for chunk in chunks(batch["text"], chunk_bytes):
+                    yield from _table(function(batch[chunk]), fields).to_batches()
 
     return rows.mapInArrow(task, schema)
 
@@ -90,9 +111,10 @@ def map_rows(
     fields = _prepare(rows, schema)
 
     def task(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield from _table(function(batch.slice(row, 1)), fields).to_batches()
+        with releasing_memory():
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    yield from _table(function(batch.slice(row, 1)), fields).to_batches()
 
     return rows.mapInArrow(task, schema)
 
