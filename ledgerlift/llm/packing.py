@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.bpe import BytePairEncoder, tokenizer_path
 from ledgerlift.llm.ragged import Ragged
-from ledgerlift.llm.tasks import Columns, identified_texts, map_groups, map_texts, parts_of_size
+from ledgerlift.llm.tasks import Columns, identified_texts, map_groups, map_texts, row_bytes
 from ledgerlift.llm.token_counts import TOKENIZER_CHUNK_BYTES
+from ledgerlift.session import materialize
 
 WINDOW = 2048
 END_ID = 1
@@ -38,8 +39,11 @@ def pack_documents(
     Each row is a piece: ``length`` ids from place ``start`` of its document, as little-endian
     unsigned 32-bit numbers, lying at ``offset`` in its sequence. Every document ends in ``end_id``,
     so a null or empty text is one piece of that id. Pieces of equal length are placed in the order
-    of their ids, and the result does not depend on partitioning. Repeated rows and rows without an
-    id are packed like any other, other columns are ignored, and no documents give no pieces.
+    of their ids. Repeated rows and rows without an id are packed like any other, other columns are
+    ignored, and no documents give no pieces.
+
+    Which pieces share a sequence does not depend on partitioning, unless rows that share an id
+    together hold more than ``pool_bytes``.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
@@ -51,9 +55,7 @@ def pack_documents(
         return _cut(chunk["doc_id"], encoder.value.encode(chunk["text"]), window, end_id)
 
     texts = identified_texts(documents)
-    pools = parts_of_size(texts, pool_bytes)
-    pieces = map_texts(texts, cut, _PIECE, TOKENIZER_CHUNK_BYTES)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    pooled = _in_pools(map_texts(texts, cut, _PIECE, TOKENIZER_CHUNK_BYTES), texts, pool_bytes)
     schema = f"{_PIECE}, sequence_id bigint, offset bigint"
     return map_groups(pooled, ["pool"], lambda pool: _pack_pool(pool, window), schema)
 
@@ -140,6 +142,20 @@ def _cut(doc_ids: pa.Array, ids: Ragged, window: int, end_id: int) -> Columns:
     }
 
 
+def _in_pools(pieces: DataFrame, texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Give each piece a pool, so that none holds much more than ``pool_bytes`` of text.
+
+    Copies of a row hash alike. Where they could overfill a pool, the pieces are dealt by number
+    instead. The numbers are stored first, so a task that is run again deals the same.
+    """
+    by_id = texts.groupBy("doc_id").agg(F.sum(row_bytes()).alias("bytes"), F.count("*").alias("copies"))
+    total, most_repeated = by_id.selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE copies > 1)").first()
+    keys = ["doc_id", "start", "ids"]
+    if (most_repeated or 0) > pool_bytes:
+        pieces, keys = materialize(pieces.withColumn("number", F.monotonically_increasing_id())), ["number"]
+    return pieces.withColumn("pool", F.pmod(F.xxhash64(*keys), F.lit((total or 0) // pool_bytes + 1)))
+
+
 def _pack_pool(pool: pa.Table, window: int) -> Columns:
     tie_breaks = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
     pieces = pool.sort_by([("length", "descending"), *tie_breaks])

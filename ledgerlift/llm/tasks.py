@@ -53,10 +53,15 @@ def identified_texts(rows: DataFrame, id_column: str = "doc_id", text: str = "te
     return rows.select(F.col(id_column).cast("bigint").alias(id_column), whole_text(text))
 
 
+def row_bytes() -> Column:
+    """About how much room a row takes, even one with an empty text."""
+    row_overhead = 32
+    return F.octet_length("text").cast("bigint") + row_overhead
+
+
 def parts_of_size(texts: DataFrame, part_bytes: int) -> int:
     """Into how many parts the rows must be dealt for each to hold about ``part_bytes``."""
-    row_overhead = 32
-    total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + row_overhead)).first()[0]
+    total = texts.agg(F.sum(row_bytes())).first()[0]
     return (total or 0) // part_bytes + 1
 
 

@@ -1,14 +1,15 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlift.llm.packing import assemble_sequences, best_fit, pack_documents
 from ledgerlift.llm.queries import packed_pieces, read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import prose
+from tests.llm.corpus import DOCUMENTS, prose
 
 
 def as_bytes(ids):
@@ -66,6 +67,16 @@ def test_packing_does_not_depend_on_partitioning(documents, tokenizer_file):
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_much_repeated_row_is_spread_over_the_pools(table, library_ids, doc_id):
+    rows = [(doc_id, prose(1, 30), "en", "a")] * 600 + [(n, prose(n, 30), "en", "a") for n in range(10, 99)]
+    pieces = pack_documents(table(DOCUMENTS, *rows), window=512, pool_bytes=8000)
+    assert_same_rows(pieces.drop("sequence_id", "offset"), expected_pieces(rows, library_ids, 512))
+    assert max(sequence_lengths(pieces)) <= 512
+    pools = Counter(sequence >> 32 for (sequence,) in rows_of(pieces.select("sequence_id")))
+    assert max(pools.values()) < 2 * len(rows) / len(pools)
+
+
 def test_sequences_are_assembled_and_padded(documents, library_ids):
     pieces = pack_documents(documents("a", "b c"), window=8)
     [sequence] = assemble_sequences(pieces, window=8, pad_id=7).collect()
