@@ -44,6 +44,9 @@ from ledgerlift.session import materialize
 # A chunk holds a byte for each of its shingles and each slot of the signature.
 _CHUNK_BYTES_TIMES_SLOTS = 2**27
 
+# A task fetches texts by id. If an id has more rows than this, every text gets a number of its own.
+_ROWS_FETCHED_TOGETHER = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -74,25 +77,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     if not 0 < similarity.percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
     texts = identified_texts(documents).where("doc_id IS NOT NULL")
-    with Scratch(documents.sparkSession) as scratch:
-        sketches = scratch.store("sketches", _sketches(texts, similarity))
-        copies = scratch.store("copies", _exact_copies(sketches))
-        distinct_sets = sketches.where("n_shingles > 0").join(
-            copies.selectExpr("b AS doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_anti"
-        )
-        buckets = distinct_sets.selectExpr(
-            "doc_id", "doc_id AS label", "n_shingles", "explode(bands) AS bucket"
-        )
-        members = scratch.store("members", _neighbourhoods(buckets))
-        parts = scratch.store("parts", _in_parts(members, similarity))
-        links = _verified_links(_tiles_within_parts(parts), texts, similarity)
-        labels = _labels(links.unionByName(copies.select("a", "b")))
-
-        crowded = parts.where("parts > 1").select("doc_id")
-        if not crowded.isEmpty():
-            crowd = scratch.store("crowd", texts.join(crowded, "doc_id", "left_semi"))
-            labels = _linked_between_parts(crowd, labels, similarity, scratch)
-        return materialize(_groups(sketches, labels))
+    crowded_ids = texts.groupBy("doc_id").count().where(F.col("count") > _ROWS_FETCHED_TOGETHER)
+    if crowded_ids.isEmpty():
+        return _grouped_by_id(texts, similarity)
+    return _grouped_by_number(texts, similarity)
 
 
 def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -131,6 +119,40 @@ def spanning_links(sets: Ragged, similarity: Similarity) -> list[tuple[int, int]
     return links
 
 
+def _grouped_by_id(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    with Scratch(texts.sparkSession) as scratch:
+        sketches = scratch.store("sketches", _sketches(texts, similarity))
+        copies = scratch.store("copies", _exact_copies(sketches))
+        distinct_sets = sketches.where("n_shingles > 0").join(
+            copies.selectExpr("b AS doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_anti"
+        )
+        buckets = distinct_sets.selectExpr(
+            "doc_id", "doc_id AS label", "n_shingles", "explode(bands) AS bucket"
+        )
+        members = scratch.store("members", _neighbourhoods(buckets))
+        parts = scratch.store("parts", _in_parts(members, similarity))
+        links = _verified_links(_tiles_within_parts(parts), texts, similarity)
+        labels = _labels(links.unionByName(copies.select("a", "b")))
+
+        crowded = parts.where("parts > 1").select("doc_id")
+        if not crowded.isEmpty():
+            crowd = scratch.store("crowd", texts.join(crowded, "doc_id", "left_semi"))
+            labels = _linked_between_parts(crowd, labels, similarity, scratch)
+        return materialize(_groups(sketches, labels))
+
+
+def _grouped_by_number(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same result: group the distinct rows under numbers, then join the groups that share an id."""
+    rows = texts.distinct().selectExpr("doc_id AS owner", "monotonically_increasing_id() AS doc_id", "text")
+    with Scratch(texts.sparkSession) as scratch:
+        numbered = scratch.store("numbered", rows)
+        groups = _grouped_by_id(numbered.drop("owner"), similarity).join(numbered.drop("text"), "doc_id")
+        members = scratch.store("owners", groups.selectExpr("owner AS doc_id", "n_shingles", "component_id"))
+        firsts = members.groupBy("component_id").agg(F.min("doc_id").alias("a"))
+        links = with_summary(members, firsts, ["component_id"]).selectExpr("a", "doc_id AS b")
+        return materialize(_groups(members, _labels(links)))
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bands = bands_needed(similarity.percent / 100, similarity.miss_probability)
 

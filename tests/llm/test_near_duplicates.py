@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ledgerlift.llm import near_duplicates
 from ledgerlift.llm.near_duplicates import Similarity, near_duplicate_groups, remove_near_duplicates
 from ledgerlift.llm.queries import duplicate_groups, read_table
 from ledgerlift.llm.ragged import Ragged, scramble
@@ -97,6 +98,24 @@ def test_rows_that_share_an_id_are_one_document(table):
     assert_same_rows(groups, [(1, 1, 1, True), (2, 2, 1, False), (3, 2, 1, False)])
 
 
+def test_the_rows_of_a_much_used_id_are_verified_apart(table, monkeypatch):
+    largest_tiles, map_groups = [], near_duplicates.map_groups
+
+    def measured(rows, keys, *rest):
+        largest_tiles.append(rows.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measured)
+    first, second = prose(1, 104), prose(2, 204)
+    rows = [(5, first)] * 300 + [(5, prose(n, 30)) for n in range(10, 200)] + [(5, second), (5, None)]
+    rows += [(3, f"{first} more"), (8, f"{second} more"), (9, prose(3, 54)), (11, None)]
+    groups = near_duplicate_groups(table(DOCUMENTS, *((*row, None, None) for row in rows)))
+    assert_same_rows(
+        groups, [(3, 101, 3, True), (5, 200, 3, False), (8, 201, 3, False), (9, 50, 9, True), (11, 0, 11, True)]
+    )
+    assert max(largest_tiles) == 2
+
+
 def test_no_documents_give_no_groups(documents):
     assert near_duplicate_groups(documents()).collect() == []
 
