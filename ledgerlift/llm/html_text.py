@@ -34,6 +34,9 @@ _BLOCK_DISPLAYS = {"block", "flex", "grid", "list-item", "table", "table-row"}
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The Roman numerals and their values, the greatest first.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """From (page_id, html) to (page_id, text), one row for each row and without a shuffle.
@@ -64,6 +67,21 @@ class _Cell:
     align: str
 
 
+class _Numbering:
+    """The markers of an ordered list, by its ``start``, ``reversed`` and ``type`` and each item's own."""
+
+    def __init__(self, ordered: Element):
+        self._type = ordered.attributes.get("type") or "1"
+        self._step = -1 if "reversed" in ordered.attributes else 1
+        items = sum(getattr(child, "tag", "") == "li" and child.is_displayed for child in ordered.children)
+        self._next = _number(ordered, "start", items if self._step < 0 else 1)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_numeral(number, item.attributes.get('type') or self._type)}. "
+
+
 class _Flow:
     """The lines of one box. Text gathers inline until a break or a block ends its line."""
 
@@ -72,7 +90,7 @@ class _Flow:
         self._lines: list[str] = []
         self._inline: list[str] = []
         self._wants_blank = False
-        self._item_number: int | None = None
+        self._numbering: _Numbering | None = None
 
     def lines_of(self, box: Element) -> list[str]:
         self._write_children(box)
@@ -109,23 +127,17 @@ class _Flow:
         if block.tag == "table":
             self._add(_aligned(self._rows_of(block)))
         elif block.tag in LISTS:
-            outer = self._item_number
-            self._item_number = _number(block, "start", 1) if block.tag == "ol" else None
+            outer = self._numbering
+            self._numbering = _Numbering(block) if block.tag == "ol" else None
             self._write_children(block)
-            self._item_number = outer
+            self._numbering = outer
         elif block.tag == "li":
-            self._add_box(block, self._next_marker(block))
+            self._add_box(block, self._numbering.marker(block) if self._numbering else "* ")
         elif block.tag in _INDENTED or _is_preformatted(block):
             self._add_box(block, _INDENTED.get(block.tag, ""))
         else:
             self._write_children(block)
 
-    def _next_marker(self, item: Element) -> str:
-        if self._item_number is None:
-            return "* "
-        self._item_number = _number(item, "value", self._item_number) + 1
-        return f"{self._item_number - 1}. "
-
     def _add_box(self, box: Element, marker: str) -> None:
         flow = _Flow(self._visible, self._preformatted or _is_preformatted(box), box.tag == "li")
         prefixes = marker, " " * len(marker)
@@ -203,6 +215,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """Letters for kind a or A and Roman numerals for i or I. Numbers that these lack are in digits."""
+    numeral = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            numeral = chr(ord("a") + letter) + numeral
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            numeral += symbol * times
+    return (numeral.upper() if kind.isupper() else numeral) or str(number)
+
+
 def _aligned(rows: list[list[_Cell]]) -> list[str]:
     starts, lines = _column_starts([cell for row in rows for cell in row]), []
     for row in rows:

@@ -46,7 +46,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, {"table", "template"})),
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z0-9.%-]+)")
+_ZERO = re.compile(r"(?:0+|0*\.0+)%?")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 
@@ -63,6 +64,8 @@ class Element:
             self.tag in _NEVER_SHOWN
             or "hidden" in self.attributes
             or self.style.get("display") == "none"
+            or self.style.get("content-visibility") == "hidden"
+            or ("opacity" in self.style and _ZERO.fullmatch(self.style["opacity"]))
             or (self.tag == "dialog" and "open" not in self.attributes)
         )
 

@@ -98,3 +98,32 @@ def test_the_sample_pages_keep_exactly_the_characters_of_their_bodies(spark, sam
     for markup, text in rows_of(pages.select("html", "text")):
         body = re.sub("<[^>]*>", "", markup.partition("<body>")[2].replace("<li>", "*"))
         assert "".join(text.split()) == "".join(html.unescape(body).split())
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<ol reversed><li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
+        ("<ol reversed type=a start=1><li>x<li>y<li>z</ol>", "a. x\n0. y\n-1. z"),
+        ("<ol type=A start=26><li>x<li>y<li type=1>z</ol>", "Z. x\nAA. y\n28. z"),
+        ("<ol type=I><li value=1994>x<li value=4000>y</ol>", "MCMXCIV. x\n4000. y"),
+        ("<ol><li>x<ol type=i start=3><li>y<li>z</ol><li>w</ol>", "1. x\n   iii. y\n   iv. z\n2. w"),
+    ],
+)
+def test_ordered_lists_count_backwards_and_in_letters_and_roman_numerals(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(
+    ("style", "text"),
+    [
+        ("opacity:0", "a c"),
+        ("color:red; opacity: .0 !important", "a c"),
+        ("opacity:0%", "a c"),
+        ("content-visibility:hidden", "a c"),
+        ("opacity:0.05", "a b c"),
+        ("fill-opacity:0", "a b c"),
+    ],
+)
+def test_fully_transparent_text_is_not_visible(style, text):
+    assert visible_text(f'a <span style="display:inline-block;{style}">b</span> c') == text
