@@ -9,6 +9,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import with_summary, without_match
@@ -75,15 +76,27 @@ class MergeRule:
         self, target: DataFrame, changes: DataFrame, known: DataFrame | None = None
     ) -> DataFrame:
         """The target after the changes. If it is only part of a table, ``known`` has the keys of all."""
+        inserted = without_match(changes, target if known is None else known, self.key)
+        return self.update(target, changes).unionByName(inserted, allowMissingColumns=True)
+
+    def update(self, target: DataFrame, changes: DataFrame) -> DataFrame:
+        """The target's own rows after the changes; none is inserted."""
         updated = self._updated_columns(changes)
 
         def after_update(name: str) -> str:
             old = quoted(name)
             return f"IF({self._applies}, __new.{old}, {old}) AS {old}" if name in updated else old
 
-        existing = self.paired(target, changes, "left").selectExpr(*map(after_update, target.columns))
-        inserted = without_match(changes, target if known is None else known, self.key)
-        return existing.unionByName(inserted, allowMissingColumns=True)
+        return self.paired(target, changes, "left").selectExpr(*map(after_update, target.columns))
+
+    def digests(self, changes: DataFrame) -> list[Column]:
+        """Two 64-bit hashes of the values that the changes set, for their rows or the target's."""
+        values = [
+            part
+            for name in self._updated_columns(changes)
+            for part in _hashed_parts(quoted(name), changes.schema[name].dataType)
+        ]
+        return [F.expr(f"xxhash64({', '.join([seed, *values])}) AS __digest_{seed}") for seed in "12"]
 
     def paired(self, target: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
         """The target's rows, each with its key's change as the struct ``__new``."""
@@ -122,3 +135,14 @@ class MergeRule:
 
 def _differs(name: str) -> str:
     return f"NOT __new.{quoted(name)} <=> {quoted(name)}"
+
+
+def _hashed_parts(value: str, kind: DataType) -> list[str]:
+    """Spark's hashes skip nulls, so a value could move to an empty neighbour unseen without these flags."""
+    parts = [value]
+    if isinstance(kind, StructType):
+        parts = [part for f in kind for part in _hashed_parts(f"{value}.{quoted(f.name)}", f.dataType)]
+    elif isinstance(kind, ArrayType):
+        each = ", ".join(_hashed_parts("__item", kind.elementType))
+        parts = [f"size({value})", f"transform({value}, __item -> xxhash64({each}))"]
+    return [f"isnull({value})", *parts]

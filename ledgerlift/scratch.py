@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.filesystem import FileSystem
-from ledgerlift.session import shared_folder
+from ledgerlift.session import session_setting, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Per session, the setting as each open scope found it. Scopes in threads may end in any order.
-_found_settings: dict[SparkSession, list[str]] = {}
-_settings_lock = threading.Lock()
-
 
 class Scratch:
     """A scope for the steps of one job. Its tables lie in shared storage and go when it ends.
@@ -33,7 +27,7 @@ class Scratch:
         self._exit = ExitStack()
 
     def __enter__(self) -> Scratch:
-        self._exit.enter_context(_releasing_shuffles(self._spark))
+        self._exit.enter_context(session_setting(self._spark, _RELEASE_SHUFFLES, "true"))
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -52,17 +46,3 @@ class Scratch:
         """Remove a table that no later step reads."""
         if name in self._folders:
             self._folders.pop(name).close()
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    with _settings_lock:
-        _found_settings.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            spark.conf.set(_RELEASE_SHUFFLES, _found_settings[spark].pop())
-            if not _found_settings[spark]:
-                del _found_settings[spark]

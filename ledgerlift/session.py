@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -39,12 +41,31 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, the value that each open scope found. Scopes in threads may end in any order.
+_found_settings: dict[tuple[SparkSession, str], list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "ledgerlift") -> SparkSession:
     """A session suited to the jobs. Master, memory and partitions are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value until the last scope that asks for it has ended."""
+    with _settings_lock:
+        _found_settings.setdefault((spark, name), []).append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, _found_settings[spark, name].pop())
+            if not _found_settings[spark, name]:
+                del _found_settings[spark, name]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -4,32 +4,30 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
 from ledgerlift.functions.names import quoted
-from ledgerlift.operators.joins import estimated_bytes, with_summary
+from ledgerlift.operators.joins import estimated_bytes
 from ledgerlift.operators.merge import MergeRule
+from ledgerlift.sinks.marks import ROW, WITH_POSITION, Hits
 from ledgerlift.sinks.staging import Staged
 from ledgerlift.sinks.warehouse import FILE, FILE_OF_ROW, Target, Warehouse
 
-# In larger targets a scan of the keys first narrows down the files whose values are compared.
-MAX_BYTES_COMPARED_AT_ONCE = 64 * 1024 * 1024
+# Up to this size, shuffling whole rows costs less than the further jobs that mark their positions.
+MAX_BYTES_COMPARED_AT_ONCE = 4 * 1024 * 1024
 
+# The marks of an upsert: staged rows whose key is stored, those that change it, and the rows they change.
+KNOWN = "known"
+CHANGING = "changing"
+OUTDATED = "outdated"
 
-@dataclass
-class Hits:
-    """How many rows or keys of one target were found, and in which of its files."""
 
-    count: int = 0
-    files: set[str] = field(default_factory=set)
-
-    def add(self, file: str, count: int) -> None:
-        self.files.add(file)
-        self.count += count
+def are_large(*scans: DataFrame) -> bool:
+    """Whether these files hold too much for their rows to be shuffled whole."""
+    return sum(map(estimated_bytes, scans)) > MAX_BYTES_COMPARED_AT_ONCE
 
 
 def locate(rows: DataFrame) -> defaultdict[str, Hits]:
@@ -50,10 +48,6 @@ def find_matches(
         return matched, changed
     incoming = staged.ready_for(target.tenant for target in searched)
     stored = warehouse.scan(searched, ["*", FILE_OF_ROW])
-    if estimated_bytes(stored) > MAX_BYTES_COMPARED_AT_ONCE:
-        holding = _files_with_keys(stored, incoming, rule.key)
-        narrowed = [target.only(holding[target.tenant].files) for target in searched]
-        stored = warehouse.scan(narrowed, ["*", FILE_OF_ROW])
 
     # A key that is stored repeatedly counts once, and as changed if any of its rows is.
     place = F.struct(rule.changes_row(incoming).alias("is_changed"), F.col(FILE).alias("file"))
@@ -71,13 +65,18 @@ def find_matches(
     return matched, changed
 
 
-def _files_with_keys(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str]
-) -> defaultdict[str, Hits]:
-    """Files are sorted by key, so the range of the incoming keys lets the scan skip."""
-    last, kind = F.col(quoted(key[-1])), incoming.schema[key[-1]].dataType
-    # Python would repair broken text and shift times, so the bounds travel in a form that it leaves alone.
-    carrier = "binary" if isinstance(kind, StringType | BinaryType) else "string"
-    bounds = incoming.agg(F.min(last).cast(carrier), F.max(last).cast(carrier)).first()
-    low, high = (F.lit(bound).cast(kind) for bound in bounds)
-    return locate(with_summary(stored.where(last.between(low, high)), incoming, key, "left_semi"))
+def match_positions(
+    warehouse: Warehouse, targets: Sequence[Target], staged: Staged, rule: MergeRule
+) -> DataFrame:
+    """The KNOWN, CHANGING and OUTDATED rows. Only keys, versions, positions and digests are shuffled."""
+    tenants = [target.tenant for target in targets]
+    names = dict.fromkeys(filter(None, (*rule.key, rule.version, FILE, ROW)))
+    columns = [*map(quoted, names), *rule.digests(staged.ready_for(tenants))]
+    stored = warehouse.scan(targets, WITH_POSITION).select(columns)
+    incoming = staged.ready_for(tenants, WITH_POSITION).select(columns)
+
+    is_changed = replace(rule, insert_only=(*rule.insert_only, FILE, ROW)).changes_row(incoming)
+    kinds = F.when(is_changed, F.lit([KNOWN, CHANGING, OUTDATED])).otherwise(F.lit([KNOWN]))
+    position = (f"IF(kind = '{OUTDATED}', {name}, __new.{name}) AS {name}" for name in (FILE, ROW))
+    pairs = rule.paired(stored, incoming).select("tenant", F.explode(kinds).alias("kind"), FILE, ROW, "__new")
+    return pairs.selectExpr("tenant", "kind", *position)

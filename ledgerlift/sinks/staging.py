@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from ledgerlift.filesystem import FileSystem
 from ledgerlift.functions.dates import month_of
 from ledgerlift.functions.names import quoted
+from ledgerlift.session import session_setting
 
 # Staged folders are named x<tenant in hex>-<volatile or not>-<label>. The letter keeps an empty name usable.
 _FOLDER = "__folder"
@@ -21,6 +23,9 @@ _FOLDER_PREFIX = f"{_FOLDER}=x"
 
 _SPREAD = 16
 
+# Rows in memory take some fifteen times their size in Parquet. A task can sort this much without spilling.
+_COPIED_PER_TASK = ("spark.sql.files.maxPartitionBytes", "16m")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,10 +60,10 @@ class Staged:
     def folders_of(self, tenant: str) -> tuple[str, ...]:
         return tuple(f"{self.path}/{_FOLDER}={name}" for name in self.folders.get(tenant, ()))
 
-    def ready_for(self, tenants: Iterable[str]) -> DataFrame:
-        """The rows in these tenants' folders."""
+    def ready_for(self, tenants: Iterable[str], columns: Iterable[str] = ("*",)) -> DataFrame:
+        """SQL expressions over the rows in these tenants' folders."""
         names = [name for tenant in tenants for name in self.folders.get(tenant, ())]
-        return self.files.where(F.col(_FOLDER).isin(names)).drop(_FOLDER)
+        return self.files.where(F.col(_FOLDER).isin(names)).selectExpr(*columns).drop(_FOLDER)
 
 
 class Staging:
@@ -84,11 +89,13 @@ class Staging:
         schema: StructType,
         layout: Layout = Layout(),
         set_aside: Column | None = None,
+        copied: Sequence[DataFrame] = (),
     ) -> Staged:
         """Write files that hold exactly ``schema`` and can be published as they are.
 
         Rows that are ``set_aside`` go to no tenant. Rebalancing splits a large tenant or cluster
-        over many tasks and packs small ones together.
+        over many tasks and packs small ones together. ``copied`` are further rows, read from files
+        that are already arranged, and are written without a shuffle.
         """
         tenant = f"coalesce({layout.owner}, raise_error('every published row needs a tenant'))"
         place = F.expr(f"'x' || hex({tenant})")
@@ -96,18 +103,21 @@ class Staging:
             place = F.when(set_aside, "none").otherwise(place)
         is_volatile = F.expr(f"({layout.volatile or 'false'}) IS TRUE")
         folder = F.concat_ws("-", place, is_volatile.cast("int"), layout.label or F.lit("")).alias(_FOLDER)
-
-        absent = [field for field in schema if field.name not in set(rows.columns)]
-        complete = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
         cluster = F.when(~is_volatile & F.lit(layout.clustered), _cluster(schema))
-        arranged = (
-            complete.select(*map(quoted, schema.names), folder, cluster.alias("__cluster"))
-            .hint("rebalance", _FOLDER, "__cluster")
-            .drop("__cluster")
-            .sortWithinPartitions(_FOLDER, *map(quoted, layout.order))
-        )
+
+        def placed(some: DataFrame) -> DataFrame:
+            present = set(some.columns)
+            absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
+            columns = [*map(quoted, schema.names), folder, cluster.alias("__cluster")]
+            return some.withColumns(absent).select(columns)
+
+        dealt = placed(rows).hint("rebalance", _FOLDER, "__cluster")
+        for some in copied:
+            dealt = dealt.union(placed(some))
+        arranged = dealt.drop("__cluster").sortWithinPartitions(_FOLDER, *map(quoted, layout.order))
         path = self.new_path()
-        arranged.write.partitionBy(_FOLDER).parquet(path)
+        with session_setting(self._spark, *_COPIED_PER_TASK) if copied else nullcontext():
+            arranged.write.partitionBy(_FOLDER).parquet(path)
 
         folders = defaultdict(list)
         for name in self._files.names(path):

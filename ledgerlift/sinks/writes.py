@@ -21,7 +21,16 @@ from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import without_match
 from ledgerlift.operators.merge import MergeRule, is_superseded, latest_per_key
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.matches import Hits, find_matches, locate
+from ledgerlift.sinks.marks import WITH_POSITION, Hits, Marks, without_position
+from ledgerlift.sinks.matches import (
+    CHANGING,
+    KNOWN,
+    OUTDATED,
+    are_large,
+    find_matches,
+    locate,
+    match_positions,
+)
 from ledgerlift.sinks.staging import Layout, Staged, Staging
 from ledgerlift.sinks.warehouse import FILE_OF_ROW, Change, Target, Warehouse, by_schema
 
@@ -127,29 +136,21 @@ class Upsert:
         require_key(self.key, load.schema.names, load.table)
         rule, staged = self._rule, self._stage(load, staging)
         targets = [_fitted(self._versioned(t, load), load) for t in _targets(load, warehouse, staged)]
-        matched, changed = find_matches(warehouse, targets, staged, rule)
-        gone = self._gone(targets, warehouse, staging)
-        deleted = defaultdict(Hits) if gone is None else locate(gone)
+        stored = [target for target in targets if target.paths]
+        kind = _MergeByPosition if stored and are_large(warehouse.scan(stored), staged.files) else _MergeByKey
+        merge = kind(rule, warehouse, targets, staged, self._gone(targets, warehouse, staging), staging)
+        matched, changed, deleted = merge.matched, merge.changed, merge.deleted
         touched = {name: changed[name].files | deleted[name].files for name in _tenants(targets)}
-
-        def holding_keys(some: Sequence[Target]) -> DataFrame:
-            return warehouse.scan(target.only(matched[target.tenant].files) for target in some)
-
-        def rewritten(alike: Sequence[Target]) -> DataFrame:
-            rows = warehouse.scan(target.only(touched[target.tenant]) for target in alike)
-            remaining = rows if gone is None else without_match(rows, gone, rule.key)
-            return rule.merge(remaining, staged.ready_for(_tenants(alike)), holding_keys(alike))
-
         affected = [
-            t
+            t.only(touched[t.tenant])
             for t in targets
             if matched[t.tenant].count or touched[t.tenant] or _needs_padding(t, load, staged)
         ]
-        restaged = _restage(affected, rewritten, staging, replace(load.layout, label=None, order=self.key))
+        layout = replace(load.layout, label=None, order=self.key)
+        restaged = _restage(affected, merge.rewritten, staging, layout, merge.copied)
         feeds = {}
         if self.feed_time and targets:
-            altered = rule.real_changes(holding_keys(targets), staged.ready_for(_tenants(targets)))
-            feeds = self._feeds(replace(load, rows=altered), warehouse, staging)
+            feeds = self._feeds(replace(load, rows=merge.real_changes()), warehouse, staging)
 
         def change(target: Target) -> Change:
             name = target.tenant
@@ -201,6 +202,84 @@ class Upsert:
 Write = Replace | Append | Upsert
 
 
+@dataclass
+class _Merge:
+    """The rows that an upsert writes, and by tenant its ``matched``, ``changed`` and ``deleted`` hits.
+
+    ``rewritten`` and ``copied`` take the touched parts of targets, and together give what replaces them.
+    """
+
+    rule: MergeRule
+    warehouse: Warehouse
+    targets: Sequence[Target]
+    staged: Staged
+    gone: DataFrame | None
+    staging: Staging
+
+
+class _MergeByKey(_Merge):
+    """Joins whole rows, which takes the fewest jobs."""
+
+    def __init__(self, *parts):
+        super().__init__(*parts)
+        self.matched, self.changed = find_matches(self.warehouse, self.targets, self.staged, self.rule)
+        self.deleted = defaultdict(Hits) if self.gone is None else locate(self.gone)
+
+    def rewritten(self, touched: Sequence[Target]) -> DataFrame:
+        rows = self.warehouse.scan(touched)
+        remaining = rows if self.gone is None else without_match(rows, self.gone, self.rule.key)
+        incoming = self.staged.ready_for(_tenants(touched))
+        return self.rule.merge(remaining, incoming, self._holding_keys(touched))
+
+    def copied(self, touched: Sequence[Target]) -> list[DataFrame]:
+        return []
+
+    def real_changes(self) -> DataFrame:
+        incoming = self.staged.ready_for(_tenants(self.targets))
+        return self.rule.real_changes(self._holding_keys(self.targets), incoming)
+
+    def _holding_keys(self, some: Sequence[Target]) -> DataFrame:
+        return self.warehouse.scan(target.only(self.matched[target.tenant].files) for target in some)
+
+
+class _MergeByPosition(_Merge):
+    """Joins only the rows that change. Their neighbours and the new rows go from file to file."""
+
+    def __init__(self, *parts):
+        super().__init__(*parts)
+        positions = match_positions(self.warehouse, self.targets, self.staged, self.rule)
+        self._marks = Marks(positions, self.staging)
+        self.matched, self.changed = self._marks.hits(KNOWN), defaultdict(Hits)
+        for name, keys in self._marks.hits(CHANGING).items():
+            self.changed[name] = Hits(keys.count, self._marks.hits(OUTDATED)[name].files)
+        self.deleted = defaultdict(Hits) if self.gone is None else locate(self.gone)
+
+    def rewritten(self, touched: Sequence[Target]) -> DataFrame:
+        outdated = self._marks.keep(self._remaining(touched), OUTDATED)
+        return self.rule.update(without_position(outdated), self._changing(touched))
+
+    def copied(self, touched: Sequence[Target]) -> list[DataFrame]:
+        incoming = self.staged.ready_for(_tenants(touched), WITH_POSITION)
+        return [self._marks.remove(self._remaining(touched), OUTDATED), self._marks.remove(incoming, KNOWN)]
+
+    def real_changes(self) -> DataFrame:
+        touched = [target.only(self.changed[target.tenant].files) for target in self.targets]
+        outdated = self._marks.keep(self.warehouse.scan(touched, WITH_POSITION), OUTDATED)
+        return self.rule.real_changes(without_position(outdated), self._altering())
+
+    def _remaining(self, touched: Sequence[Target]) -> DataFrame:
+        rows = self.warehouse.scan(touched, WITH_POSITION)
+        return rows if self.gone is None else without_match(rows, self.gone, self.rule.key)
+
+    def _changing(self, some: Sequence[Target]) -> DataFrame:
+        incoming = self.staged.ready_for(_tenants(some), WITH_POSITION)
+        return without_position(self._marks.keep(incoming, CHANGING))
+
+    def _altering(self) -> DataFrame:
+        incoming = self.staged.ready_for(_tenants(self.targets), WITH_POSITION)
+        return self._changing(self.targets).union(without_position(self._marks.remove(incoming, KNOWN)))
+
+
 def publish(warehouse: Warehouse, load: Load, write: Write) -> list[Change]:
     """Stage a load and commit it for every tenant. If staging fails, no target changes."""
     with warehouse.staging() as staging:
@@ -252,9 +331,11 @@ def _restage(
     rows_for: Callable[[Sequence[Target]], DataFrame],
     staging: Staging,
     layout: Layout = Layout(),
+    copied_for: Callable[[Sequence[Target]], Sequence[DataFrame]] = lambda alike: (),
 ) -> dict[str, Staged]:
     """Stage other rows for these targets in their own schemas, in one job per distinct schema."""
     restaged = {}
     for schema, alike in by_schema(targets).items():
-        restaged |= dict.fromkeys(_tenants(alike), staging.write(rows_for(alike), schema, layout))
+        staged = staging.write(rows_for(alike), schema, layout, copied=copied_for(alike))
+        restaged |= dict.fromkeys(_tenants(alike), staged)
     return restaged
