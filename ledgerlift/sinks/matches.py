@@ -23,6 +23,8 @@ MAX_BYTES_COMPARED_AT_ONCE = 4 * 1024 * 1024
 KNOWN = "known"
 CHANGING = "changing"
 OUTDATED = "outdated"
+# The mark of stored rows that it deletes.
+GONE = "gone"
 
 
 def are_large(*scans: DataFrame) -> bool:

@@ -21,9 +21,10 @@ from ledgerlift.functions.names import quoted
 from ledgerlift.operators.joins import without_match
 from ledgerlift.operators.merge import MergeRule, is_superseded, latest_per_key
 from ledgerlift.session import concurrently
-from ledgerlift.sinks.marks import WITH_POSITION, Hits, Marks, without_position
+from ledgerlift.sinks.marks import POSITION, WITH_POSITION, Hits, Marks, mark, without_position
 from ledgerlift.sinks.matches import (
     CHANGING,
+    GONE,
     KNOWN,
     OUTDATED,
     are_large,
@@ -32,7 +33,7 @@ from ledgerlift.sinks.matches import (
     match_positions,
 )
 from ledgerlift.sinks.staging import Layout, Staged, Staging
-from ledgerlift.sinks.warehouse import FILE_OF_ROW, Change, Target, Warehouse, by_schema
+from ledgerlift.sinks.warehouse import Change, Target, Warehouse, by_schema
 
 FEED_SUFFIX = "_changes"
 
@@ -138,7 +139,7 @@ class Upsert:
         targets = [_fitted(self._versioned(t, load), load) for t in _targets(load, warehouse, staged)]
         stored = [target for target in targets if target.paths]
         kind = _MergeByPosition if stored and are_large(warehouse.scan(stored), staged.files) else _MergeByKey
-        merge = kind(rule, warehouse, targets, staged, self._gone(targets, warehouse, staging), staging)
+        merge = kind(rule, warehouse, targets, staged, self._gone(targets, warehouse), staging)
         matched, changed, deleted = merge.matched, merge.changed, merge.deleted
         touched = {name: changed[name].files | deleted[name].files for name in _tenants(targets)}
         affected = [
@@ -183,15 +184,13 @@ class Upsert:
         feed = Append().prepare(Load(altered.table + FEED_SUFFIX, rows, altered.tenants), warehouse, staging)
         return {change.target.tenant: (change,) for change in feed.changes}
 
-    def _gone(
-        self, targets: Sequence[Target], warehouse: Warehouse, staging: Staging
-    ) -> DataFrame | None:
-        """The keys and files of the stored rows to delete. A row without a key is never gone."""
+    def _gone(self, targets: Sequence[Target], warehouse: Warehouse) -> DataFrame | None:
+        """The keys and positions of the stored rows to delete. A row without a key is never gone."""
         if self.surviving is None or not targets:
             return None
         key = list(map(quoted, self._rule.key))
-        stored = warehouse.scan(targets, [*key, FILE_OF_ROW]).dropna()
-        return staging.store(without_match(stored, self.surviving, self._rule.key))
+        stored = warehouse.scan(targets, [*key, *POSITION]).dropna()
+        return without_match(stored, self.surviving, self._rule.key)
 
     def _versioned(self, target: Target, load: Load) -> Target:
         if self.version is None or target.schema is None or self.version in target.schema.names:
@@ -222,6 +221,8 @@ class _MergeByKey(_Merge):
 
     def __init__(self, *parts):
         super().__init__(*parts)
+        if self.gone is not None:
+            self.gone = self.staging.store(self.gone)
         self.matched, self.changed = find_matches(self.warehouse, self.targets, self.staged, self.rule)
         self.deleted = defaultdict(Hits) if self.gone is None else locate(self.gone)
 
@@ -248,11 +249,13 @@ class _MergeByPosition(_Merge):
     def __init__(self, *parts):
         super().__init__(*parts)
         positions = match_positions(self.warehouse, self.targets, self.staged, self.rule)
+        if self.gone is not None:
+            positions = positions.union(mark(self.gone, GONE))
         self._marks = Marks(positions, self.staging)
         self.matched, self.changed = self._marks.hits(KNOWN), defaultdict(Hits)
         for name, keys in self._marks.hits(CHANGING).items():
             self.changed[name] = Hits(keys.count, self._marks.hits(OUTDATED)[name].files)
-        self.deleted = defaultdict(Hits) if self.gone is None else locate(self.gone)
+        self.deleted = self._marks.hits(GONE)
 
     def rewritten(self, touched: Sequence[Target]) -> DataFrame:
         outdated = self._marks.keep(self._remaining(touched), OUTDATED)
@@ -268,8 +271,7 @@ class _MergeByPosition(_Merge):
         return self.rule.real_changes(without_position(outdated), self._altering())
 
     def _remaining(self, touched: Sequence[Target]) -> DataFrame:
-        rows = self.warehouse.scan(touched, WITH_POSITION)
-        return rows if self.gone is None else without_match(rows, self.gone, self.rule.key)
+        return self._marks.remove(self.warehouse.scan(touched, WITH_POSITION), GONE)
 
     def _changing(self, some: Sequence[Target]) -> DataFrame:
         incoming = self.staged.ready_for(_tenants(some), WITH_POSITION)

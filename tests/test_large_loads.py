@@ -92,3 +92,13 @@ def test_digests_find_the_changes_that_whole_rows_show(spark, table, monkeypatch
         stored = warehouse.read("T").selectExpr("* EXCEPT (n)", "abs(n)")
         outcomes.append(sorted(map(repr, stored.collect() + warehouse.read("T_changes").collect())))
     assert outcomes[0] == outcomes[1]
+
+
+def test_deleting_does_not_shuffle_the_rows_that_stay(wide, warehouse, shuffles_of):
+    publish(warehouse, Load("T", wide), Append())
+    night = Load("T", wide.where("k = 1").selectExpr("tenant", "k", "1 AS v", "text"))
+    upsert, changes = Upsert(("k",), unique=True, surviving=wide.where("k % 10 > 0")), []
+    assert shuffles_of(lambda: changes.extend(publish(warehouse, night, upsert))) < 0.3
+    assert [(change.changed_keys, change.deleted_rows) for change in changes] == [(1, ROWS // 10)]
+    expected = [(number, int(number == 1)) for number in range(ROWS) if number % 10]
+    assert_same_rows(warehouse.read("T").select("k", "v"), expected)
