@@ -17,10 +17,14 @@ from ledgerlift.functions.dates import month_of
 from ledgerlift.functions.names import quoted
 from ledgerlift.session import session_setting
 
-# Staged folders are named x<tenant in hex>-<volatile or not>-<label>. The letter keeps an empty name usable.
+# Staged folders are named x<tenant in hex>-<volatile or not>-<batch in hex>-<label>. The letter keeps an
+# empty name usable.
 _FOLDER = "__folder"
 _FOLDER_PREFIX = f"{_FOLDER}=x"
 
+# For ``Staged.ready_for``: a row's batch as text.
+BATCH_OF_ROW = f"string(unhex(split_part({_FOLDER}, '-', 3)))"
+
 _SPREAD = 16
 
 # Rows in memory take some fifteen times their size in Parquet. A task can sort this much without spilling.
@@ -36,6 +40,7 @@ class Layout:
     ``order``, so that scans for a range of keys can skip. ``volatile`` is an SQL condition for rows that
     most upserts change; they get files of their own, or they would have the others rewritten.
     Unless ``clustered``, a folder is one file until it is large enough for Spark to split it.
+    Each value of the column ``batch`` gets folders of its own, and is kept in their names too.
     """
 
     owner: str = "tenant"
@@ -43,6 +48,7 @@ class Layout:
     order: Sequence[str] = ()
     volatile: str | None = None
     clustered: bool = True
+    batch: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class Staged:
 
     def labelled(self, label: str) -> DataFrame:
         """All rows, also those that were set aside, with their label in a column of that name."""
-        return self.files.withColumn(label, F.split(_FOLDER, "-", 3)[2]).drop(_FOLDER)
+        return self.files.withColumn(label, F.split(_FOLDER, "-", 4)[3]).drop(_FOLDER)
 
     def folders_of(self, tenant: str) -> tuple[str, ...]:
         return tuple(f"{self.path}/{_FOLDER}={name}" for name in self.folders.get(tenant, ()))
@@ -102,7 +108,9 @@ class Staging:
         if set_aside is not None:
             place = F.when(set_aside, "none").otherwise(place)
         is_volatile = F.expr(f"({layout.volatile or 'false'}) IS TRUE")
-        folder = F.concat_ws("-", place, is_volatile.cast("int"), layout.label or F.lit("")).alias(_FOLDER)
+        batch = F.expr(f"coalesce(hex(string({quoted(layout.batch) if layout.batch else 'NULL'})), 'none')")
+        label = layout.label or F.lit("")
+        folder = F.concat_ws("-", place, is_volatile.cast("int"), batch, label).alias(_FOLDER)
         cluster = F.when(~is_volatile & F.lit(layout.clustered), _cluster(schema))
 
         def placed(some: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from ledgerlift.operators import id_sets
-from ledgerlift.sinks import matches
+from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
 from tests.comparison import assert_same_rows, rows_of
@@ -25,6 +25,7 @@ def noise(number):
 def everything_is_large(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(matches, "MAX_BYTES_COMPARED_AT_ONCE", 0)
+    monkeypatch.setattr(writes, "MAX_BYTES_RANKED_AT_ONCE", 0)
 
 
 @pytest.fixture
@@ -102,3 +103,15 @@ def test_deleting_does_not_shuffle_the_rows_that_stay(wide, warehouse, shuffles_
     assert [(change.changed_keys, change.deleted_rows) for change in changes] == [(1, ROWS // 10)]
     expected = [(number, int(number == 1)) for number in range(ROWS) if number % 10]
     assert_same_rows(warehouse.read("T").select("k", "v"), expected)
+
+
+def test_batches_are_shuffled_once_and_repeating_them_publishes_nothing(wide, warehouse, shuffles_of):
+    rows = wide.selectExpr("tenant", "nullif(k % 100, 0) AS k", "k AS v", "text", "k DIV 100 * 5 - 1 AS batch")
+    backlog, upsert = Load("T", rows, helpers=["batch"]), Upsert(("k",), unique=True, batch="batch")
+    assert shuffles_of(lambda: publish(warehouse, backlog, upsert)) < 1.3
+    expected = [(key, 300 + key) for key in range(1, 100)] + [(None, first) for first in range(0, ROWS, 100)]
+    assert_same_rows(warehouse.read("T").select("k", "v"), expected)
+
+    before, again = warehouse.target("a", "T"), Load("T", rows.dropna(), helpers=["batch"])
+    assert shuffles_of(lambda: publish(warehouse, again, upsert)) < 1.3
+    assert warehouse.target("a", "T") == before
