@@ -102,6 +102,12 @@ class Extract(ABC):
         """The source to read these databases from. ``new_path`` names places for working copies."""
         return source.limited_to(databases, self.source_tables)
 
+    def rows_to_load(
+        self, source: Source, scopes: Sequence[Scope], store: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The same as ``rows``, for a caller that can ``store`` small tables to spare Spark work."""
+        return self.rows(source, scopes)
+
     def keys(self, source: Source, scopes: Sequence[Scope], column: str) -> DataFrame:
         """The tenant and one column of all rows."""
         return self.rows(source, scopes).select("tenant", quoted(column))

@@ -24,9 +24,14 @@ from ledgerlift.extracts.base import (
 from ledgerlift.functions import accounting
 from ledgerlift.operators.enrich import look_up, with_cost_allocation, with_lines, with_partner
 from ledgerlift.operators.filters import is_loadable_line
+from ledgerlift.operators.id_sets import IdSet, pack_ids
+from ledgerlift.operators.joins import scanned_bytes
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sources.tables import Source
 
+# Shuffling fewer lines than this costs less than the job that finds out which of them are needed.
+MAX_LINE_BYTES_JOINED_AT_ONCE = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True, eq=False)
 class DocumentExtract(Extract):
@@ -66,6 +71,30 @@ class DocumentExtract(Extract):
         lines = source.lines_since(earliest_change(scopes))
         return self.rows_of(source.headers, lines, source, scopes)
 
+    def rows_to_load(
+        self, source: Source, scopes: Sequence[Scope], store: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        lines = source.lines_since(earliest_change(scopes))
+        needed = self.needed_lines(source.headers, lines, scopes, store)
+        return self.rows_of(source.headers, needed, source, scopes)
+
+    def needed_lines(
+        self,
+        headers: DataFrame,
+        lines: DataFrame,
+        scopes: Sequence[Scope],
+        store: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """At least the lines of the scopes' changed headers, picked before any shuffle.
+
+        Files cannot be filtered by their headers' times. A database server has done that already.
+        """
+        if scanned_bytes(lines) <= MAX_LINE_BYTES_JOINED_AT_ONCE or not lines.inputFiles():
+            return lines
+        packed = store(pack_ids(changed_headers(headers.where(self._is_own), scopes), ["db_id"], "id"))
+        changed = IdSet(packed, ["db_id"], packed.count())
+        return changed.keep(lines, "refag") if changed.is_small else lines
+
     def keys(self, source: Source, scopes: Sequence[Scope], column: str) -> DataFrame:
         """IDs need none of the lookups."""
         if column != KEY_COLUMN:

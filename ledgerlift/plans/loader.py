@@ -114,8 +114,8 @@ class Loader:
             steps_of[step.tenant].append(step)
         extract = self.extract(steps[0].task.sql_file)
         source = extract.open(self.source, [step.database for step in steps], staging.new_path)
-        rows = self._rows(extract, source, steps)
-        rows = rows.withColumns({_COPIES: F.lit(1), _LATEST_DATE: _document_day(rows)})
+        rows = extract.rows_to_load(source, [step.scope for step in steps], staging.store)
+        rows = self._tagged(rows, steps).withColumns({_COPIES: F.lit(1), _LATEST_DATE: _document_day(rows)})
         write, repeats = self._write(extract, source, steps), False
         if isinstance(write, Upsert):
             repeats = extract.repeats(steps[0].task.key_column)
@@ -161,10 +161,9 @@ class Loader:
         try:
             return self.warehouse.read(extract.table, None if tenant is None else [tenant])
         except LookupError:
-            return self._rows(extract, extract.open(self.source, []), []).drop(*HELPERS)
+            return self._tagged(extract.rows(extract.open(self.source, []), []), []).drop(*HELPERS)
 
-    def _rows(self, extract: Extract, source: Source, steps: Sequence[Step]) -> DataFrame:
-        rows = extract.rows(source, [step.scope for step in steps])
+    def _tagged(self, rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
         if not self._keep_apart:
             return rows
         tags = database_tags(self.source.spark, list({step.database for step in steps}))

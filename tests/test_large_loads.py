@@ -5,11 +5,14 @@ from random import Random
 
 import pytest
 
+from ledgerlift.extracts import documents
 from ledgerlift.operators import id_sets
+from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
 from tests.comparison import assert_same_rows, rows_of
+from tests.sources import database, header, line, write_source
 
 ROWS, WIDTH = 400, 4000
 TEXT_BYTES = ROWS * WIDTH
@@ -26,6 +29,7 @@ def everything_is_large(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(matches, "MAX_BYTES_COMPARED_AT_ONCE", 0)
     monkeypatch.setattr(writes, "MAX_BYTES_RANKED_AT_ONCE", 0)
+    monkeypatch.setattr(documents, "MAX_LINE_BYTES_JOINED_AT_ONCE", 0)
 
 
 @pytest.fixture
@@ -115,3 +119,15 @@ def test_batches_are_shuffled_once_and_repeating_them_publishes_nothing(wide, wa
     before, again = warehouse.target("a", "T"), Load("T", rows.dropna(), helpers=["batch"])
     assert shuffles_of(lambda: publish(warehouse, again, upsert)) < 1.3
     assert warehouse.target("a", "T") == before
+
+
+def test_a_sync_does_not_shuffle_the_lines_of_unchanged_documents(spark, warehouse, tmp_path, shuffles_of):
+    old = header(1, "FA", 2, datsave=datetime(2020, 1, 1))
+    source = write_source(
+        tmp_path / "source",
+        source_databases=[database(1, "a")],
+        doc_headers=[header(1, "FA", 1), old, header(1, "FA", 3)],
+        doc_lines=[line(1, "FA", n, 2 if n else 1, stext=noise(n)) for n in range(ROWS)],
+    )
+    assert shuffles_of(lambda: sync_invoice_lines(spark, source, warehouse_dir=warehouse.root)) < 0.3
+    assert_same_rows(warehouse.read("FA").select("ID", "SText"), [("FA-0", noise(0)), ("FA-", None)])
