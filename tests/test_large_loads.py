@@ -1,12 +1,14 @@
 """Large loads give the rows that small ones give, and shuffle only the rows that have to move."""
 
 from datetime import datetime
+from functools import partial
 from random import Random
 
 import pytest
 
 from ledgerlift.extracts import documents
 from ledgerlift.operators import id_sets
+from ledgerlift.plans.backfill import backfill_extracts
 from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
@@ -131,3 +133,23 @@ def test_a_sync_does_not_shuffle_the_lines_of_unchanged_documents(spark, warehou
     )
     assert shuffles_of(lambda: sync_invoice_lines(spark, source, warehouse_dir=warehouse.root)) < 0.3
     assert_same_rows(warehouse.read("FA").select("ID", "SText"), [("FA-0", noise(0)), ("FA-", None)])
+
+
+@pytest.fixture
+def two_years(tmp_path):
+    """Half of the lines lie in each of two databases, and ten of their ids in both."""
+    ids = [(1, n) if n < ROWS // 2 else (2, n - 10) for n in range(ROWS)]
+    return write_source(
+        tmp_path / "source",
+        source_databases=[database(1, "a") | dict(slot=1), database(2, "a")],
+        sync_tasks=[dict(tenant="a", task_no=1, sql_file="PH.sql")],
+        doc_headers=[header(db_id, "PH", 1) for db_id in (1, 2)],
+        doc_lines=[line(db_id, "PH", own, 1, stext=noise(n)) for n, (db_id, own) in enumerate(ids)],
+    )
+
+
+def test_a_backfill_shuffles_lines_only_to_join_and_to_arrange_them(spark, two_years, warehouse, shuffles_of):
+    backfill = partial(backfill_extracts, spark, two_years, ["PH.sql"], warehouse_dir=warehouse.root)
+    assert shuffles_of(backfill) < 2.3
+    expected = [(f"PH-{n}", noise(n if n < ROWS // 2 - 10 else n + 10)) for n in range(ROWS - 10)]
+    assert_same_rows(warehouse.read("PH").select("ID", "SText"), expected)
