@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlift.extracts.base import HELPERS, Scope
 from ledgerlift.extracts.documents import DOCUMENT_EXTRACTS
 from ledgerlift.functions.accounting import changed_at
+from ledgerlift.operators.filters import in_databases
 from ledgerlift.operators.merge import latest_per_key, settle_repeats
 from ledgerlift.session import concurrently
 from ledgerlift.settings import KEY_COLUMN, VERSION_COLUMN
+from ledgerlift.sinks.staging import Layout, Staging
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Load, Upsert, publish
 from ledgerlift.sources.registry import Database, current_databases
@@ -31,13 +33,16 @@ def sync_documents(
 
     The other tables are opened anew for each increment, so that it sees the lines that have come
     with its headers. For a key, the highest header id wins, and then that header's latest change.
-    Only the families, databases and range of header ids that arrive are read from the lines.
+    Only the families, databases and range of header ids that arrive are read from the lines, and
+    only the lines of those very headers are shuffled.
     """
 
     def publish_increment(increment: DataFrame) -> None:
         source = Source(warehouse.spark, source_dir)
         version = F.struct(F.col("id").alias("header_id"), changed_at().alias("changed_at"))
-        arrived = increment.withColumn(VERSION_COLUMN, version)
+        databases = current_databases(source)
+        current = increment.where(in_databases(database.db_id for database in databases))
+        arrived = current.withColumn(VERSION_COLUMN, version)
         with warehouse.staging() as staging:
             latest = staging.store(latest_per_key(arrived, ["db_id", "agenda", "id"], [VERSION_COLUMN]))
             families = latest.groupBy("agenda").agg(
@@ -46,7 +51,7 @@ def sync_documents(
                 F.max("id").alias("high"),
             )
             known = [family for family in families.collect() if family.agenda in _EXTRACTS]
-            upsert = partial(_upsert_family, warehouse, source, current_databases(source), latest)
+            upsert = partial(_upsert_family, warehouse, staging, source, databases, latest)
             concurrently(warehouse.spark, upsert, known)
 
     return for_each_increment(headers, publish_increment, schedule)
@@ -54,6 +59,7 @@ def sync_documents(
 
 def _upsert_family(
     warehouse: Warehouse,
+    staging: Staging,
     source: Source,
     databases: Sequence[Database],
     headers: DataFrame,
@@ -61,9 +67,11 @@ def _upsert_family(
 ) -> None:
     extract = _EXTRACTS[family.agenda]
     scopes = [Scope(database) for database in databases if database.db_id in family.db_ids]
-    lines = source.lines.where(F.col("refag").between(family.low, family.high))
+    nearby = source.lines.where(F.col("refag").between(family.low, family.high))
+    lines = extract.needed_lines(headers, nearby, scopes, staging.store)
     rows = extract.rows_of(headers, lines, source, scopes, carried=[VERSION_COLUMN])
     keep_one = partial(latest_per_key, key=["tenant", KEY_COLUMN], order=[VERSION_COLUMN])
     unique = settle_repeats(rows, extract.repeats(KEY_COLUMN), keep_one).drop(*HELPERS)
-    load = Load(extract.table, unique, [scope.database.tenant for scope in scopes])
+    tenants = [scope.database.tenant for scope in scopes]
+    load = Load(extract.table, unique, tenants, layout=Layout(volatile=extract.volatile))
     publish(warehouse, load, Upsert((KEY_COLUMN,), unique=True, version=VERSION_COLUMN))

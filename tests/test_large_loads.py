@@ -13,8 +13,10 @@ from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
+from ledgerlift.streaming.documents import sync_documents
 from tests.comparison import assert_same_rows, rows_of
 from tests.sources import database, header, line, write_source
+from tests.test_streaming import Feed
 
 ROWS, WIDTH = 400, 4000
 TEXT_BYTES = ROWS * WIDTH
@@ -153,3 +155,12 @@ def test_a_backfill_shuffles_lines_only_to_join_and_to_arrange_them(spark, two_y
     assert shuffles_of(backfill) < 2.3
     expected = [(f"PH-{n}", noise(n if n < ROWS // 2 - 10 else n + 10)) for n in range(ROWS - 10)]
     assert_same_rows(warehouse.read("PH").select("ID", "SText"), expected)
+
+
+def test_an_increment_does_not_shuffle_the_lines_between_its_headers(warehouse, tmp_path, shuffles_of):
+    lines = [line(1, "PH", n, n, stext=noise(n)) for n in range(ROWS)]
+    source = write_source(tmp_path / "source", source_databases=[database(1, "a")], doc_lines=lines)
+    feed = Feed(warehouse, tmp_path, "doc_headers", partial(sync_documents, source_dir=source))
+    ends = (0, ROWS - 1)
+    assert shuffles_of(lambda: feed.deliver([header(1, "PH", n) for n in ends])) < 0.3
+    assert_same_rows(warehouse.read("PH").select("ID", "SText"), [(f"PH-{n}", noise(n)) for n in ends])
