@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlift.extracts import documents
 from ledgerlift.operators import id_sets
-from ledgerlift.plans.backfill import backfill_extracts
+from ledgerlift.plans.backfill import backfill_all_tenants, backfill_extracts
 from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
@@ -164,3 +164,10 @@ def test_an_increment_does_not_shuffle_the_lines_between_its_headers(warehouse,
     ends = (0, ROWS - 1)
     assert shuffles_of(lambda: feed.deliver([header(1, "PH", n) for n in ends])) < 0.3
     assert_same_rows(warehouse.read("PH").select("ID", "SText"), [(f"PH-{n}", noise(n)) for n in ends])
+
+
+def test_a_backfill_counts_superseded_rows_without_moving_them_again(spark, two_years, shuffles_of):
+    reports = []
+    assert shuffles_of(lambda: reports.append(backfill_all_tenants(spark, two_years))) < 2.3
+    expected = [(db_id, "loaded", ROWS // 2) for db_id in (1, 2)]
+    assert_same_rows(reports[0].select("db_id", "status", "rows_extracted"), expected)
