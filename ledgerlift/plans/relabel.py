@@ -36,6 +36,7 @@ _LABELS = {
     "RefZeme": "refzeme",
     "KodZeme": "country",
 }
+_USED_COLUMNS = ("db_id", *_REFERENCES, *_LABELS)
 
 
 def relabel_targets(source: Source, warehouse: Warehouse, tenant: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def relabel_targets(source: Source, warehouse: Warehouse, tenant: str | None = N
 
     def relabel(table: str) -> list[tuple]:
         targets = [target for db in databases if (target := warehouse.target(db.tenant, table)).version]
-        counts = update_rows(warehouse, targets, revise, Layout(order=[KEY_COLUMN]))
+        counts = update_rows(warehouse, targets, revise, Layout(order=[KEY_COLUMN]), _USED_COLUMNS)
         return [(owner, table, count) for owner, count in counts.items()]
 
     report = [entry for entries in concurrently(spark, relabel, AGENDAS) for entry in entries]
@@ -64,10 +65,10 @@ def _with_new_labels(source: Source, databases: Sequence[Database], stored: Data
         for name in _REFERENCES
     }
     rows = stored.join(database_tags(source.spark, databases), "tenant").withColumns(references)
+    rows = with_partner(rows, source.partners, source.code_lists)
     rows = look_up(rows, source.code_lists, "refcin", code="activity_code", label="activity")
     rows = look_up(rows, source.code_lists, "refstr", code="centre_code", label="centre")
     rows = look_up(rows, source.code_lists, "refsklad", code="store_code", label="store")
-    rows = with_partner(rows, source.partners, source.code_lists)
 
     new = F.col("old")
     for name in filter(_LABELS.__contains__, columns):

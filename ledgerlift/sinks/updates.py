@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerlift.sinks.matches import locate
+from ledgerlift.functions.names import quoted
+from ledgerlift.sinks.marks import POSITION, WITH_POSITION, Marks, mark, without_position
+from ledgerlift.sinks.matches import OUTDATED
 from ledgerlift.sinks.staging import Layout
-from ledgerlift.sinks.warehouse import FILE_OF_ROW, Change, Target, Warehouse, by_schema
+from ledgerlift.sinks.warehouse import Change, Target, Warehouse, by_schema
 
 
 def update_rows(
@@ -16,19 +18,25 @@ def update_rows(
     targets: Sequence[Target],
     revise: Callable[[DataFrame], DataFrame],
     layout: Layout = Layout(),
+    columns: Collection[str] | None = None,
 ) -> dict[str, int]:
     """Rewrite just the files in which a row changes; returns how many rows did, by tenant.
 
     ``revise`` gets rows with their tenant and their values as the struct ``old``. It adds the struct
-    ``new`` of the same type, and neither adds nor drops a row.
+    ``new`` of the same type, and neither adds nor drops a row. If it reads and sets only some
+    ``columns``, the search for changes gives it no others. Rows that stay as they are are only copied.
     """
-    columns, counts, changes = ["tenant", "struct(*) AS old", FILE_OF_ROW], {}, []
+    counts, changes = {}, []
     with warehouse.staging() as staging:
         for schema, alike in by_schema(targets).items():
-            changed = locate(revise(warehouse.scan(alike, columns)).where("NOT new <=> old"))
-            touched = [target.only(changed[target.tenant].files) for target in alike]
-            revised = revise(warehouse.scan(touched, columns)).select("new.*")
-            staged = staging.write(revised, schema, layout)
+            used = ", ".join(quoted(name) for name in schema.names if columns is None or name in columns)
+            searched = revise(warehouse.scan(alike, ["tenant", f"struct({used}) AS old", *POSITION]))
+            marks = Marks(mark(searched.where("NOT new <=> old"), OUTDATED), staging)
+            changed = marks.hits(OUTDATED)
+            touched = warehouse.scan((t.only(changed[t.tenant].files) for t in alike), WITH_POSITION)
+            outdated = without_position(marks.keep(touched, OUTDATED))
+            revised = revise(outdated.selectExpr("tenant", "struct(*) AS old")).select("new.*")
+            staged = staging.write(revised, schema, layout, copied=[marks.remove(touched, OUTDATED)])
             for target in alike:
                 kept = warehouse.paths_without(target, changed[target.tenant].files)
                 changes.append(Change(target, schema, kept, staged.folders_of(target.tenant)))

@@ -9,10 +9,12 @@ import pytest
 from ledgerlift.extracts import documents
 from ledgerlift.operators import id_sets
 from ledgerlift.plans.backfill import backfill_all_tenants, backfill_extracts
+from ledgerlift.plans.relabel import relabel_targets
 from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
+from ledgerlift.sources.tables import Source
 from ledgerlift.streaming.documents import sync_documents
 from tests.comparison import assert_same_rows, rows_of
 from tests.sources import database, header, line, write_source
@@ -171,3 +173,18 @@ def test_a_backfill_counts_superseded_rows_without_moving_them_again(spark, two_
     assert shuffles_of(lambda: reports.append(backfill_all_tenants(spark, two_years))) < 2.3
     expected = [(db_id, "loaded", ROWS // 2) for db_id in (1, 2)]
     assert_same_rows(reports[0].select("db_id", "status", "rows_extracted"), expected)
+
+
+def test_relabelling_shuffles_only_the_rows_that_change(spark, warehouse, tmp_path, shuffles_of):
+    partners = [dict(db_id=1, id=n, dic="CZ1", firma="Old") for n in (1, 2)]
+    tables = dict(
+        source_databases=[database(1, "a")],
+        doc_headers=[header(1, "FA", n, refad=n) for n in (1, 2)],
+        doc_lines=[line(1, "FA", n, 2 if n else 1, stext=noise(n)) for n in range(ROWS)],
+    )
+    first = write_source(tmp_path / "first", partners=partners, **tables)
+    later = write_source(tmp_path / "later", partners=[partners[0] | dict(firma="New"), partners[1]], **tables)
+    sync_invoice_lines(spark, first, warehouse_dir=warehouse.root)
+    assert shuffles_of(lambda: relabel_targets(Source(spark, later), warehouse)) < 0.3
+    expected = [(noise(n), "Old" if n else "New") for n in range(ROWS)]
+    assert_same_rows(warehouse.read("FA").select("SText", "Firma"), expected)
