@@ -104,9 +104,12 @@ class Extract(ABC):
 
     def rows_to_load(
         self, source: Source, scopes: Sequence[Scope], store: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """The same as ``rows``, for a caller that can ``store`` small tables to spare Spark work."""
-        return self.rows(source, scopes)
+    ) -> tuple[DataFrame, bool]:
+        """The same as ``rows``, for a caller that can ``store`` small tables to spare Spark work.
+
+        Also tells whether they come arranged for files, and so can be written without a shuffle.
+        """
+        return self.rows(source, scopes), False
 
     def keys(self, source: Source, scopes: Sequence[Scope], column: str) -> DataFrame:
         """The tenant and one column of all rows."""

@@ -22,10 +22,12 @@ from ledgerlift.extracts.base import (
     project,
 )
 from ledgerlift.functions import accounting
+from ledgerlift.functions.dates import month_of
 from ledgerlift.operators.enrich import look_up, with_cost_allocation, with_lines, with_partner
 from ledgerlift.operators.filters import is_loadable_line
 from ledgerlift.operators.id_sets import IdSet, pack_ids
-from ledgerlift.operators.joins import scanned_bytes
+from ledgerlift.operators.joins import is_small, scanned_bytes
+from ledgerlift.operators.routes import ROUTE, Routes, plan_routes
 from ledgerlift.settings import KEY_COLUMN
 from ledgerlift.sources.tables import Source
 
@@ -73,10 +75,16 @@ class DocumentExtract(Extract):
 
     def rows_to_load(
         self, source: Source, scopes: Sequence[Scope], store: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    ) -> tuple[DataFrame, bool]:
+        """Many lines are joined where their month is written, unless a lookup would move them again."""
         lines = source.lines_since(earliest_change(scopes))
+        if _are_large_files(lines) and is_small(source.code_lists):
+            changed = changed_headers(source.headers.where(self._is_own), scopes)
+            month = F.unix_date(month_of("datum"))
+            if routes := plan_routes(changed, self._own_lines(lines, scopes), month, store):
+                return self.rows_of(source.headers, lines, source, scopes, routes=routes), True
         needed = self.needed_lines(source.headers, lines, scopes, store)
-        return self.rows_of(source.headers, needed, source, scopes)
+        return self.rows_of(source.headers, needed, source, scopes), False
 
     def needed_lines(
         self,
@@ -89,7 +97,7 @@ class DocumentExtract(Extract):
 
         Files cannot be filtered by their headers' times. A database server has done that already.
         """
-        if scanned_bytes(lines) <= MAX_LINE_BYTES_JOINED_AT_ONCE or not lines.inputFiles():
+        if not _are_large_files(lines):
             return lines
         packed = store(pack_ids(changed_headers(headers.where(self._is_own), scopes), ["db_id"], "id"))
         changed = IdSet(packed, ["db_id"], packed.count())
@@ -110,6 +118,7 @@ class DocumentExtract(Extract):
         source: Source,
         scopes: Sequence[Scope],
         carried: Sequence[str] = (),
+        routes: Routes | None = None,
     ) -> DataFrame:
         """The extract of the given headers and lines, with the headers' ``carried`` columns.
 
@@ -120,7 +129,7 @@ class DocumentExtract(Extract):
         partners = of_scoped_databases(source.partners, scopes)
         changed = changed_headers(headers.where(self._is_own), scopes)
         described = self.describe(with_partner(changed, partners, code_lists), code_lists)
-        joined = self._with_lines(described, lines, scopes)
+        joined = self._with_lines(described, lines, scopes, routes)
         derived = {
             LINELESS: F.isnull("is_line"),
             "line_key": accounting.line_key(),
@@ -134,10 +143,21 @@ class DocumentExtract(Extract):
     def _is_own(self) -> str:
         return f"agenda = '{self.table}'"
 
-    def _with_lines(self, headers: DataFrame, lines: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
-        own = of_scoped_databases(lines, scopes).where(self._is_own).where(is_loadable_line())
+    def _own_lines(self, lines: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+        return of_scoped_databases(lines, scopes).where(self._is_own).where(is_loadable_line())
+
+    def _with_lines(
+        self, headers: DataFrame, lines: DataFrame, scopes: Sequence[Scope], routes: Routes | None = None
+    ) -> DataFrame:
+        own = self._own_lines(lines, scopes)
+        if routes:
+            headers, own = routes.send_parents(headers), routes.send_children(own)
         marked = own.withColumn("is_line", F.lit(True))
-        return with_lines(headers, marked, keep_lineless=self.keeps_lineless)
+        return with_lines(headers, marked, keep_lineless=self.keeps_lineless, also_on=ROUTE if routes else ())
+
+
+def _are_large_files(lines: DataFrame) -> bool:
+    return scanned_bytes(lines) > MAX_LINE_BYTES_JOINED_AT_ONCE and bool(lines.inputFiles())
 
 
 def _with_invoice_type(headers: DataFrame, code_lists: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Ids are unique only within one database, so every join here also matches ``db_id
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,14 @@ _HEADER_NAMES = {
 }
 
 
-def with_lines(headers: DataFrame, lines: DataFrame, *, keep_lineless: bool = False) -> DataFrame:
+def with_lines(
+    headers: DataFrame, lines: DataFrame, *, keep_lineless: bool = False, also_on: Sequence[str] = ()
+) -> DataFrame:
     """One row per line of the given headers. ``refag`` is the header's id, ``id`` the line's."""
-    parents = headers.withColumnsRenamed(_HEADER_NAMES)
+    parents, key = headers.withColumnsRenamed(_HEADER_NAMES), [*DOCUMENT_KEY, *also_on]
     if keep_lineless:
-        return with_optional_children(parents, lines, DOCUMENT_KEY)
-    return parents.join(lines, list(DOCUMENT_KEY))
+        return with_optional_children(parents, lines, key)
+    return parents.join(lines, key)
 
 
 def with_line_totals(headers: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:

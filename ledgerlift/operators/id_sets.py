@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.names import quoted
@@ -17,6 +17,8 @@ from ledgerlift.functions.names import quoted
 # A block covers 4096 numbers in at most 64 words, which is about 700 bytes with its key.
 MAX_BROADCAST_BLOCKS = 50_000
 
+BLOCK = "__block"
+WORDS = "__words"
 ID_COUNT = "__id_count"
 
 
@@ -28,12 +30,24 @@ def pack_ids(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
         .groupBy(*names, F.shiftright(number, 6).alias("__word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS __bits"))
     )
-    return words.groupBy(*names, F.shiftright("__word", 6).alias("__block")).agg(
-        F.expr("map_from_entries(collect_list(struct(tinyint(__word & 63), __bits))) AS __words"),
+    return words.groupBy(*names, F.shiftright("__word", 6).alias(BLOCK)).agg(
+        F.expr("map_from_entries(collect_list(struct(tinyint(__word & 63), __bits)))").alias(WORDS),
         F.sum(F.bit_count("__bits")).alias(ID_COUNT),
     )
 
 
+def block_of(column: str) -> Column:
+    """The BLOCK that covers a number."""
+    return F.shiftright(quoted(column), 12)
+
+
+def is_in_block(column: str) -> Column:
+    """Whether a number is among the WORDS of its block, which its row has been joined with."""
+    number = quoted(column)
+    word = f"try_element_at({WORDS}, tinyint(shiftright({number}, 6) & 63))"
+    return F.expr(f"(getbit({word}, int({number} & 63)) = 1) IS TRUE")
+
+
 @dataclass(frozen=True)
 class IdSet:
     """Stored rows of ``pack_ids``, one per group and block, and how many of them there are."""
@@ -48,19 +62,18 @@ class IdSet:
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose group and number are in the set."""
-        return self._filter(rows, column, "IS TRUE")
+        return self._filter(rows, column, is_in_block(column))
 
     def remove(self, rows: DataFrame, column: str) -> DataFrame:
         """All other rows, those with a null group or number included."""
-        return self._filter(rows, column, "IS NOT TRUE") if self.blocks else rows
+        return self._filter(rows, column, ~is_in_block(column)) if self.blocks else rows
 
-    def _filter(self, rows: DataFrame, column: str, test: str) -> DataFrame:
-        number, on = quoted(column), [*self.group, "__block"]
-        blocks = self.packed.select(*map(quoted, on), "__words")
-        word = f"try_element_at(__words, tinyint(shiftright({number}, 6) & 63))"
+    def _filter(self, rows: DataFrame, column: str, test: Column) -> DataFrame:
+        on = [*self.group, BLOCK]
+        blocks = self.packed.select(*map(quoted, on), WORDS)
         return (
-            rows.withColumn("__block", F.shiftright(number, 12))
+            rows.withColumn(BLOCK, block_of(column))
             .join(F.broadcast(blocks) if self.is_small else blocks, on, "left")
-            .where(f"(getbit({word}, int({number} & 63)) = 1) {test}")
+            .where(test)
             .select(*map(quoted, rows.columns))
         )

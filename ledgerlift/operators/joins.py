@@ -23,7 +23,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Many clusters turn automatic broadcasts off. A lookup would then shuffle a large table by a
     handful of keys.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a plain scan or a settings table may be broadcast."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -114,7 +114,7 @@ class Loader:
             steps_of[step.tenant].append(step)
         extract = self.extract(steps[0].task.sql_file)
         source = extract.open(self.source, [step.database for step in steps], staging.new_path)
-        rows = extract.rows_to_load(source, [step.scope for step in steps], staging.store)
+        rows, arranged = extract.rows_to_load(source, [step.scope for step in steps], staging.store)
         rows = self._tagged(rows, steps).withColumns({_COPIES: F.lit(1), _LATEST_DATE: _document_day(rows)})
         write, repeats = self._write(extract, source, steps), False
         if isinstance(write, Upsert):
@@ -127,7 +127,7 @@ class Loader:
             rows, layout = staging.store(rows), Layout(volatile=extract.volatile)
         else:
             clustered = len(steps) == len(steps_of) or scanned_bytes(rows) > SMALL_BACKFILL_BYTES
-            layout = Layout(label=_LABEL, volatile=extract.volatile, clustered=clustered)
+            layout = Layout(label=_LABEL, volatile=extract.volatile, clustered=clustered, arranged=arranged)
             rows = _with_label(rows)
         helpers = (*HELPERS, _COPIES, _LATEST_DATE, _LABEL)
         load = Load(extract.table, rows, list(steps_of), helpers, layout)

@@ -41,6 +41,7 @@ class Layout:
     most upserts change; they get files of their own, or they would have the others rewritten.
     Unless ``clustered``, a folder is one file until it is large enough for Spark to split it.
     Each value of the column ``batch`` gets folders of its own, and is kept in their names too.
+    Rows that come ``arranged`` are already clustered in tasks of a fitting size, and are written there.
     """
 
     owner: str = "tenant"
@@ -49,6 +50,7 @@ class Layout:
     volatile: str | None = None
     clustered: bool = True
     batch: str | None = None
+    arranged: bool = False
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ class Staging:
             columns = [*map(quoted, schema.names), folder, cluster.alias("__cluster")]
             return some.withColumns(absent).select(columns)
 
-        dealt = placed(rows).hint("rebalance", _FOLDER, "__cluster")
+        dealt = placed(rows) if layout.arranged else placed(rows).hint("rebalance", _FOLDER, "__cluster")
         for some in copied:
             dealt = dealt.union(placed(some))
         arranged = dealt.drop("__cluster").sortWithinPartitions(_FOLDER, *map(quoted, layout.order))

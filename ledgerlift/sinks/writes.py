@@ -152,7 +152,7 @@ class Upsert:
             for t in targets
             if matched[t.tenant].count or touched[t.tenant] or _needs_padding(t, load, staged)
         ]
-        layout = replace(load.layout, label=None, order=self.key)
+        layout = replace(load.layout, label=None, order=self.key, arranged=False)
         restaged = _restage(affected, merge.rewritten, staging, layout, merge.copied)
         feeds = {}
         if self.feed_time and targets:
@@ -182,7 +182,8 @@ class Upsert:
         rows, key, layout = load.rows, self._rule.key, replace(load.layout, order=self.key)
         if not self.unique:
             rows = latest_per_key(rows, [*key, self.batch] if self.batch else key, self.order)
-        if self.batch and scanned_bytes(rows) > MAX_BYTES_RANKED_AT_ONCE:
+            layout = replace(layout, arranged=False)
+        if self.batch and (layout.arranged or scanned_bytes(rows) > MAX_BYTES_RANKED_AT_ONCE):
             staged = staging.write(rows, load.schema, replace(layout, batch=self.batch))
             return staged, self._last_batches(replace(load, layout=layout), staged, staging)
         superseded = is_superseded(key, self.batch) if self.batch else None

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from ledgerlift.extracts import documents
+from ledgerlift.extracts.base import Scope
 from ledgerlift.operators import id_sets
 from ledgerlift.plans.backfill import backfill_all_tenants, backfill_extracts
 from ledgerlift.plans.relabel import relabel_targets
@@ -14,6 +15,7 @@ from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
+from ledgerlift.sources.registry import read_databases
 from ledgerlift.sources.tables import Source
 from ledgerlift.streaming.documents import sync_documents
 from tests.comparison import assert_same_rows, rows_of
@@ -159,6 +161,44 @@ def test_a_backfill_shuffles_lines_only_to_join_and_to_arrange_them(spark, two_y
     assert_same_rows(warehouse.read("PH").select("ID", "SText"), expected)
 
 
+def test_one_shuffle_both_joins_and_arranges_the_lines_of_a_backfill(spark, two_years, shuffles_of):
+    assert shuffles_of(partial(backfill_extracts, spark, two_years, ["PH.sql"])) < 1.3
+
+
+def test_more_lines_get_more_files_that_keep_their_months_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerlift.operators.routes.ROWS_PER_TASK", 30)
+    source = write_source(
+        tmp_path / "source",
+        source_databases=[database(1, "a")],
+        doc_headers=[header(1, "PH", n * 1000, datum=datetime(2025, n % 6 + 1, 9)) for n in range(30)],
+        doc_lines=[line(1, "PH", n, n // 2 * 1000) for n in range(60)],
+    )
+    stored = backfill_extracts(spark, source, ["PH.sql"])
+    files = [spark.read.parquet(file).collect() for file in stored.inputFiles()]
+    months = sorted(sorted(row.Datum.month for row in rows) for rows in files)
+    assert months == [[first] * 10 + [first + 1] * 10 for first in (1, 3, 5)]
+
+
+@pytest.mark.parametrize("exceeded", [None, "MAX_CELL_ROWS", "MAX_DIRECTORY_BYTES"])
+def test_odd_documents_give_the_rows_of_a_plain_join(spark, warehouse, tmp_path, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(f"ledgerlift.operators.routes.{exceeded}", 1)
+    dates = [(-1, NOON), (1, None), (2, NOON), (2, NOON), (2, datetime(2024, 1, 1)), (3, NOON), (None, NOON)]
+    parents = (-1, 1, 2, 2, 4, 2**62, None)
+    folder = write_source(
+        tmp_path / "source",
+        source_databases=[database(1, "a"), database(2, "b")],
+        doc_headers=[*(header(1, "FA", 0, datum=day) | dict(id=n) for n, day in dates), header(2, "FA", 2**62)],
+        doc_lines=[line(db_id, "FA", n, parent) for db_id in (1, 2) for n, parent in enumerate(parents)],
+    )
+    source, extract = Source(spark, folder), documents.INVOICE_LINES
+    scopes = [Scope(db, step_no=step_no) for db in read_databases(source) for step_no in (1, 2)]
+    with warehouse.staging() as staging:
+        rows, arranged = extract.rows_to_load(source, scopes, staging.store)
+        assert arranged == (exceeded is None)
+        assert_same_rows(rows, rows_of(extract.rows(source, scopes)))
+
+
 def test_an_increment_does_not_shuffle_the_lines_between_its_headers(warehouse, tmp_path, shuffles_of):
     lines = [line(1, "PH", n, n, stext=noise(n)) for n in range(ROWS)]
     source = write_source(tmp_path / "source", source_databases=[database(1, "a")], doc_lines=lines)
