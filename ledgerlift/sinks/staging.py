@@ -6,7 +6,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,12 @@ class Staged:
         names = [name for tenant in tenants for name in self.folders.get(tenant, ())]
         return self.files.where(F.col(_FOLDER).isin(names)).selectExpr(*columns).drop(_FOLDER)
 
+    def holding(self, files: Iterable[str]) -> Staged:
+        """Only the ready folders that have one of these files, each given as folder/name."""
+        wanted = {file.partition("/")[0].partition("=")[2] for file in files}
+        folders = {tenant: sorted(wanted.intersection(names)) for tenant, names in self.folders.items()}
+        return replace(self, folders=folders)
+
 
 class Staging:
     """A folder for the files of loads in progress. ``Warehouse.staging`` makes and drops it."""
@@ -136,6 +142,23 @@ class Staging:
                 folders[owner].append(name.partition("=")[2])
         return Staged(path, self._spark.read.schema(arranged.schema).parquet(path), dict(folders))
 
+    def substitute(self, staged: Staged, old: Staged, new: Staged) -> Staged:
+        """A load in which the folders of ``new`` are ready in place of its part ``old``.
+
+        The new folders move in beside the others. ``staged`` still reads the files that it had.
+        """
+        folders = defaultdict(list)
+        for tenant, names in staged.folders.items():
+            for name in sorted(set(names).difference(old.folders.get(tenant, ()))):
+                folders[tenant].append(name)
+        suffix = uuid.uuid4().hex
+        for tenant, names in new.folders.items():
+            for name in names:
+                self._files.move(f"{new.path}/{_FOLDER}={name}", f"{staged.path}/{_FOLDER}={name}{suffix}")
+                folders[tenant].append(name + suffix)
+        files = self._spark.read.schema(staged.files.schema).parquet(staged.path)
+        return Staged(staged.path, files, dict(folders))
+
 
 def _cluster(schema: StructType) -> Column:
     """Which of a tenant's rows are written together.

@@ -13,6 +13,7 @@ from ledgerlift.plans.backfill import backfill_all_tenants, backfill_extracts
 from ledgerlift.plans.relabel import relabel_targets
 from ledgerlift.plans.sync import sync_invoice_lines
 from ledgerlift.sinks import matches, writes
+from ledgerlift.sinks.staging import Staging
 from ledgerlift.sinks.warehouse import Warehouse
 from ledgerlift.sinks.writes import Append, Load, Upsert, publish
 from ledgerlift.sources.registry import read_databases
@@ -215,6 +216,30 @@ def test_a_backfill_counts_superseded_rows_without_moving_them_again(spark, two_
     assert_same_rows(reports[0].select("db_id", "status", "rows_extracted"), expected)
 
 
+def test_a_backfill_writes_again_only_the_databases_that_lose_rows(spark, two_years, warehouse, monkeypatch):
+    write, written = Staging.write, []
+
+    def counted(*arguments, **options):
+        staged = write(*arguments, **options)
+        written.append(staged.files.count())
+        return staged
+
+    monkeypatch.setattr(Staging, "write", counted)
+    backfill_all_tenants(spark, two_years, warehouse_dir=warehouse.root)
+    assert written == [ROWS, ROWS // 2 - 10]
+    assert_same_rows(warehouse.read("PH").select("ID"), [(f"PH-{n}",) for n in range(ROWS - 10)])
+
+
+def test_batches_that_lose_all_some_or_no_rows_merge_into_a_stored_table(table, warehouse, monkeypatch):
+    monkeypatch.setattr(writes, "STAGED_BYTES_RANKED_PER_TASK", 2000)
+    columns = "tenant string, k int, batch int"
+    publish(warehouse, Load("T", table(columns, ("a", 1, 0), ("a", 2, 0), ("a", 9, 0))), Append())
+    winners = [("a", 1, 3), ("a", 2, 2), ("a", None, 2), ("a", 4, None), ("b", 1, 2), ("c", 1, 1)]
+    backlog = Load("T", table(columns, ("a", 1, 1), ("a", 1, 2), ("b", 1, 1), *winners))
+    publish(warehouse, backlog, Upsert(("k",), unique=True, batch="batch"))
+    assert_same_rows(warehouse.read("T"), [*winners, ("a", 9, 0)])
+
+
 def test_relabelling_shuffles_only_the_rows_that_change(spark, warehouse, tmp_path, shuffles_of):
     partners = [dict(db_id=1, id=n, dic="CZ1", firma="Old") for n in (1, 2)]
     tables = dict(
